@@ -61,8 +61,9 @@ def identities(individuals: DataFrame, contacts: DataFrame, customers: DataFrame
 
 
 def only_individuals(df: DataFrame, individuals: DataFrame) -> DataFrame:
-    """Keep the rows of individuals. Aggregate orders per customer first, so that no key is hot here."""
-    return df.join(individuals.select("customer_id"), "customer_id", "left_semi")
+    """Keep the rows of individuals. Reduce orders per customer first, so that no key is hot here."""
+    # Not a semi join, which the optimizer would move ahead of that reduction.
+    return df.join(individuals.select("customer_id"), "customer_id")
 
 
 def with_is_individual(df: DataFrame, individuals: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import date_of, days_between
 from tillbook.functions.money import total
+from tillbook.operators.customers import only_individuals
 from tillbook.operators.joins import HotKeys, is_small
 
 
@@ -14,6 +16,15 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
 
 
+def _combined_figures() -> list[Column]:
+    return [
+        F.min("first_order_ts").alias("first_order_ts"),
+        F.max("last_order_ts").alias("last_order_ts"),
+        F.sum("number_of_orders").alias("number_of_orders"),
+        total("total_amount").alias("total_amount"),
+    ]
+
+
 def customer_history(orders: DataFrame, grain: Mapping[str, Column], keys_like: DataFrame | None = None) -> DataFrame:
     """Order count, total, and first and last order time per customer and ``grain``, such as day or month.
 
@@ -35,15 +46,37 @@ def customer_history(orders: DataFrame, grain: Mapping[str, Column], keys_like:
     )
 
     def add_up(df: DataFrame) -> DataFrame:
-        return df.groupBy("customer_id", *grain).agg(
-            F.sum("number_of_orders").alias("number_of_orders"),
-            total("total_amount").alias("total_amount"),
-            F.min("first_order_ts").alias("first_order_ts"),
-            F.max("last_order_ts").alias("last_order_ts"),
-        )
+        return df.groupBy("customer_id", *grain).agg(*_combined_figures())
 
     probed = orders if keys_like is None else keys_like
     if is_small(probed):
         return add_up(rows)
     is_hot = HotKeys(probed, ["customer_id"]).is_hot
     return add_up(rows.where(~is_hot).unionByName(add_up(rows.where(is_hot))).repartition("customer_id"))
+
+
+def individual_history(orders: DataFrame, individuals: DataFrame, grain: Mapping[str, Column]) -> DataFrame:
+    """The ``customer_history`` of the individuals' dated orders."""
+    return only_individuals(customer_history(dated_orders(orders), grain), individuals)
+
+
+def order_days(orders: DataFrame, individuals: DataFrame) -> DataFrame:
+    """One row per individual and day with orders."""
+    return individual_history(orders, individuals, {"order_date": date_of("order_ts")}).drop("order_date")
+
+
+def active_spells(stretches: DataFrame, inactive_days: int) -> DataFrame:
+    """Merge a customer's stretches of orders into spells that ``inactive_days`` or more keep apart.
+
+    A stretch is a day of orders or an earlier spell, and stretches may overlap. Further orders can only
+    lengthen or join spells, so a customer's spells are all that need be kept of their history.
+    """
+    timeline = Window.partitionBy("customer_id").orderBy("first_order_ts", "last_order_ts")
+    reached = F.max("last_order_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    gap = days_between(reached, "first_order_ts")
+    return (
+        stretches.withColumn("days_away", F.when(gap >= inactive_days, gap))
+        .withColumn("spell_no", F.count("days_away").over(timeline) + 1)
+        .groupBy("customer_id", "spell_no")
+        .agg(*_combined_figures(), F.max("days_away").alias("days_away"))
+    )

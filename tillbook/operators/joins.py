@@ -83,7 +83,7 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     probed = rows if keys_like is None else keys_like
-    hot = None if is_small(probed) else HotKeys(probed, keys)
+    hot = None if probed.isStreaming or is_small(probed) else HotKeys(probed, keys)
     if not hot:
         return rows.join(table, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*([spread_by] if spread_by else rows.columns)), hot.parts))

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_of, days_between, month_number, month_start, months_through, year_of
-from tillbook.functions.money import share, total, total_or_zero
-from tillbook.operators.customers import INACTIVE_DAYS, only_individuals, with_is_individual
-from tillbook.operators.histories import customer_history, dated_orders
+from tillbook.functions.money import share, total_or_zero
+from tillbook.operators.customers import INACTIVE_DAYS, with_is_individual
+from tillbook.operators.histories import active_spells, customer_history, dated_orders, individual_history, order_days
 from tillbook.operators.percentiles import reaches, with_rows_so_far
 from tillbook.sources.dataset import SalesData, Source, load
 from tillbook.storage.scratch import materialize
 
 
-def _individual_history(data: SalesData, **grain: Column) -> DataFrame:
-    return only_individuals(customer_history(dated_orders(data.sales_orders), grain), data.individuals)
+def _buying_months(data: SalesData, name: str) -> DataFrame:
+    return individual_history(data.sales_orders, data.individuals, {name: month_start("order_ts")})
 
 
 def monthly_active_base(spark: SparkSession, source: Source, *, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
@@ -28,7 +28,7 @@ def monthly_active_base(spark: SparkSession, source: Source, *, inactive_days: i
     bought, lapses, month = F.col("bought"), F.col("lapses"), F.col("month")
     lapsed_before = F.lag(lapses).over(timeline)
     stretches = materialize(
-        _individual_history(load(spark, source), bought=month_start("order_ts"))
+        _buying_months(load(spark, source), "bought")
         .withColumn("lapses", month_start(F.date_add(date_of("last_order_ts"), inactive_days)))
         .withColumns(
             {
@@ -59,21 +59,8 @@ def monthly_active_base(spark: SparkSession, source: Source, *, inactive_days: i
 
 def customer_activity_spells(spark: SparkSession, source: Source, *, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """Each individual's orders cut into numbered spells, wherever ``inactive_days`` or more pass without one."""
-    timeline = Window.partitionBy("customer_id").orderBy("order_date")
-    gap = days_between(F.lag("order_date").over(timeline), "order_date")
-    return (
-        _individual_history(load(spark, source), order_date=date_of("order_ts"))
-        .withColumn("days_away", F.when(gap >= inactive_days, gap))
-        .withColumn("spell_no", F.count("days_away").over(timeline) + 1)
-        .groupBy("customer_id", "spell_no")
-        .agg(
-            F.min("first_order_ts").alias("first_order_ts"),
-            F.max("last_order_ts").alias("last_order_ts"),
-            F.sum("number_of_orders").alias("number_of_orders"),
-            total("total_amount").alias("total_amount"),
-            F.max("days_away").alias("days_away"),
-        )
-    )
+    data = load(spark, source)
+    return active_spells(order_days(data.sales_orders, data.individuals), inactive_days)
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,7 +69,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     months_since = (month_number("order_month") - month_number("cohort_month")).cast("long")
     cohort_size = F.first("buyers").over(ages)
     return (
-        _individual_history(load(spark, source), order_month=month_start("order_ts"))
+        _buying_months(load(spark, source), "order_month")
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("buyers"), total_or_zero("total_amount").alias("total_amount"))

@@ -81,9 +81,6 @@ class LogTable(_VersionedTable):
         """All rows through ``version``, by default the latest."""
         return self._scan(self._batches(version), self.schema)
 
-    def added_in(self, version: int) -> DataFrame:
-        return self._scan([batch for batch in self._batches(version) if batch.last == version], self.schema)
-
 
 class KeyedTable(_VersionedTable):
     """A table in which a batch replaces all rows of the keys that it names. A key may be null.
@@ -102,6 +99,11 @@ class KeyedTable(_VersionedTable):
         """The rows as of ``version``, by default the latest; with ``keys``, only the rows of those keys."""
         return self._resolve(self._batches(version), keys).where(F.col("_removed").isNull()).drop("_removed")
 
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that were stored with ``version`` itself."""
+        own = max(batch for batch in self._listed() if batch.last == version)
+        return self._scan([own], self._stored_schema).where(F.col("_removed").isNull()).drop("_removed")
+
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._publish(self._conform(rows), _Batch(0, self._next_batch(version).last))
