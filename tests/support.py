@@ -2,20 +2,25 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.operators.joins import BROADCAST_SETTING
 from tillbook.sources.schemas import TABLES
+from tillbook.storage.folders import Folder
 
 # With these, small test tables take the code paths and plans of tables that are too large to broadcast.
 AS_IF_LARGE = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -114,3 +119,40 @@ def executed_plan(df: DataFrame) -> str:
     """Run the query and return its final physical plan."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def components_by_brute_force(linked: Iterable[Iterable[int]]) -> dict[int, frozenset[int]]:
+    """Each node's whole component, given sets of nodes that are linked directly."""
+    component: dict[int, frozenset[int]] = {}
+    for nodes in linked:
+        merged = frozenset().union(*[component.get(node, {node}) for node in nodes])
+        component.update(dict.fromkeys(merged, merged))
+    return component
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at(pattern: str, after: bool = False) -> Iterator[None]:
+    """Stop the job when it publishes a path that matches: once the files are staged, or just ``after``."""
+    publish = Folder.publish
+
+    def interrupted(folder: Folder, write) -> None:
+        def write_and_stop(path: str) -> None:
+            write(path)
+            raise Stopped("stopped by the test")
+
+        is_due = re.search(pattern, folder.path)
+        publish(folder, write_and_stop if is_due and not after else write)
+        if is_due:
+            raise Stopped("stopped by the test")
+
+    with mock.patch.object(Folder, "publish", interrupted):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
+def files_under(folder: Path) -> set[str]:
+    return {str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file()}

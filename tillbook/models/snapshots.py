@@ -5,9 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import date_of, days_between
+from tillbook.functions.dates import date_of, days_between, in_months, month_start
 from tillbook.functions.money import total_or_zero
-from tillbook.operators.histories import individual_history
+from tillbook.operators.customers import only_individuals
+from tillbook.operators.histories import customer_history, dated_orders
 from tillbook.operators.profiles import individual_totals
 from tillbook.sources.dataset import SalesData
 from tillbook.storage.scratch import materialize
@@ -17,7 +18,13 @@ YEAR_DAYS = 365
 
 def latest_order_date(data: SalesData) -> date | None:
     """Today, as far as the data knows: the date of the latest order of any individual."""
-    return individual_totals(data).agg(date_of(F.max("last_order_ts"))).first()[0]
+
+    def latest_among(orders: DataFrame) -> date | None:
+        return individual_totals(data.replace(sales_orders=orders)).agg(date_of(F.max("last_order_ts"))).first()[0]
+
+    # It nearly always lies in the last month of all orders, which saves grouping the whole history.
+    last_month = data.sales_orders.agg(month_start(F.max("order_ts"))).first()[0]
+    return latest_among(data.sales_orders.where(in_months("order_ts", [last_month]))) or latest_among(data.sales_orders)
 
 
 def snapshots(data: SalesData, cutoff: date | None, years: int = 1) -> DataFrame:
@@ -37,7 +44,7 @@ def snapshots(data: SalesData, cutoff: date | None, years: int = 1) -> DataFrame
         return total_or_zero(F.when(when, F.col("total_amount")))
 
     return (
-        individual_history(data.sales_orders, data.individuals, grain)
+        only_individuals(customer_history(dated_orders(data.sales_orders), grain), data.individuals)
         .withColumn("years_back", F.explode(F.lit(list(range(years)))))
         .groupBy("customer_id", "years_back")
         .agg(

@@ -16,6 +16,11 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
 
 
+def hot_customers(orders: DataFrame) -> Column:
+    """Whether an order's customer needs special handling. In small input it is quicker to give it to all."""
+    return F.lit(True) if is_small(orders) else HotKeys(orders, ["customer_id"]).is_hot
+
+
 def _combined_figures() -> list[Column]:
     return [
         F.min("first_order_ts").alias("first_order_ts"),
@@ -25,44 +30,42 @@ def _combined_figures() -> list[Column]:
     ]
 
 
-def customer_history(orders: DataFrame, grain: Mapping[str, Column], keys_like: DataFrame | None = None) -> DataFrame:
-    """Order count, total, and first and last order time per customer and ``grain``, such as day or month.
+def _added_up(rows: DataFrame, grain: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy("customer_id", *grain).agg(*_combined_figures())
 
-    With a calendar grain, even a customer with a third of all orders is left with few rows.
 
-    Most customers order too rarely for such a grouping to shrink them. So in large input only the hot
-    customers are added up ahead; everything is then shuffled once, by customer, and the windows and
-    joins that follow use that same partitioning.
+def condensed_orders(orders: DataFrame, grain: Mapping[str, Column], keys_like: DataFrame | None = None) -> DataFrame:
+    """The orders as rows with an order count, a total and a first and last time, of which no customer has many.
+
+    Hot customers' orders are added up per ``grain``, such as day or month, which leaves few rows even of a
+    third of all orders. Other customers order too rarely for that to shrink them, so their orders skip the shuffle.
 
     :param keys_like: the orders before any join, which are cheaper to size up and probe.
     """
     rows = orders.select(
         "customer_id",
         *[column.alias(name) for name, column in grain.items()],
-        F.lit(1).alias("number_of_orders"),
-        F.col("total_due").alias("total_amount"),
         F.col("order_ts").alias("first_order_ts"),
         F.col("order_ts").alias("last_order_ts"),
+        F.lit(1).alias("number_of_orders"),
+        F.col("total_due").alias("total_amount"),
     )
+    is_hot = hot_customers(orders if keys_like is None else keys_like)
+    return rows.where(~is_hot).unionByName(_added_up(rows.where(is_hot), grain))
 
-    def add_up(df: DataFrame) -> DataFrame:
-        return df.groupBy("customer_id", *grain).agg(*_combined_figures())
-
-    probed = orders if keys_like is None else keys_like
-    if is_small(probed):
-        return add_up(rows)
-    is_hot = HotKeys(probed, ["customer_id"]).is_hot
-    return add_up(rows.where(~is_hot).unionByName(add_up(rows.where(is_hot))).repartition("customer_id"))
 
+def customer_history(orders: DataFrame, grain: Mapping[str, Column], keys_like: DataFrame | None = None) -> DataFrame:
+    """Like ``condensed_orders``, but with exactly one row per customer and ``grain``.
 
-def individual_history(orders: DataFrame, individuals: DataFrame, grain: Mapping[str, Column]) -> DataFrame:
-    """The ``customer_history`` of the individuals' dated orders."""
-    return only_individuals(customer_history(dated_orders(orders), grain), individuals)
+    The one large shuffle is by customer alone, so the windows and joins that follow can share it.
+    """
+    return _added_up(condensed_orders(orders, grain, keys_like).repartition("customer_id"), grain)
 
 
 def order_days(orders: DataFrame, individuals: DataFrame) -> DataFrame:
-    """One row per individual and day with orders."""
-    return individual_history(orders, individuals, {"order_date": date_of("order_ts")}).drop("order_date")
+    """The individuals' dated orders, condensed into stretches of at most a day."""
+    days = condensed_orders(dated_orders(orders), {"order_date": date_of("order_ts")})
+    return only_individuals(days.drop("order_date"), individuals)
 
 
 def active_spells(stretches: DataFrame, inactive_days: int) -> DataFrame:

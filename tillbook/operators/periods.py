@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_start, months_through, period_start
 from tillbook.functions.money import or_zero, rounded, total
 from tillbook.operators.geography import REGION, merge_territories, with_region
+from tillbook.operators.histories import customer_history
+from tillbook.operators.joins import lookup
 from tillbook.storage.scratch import materialize
 
 MONTH_REGION = ("order_month", *REGION)
@@ -37,6 +39,33 @@ def sales_summary(orders: DataFrame, keys: Sequence[str], places: int = 2) -> Da
     return side_by_side([customers, others], keys).select(*keys, *SALES_FIGURES)
 
 
+def sales_summary_by_buyer(orders: DataFrame, buyers: DataFrame, keys: Sequence[str], keys_like: DataFrame) -> DataFrame:
+    """The ``sales_summary`` for ``keys`` of which some are columns of ``buyers``; null there for unknown buyers.
+
+    The shuffle that brings orders to their buyer also counts the distinct customers.
+
+    :param keys_like: the orders before any join, which are cheaper to probe for hot customers.
+    """
+    grain = {key: F.col(key) for key in keys if key not in buyers.columns}
+    bought = (
+        customer_history(orders, grain, keys_like)
+        .join(buyers, "customer_id", "left")
+        .groupBy(*keys)
+        .agg(
+            F.sum("number_of_orders").alias("number_of_orders"),
+            F.count("customer_id").alias("number_of_customers"),
+            rounded(F.sum("total_amount")).alias("total_with_tax"),
+        )
+    )
+    assisted = orders.where(F.col("salesperson_id").isNotNull())
+    sold = (
+        lookup(assisted, buyers, "customer_id", "left", spread_by="order_id", keys_like=keys_like)
+        .groupBy(*keys)
+        .agg(F.count_distinct("salesperson_id").alias("number_of_salespeople"))
+    )
+    return side_by_side([bought, sold], keys).fillna({"number_of_salespeople": 0}).select(*keys, *SALES_FIGURES)
+
+
 def period_summary(
     orders: DataFrame, dimensions: Sequence[str], period: str = "month", name: str | None = None, places: int = 2
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tillbook.operators.customers import (
     with_display_names,
     with_recency,
 )
-from tillbook.operators.geography import with_home
+from tillbook.operators.geography import highest_link, with_home
 from tillbook.operators.joins import is_small, lookup
 from tillbook.sources.dataset import SalesData
 from tillbook.storage.scratch import materialize
@@ -25,6 +25,7 @@ from tillbook.storage.scratch import materialize
 PLACE = ("city", "address_line1", "address_line2", "state", "country")
 PROFILE = (*IDENTITY, *PLACE, *LIFETIME)
 
+_SHORTLIST_FACTOR = 10
 _COUNTRY_COLUMNS = {"name": "territory_name", "code": "territory_country_code"}
 
 
@@ -87,25 +88,35 @@ def profiles(people: DataFrame, data: SalesData, rules: ProfileRules = STANDARD)
     return named.withColumn("country", F.col(_COUNTRY_COLUMNS[rules.country_from]))
 
 
+def _rows_about(people: DataFrame, data: SalesData) -> SalesData:
+    """The tables cut down to a few ``people``, by scans that shuffle none of the other rows."""
+
+    def matching(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
+        return lookup(table, few.select(key), key, "left_semi")
+
+    links = materialize(highest_link(matching(data.customer_addresses, people, "customer_id")))
+    return data.replace(
+        individuals=people.select("customer_id", "contact_id"),
+        customers=matching(data.customers, people, "customer_id"),
+        contacts=matching(data.contacts, people, "contact_id"),
+        customer_addresses=links,
+        addresses=matching(data.addresses, links, "address_id"),
+    )
+
+
 def top_profiles(
     people: DataFrame, data: SalesData, order: Sequence[Column], limit: int | None, rules: ProfileRules = STANDARD
 ) -> DataFrame:
     """The first ``limit`` profiles in ``order``, or all of them in that order without a limit.
 
-    Where the tables with text are too large to broadcast, the winners are picked from ids and figures
-    alone, and names and addresses are then fetched for them only.
+    Where the tables are too large to broadcast, only a shortlist of the leading ``people`` is resolved at first.
+    If too few of them have an address to fill the report, everyone is.
     """
     if limit is None:
         return profiles(people, data, rules).orderBy(*order)
-    if not all(is_small(table) for table in (data.contacts, data.customers, data.addresses)):
-        eligible = with_home(people, data, rules.join_type).select(*people.columns, "address_id")
-        winners = materialize(eligible.orderBy(*order).limit(limit))
-        people = winners.drop("address_id")
-        data = data.replace(
-            customer_addresses=winners.select("customer_id", "address_id"),
-            customers=lookup(data.customers, winners.select("customer_id"), "customer_id", "left_semi"),
-            contacts=lookup(data.contacts, winners.select("contact_id"), "contact_id", "left_semi"),
-            addresses=lookup(data.addresses, winners.select("address_id"), "address_id", "left_semi"),
-            individuals=winners.select("customer_id", "contact_id"),
-        )
+    if not all(is_small(table) for table in (data.contacts, data.addresses, data.customers)):
+        shortlist = materialize(people.orderBy(*order).limit(limit * _SHORTLIST_FACTOR))
+        resolved = materialize(profiles(shortlist, _rows_about(shortlist, data), rules))
+        if resolved.count() >= limit or shortlist.count() < limit * _SHORTLIST_FACTOR:
+            return resolved.orderBy(*order).limit(limit)
     return profiles(people, data, rules).orderBy(*order).limit(limit)

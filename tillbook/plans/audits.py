@@ -6,18 +6,18 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillbook.functions.dates import month_start, seconds_between
+from tillbook.functions.ids import distinct_in_block, id_block
 from tillbook.functions.money import share, total
 from tillbook.operators.geography import homes, located_addresses, with_home
-from tillbook.operators.histories import customer_history
+from tillbook.operators.histories import condensed_orders, customer_history
 from tillbook.operators.joins import lookup
 from tillbook.operators.percentiles import exact_percentiles
 from tillbook.operators.profiles import individual_totals
 from tillbook.operators.sliced_windows import over_slices, previous_row
 from tillbook.sources.dataset import SalesData, Source, load
-from tillbook.sources.schemas import SNAPSHOT_TABLES
+from tillbook.sources.schemas import ID, SNAPSHOT_TABLES, TEXT
 from tillbook.storage.scratch import materialize
 
 # Child table, the column that it shares with its parent, parent table.
@@ -40,15 +40,21 @@ def _rows(condition: Column) -> Column:
 
 
 def _profile_values(values: DataFrame) -> DataFrame:
-    value = F.col("value")
+    """The profile of each ``column_no`` in a stack of values of one type."""
+    value, kind = F.col("value"), values.schema["value"].dataType
+    if kind == ID:
+        blocks = values.groupBy("column_no", id_block("value").alias("value"))
+        counted = blocks.agg(F.count("*").alias("count"), distinct_in_block("value").alias("kinds"))
+    else:
+        counted = values.groupBy("column_no", value).count().withColumn("kinds", value.isNotNull().cast("int"))
     figures = [
         F.sum("count").alias("row_count"),
         _rows(value.isNull()).alias("null_count"),
-        F.count(value).alias("distinct_count"),
+        F.sum("kinds").alias("distinct_count"),
     ]
-    if values.schema["value"].dataType == StringType():
+    if kind == TEXT:
         figures += [_rows(F.trim(value) == "").alias("blanks"), F.max(F.length(value)).cast("long").alias("max_length")]
-    return values.groupBy("column_no", value).count().groupBy("column_no").agg(*figures)
+    return counted.groupBy("column_no").agg(*figures)
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,7 +66,7 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     columns, by_type = [], defaultdict(list)
     for table, spec in SNAPSHOT_TABLES.items():
         for field in spec.schema:
-            number, is_text = len(columns), field.dataType == StringType()
+            number, is_text = len(columns), field.dataType == TEXT
             columns.append({"column_no": number, "table_name": table, "column_name": field.name, "is_text": is_text})
             values = data.table(table).select(F.lit(number).alias("column_no"), F.col(field.name).alias("value"))
             by_type[field.dataType].append(values)
@@ -148,7 +154,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("unresolved_individual")
     )
     return (
-        customer_history(booked, grain, keys_like=data.sales_orders)
+        condensed_orders(booked, grain, keys_like=data.sales_orders)
         .join(people.select("customer_id", "is_reported"), "customer_id", "left")
         .groupBy("order_month", buyer_class.alias("buyer_class"), "in_monthly_sales")
         .agg(F.sum("number_of_orders").alias("number_of_orders"), total("total_amount").alias("total_amount"))

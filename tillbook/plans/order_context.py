@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import date_of, days_between
 from tillbook.functions.money import TOTAL, share
 from tillbook.operators.customers import INACTIVE_DAYS, LIFETIME, activity_status
-from tillbook.operators.histories import dated_orders
-from tillbook.operators.joins import HotKeys, is_small, lookup
+from tillbook.operators.histories import dated_orders, hot_customers
+from tillbook.operators.joins import is_small, lookup
 from tillbook.operators.profiles import buyers
 from tillbook.operators.sliced_windows import over_slices, running_sum
 from tillbook.sources.dataset import Source, load
@@ -77,13 +77,10 @@ def order_trailing_year_totals(spark: SparkSession, source: Source, *, inactive_
     rows = orders.select(
         "order_id", "customer_id", date_of("order_ts").alias("order_date"), F.lit(1).alias("orders"), "total_due"
     )
-    if is_small(orders):
-        figures = _prior_figures_by_day(rows, inactive_days)
-    else:
-        # Only hot customers need the detour over daily totals; the others take a single shuffle.
-        is_hot = HotKeys(orders, ["customer_id"]).is_hot
-        ordinary = _with_prior_figures(rows.where(~is_hot), inactive_days)
-        figures = ordinary.unionByName(_prior_figures_by_day(rows.where(is_hot), inactive_days))
+    # Only hot customers need the detour over daily totals; the others take a single shuffle.
+    is_hot = hot_customers(orders)
+    ordinary = _with_prior_figures(rows.where(~is_hot), inactive_days)
+    figures = ordinary.unionByName(_prior_figures_by_day(rows.where(is_hot), inactive_days))
     days = F.col("days_since_previous")
     status = F.when(days.isNull(), "NEW").otherwise(activity_status(days, inactive_days))
     return figures.select("order_id", "customer_id", "order_date", *_PRIOR_FIGURES, status.alias("buyer_status"))

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_of, days_between, month_number, month_start, months_through, year_of
 from tillbook.functions.money import share, total_or_zero
-from tillbook.operators.customers import INACTIVE_DAYS, with_is_individual
-from tillbook.operators.histories import active_spells, customer_history, dated_orders, individual_history, order_days
+from tillbook.operators.customers import INACTIVE_DAYS, only_individuals, with_is_individual
+from tillbook.operators.histories import active_spells, customer_history, dated_orders, order_days
 from tillbook.operators.percentiles import reaches, with_rows_so_far
 from tillbook.sources.dataset import SalesData, Source, load
 from tillbook.storage.scratch import materialize
 
 
 def _buying_months(data: SalesData, name: str) -> DataFrame:
-    return individual_history(data.sales_orders, data.individuals, {name: month_start("order_ts")})
+    months = customer_history(dated_orders(data.sales_orders), {name: month_start("order_ts")})
+    return only_individuals(months, data.individuals)
 
 
 def monthly_active_base(spark: SparkSession, source: Source, *, inactive_days: int = INACTIVE_DAYS) -> DataFrame:

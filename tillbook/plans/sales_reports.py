@@ -8,13 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import date_of, year_of
+from tillbook.functions.dates import date_of, period_start, year_of
 from tillbook.operators.geography import REGION, with_region
-from tillbook.operators.joins import is_small, lookup
-from tillbook.operators.periods import period_summary, regional_months, regional_revenue, with_rank, with_running_total
+from tillbook.operators.periods import (
+    period_summary,
+    regional_months,
+    regional_revenue,
+    sales_summary_by_buyer,
+    with_rank,
+    with_running_total,
+)
 from tillbook.operators.tax import country_tax_rates
 from tillbook.sources.dataset import SalesData, Source, load
-from tillbook.storage.scratch import materialize
 
 
 def all_months(data: SalesData) -> DataFrame:
@@ -100,13 +105,13 @@ def sales_by_period(
     :param dimensions: columns of the order, ``country_code``, ``region`` or ``customer_type``.
     """
     data = load(spark, source)
-    orders = data.sales_orders
-    if "customer_type" in dimensions:
-        types = data.customers.select("customer_id", "customer_type")
-        orders = lookup(orders, types, "customer_id", "left", spread_by="order_id")
-        if not is_small(types):
-            orders = materialize(orders.drop("order_id"))
-    return period_summary(with_region(orders, data.territories), dimensions, period)
+    orders = with_region(data.sales_orders, data.territories)
+    if "customer_type" not in dimensions:
+        return period_summary(orders, dimensions, period)
+    start = f"{period}_start"
+    types = data.customers.select("customer_id", "customer_type")
+    dated = orders.withColumn(start, period_start("order_ts", period))
+    return sales_summary_by_buyer(dated, types, [start, *dimensions], data.sales_orders)
 
 
 def weekly_sales_by_customer_type(

@@ -27,12 +27,17 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _field(name: str) -> Column:
-    return F.trim(F.split_part("raw_line", F.lit(","), F.lit(list(FIELD_FORMATS).index(name) + 1)))
+    through_field = F.substring_index("raw_line", ",", list(FIELD_FORMATS).index(name) + 1)
+    return F.trim(F.substring_index(through_field, ",", -1))
+
+
+def _typed(name: str) -> Column:
+    # Empty fields are common, and a cast that fails is slow.
+    return F.nullif(_field(name), F.lit("")).try_cast(TABLES["sales_orders"].schema[name].dataType)
 
 
 def _time_exists() -> Column:
-    text = _field("order_ts")
-    return text.try_cast("timestamp_ntz").isNotNull() | (text == "")
+    return _typed("order_ts").isNotNull() | (_field("order_ts") == "")
 
 
 def _is_valid() -> Column:
@@ -42,8 +47,7 @@ def _is_valid() -> Column:
 
 def valid_orders(lines: DataFrame) -> DataFrame:
     """The typed order of every valid line, with its ``line_id``. An empty field is null."""
-    typed = [_field(field.name).try_cast(field.dataType).alias(field.name) for field in TABLES["sales_orders"].schema]
-    return lines.where(_is_valid()).select(*typed, "line_id")
+    return lines.where(_is_valid()).select(*[_typed(name).alias(name) for name in FIELD_FORMATS], "line_id")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

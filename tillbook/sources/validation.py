@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.ids import distinct_in_block, id_block
+from tillbook.session import concurrently
 from tillbook.sources.dataset import SalesData, Source, load, table_path
 from tillbook.sources.schemas import SNAPSHOT_TABLES, TABLES
 
@@ -31,32 +33,36 @@ def schema_problems(table: str, found: StructType) -> list[str]:
     return problems
 
 
+def _key_faults(data: SalesData, table: str, key: str) -> DataFrame:
+    blocks = data.table(table).groupBy(id_block(key))
+    counted = blocks.agg(
+        F.count_if(F.col(key).isNull()).alias("null"), (F.count(key) - distinct_in_block(key)).alias("repeated")
+    )
+    return counted.select(F.lit(f"{table}.{key}").alias("column"), "null", "repeated")
+
+
 def key_problems(data: SalesData) -> list[str]:
     """Null and repeated keys of all keyed snapshot tables, found in one job that reads only the key columns."""
-    key = F.col("key")
-    breaches = [
-        data.table(name)
-        .groupBy(F.col(spec.key).alias("key"))
-        .count()
-        .where(key.isNull() | (F.col("count") > 1))
-        .withColumn("column", F.lit(f"{name}.{spec.key}"))
-        for name, spec in SNAPSHOT_TABLES.items()
-        if spec.key
+    faults = [_key_faults(data, name, spec.key) for name, spec in SNAPSHOT_TABLES.items() if spec.key]
+    per_column = reduce(DataFrame.unionByName, faults).groupBy("column").sum("null", "repeated")
+    return [
+        f"{column} is {fault} in {rows} row(s)"
+        for column, *counts in sorted(per_column.collect())
+        for fault, rows in zip(("null", "repeated"), counts)
+        if rows
     ]
-    summary = (
-        reduce(DataFrame.unionByName, breaches)
-        .groupBy("column", F.when(key.isNull(), "null").otherwise("repeated").alias("fault"))
-        .agg(F.sum("count").alias("rows"))
-    )
-    return sorted(f"{row.column} is {row.fault} in {row.rows} row(s)" for row in summary.collect())
 
 
 def load_checked(spark: SparkSession, source: Source) -> SalesData:
     """Open the nine snapshot tables, raising ``InvalidInput`` unless their columns and keys are as declared."""
-    # A read with a declared schema fills a missing column with nulls, so the files' own schemas are inspected.
-    as_stored = source if isinstance(source, SalesData) else SalesData(lambda t: spark.read.parquet(table_path(source, t)))
     data = load(spark, source)
-    problems = [problem for name in SNAPSHOT_TABLES for problem in schema_problems(name, as_stored.table(name).schema)]
+
+    def stored_schema(name: str) -> StructType:
+        # A read with a declared schema fills a missing column with nulls, so the files' own schema is inspected.
+        return (data.table(name) if data is source else spark.read.parquet(table_path(source, name))).schema
+
+    schemas = concurrently(spark, stored_schema, SNAPSHOT_TABLES)
+    problems = [problem for name, found in zip(SNAPSHOT_TABLES, schemas) for problem in schema_problems(name, found)]
     problems = problems or key_problems(data)
     if problems:
         raise InvalidInput(problems)

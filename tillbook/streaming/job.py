@@ -37,7 +37,8 @@ def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's present and future Parquet files as a stream with the declared schema."""
-    reader = spark.readStream.schema(TABLES[table].schema)
+    # By default, Spark would skip a file that is delivered with a modification time over a week old.
+    reader = spark.readStream.schema(TABLES[table].schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only through a pattern; this one matches a file or a folder.
