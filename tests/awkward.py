@@ -65,7 +65,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return hot if rng.random() < 1 / 3 else rng.choice(others)
 
     def order_time():
-        day = datetime(2021, 3, 14) + timedelta(days=rng.choice([0, 17, 18, 292]) + rng.choice([0, 364, 365, 730, 1096]))
+        days = rng.choice([0, 17, 18, 292]) + rng.choice([0, 364, 365, 730, 1096])
+        day = datetime(2021, 3, 14) + timedelta(days=days)
         clock = timedelta(seconds=rng.choice([0, 0, 600, 600.000001, 1199.5, 9000, 86399.999999]))
         return None if rng.random() < 0.05 else skewed(datetime(2022, 3, 13, 2, 30), [day + clock])
 
@@ -101,6 +102,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     changes = [change(change_id) for change_id in range(1, 300)]
     links = [(rng.choice([*PEOPLE, 200, 201, None]), rng.choice([*range(1, 160), None])) for _ in range(170)]
+    rates = [(10, 6), (10, "8.8"), (10, "8.8"), (11, "7.3"), (12, None), (13, 0), (14, -100), (15, 5), (None, 9)]
     return {
         "territories": [
             (1, "Northmoor", "US"),
@@ -126,7 +128,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (18, "Gum", "CA", 99),
             (19, "Haw", "CA", 6),
         ],
-        "tax_rates": [(10, 6), (10, "8.8"), (10, "8.8"), (11, "7.3"), (12, None), (13, 0), (14, -100), (15, 5), (None, 9)],
+        "tax_rates": rates,
         "individuals": [(person, skewed(1001, [1000 + person] * 8 + [None, 5])) for person in PEOPLE],
         "customers": [
             (customer, rng.choice([f"A{customer % 50}", None]), rng.choice(["I", "I", "i", "I ", "S", None]))

@@ -139,13 +139,13 @@ def stopping_at(pattern: str, after: bool = False) -> Iterator[None]:
     """Stop the job when it publishes a path that matches: once the files are staged, or just ``after``."""
     publish = Folder.publish
 
-    def interrupted(folder: Folder, write) -> None:
+    def interrupted(folder: Folder, write, edition: str = "") -> None:
         def write_and_stop(path: str) -> None:
             write(path)
             raise Stopped("stopped by the test")
 
         is_due = re.search(pattern, folder.path)
-        publish(folder, write_and_stop if is_due and not after else write)
+        publish(folder, write_and_stop if is_due and not after else write, edition)
         if is_due:
             raise Stopped("stopped by the test")
 

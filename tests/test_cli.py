@@ -12,14 +12,15 @@ def test_list_describes_every_job(capsys):
 
 
 def test_a_report_is_published_with_its_parameters(spark, worked, tmp_path):
-    parameters = ["--set", "min_total=2499.996", "--set", "territory_like=%west", "--set", 'rules={"country_from": "code"}']
+    parameters = ["--set=min_total=2499.996", "--set=territory_like=%west", '--set=rules={"country_from": "code"}']
     main(["run", "active_regional_customers", "--input", worked, "--output", str(tmp_path), *parameters])
     stored = spark.read.parquet(str(tmp_path / "active_regional_customers"))
     assert sorted(rows_of(stored, "customer_id", "country")) == [(1, "US"), (5, "US")]
 
 
 def test_a_storing_job_gets_the_output_folder(spark, worked, tmp_path, capsys):
-    main(["run", "report_suite_publish", "--input", worked, "--output", str(tmp_path), "--set", 'reports=["monthly_sales"]'])
+    parameters = ["--set", 'reports=["monthly_sales"]']
+    main(["run", "report_suite_publish", "--input", worked, "--output", str(tmp_path), *parameters])
     assert "5485.000" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "monthly_sales")).count() == 9
 

@@ -38,7 +38,8 @@ def test_reloading_a_month_touches_no_other(spark, worked, tmp_path, month, name
     orders = SalesData.from_parquet(spark, worked).sales_orders
     table = MonthlyOrders(Folder(spark, tmp_path) / "orders")
     table.load(orders)
-    files, totals = files_under(tmp_path / "orders"), rows_of(control_totals(table.read()), "order_month", "total_amount")
+    files = files_under(tmp_path / "orders")
+    totals = rows_of(control_totals(table.read()), "order_month", "total_amount")
 
     table.reload_month(orders.withColumn("total_due", -F.col("total_due")), month)
     assert {path.split("/")[0] for path in files - files_under(tmp_path / "orders")} == {f"order_month={name}"}

@@ -48,8 +48,9 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_lapse_risk_beats_recency_alone_and_any_constant(spark):
     result = by_customer(lapse_risk_model(spark, sample_folder("sf0.01")))
     assert_facts_match(result, sample_folder("sf0.01"), "days_since_order < 365")
-    assert area_under_roc(result.lapse_probability, result.lapsed) > area_under_roc(result.days_since_order, result.lapsed)
-    assert ((result.lapse_probability - result.lapsed) ** 2).mean() < 0.9 * result.lapsed.var(ddof=0)
+    risk, lapsed = result.lapse_probability, result.lapsed
+    assert area_under_roc(risk, lapsed) > area_under_roc(result.days_since_order, lapsed)
+    assert ((risk - lapsed) ** 2).mean() < 0.9 * lapsed.var(ddof=0)
 
 
 def test_predicted_spend_adds_up_and_ranks_better_than_prior_spend(spark):
@@ -57,8 +58,8 @@ def test_predicted_spend_adds_up_and_ranks_better_than_prior_spend(spark):
     assert_facts_match(result, sample_folder("sf0.1"))
     result = result.astype(float)
     assert result.predicted_spend.sum() == pytest.approx(result.actual_spend.sum(), rel=0.2)
-    captured = {by: result.nlargest(len(result) // 5, by).actual_spend.sum() for by in ("predicted_spend", "prior_spend")}
-    assert captured["predicted_spend"] > captured["prior_spend"]
+    by_model, by_past = (result.nlargest(len(result) // 5, by) for by in ("predicted_spend", "prior_spend"))
+    assert by_model.actual_spend.sum() > by_past.actual_spend.sum()
 
 
 @pytest.mark.parametrize(

@@ -75,6 +75,11 @@ def test_lookup_refuses_joins_that_salting_would_falsify(spark):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
+def test_lookup_refuses_to_salt_keys_of_different_types(spark, as_if_large):
+    with pytest.raises(ValueError, match="same types"):
+        lookup(half_hot(spark, 7), spark.range(9).select(F.col("id").cast("int").alias("key")), "key")
+
+
 def test_even_keys_are_not_hot(spark):
     assert not HotKeys(spark.range(20_000).select((F.col("id") % 500).alias("key")), ["key"])
 
@@ -114,12 +119,13 @@ def test_sliced_neighbours_cross_slices_but_not_groups(spark):
     rng = random.Random(3)
     rows = [(n, rng.choice([1, None, n % 40])) for n in rng.sample(range(5000), 900)]
     measures = {"before": previous_row("id"), "after": next_row("id")}
-    result = over_slices(frame(spark, "id long, team long", rows), measures, by=["team"], order=[F.col("id")], row_id="id")
+    df = frame(spark, "id long, team long", rows)
+    result = over_slices(df, measures, by=["team"], order=[F.col("id")], row_id="id")
     teams = defaultdict(list)
     for n, team in sorted(rows):
         teams[team].append(n)
     expected = [trio for ids in teams.values() for trio in zip(ids, [None, *ids], [*ids[1:], None])]
-    assert sorted(rows_of(result.select("id", F.col("before.id").alias("b"), F.col("after.id").alias("a")))) == sorted(expected)
+    assert sorted(rows_of(result.selectExpr("id", "before.id AS before", "after.id AS after"))) == sorted(expected)
 
 
 @pytest.mark.parametrize(("by", "order"), [(["key"], "id"), ([], "id"), ([], "key")])

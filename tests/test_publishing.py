@@ -1,5 +1,6 @@
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -36,6 +37,13 @@ def test_suite_runs_only_the_chosen_reports(spark, worked, tmp_path):
         report_suite_publish(spark, worked, str(tmp_path), reports=["weather"])
 
 
+def test_suite_does_not_keep_reports_of_an_earlier_snapshot(spark, tmp_path):
+    folder, output = write_tables(tmp_path / "in", **worked_tables()), str(tmp_path / "two words")
+    report_suite_publish(spark, folder, output, reports=["monthly_sales"])
+    add_rows(folder, "sales_orders", [(99, 2, None, 1, "2024-01-01", "15")])
+    assert rows_of(report_suite_publish(spark, folder, output, reports=["monthly_sales"]), "amount_sum") == [(5500,)]
+
+
 def test_suite_refuses_null_and_repeated_keys(spark, tmp_path):
     tables = worked_tables()
     tables["individuals"] += [(1, 2), (1, 3)]
@@ -81,14 +89,15 @@ def test_a_rerun_replaces_the_extract(spark, worked, tmp_path):
 
 
 # Deliberately troublesome text, made up for the test.
-TROUBLE = ["", " ", "NULL", "null", "\\N", ",", '"', '""', "\\", '\\"', "\t", "\n", "\r", "\r\n", "\x00", "#", "﻿", "é", "𝒜"]
+TROUBLE = ["", "NULL", "null", "\\N", *' ,"\\\t\n\r\x00#\ufeffé𝒜']
 texts = st.one_of(st.none(), st.text(), st.lists(st.sampled_from(TROUBLE), max_size=4).map("".join))
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(texts, texts), min_size=40))
 def test_csv_round_trip_is_exact(spark, tmp_path_factory, pairs):
-    pairs += [(a, b) for a in [*TROUBLE, None] for b in [*TROUBLE, None]] + [("long " * 5000, None)]
+    triples = ["".join(parts) for parts in product(TROUBLE, repeat=3)]
+    pairs = [*pairs, *zip(triples, reversed(triples)), ("long " * 5000, None), (None, "")]
     times = [datetime(2023, 3, 12, 2, 30, 0, 1), datetime(1, 1, 1), None]
     amounts = [Decimal("0.00"), Decimal("-123456789012345678901234.56"), None]
     rows = [(a, n, times[n % 3], amounts[n % 3], b) for n, (a, b) in enumerate(pairs)]

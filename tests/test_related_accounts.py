@@ -33,7 +33,9 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 def test_duplicate_customer_groups(spark, folder):
     sharers = defaultdict(set)
-    people = "SELECT customer_id, contact_id, email_address, phone FROM individuals LEFT JOIN contacts USING (contact_id)"
+    people = """
+        SELECT customer_id, contact_id, email_address, phone FROM individuals LEFT JOIN contacts USING (contact_id)
+    """
     for customer, contact, email, phone in fetch(folder, people):
         sharers["self", customer].add(customer)
         digits = re.sub("[^0-9]", "", phone or "")
@@ -105,7 +107,7 @@ def test_a_name_common_enough_to_be_tiled_loses_no_pair(spark, tmp_path):
 def test_one_edit_pairs_among_all_short_texts_and_some_long_ones(spark):
     texts = ["".join(letters) for size in range(5) for letters in product("aé𝒜", repeat=size)]
     texts += ["x" * 1200, "x" * 1199 + "y", "x" * 1201, "y" + "x" * 1198 + "z"]
-    rows = frame(spark, "id long, text string, block long", [(n, text, 1) for n, text in enumerate(texts)] + [(999, "a", 2)])
-    found = rows_of(one_edit_pairs(rows, "text", ["block"], ["id"]))
+    rows = [(n, text, 1) for n, text in enumerate(texts)] + [(999, "a", 2)]
+    found = rows_of(one_edit_pairs(frame(spark, "id long, text string, block long", rows), "text", ["block"], ["id"]))
     expected = [(i, j) for (i, a), (j, b) in combinations(enumerate(texts), 2) if one_edit_apart(a, b)]
     assert sorted((a["id"], b["id"]) for a, b in found) == expected

@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import rows_of, write_tables
 from tests.worked_example import worked_tables
+from tillbook import SalesData
 from tillbook.operators.geography import REGION
 from tillbook.plans.sales_reports import (
     country_sales_report,
@@ -73,6 +74,12 @@ def test_tax_coverage_counts_a_province_once_and_rounds_halves_up(spark, tmp_pat
     ]
 
 
+def test_a_report_needs_only_the_frames_that_it_reads(spark, worked):
+    stored = SalesData.from_parquet(spark, worked)
+    data = SalesData.from_frames(sales_orders=stored.sales_orders.repartition(5), territories=stored.territories)
+    assert rows_of(monthly_sales_ranked(spark, data)) == rows_of(monthly_sales_ranked(spark, worked))
+
+
 def test_period_and_dimensions_are_parameters(spark, worked):
     years = weekly_sales_by_customer_type(spark, worked, period="year", dimensions=["customer_type"])
     assert years.columns[:2] == ["year_start", "customer_type"]

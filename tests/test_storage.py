@@ -38,7 +38,8 @@ def test_a_half_renamed_batch_is_ignored_and_then_replaced(spark, tmp_path):
     frame(spark, SCHEMA, [(2, 2)]).write.parquet(str(tmp_path / "v00000001-00000001"))
     assert rows_of(table.read()) == [(1, 1)]
     table.append(frame(spark, SCHEMA, [(2, 2), (3, 3)]))
-    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/v*"))) == sorted(rows_of(table.read())) == [(1, 1), (2, 2), (3, 3)]
+    for reader in (table.read(), spark.read.parquet(f"{tmp_path}/v*")):
+        assert sorted(rows_of(reader)) == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_keyed_table_behaves_like_a_dictionary_through_merges_and_compaction(spark, tmp_path):

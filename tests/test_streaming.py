@@ -67,7 +67,8 @@ def test_a_silent_customer_gets_an_alert_and_a_late_order_withdraws_it(spark, tm
 
 def test_a_late_refund_withdraws_a_value_alert(spark, tmp_path):
     deliver = feeding(spark, tmp_path, ValueAlerts)
-    assert rows_of(deliver((1, 1, "2021-05-01", "2500"), (2, 1, "2021-06-01", "-9")), "order_id", "reason") == [(1, "amount")]
+    alerts = deliver((1, 1, "2021-05-01", "2500"), (2, 1, "2021-06-01", "-9"))
+    assert rows_of(alerts, "order_id", "reason") == [(1, "amount")]
     assert rows_of(deliver((3, 1, "2021-04-01", "-1"))) == []
 
 

@@ -2,7 +2,7 @@
 
 import calendar
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 PERIODS = ("day", "week", "month", "quarter", "year")
 
 
+def zoneless(moment: datetime) -> Column:
+    """A literal time without a zone; ``lit`` would read it in the local one."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def date_of(ts: Column | str) -> Column:
     """The calendar date, without the time of day."""
     return F.to_date(ts)
@@ -61,5 +66,5 @@ def in_months(ts: str, months: Collection[date | None]) -> Column:
     if not dated:
         return undated
     last_day = dated[-1].replace(day=calendar.monthrange(dated[-1].year, dated[-1].month)[1])
-    start, end = (F.lit(text).cast("timestamp_ntz") for text in (f"{dated[0]}", f"{last_day} 23:59:59.999999"))
+    start, end = zoneless(datetime.combine(dated[0], time.min)), zoneless(datetime.combine(last_day, time.max))
     return undated | (F.col(ts).between(start, end) & month_start(ts).isin(dated))

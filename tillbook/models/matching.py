@@ -171,6 +171,7 @@ def person_match_model(
     keys = materialize(_comparison_keys(accounts))
     model = MatchModel.fit(keys, min_probability)
     model.save(output_folder(spark, output) / "match_model")
-    labelled = relabel(accounts.withColumn("component", F.col("customer_id")), "component", model.link(keys), "customer_id")
+    unlinked = accounts.withColumn("component", F.col("customer_id"))
+    labelled = relabel(unlinked, "component", model.link(keys), "customer_id")
     people = lookup(labelled.select("customer_id", "component"), _merged_records(labelled), "component")
     return people.drop("component")

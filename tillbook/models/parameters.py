@@ -31,7 +31,9 @@ def with_feature_vector(df: DataFrame, features: Mapping[str, Column]) -> DataFr
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(df.withColumns(inputs))
 
 
-def fit_weights(training: DataFrame, features: Mapping[str, Column], family: str, **columns: Column) -> dict[str, float]:
+def fit_weights(
+    training: DataFrame, features: Mapping[str, Column], family: str, **columns: Column
+) -> dict[str, float]:
     """Fit a generalized linear model and return its weights by name. Without training rows there are none.
 
     :param columns: the ``label`` and, optionally, an ``offset`` and a ``weight``.

@@ -6,6 +6,7 @@ the cutoff affects a prediction. By default the latest year is held out and show
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,6 +22,7 @@ from tillbook.models.snapshots import (
     snapshots,
     training_and_scoring,
 )
+from tillbook.operators.percentiles import exact_percentiles
 from tillbook.sources.dataset import Source, load
 from tillbook.storage.scratch import output_folder
 
@@ -32,6 +34,10 @@ def _is_active() -> Column:
     return F.col("days_since_order") < YEAR_DAYS
 
 
+def _order_value() -> Column:
+    return F.greatest(F.col("lifetime_spend").cast("double") / F.col("lifetime_orders"), F.lit(0.0))
+
+
 def _model_weight() -> Column:
     return _SELF_EVIDENT_ORDERS / (F.col("prior_orders") + _SELF_EVIDENT_ORDERS)
 
@@ -55,24 +61,30 @@ class LapseModel(StoredModel):
 class SpendModel(StoredModel):
     """Expected spend as expected orders times expected order value.
 
-    A Poisson regression scales each customer's past order rate. Frequent buyers are mostly taken at their own
-    latest yearly count instead, and a customer's mean order value is drawn towards the typical one.
+    A Poisson regression scales each customer's past order rate; frequent buyers are mostly taken at their own
+    latest yearly count instead. A customer's mean order value is drawn towards the typical one, and is believed
+    only up to the 99th percentile, because a keying error does not recur.
     """
 
     weights: dict[str, float]
-    typical_order_value: float
+    typical_value: float
+    highest_value: float
 
     @classmethod
     def fit(cls, training: DataFrame) -> SpendModel:
         columns = {"label": F.col("next_orders"), "offset": F.log(order_rate()), "weight": _model_weight()}
-        typical = training.agg(F.avg(F.col("lifetime_spend").cast("double") / F.col("lifetime_orders"))).first()[0]
-        return cls(fit_weights(training, buying_features(), "poisson", **columns), typical or 0.0)
+        weights = fit_weights(training, buying_features(), "poisson", **columns)
+        if not weights:
+            return cls(weights, 0.0, sys.float_info.max)
+        values = training.withColumn("value", _order_value())
+        highest = exact_percentiles(values, "value", ["years_back"], [99]).first().value
+        return cls(weights, values.agg(F.avg(F.least("value", F.lit(highest)))).first()[0], highest)
 
     def spend(self) -> Column:
         modelled = order_rate() * F.exp(linear_score(self.weights, buying_features()))
         orders = _model_weight() * modelled + (1 - _model_weight()) * F.col("prior_orders")
-        value = (F.col("lifetime_spend") + self.typical_order_value) / (F.col("lifetime_orders") + 1)
-        return orders * F.greatest(value, F.lit(0.0))
+        own_value, evidence = F.least(_order_value(), F.lit(self.highest_value)), F.col("lifetime_orders")
+        return orders * (own_value * evidence + self.typical_value) / (evidence + 1)
 
 
 def lapse_risk_model(
@@ -93,7 +105,7 @@ def lapse_risk_model(
 def next_year_spend_model(
     spark: SparkSession, source: Source, output: str | None = None, *, cutoff: date | None = None
 ) -> DataFrame:
-    """Store a model under ``spend_model`` and give every buyer at the cutoff their prior, actual and predicted spend."""
+    """Store a model under ``spend_model`` and list the prior, actual and predicted spend of every buyer."""
     training, scoring = training_and_scoring(load(spark, source), cutoff)
     model = SpendModel.fit(training)
     model.save(output_folder(spark, output) / "spend_model")

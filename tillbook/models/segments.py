@@ -38,9 +38,8 @@ class SegmentModel(StoredModel):
 
     @classmethod
     def fit(cls, people: DataFrame, segments: int) -> SegmentModel:
-        size, means, deviations = people.agg(
-            F.count("*"), F.array(*[F.avg(_log(m)) for m in MEASURES]), F.array(*[F.stddev_pop(_log(m)) for m in MEASURES])
-        ).first()
+        moments = [F.array(*[moment(_log(measure)) for measure in MEASURES]) for moment in (F.avg, F.stddev_pop)]
+        size, means, deviations = people.agg(F.count("*"), *moments).first()
         if size == 0:
             origin = [0.0] * len(MEASURES)
             return cls(origin, origin, [origin])
@@ -63,7 +62,9 @@ class SegmentModel(StoredModel):
         return people.withColumns(axes).withColumn("cluster", nearest.cast("int")).drop(*axes)
 
 
-def customer_clusters(spark: SparkSession, source: Source, output: str | None = None, *, segments: int = 5) -> DataFrame:
+def customer_clusters(
+    spark: SparkSession, source: Source, output: str | None = None, *, segments: int = 5
+) -> DataFrame:
     """Learn the segments, store scaling and centres under ``segment_model``, and assign every individual."""
     people = materialize(segment_measures(load(spark, source)))
     model = SegmentModel.fit(people, segments)

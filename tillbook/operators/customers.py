@@ -39,9 +39,8 @@ def with_display_names(df: DataFrame, fallback: str = "Dear", normalize_title: b
     :param normalize_title: give every title exactly one full stop, and treat a blank one as missing.
     """
     title = tidy_title("title") if normalize_title else F.col("title")
-    return df.withColumns(
-        {"full_name": full_name("first_name", "last_name"), "addressing_title": salutation(title, "last_name", fallback)}
-    )
+    named = df.withColumn("full_name", full_name("first_name", "last_name"))
+    return named.withColumn("addressing_title", salutation(title, "last_name", fallback))
 
 
 def with_account(df: DataFrame, customers: DataFrame) -> DataFrame:

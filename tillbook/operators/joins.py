@@ -86,6 +86,9 @@ def lookup(
     hot = None if probed.isStreaming or is_small(probed) else HotKeys(probed, keys)
     if not hot:
         return rows.join(table, keys, how)
+    # Hot keys are recognized by hash, and equal numbers of different types hash differently.
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise ValueError(f"both sides of a lookup need the same types for {keys}")
     salted = rows.withColumn("_salt", F.pmod(F.hash(*([spread_by] if spread_by else rows.columns)), hot.parts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -39,7 +39,9 @@ def sales_summary(orders: DataFrame, keys: Sequence[str], places: int = 2) -> Da
     return side_by_side([customers, others], keys).select(*keys, *SALES_FIGURES)
 
 
-def sales_summary_by_buyer(orders: DataFrame, buyers: DataFrame, keys: Sequence[str], keys_like: DataFrame) -> DataFrame:
+def sales_summary_by_buyer(
+    orders: DataFrame, buyers: DataFrame, keys: Sequence[str], keys_like: DataFrame
+) -> DataFrame:
     """The ``sales_summary`` for ``keys`` of which some are columns of ``buyers``; null there for unknown buyers.
 
     The shuffle that brings orders to their buyer also counts the distinct customers.

@@ -148,12 +148,10 @@ def over_slices(
         .withColumns({f"_{name}": measure.carry(F.col(f"_{name}"), slices) for name, measure in measures.items()})
     )
     rows = Window.partitionBy(*by, "_slice", F.when(_on_cut(), F.col(row_id))).orderBy(*order)
+    finished = [measure.finish(F.col(f"_{name}"), rows).alias(name) for name, measure in measures.items()]
     # The carried table has at most three rows per cut.
-    return (
-        cuts.locate(cuts.attach(df))
-        .join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .select(*df.columns, *[measure.finish(F.col(f"_{name}"), rows).alias(name) for name, measure in measures.items()])
-    )
+    sliced = cuts.locate(cuts.attach(df)).join(F.broadcast(carried), ["_group", "_slice"], "left")
+    return sliced.select(*df.columns, *finished)
 
 
 def highest_first(value: str) -> list[Column]:

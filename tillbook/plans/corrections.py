@@ -7,7 +7,15 @@ it, after a stop or when the feed has grown. Without ``output`` they work in scr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import date_of, days_between, in_months, month_start, period_start, seconds_between
+from tillbook.functions.dates import (
+    date_of,
+    days_between,
+    in_months,
+    month_start,
+    period_start,
+    seconds_between,
+    zoneless,
+)
 from tillbook.operators.changes import (
     apply_changes,
     changed_order_ids,
@@ -38,9 +46,10 @@ def order_changes_merge(
     table = OrderTable(output_folder(spark, output) / "orders")
     if not table.exists():
         table.create(data.sales_orders)
-    feed = data.order_changes.withColumn("batch", period_start("received_ts", batch_period))
-    for (batch,) in sorted(feed.select("batch").distinct().collect()):
-        table.merge(feed.where(F.col("batch") == batch))
+    received = F.col("received_ts")
+    periods = data.order_changes.groupBy(period_start(received, batch_period)).agg(F.min(received), F.max(received))
+    for _, first, last in sorted(periods.collect()):
+        table.merge(data.order_changes.where(received.between(zoneless(first), zoneless(last))))
     return table.orders()
 
 
@@ -153,10 +162,10 @@ def change_feed_delay_audit(spark: SparkSession, source: Source, *, late_hours:
     feed = load(spark, source).order_changes
     changes = materialize(feed.groupBy("change_id", "order_id", "changed_ts", "received_ts").count())
     received = F.col("received_ts")
-    latest_first = [F.bitwise_not("change_id")]
+    measures, latest_first = {"earliest": running_min(received)}, [F.bitwise_not("change_id")]
     delay = seconds_between(F.col("changed_ts"), received)
     return (
-        over_slices(changes, {"earliest": running_min(received)}, by=["order_id"], order=latest_first, row_id="change_id")
+        over_slices(changes, measures, by=["order_id"], order=latest_first, row_id="change_id")
         .groupBy(date_of(received).alias("received_date"))
         .agg(
             F.sum("count").alias("deliveries"),

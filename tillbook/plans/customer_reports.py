@@ -132,6 +132,6 @@ def north_america_active_customers(
     people = with_home(buyers(data, ProfileRules(as_of_scope="all")), data)
     area = F.col("territory_country_code").isin(list(country_codes))
     segment = value_segment(people, area, min_total, min_orders, inactive_days)
-    named = with_contact(segment, data.contacts, data.individuals)
+    located = segment.withColumnRenamed("territory_country_code", "country_code")
     contact = ("customer_id", "first_name", "last_name", "email_address", "phone", "city", "state", "country_code")
-    return _presented(named.withColumnRenamed("territory_country_code", "country_code"), contact + LIFETIME + RECENCY, 2)
+    return _presented(with_contact(located, data.contacts, data.individuals), (*contact, *LIFETIME, *RECENCY), 2)

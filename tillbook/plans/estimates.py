@@ -35,7 +35,8 @@ def _sketch(column: str) -> Column:
 
 
 def _per_month_and_region(orders: DataFrame, territories: DataFrame, **figures: Column) -> DataFrame:
-    months = merge_territories(orders, territories).groupBy(month_start("order_ts").alias("order_month"), "territory_id")
+    placed = merge_territories(orders, territories)
+    months = placed.groupBy(month_start("order_ts").alias("order_month"), "territory_id")
     summary = months.agg(*[figure.alias(name) for name, figure in figures.items()])
     return with_region(summary, territories).select(*MONTH_REGION, *figures)
 

@@ -56,7 +56,8 @@ def orders_by_month_write(spark: SparkSession, source: Source, output: str | Non
 
 def _table_counts(name: str, table: DataFrame) -> DataFrame:
     key = F.col(table.columns[0])
-    per_key = table.groupBy(*table.columns).count().groupBy(key).agg(F.sum("count").alias("rows"), F.count("*").alias("kinds"))
+    copies = table.groupBy(*table.columns).count()
+    per_key = copies.groupBy(key).agg(F.sum("count").alias("rows"), F.count("*").alias("kinds"))
     return per_key.agg(
         F.lit(name).alias("table_name"),
         F.sum("rows").alias("row_count"),

@@ -38,8 +38,8 @@ def order_running_total(spark: SparkSession, source: Source) -> DataFrame:
     """
     rows = orders = load(spark, source).sales_orders.drop("salesperson_id")
     for key, name in (("customer_id", "customer_running_total"), ("territory_id", "territory_running_total")):
-        measure = running_sum(F.when(F.col(key).isNotNull(), F.col("total_due")))
-        rows = over_slices(rows, {name: measure}, by=[key], order=[F.col("order_ts")], row_id="order_id", same_rows=orders)
+        measures = {name: running_sum(F.when(F.col(key).isNotNull(), F.col("total_due")))}
+        rows = over_slices(rows, measures, by=[key], order=[F.col("order_ts")], row_id="order_id", same_rows=orders)
         rows = rows.withColumn(name, F.col(name).cast(TOTAL))
     return rows
 

@@ -62,7 +62,8 @@ def orders_with_as_of_time(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_ages(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's age in calendar days at the time of the latest order."""
-    return orders_with_as_of_time(spark, source).select("order_id", days_between("order_ts", "as_of_ts").alias("age_days"))
+    age = days_between("order_ts", "as_of_ts").alias("age_days")
+    return orders_with_as_of_time(spark, source).select("order_id", age)
 
 
 def buyer_order_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,7 +84,9 @@ def buyer_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """Per buyer, the repeat orders and the spend per order."""
     orders = F.col("number_of_orders")
     return lifetime_totals(load(spark, source).sales_orders).select(
-        "customer_id", (orders - 1).alias("repeat_orders"), share(F.col("total_amount"), orders).alias("spend_per_order")
+        "customer_id",
+        (orders - 1).alias("repeat_orders"),
+        share(F.col("total_amount"), orders).alias("spend_per_order"),
     )
 
 
@@ -104,7 +107,8 @@ def territory_order_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def territory_peak_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Per territory id, the mean of its buyers' largest orders, in which a frequent buyer counts only once."""
-    peaks = load(spark, source).sales_orders.groupBy("territory_id", "customer_id").agg(F.max("total_due").alias("peak"))
+    orders = load(spark, source).sales_orders
+    peaks = orders.groupBy("territory_id", "customer_id").agg(F.max("total_due").alias("peak"))
     return peaks.groupBy("territory_id").agg(F.avg("peak").cast("double").alias("mean_largest_total"))
 
 

@@ -8,7 +8,7 @@ from tillbook.functions.text import email_key, folded, full_name, phone_key
 from tillbook.operators.components import connected_components, shared_key_edges, with_group_figures
 from tillbook.operators.customers import with_contact
 from tillbook.operators.geography import with_home
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, parallelism
 from tillbook.operators.profiles import individual_totals
 from tillbook.operators.spelling import one_edit_pairs
 from tillbook.sources.dataset import Source, load
@@ -60,6 +60,19 @@ def shared_address_groups(spark: SparkSession, source: Source) -> DataFrame:
     return with_group_figures(members, "customer_id", labels, {"group_addresses": F.sum})
 
 
+def _with_people(pairs: DataFrame, side: str, members: DataFrame) -> DataFrame:
+    """Repeat each pair of spellings for everyone who has the spelling on one ``side``, tile by tile."""
+    tile = ["spelling", "tile"]
+    return (
+        pairs.withColumn("spelling", F.col(f"{side}.spelling"))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col(f"{side}.tiles") - 1)))
+        # A fixed number, since adaptive execution would size the tasks by this join's much smaller input.
+        .repartition(parallelism(pairs.sparkSession), *tile)
+        .join(members.withColumnRenamed("customer_id", f"person_{side}"), tile)
+        .drop(*tile)
+    )
+
+
 def similar_name_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of individuals in one city whose names are equal or one typing error apart, ignoring case.
 
@@ -74,24 +87,20 @@ def similar_name_pairs(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns({"city": folded("city"), "name": full_name(folded("first_name"), folded("last_name"))})
         .select("customer_id", *spelling)
     ).dropna()
-    tiles = F.ceil(F.count("*") / _NAMESAKES_PER_TILE)
-    spellings = materialize(people.groupBy(*spelling).agg(tiles.alias("tiles"), F.min("customer_id").alias("spelling")))
+    spellings = materialize(
+        people.groupBy(*spelling).agg(F.min("customer_id").alias("spelling"), F.count("*").alias("namesakes"))
+    ).withColumn("tiles", F.ceil(F.col("namesakes") / _NAMESAKES_PER_TILE))
     members = lookup(people, spellings, spelling, spread_by="customer_id").select(
         "customer_id", "spelling", F.pmod(F.xxhash64("customer_id"), F.col("tiles")).alias("tile")
     )
 
-    itself = F.struct("tiles", "spelling")
-    equal = spellings.select(itself.alias("a"), itself.alias("b"), F.lit(0).alias("distance"))
-    close = one_edit_pairs(spellings, "name", ["province_id", "city"], ["tiles", "spelling"])
-    pairs = equal.unionByName(close.withColumn("distance", F.lit(1)))
-    for side in "ab":
-        tiled = pairs.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col(f"{side}.tiles") - 1)))
-        pairs = (
-            tiled.withColumn("spelling", F.col(f"{side}.spelling"))
-            .join(members.withColumnRenamed("customer_id", f"person_{side}"), ["spelling", "tile"])
-            .drop("spelling", "tile")
-        )
-    a, b, distance = F.col("person_a"), F.col("person_b"), F.col("distance")
-    return pairs.where((distance == 1) | (a < b)).select(
-        F.least(a, b).alias("customer_id_a"), F.greatest(a, b).alias("customer_id_b"), distance.cast("long")
+    itself = F.struct("spelling", "tiles")
+    equal = spellings.where(F.col("namesakes") > 1).select(itself.alias("a"), itself.alias("b"))
+    close = one_edit_pairs(spellings, "name", ["province_id", "city"], ["spelling", "tiles"])
+    pairs = _with_people(_with_people(equal.unionByName(close), "a", members), "b", members)
+    a, b, differ = F.col("person_a"), F.col("person_b"), F.col("a") != F.col("b")
+    return pairs.where(differ | (a < b)).select(
+        F.least(a, b).alias("customer_id_a"),
+        F.greatest(a, b).alias("customer_id_b"),
+        differ.cast("long").alias("distance"),
     )

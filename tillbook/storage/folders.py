@@ -31,6 +31,10 @@ class Folder:
         entries = self._fs.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def temporary_child(self, prefix: str) -> Folder:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -38,15 +42,17 @@ class Folder:
         self._fs.deleteOnExit(child._location)
         return child
 
-    def is_published(self) -> bool:
-        return (self / _PUBLISHED).exists()
+    def is_published(self, edition: str = "") -> bool:
+        return (self / f"{_PUBLISHED}{edition}").exists()
 
-    def publish(self, write: Callable[[str], None]) -> None:
+    def publish(self, write: Callable[[str], None], edition: str = "") -> None:
         """Have ``write`` fill a staging path, then rename that to this folder and mark it as published.
 
         If ``write`` fails, this folder stays as it was. Earlier content is never deleted: it is set aside
         under ``_replaced`` beside this folder, where Spark's readers do not look. The mark comes last because
         object stores rename file by file. A folder must have one writer at a time.
+
+        :param edition: becomes part of the mark, to tell what the content was made from.
         """
         parent, name = self.path.rsplit("/", 1)
         attempt = uuid.uuid4().hex
@@ -55,7 +61,7 @@ class Folder:
         if self.exists():
             self._rename(Folder(self.spark, f"{parent}/_replaced/{attempt}/{name}"))
         staged._rename(self)
-        self._fs.createNewFile((self / _PUBLISHED)._location)
+        self._fs.createNewFile((self / f"{_PUBLISHED}{edition}")._location)
 
     def _rename(self, target: Folder) -> None:
         self._fs.mkdirs(target._location.getParent())

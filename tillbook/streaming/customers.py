@@ -71,6 +71,9 @@ class LapseAlerts(StreamJob):
         self.spells = KeyedTable(self.output / "spells", self.SPELLS, _CUSTOMER)
         self.table = KeyedTable(self.output / "lapse_alerts", self.SCHEMA, _CUSTOMER)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return dated_orders(stream).select("customer_id", "order_ts", "total_due")
+
     def store(self, batch: DataFrame, version: int) -> None:
         if self.spells.version < version:
             stretches = order_days(batch, self.data.individuals).unionByName(self.spells.read(keys=_customers(batch)))
@@ -128,12 +131,15 @@ class ValueAlerts(StreamJob):
         self.table = KeyedTable(self.output / "value_alerts", self.SCHEMA, _CUSTOMER)
         self._timeline = Window.partitionBy("customer_id").orderBy("order_ts", "order_id")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return dated_orders(stream).select(*self.first_orders.schema.names)
+
     def store(self, batch: DataFrame, version: int) -> None:
         if self.first_orders.version < version:
             known = self.first_orders.read(keys=_customers(batch))
             # Spark applies a filter on the row number before it shuffles, so a hot customer sends few rows.
             earliest = (
-                known.unionByName(dated_orders(batch).select(*known.columns))
+                known.unionByName(batch)
                 .withColumn("order_no", F.row_number().over(self._timeline))
                 .where(F.col("order_no") <= self.min_orders)
             )

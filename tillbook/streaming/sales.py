@@ -77,7 +77,8 @@ class RollingSales(StreamJob):
     """
 
     output_mode = "complete"
-    SCHEMA = "window_start date, window_end date, country_code string, number_of_orders bigint, total_with_tax decimal(38,2)"
+    SCHEMA = """window_start date, window_end date, country_code string,
+        number_of_orders bigint, total_with_tax decimal(38,2)"""
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None = None, days: int = 7):
         super().__init__(spark, folder, output)
@@ -109,7 +110,8 @@ class CorrectedRevenue(StreamJob):
 
     source = "order_changes"
     KEY = ("order_date", "country_code")
-    SCHEMA = "order_date date, country_code string, number_of_orders bigint, total_amount decimal(38,4), priced_orders bigint"
+    SCHEMA = """order_date date, country_code string,
+        number_of_orders bigint, total_amount decimal(38,4), priced_orders bigint"""
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None = None):
         super().__init__(spark, folder, output)
