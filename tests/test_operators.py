@@ -134,6 +134,12 @@ def test_slices_spread_a_hot_group_a_whole_table_and_a_hot_value(spark, uncoales
     assert largest_task_share(ranked) < 0.3
 
 
+def test_slices_are_planned_quickly_for_a_large_cluster(spark):
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        ranked = over_slices(spark.range(400_000), {"rank": rank()}, order=[F.col("id")], row_id="id")
+        assert ranked.where(F.col("rank") == F.col("id") + 1).count() == 400_000
+
+
 amounts = st.one_of(
     st.none(),
     st.sampled_from([Decimal(0), Decimal("100.0001"), Decimal("100.0002"), Decimal("999999999999999.9999")]),

@@ -118,7 +118,9 @@ class _Cuts:
             further = below + 2**bit
             rows = rows.withColumn("_below", F.when(F.get("_cuts", further - 1) < position, further).otherwise(below))
         tied = F.get("_cuts", below).eqNullSafe(position)
-        return rows.withColumn("_slice", 2 * below + tied.cast("int")).drop("_below", "_cuts")
+        # The slice becomes a join key. Exploding it keeps the optimizer from tracing that key back
+        # through the search steps, which would triple the expression at each one.
+        return rows.withColumn("_slice", F.explode(F.array(2 * below + tied.cast("int")))).drop("_below", "_cuts")
 
 
 def over_slices(
