@@ -73,12 +73,12 @@ class MonthlySales(StreamJob):
 class RollingSales(StreamJob):
     """Keeps the table ``rolling_sales``: each country's sales over windows of ``days`` that advance daily.
 
-    The state holds days, not windows, so an order is counted once and only daily totals are repeated.
+    Counts and sums only add up, so the table itself is the state; it keeps revenue unrounded for that.
+    A batch is summed per day first, and only those daily totals are repeated for each window.
     """
 
-    output_mode = "complete"
     SCHEMA = """window_start date, window_end date, country_code string,
-        number_of_orders bigint, total_with_tax decimal(38,2)"""
+        number_of_orders bigint, total_with_tax decimal(38,2), revenue decimal(38,4)"""
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None = None, days: int = 7):
         super().__init__(spark, folder, output)
@@ -86,19 +86,26 @@ class RollingSales(StreamJob):
         self.table = KeyedTable(self.output / "rolling_sales", self.SCHEMA, ["window_start", "country_code"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_region(stream.where(F.col("order_ts").isNotNull()), self.data.territories)
-            .groupBy(date_of("order_ts").alias("order_date"), "country_code")
-            .agg(F.count("*").alias("orders"), F.sum("total_due").alias("revenue"))
-        )
+        booked = with_region(stream.where(F.col("order_ts").isNotNull()), self.data.territories)
+        return booked.select(date_of("order_ts").alias("order_date"), "country_code", "total_due")
 
     def store(self, batch: DataFrame, version: int) -> None:
+        additions = (
+            batch.groupBy("order_date", "country_code")
+            .agg(F.count("*").alias("number_of_orders"), F.sum("total_due").alias("revenue"))
+            .withColumn("window_start", F.explode(F.array(*[F.date_sub("order_date", n) for n in range(self.days)])))
+        )
         windows = (
-            batch.withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(self.days - 1))))
-            .groupBy(F.date_sub("order_date", F.col("days_in")).alias("window_start"), "country_code")
-            .agg(F.sum("orders").alias("number_of_orders"), rounded(F.sum("revenue")).alias("total_with_tax"))
+            additions.unionByName(self.table.read(), allowMissingColumns=True)
+            .groupBy(*self.table.key)
+            .agg(F.sum("number_of_orders").alias("number_of_orders"), F.sum("revenue").alias("revenue"))
+            .withColumn("window_end", F.date_add("window_start", self.days - 1))
+            .withColumn("total_with_tax", rounded("revenue"))
         )
-        self.table.overwrite(windows.withColumn("window_end", F.date_add("window_start", self.days - 1)), version)
+        self.table.overwrite(windows, version)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("revenue")
 
 
 class CorrectedRevenue(StreamJob):
