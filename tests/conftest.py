@@ -20,7 +20,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with daylight saving time shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # These trim the fixed cost of the many small queries.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )

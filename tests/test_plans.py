@@ -21,7 +21,7 @@ def final_plan(spark, name: str, **parameters) -> str:
 
 
 def order_scans(plan: str) -> list[list[str]]:
-    columns = [re.findall(r"(\w+)#\d+", listed) for listed in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+    columns = [re.findall(r"(\w+)#\d+", listed) for listed in re.findall(r"FileScan parquet [\w.]*\[(.*?)\]", plan)]
     return sorted(scan for scan in columns if "order_ts" in scan)
 
 
@@ -33,8 +33,9 @@ def test_no_python_no_cross_join_and_no_single_task_window(spark, name):
     assert not any(re.search("ASC|DESC|specifiedwindowframe", first_term) for first_term in windows)
 
 
-def test_as_of_time_costs_no_second_scan_of_the_orders(spark, as_if_large):
-    assert order_scans(final_plan(spark, "customer_activity", limit=None)) == [["customer_id", "order_ts", "total_due"]]
+@pytest.mark.parametrize("name", ["active_regional_customers", "customer_activity_view", "activity_by_geography"])
+def test_as_of_time_costs_no_second_scan_of_the_orders(spark, as_if_large, name):
+    assert order_scans(final_plan(spark, name)) == [["customer_id", "order_ts", "total_due"]]
 
 
 def test_monthly_sales_reads_narrowly_and_does_not_expand_rows(spark):

@@ -12,6 +12,14 @@ from tillbook.storage.tables import KeyedTable, LogTable
 SCHEMA = "key long, value long"
 
 
+def test_folder_listing(spark, tmp_path):
+    folder = Folder(spark, tmp_path / "sales, 100% é")
+    assert folder.names() == Folder(spark, tmp_path).names() == []
+    for name in ("v1", "a, b", "[x]"):
+        (tmp_path / "sales, 100% é" / name).mkdir(parents=True)
+    assert folder.names() == Folder(spark, f"file://{tmp_path}/sales, 100% é/").names() == ["[x]", "a, b", "v1"]
+
+
 def test_publishing_sets_earlier_content_aside(spark, tmp_path):
     folder = Folder(spark, tmp_path) / "report"
     folder.publish(spark.range(3).write.parquet)
@@ -60,7 +68,15 @@ def test_keyed_table_behaves_like_a_dictionary_through_merges_and_compaction(spa
     assert in_order(rows_of(table.read(2, keys=wanted))) == [row for row in states[3] if row[0] in (None, 2)]
     table.compact()
     assert table.version == 5 and in_order(rows_of(table.read())) == states[-1]
-    assert len(table.obsolete_paths()) == len(list(tmp_path.glob("v*"))) - 1
+    still_read = [table.read(), table.read(4), table.written_in(5)]
+    needed = {Path(name).parent.name for rows in still_read for name in rows.inputFiles()}
+    assert {Path(path).name for path in table.obsolete_paths()} == {path.name for path in tmp_path.glob("v*")} - needed
+
+
+def test_a_missing_batch_is_an_error_and_not_a_smaller_table(spark, tmp_path):
+    (Folder(spark, tmp_path) / "v00000001-00000001").publish(frame(spark, SCHEMA, [(2, 2)]).write.parquet)
+    with pytest.raises(FileNotFoundError, match="version 1"):
+        LogTable(Folder(spark, tmp_path), SCHEMA).read()
 
 
 def test_a_version_cannot_be_written_twice(spark, tmp_path):

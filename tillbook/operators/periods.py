@@ -11,6 +11,7 @@ from tillbook.functions.money import or_zero, rounded, total
 from tillbook.operators.geography import REGION, merge_territories, with_region
 from tillbook.operators.histories import customer_history
 from tillbook.operators.joins import lookup
+from tillbook.operators.sliced_windows import highest_first
 from tillbook.storage.scratch import materialize
 
 MONTH_REGION = ("order_month", *REGION)
@@ -27,7 +28,7 @@ def sales_summary(orders: DataFrame, keys: Sequence[str], places: int = 2) -> Da
     """Per group: orders, exact distinct customers and salespeople, and rounded revenue.
 
     Asked for two distinct counts at once, Spark triples every row. Counting customers apart from the rest
-    is about twice as fast: the large shuffle holds bare ids, and the other half collapses before its shuffle.
+    is faster: the large shuffle holds bare ids, and the other half collapses before its shuffle.
     """
     groups = orders.groupBy(*keys)
     customers = groups.agg(F.count_distinct("customer_id").alias("number_of_customers"))
@@ -117,7 +118,7 @@ def with_rank(df: DataFrame, value: str, by: Sequence[str], name: str = "sales_r
 
     Meant for summaries, or for a filter on the top ranks, which Spark applies before it shuffles.
     """
-    return df.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value))).cast("long"))
+    return df.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(*highest_first(value))).cast("long"))
 
 
 def grain_name(grains: Mapping[str, Sequence[str]], columns: Sequence[str]) -> Column:

@@ -9,6 +9,7 @@ Rows that tie with a cut form a slice of their own. They are all peers and need
 spread over all tasks, which covers a single value that holds much of the table.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -149,7 +150,9 @@ def over_slices(
         .agg(*[measure.summary.alias(f"_{name}") for name, measure in measures.items()])
         .withColumns({f"_{name}": measure.carry(F.col(f"_{name}"), slices) for name, measure in measures.items()})
     )
-    rows = Window.partitionBy(*by, "_slice", F.when(_on_cut(), F.col(row_id))).orderBy(*order)
+    partition = [*by, "_slice", F.when(_on_cut(), F.col(row_id))]
+    # Spark sorts fastest on its first key, so that is a hash which already tells the partitions apart.
+    rows = Window.partitionBy(F.xxhash64(*partition), *partition).orderBy(*order)
     finished = [measure.finish(F.col(f"_{name}"), rows).alias(name) for name, measure in measures.items()]
     # The carried table has at most three rows per cut.
     sliced = cuts.locate(cuts.attach(df)).join(F.broadcast(carried), ["_group", "_slice"], "left")
@@ -157,5 +160,8 @@ def over_slices(
 
 
 def highest_first(value: str) -> list[Column]:
-    """An ``order`` that sorts a number descending with nulls last."""
-    return [F.col(value).isNull(), -F.col(value)]
+    """An ``order`` that sorts a number descending with nulls last.
+
+    Wide decimals are slow to compare, so a double settles most comparisons and the exact value the rest.
+    """
+    return [F.coalesce(-F.col(value).cast("double"), F.lit(math.inf)), -F.col(value)]

@@ -16,6 +16,7 @@ from tillbook.functions.dates import (
     seconds_between,
     zoneless,
 )
+from tillbook.functions.money import rounded
 from tillbook.operators.changes import (
     apply_changes,
     changed_order_ids,
@@ -26,7 +27,7 @@ from tillbook.operators.changes import (
 )
 from tillbook.operators.customers import INACTIVE_DAYS, activity_status, lifetime_totals, only_individuals
 from tillbook.operators.joins import join_null_safe, lookup, only_keys, without_keys
-from tillbook.operators.periods import MONTH_REGION, regional_months
+from tillbook.operators.periods import MONTH_REGION, regional_months, regional_revenue
 from tillbook.operators.sliced_windows import next_row, over_slices, running_min, running_sum
 from tillbook.sources.dataset import Source, load
 from tillbook.sources.schemas import ORDER_COLUMNS
@@ -94,17 +95,19 @@ def monthly_sales_refresh(spark: SparkSession, source: Source, output: str | Non
     Only the months that a changed order left or entered are read and rebuilt.
     """
     data = load(spark, source)
-    original = regional_months(data.sales_orders, data.territories)
+    orders, territories, month = data.sales_orders, data.territories, month_start("order_ts").alias("order_month")
+    original = regional_months(orders, territories).withColumn("previous_total_with_tax", F.col("total_with_tax"))
     report = KeyedTable(output_folder(spark, output) / "monthly_sales", original.schema, ["order_month"])
     if not report.exists():
         report.overwrite(original)
-    versions = touched_versions(data.sales_orders, data.order_changes)
-    stale = materialize(versions.select(month_start("order_ts").alias("order_month")).distinct())
+    stale = materialize(touched_versions(orders, data.order_changes).select(month).distinct())
     in_stale_month = in_months("order_ts", [row.order_month for row in stale.collect()])
-    corrected = apply_changes(data.sales_orders, data.order_changes).where(in_stale_month)
-    report.upsert(regional_months(corrected, data.territories), replacing=stale)
-    previous = report.read(version=0).select(*MONTH_REGION, F.col("total_with_tax").alias("previous_total_with_tax"))
-    return join_null_safe(report.read(), previous, MONTH_REGION, "left")
+    restated = regional_months(apply_changes(orders, data.order_changes).where(in_stale_month), territories)
+    previous = regional_revenue(orders.where(in_stale_month), territories, month).select(
+        *MONTH_REGION, rounded("revenue").alias("previous_total_with_tax")
+    )
+    report.upsert(join_null_safe(restated, previous, MONTH_REGION, "left"), replacing=stale)
+    return report.read()
 
 
 def lifetime_metrics_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

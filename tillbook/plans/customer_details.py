@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillbook.operators.customers import (
     INACTIVE_DAYS,
     LIFETIME,
-    RECENCY,
     identities,
     latest_order_time,
     lifetime_totals,
@@ -17,7 +16,7 @@ from tillbook.operators.customers import (
     with_street_parts,
 )
 from tillbook.operators.geography import homes, latest_link, located_addresses, with_home
-from tillbook.operators.profiles import buyers
+from tillbook.operators.profiles import buyers, individual_totals
 from tillbook.sources.dataset import Source, load
 
 
@@ -83,7 +82,8 @@ def lifetime_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_recency(spark: SparkSession, source: Source) -> DataFrame:
     """Days from each individual's last order to the latest order of any individual."""
-    return buyers(load(spark, source)).select("customer_id", "last_order_ts", *RECENCY)
+    last_orders = individual_totals(load(spark, source)).select("customer_id", "last_order_ts")
+    return with_recency(last_orders, latest_order_time(last_orders))
 
 
 def buyer_activity(spark: SparkSession, source: Source, *, inactive_days: int = INACTIVE_DAYS) -> DataFrame:

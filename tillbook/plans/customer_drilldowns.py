@@ -112,7 +112,7 @@ def top_spenders(spark: SparkSession, source: Source, *, limit: int = 200) -> Da
 def lapsed_individuals(spark: SparkSession, source: Source, *, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """All individuals who have lapsed, wherever they live."""
     lapsed = buyers(load(spark, source)).where(F.col("days_since_order") >= inactive_days)
-    return lapsed.select("customer_id", "total_amount", "days_since_order")
+    return lapsed.select("customer_id", *LIFETIME, "days_since_order")
 
 
 def high_value_buyers(spark: SparkSession, source: Source) -> DataFrame:

@@ -66,7 +66,7 @@ SELECT *, round(total_amount, 3) AS three_places, round(total_amount, 2) AS two_
 
 TOP_SPENDERS = f"{CUSTOMER_SPEND} ORDER BY total_amount DESC NULLS LAST, customer_id LIMIT 200"
 
-LAPSED_INDIVIDUALS = f"SELECT customer_id, total_amount, days_since_order FROM ({BUYERS}) WHERE days_since_order >= 365"
+LAPSED_INDIVIDUALS = f"SELECT * EXCLUDE (as_of_ts) FROM ({BUYERS}) WHERE days_since_order >= 365"
 
 HIGH_VALUE_BUYERS = f"""
 SELECT customer_id, number_of_orders, total_amount, last_order_ts FROM ({BUYERS}) WHERE {IS_HIGH_VALUE}

@@ -23,6 +23,7 @@ from tillbook.operators.geography import with_home
 from tillbook.operators.profiles import PROFILE, STANDARD, ProfileRules, buyers, profiles, top_profiles
 from tillbook.sources.dataset import Source, load
 
+# The country codes that count as North America.
 NORTH_AMERICA = ("US", "CA", "MX")
 
 
@@ -42,7 +43,8 @@ def customer_overview(
     """The highest-spending individuals, ranked by their total as shown, ties to the lower id."""
     data = load(spark, source)
     order = [rounded("total_amount", 3).desc(), F.col("customer_id")]
-    return _presented(top_profiles(buyers(data, rules), data, order, limit, rules), PROFILE, 3)
+    people = buyers(data, rules).drop(*RECENCY)
+    return _presented(top_profiles(people, data, order, limit, rules), PROFILE, 3)
 
 
 def lapsed_customers(

@@ -72,7 +72,7 @@ def revenue_concentration(spark: SparkSession, source: Source, *, core_percent:
     spend = materialize(totals.select("customer_id", amount).where(amount > 0))
     measures = {"spend_position": rank(), "cumulative_amount": running_sum(amount)}
     return (
-        over_slices(spend, measures, order=[-amount, F.col("customer_id")], row_id="customer_id")
+        over_slices(spend, measures, order=[*highest_first("total_amount"), F.col("customer_id")], row_id="customer_id")
         .withColumn("overall", spend.agg(F.sum(amount)).scalar())
         .withColumn("cumulative_share", share(cumulative, overall))
         .withColumn("is_core", (cumulative - amount) * 100 < overall * core_percent)

@@ -45,6 +45,7 @@ SUITE = {
 }
 
 # A catalog view can only be defined as text. A test holds this equal to the unlimited activity report.
+# Its as-of time is written as in ``latest_order_time``, so that the orders are scanned once.
 ACTIVITY_VIEW_DEFINITION = """
 WITH buyers AS (
     SELECT *
@@ -55,7 +56,8 @@ WITH buyers AS (
         GROUP BY customer_id
     ) USING (customer_id)
 ), dated AS (
-    SELECT *, (SELECT max(last_order_ts) FROM buyers) AS as_of_ts FROM buyers
+    SELECT *, (SELECT max(struct(last_order_ts, spend, number_of_orders)).last_order_ts FROM buyers) AS as_of_ts
+    FROM buyers
 ), latest_links AS (
     SELECT customer_id, max(address_id) AS address_id FROM {dataset}.customer_addresses GROUP BY customer_id
 )

@@ -5,6 +5,7 @@ what it writes, whatever the size of the table, and earlier versions stay readab
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -21,6 +22,10 @@ class _Batch(NamedTuple):
     first: int
     last: int
 
+    @property
+    def size(self) -> int:
+        return self.last - self.first + 1
+
     @property
     def name(self) -> str:
         return f"v{self.first:08d}-{self.last:08d}"
@@ -46,11 +51,17 @@ class _VersionedTable:
 
     def _batches(self, version: int | None = None) -> list[_Batch]:
         """The fewest published folders that make up ``version``, oldest first."""
-        chain: list[_Batch] = []
-        for batch in sorted(self._listed(), key=lambda b: (-b.last, b.first)):
-            if (version is None or batch.last <= version) and (self.folder / batch.name).is_published():
+        listed, chain = self._listed(), []
+        endings = Counter(batch.last for batch in listed)
+        for batch in sorted(listed, key=lambda b: (-b.last, b.first)):
+            if version is not None and batch.last > version:
+                continue
+            # The only folder that a published batch can follow must be complete, and needs no look.
+            if (chain and endings[batch.last] == 1) or (self.folder / batch.name).is_published():
                 chain.append(batch)
                 version = batch.first - 1
+        if chain and sum(batch.size for batch in chain) != chain[0].last + 1:
+            raise FileNotFoundError(f"{self.folder.path} lacks a folder that version {chain[0].last} needs")
         return chain[::-1]
 
     def _next_batch(self, version: int | None) -> _Batch:
@@ -115,11 +126,7 @@ class KeyedTable(_VersionedTable):
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self._publish(rows, batch)
-        # Merging runs of equally long batches keeps both the folders to read and the rewriting logarithmic.
-        while len(run := self._batches()[1:][-self.BATCHES_PER_MERGE :]) == self.BATCHES_PER_MERGE:
-            if run[0].last - run[0].first > run[-1].last - run[-1].first:
-                break
-            self._publish(self._resolve(run), _Batch(run[0].first, run[-1].last))
+        self._merge_newest()
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it needs no join."""
@@ -127,9 +134,20 @@ class KeyedTable(_VersionedTable):
             self._publish(self.read(), _Batch(0, self.version))
 
     def obsolete_paths(self) -> list[str]:
-        """Folders that only earlier versions need, for a retention job. The table itself deletes nothing."""
-        current = self._batches()
-        return [f"{self.folder.path}/{batch.name}" for batch in self._listed() if batch not in current]
+        """Folders that a retention job may clear; the table itself deletes nothing.
+
+        The latest two versions are kept, which is what a stream needs to replay its last batch.
+        """
+        latest = self.version
+        needed = {*self._batches(latest), *self._batches(latest - 1)}
+        return [f"{self.folder.path}/{b.name}" for b in self._listed() if b not in needed and b.last < latest]
+
+    def _merge_newest(self) -> None:
+        """Merge runs of equally large batches, which keeps both the folders to read and the rewriting logarithmic."""
+        run = self._batches()[1:][-self.BATCHES_PER_MERGE :]
+        if len(run) == self.BATCHES_PER_MERGE and run[0].size <= run[-1].size:
+            self._publish(self._resolve(run), _Batch(run[0].first, run[-1].last))
+            self._merge_newest()
 
     def _resolve(self, batches: Sequence[_Batch], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows and removal marks from the newest of ``batches`` that names it."""
