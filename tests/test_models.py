@@ -157,7 +157,7 @@ def test_pattern_counts_equal_those_of_all_pairs(spark):
 
 
 def made_up_people() -> list[tuple]:
-    """Accounts as (person, first, last, email, phone, city): re-registrations, households and namesakes."""
+    """Accounts as (person, first, last, email, phone, city): re-registrations, households, namesakes and copies."""
     rng = random.Random(8)
 
     def word() -> str:
@@ -171,11 +171,12 @@ def made_up_people() -> list[tuple]:
         new_email, new_phone = details()
         first = rng.choice([first, first.upper(), first[1:], first + "e"])
         email, phone = rng.choice([email.upper(), new_email, "n/a"]), rng.choice([f"({phone})", new_phone, None])
-        accounts.append((person, first, last, email, phone, city))
+        left_out_name = email.isupper() and person % 5 == 0
+        accounts.append((person, None if left_out_name else first, last, email, phone, city))
     spouses = [(-1 - p, word(), last, details()[0], phone, city) for p, _, last, _, phone, city in accounts[300:330]]
     namesakes = [(-1 - p, first, last, *details(), city + 1) for p, first, last, _, _, city in accounts[400:460]]
     blanks = [(5000 + n, None, "", "n/a", "000-000-0000", 0) for n in range(40)]
-    return accounts + spouses + namesakes + blanks
+    return accounts + spouses + namesakes + blanks + [accounts[1000]] * 899
 
 
 def test_person_matching_finds_re_registrations_but_not_households_or_namesakes(spark, tmp_path, as_if_large):
@@ -192,7 +193,7 @@ def test_person_matching_finds_re_registrations_but_not_households_or_namesakes(
     for number, (person, *_) in enumerate(accounts):
         truth[person].append(number)
     assert result.person_id.tolist() == [truth[person][0] for person, *_ in accounts]
-    assert Counter(result.number_of_accounts) == {1: len(accounts) - 400, 2: 400}
+    assert Counter(result.number_of_accounts) == {1: len(accounts) - 1300, 2: 400, 900: 900}
     for old, new in (truth[person] for person in range(200)):
         usable_email = accounts[new][3] if "@" in accounts[new][3] else accounts[old][3]
         assert (result.email_address[old], result.address_line1[old]) == (usable_email, f"{new} Fen Walk")

@@ -38,6 +38,7 @@ AGREEMENT_LEVELS = {
     "email": ("same_email",),
     "phone": ("same_phone",),
 }
+_AGREEMENT_COLUMNS = [column for levels in AGREEMENT_LEVELS.values() for column in levels]
 _SHAPE = tuple(len(levels) + 1 for levels in AGREEMENT_LEVELS.values())
 _PATTERNS = list(np.ndindex(_SHAPE))
 
@@ -46,6 +47,12 @@ def _columns_of(pattern: Sequence[int]) -> list[str]:
     return [levels[level - 1] for levels, level in zip(AGREEMENT_LEVELS.values(), pattern) if level]
 
 
+def _is_personal(pattern: Sequence[int]) -> bool:
+    """Whether two fields agree, name or email among them. Households share place and phone far beyond chance."""
+    agreeing = {field for field, level in zip(AGREEMENT_LEVELS, pattern) if level}
+    return len(agreeing) >= 2 and not agreeing.isdisjoint({"name", "email"})
+
+
 def _fingerprint(*parts: Column | str) -> Column:
     """A hash that stands for equal values; null if any is, since a missing value agrees with nothing."""
     return F.when(reduce(operator.and_, map(F.isnotnull, parts)), F.xxhash64(*parts))
@@ -74,7 +81,17 @@ def _comparison_keys(accounts: DataFrame) -> DataFrame:
         shared = materialize(accounts.groupBy(column).count().where(F.col("count") > 1))
         keys = lookup(keys, shared, column, "left", spread_by="customer_id", keys_like=accounts)
         keys = keys.withColumn(column, F.when(F.col("count").isNotNull(), F.col(column))).drop("count")
-    return keys.select("customer_id", "contact_id", *[name for levels in AGREEMENT_LEVELS.values() for name in levels])
+    return keys.select("customer_id", "contact_id", *_AGREEMENT_COLUMNS)
+
+
+def _without_copies(keys: DataFrame) -> DataFrame:
+    """For learning, accounts that differ at most in the address stand as one pair, its first and last.
+
+    Otherwise the pairs of one much-copied record would define what a match looks like. Linking uses all accounts.
+    """
+    details = [column for column in _AGREEMENT_COLUMNS if column != "same_address"]
+    ends = keys.groupBy(*details).agg(F.array(F.min("same_address"), F.max("same_address")).alias("ends"))
+    return ends.select(*details, F.explode(F.array_distinct("ends")).alias("same_address"))
 
 
 def pattern_counts(keys: DataFrame) -> np.ndarray:
@@ -124,10 +141,9 @@ class MatchModel(StoredModel):
 
     @classmethod
     def fit(cls, keys: DataFrame, min_probability: float) -> MatchModel:
-        counts = pattern_counts(keys)
+        counts = pattern_counts(_without_copies(keys))
         probability = match_probabilities(counts)
-        # Members of one household share place, email or phone far beyond chance, so the names must be alike.
-        plausible = [p for p in _PATTERNS if p[0] > 0 and any(p[1:])]
+        plausible = filter(_is_personal, _PATTERNS)
         # A rule also links every stronger pattern, so all of those must be probable too.
         accepted = [p for p in plausible if probability[tuple(slice(n, None) for n in p)].min() >= min_probability]
         weakest = [p for p in accepted if not any(q != p and np.less_equal(q, p).all() for q in accepted)]
