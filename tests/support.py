@@ -18,12 +18,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillbook.operators.joins import BROADCAST_SETTING
+from tillbook.operators.joins import TINY_TABLE_SETTING
 from tillbook.sources.schemas import TABLES
 from tillbook.storage.folders import Folder
 
 # With these, small test tables take the code paths and plans of tables that are too large to broadcast.
-AS_IF_LARGE = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {TINY_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def sample_folder(scale: str) -> str:

@@ -62,12 +62,14 @@ def test_lookup_spreads_a_hot_key(spark, as_if_large, uncoalesced, hot_key):
     assert largest_task_share(lookup(half_hot(spark, hot_key), table, "key", "left", spread_by="id")) < 0.25
 
 
-def test_lookup_broadcasts_only_what_passes_the_size_check(spark):
-    rows, table = spark.range(100), spark.range(10_000)
-    with support.settings(spark, {**support.AS_IF_LARGE, "spark.tillbook.broadcastBytes": "100000"}):
-        assert "BroadcastHashJoin" in executed_plan(lookup(rows, table, "id"))
-    with support.settings(spark, {**support.AS_IF_LARGE, "spark.tillbook.broadcastBytes": "1000"}):
-        assert "BroadcastHashJoin" not in executed_plan(lookup(rows, table, "id"))
+@pytest.mark.parametrize(
+    ("threshold", "table_rows", "is_broadcast"),
+    [("1m", 100_000, True), ("500k", 100_000, False), ("-1", 100_000, False), ("-1", 100, True)],
+)
+def test_lookup_broadcasts_only_what_passes_the_size_check(spark, threshold, table_rows, is_broadcast):
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = executed_plan(lookup(spark.range(100), spark.range(table_rows), "id", "left_semi"))
+    assert ("BroadcastHashJoin" in plan.split("== Initial Plan ==")[1]) == is_broadcast
 
 
 def test_lookup_refuses_joins_that_salting_would_falsify(spark):

@@ -64,6 +64,7 @@ def run_job(spark: SparkSession, job: Callable, folder: str, output: str | None,
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Exit with status 2 for a mistake in the arguments and 1 for invalid input tables."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":

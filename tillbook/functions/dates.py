@@ -28,10 +28,12 @@ def period_start(ts: Column | str, period: str) -> Column:
 
 
 def month_start(ts: Column | str) -> Column:
+    """The first day of the month."""
     return period_start(ts, "month")
 
 
 def year_of(ts: Column | str) -> Column:
+    """The calendar year, as a 64-bit number like every other count in the reports."""
     return F.year(date_of(ts)).cast("long")
 
 

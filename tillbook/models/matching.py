@@ -72,7 +72,7 @@ def _accounts(data: SalesData) -> DataFrame:
 
 def _comparison_keys(accounts: DataFrame) -> DataFrame:
     """The agreement columns of each account. Names are similar if typing errors within a city connect them."""
-    spellings = accounts.select("same_city", "name", "same_name").dropna().distinct()
+    spellings = materialize(accounts.select("same_city", "name", "same_name").dropna().distinct())
     typos = one_edit_pairs(spellings, "name", ["same_city"], ["same_name"])
     families = connected_components(typos.select(F.col("a.same_name").alias("a"), F.col("b.same_name").alias("b")))
     keys = relabel(accounts.withColumn("similar_name", F.col("same_name")), "similar_name", families, "customer_id")

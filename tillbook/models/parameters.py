@@ -47,5 +47,6 @@ def fit_weights(
 
 
 def linear_score(weights: Mapping[str, float], features: Mapping[str, Column]) -> Column:
+    """The intercept plus the weighted features. A missing weight is 0."""
     terms = [column * weights.get(name, 0.0) for name, column in features.items()]
     return sum(terms, F.lit(weights.get("intercept", 0.0)))

@@ -40,6 +40,7 @@ def surviving_orders(versions: DataFrame) -> DataFrame:
 
 
 def changed_order_ids(changes: DataFrame) -> DataFrame:
+    """Each changed order once, so that a much-changed one is no hot key in a join."""
     return changes.select("order_id").distinct()
 
 

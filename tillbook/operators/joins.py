@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_SETTING = "spark.tillbook.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+# A table this tiny, such as the territories, is broadcast even where the session switches broadcasts off.
+TINY_TABLE_SETTING = "spark.tillbook.tinyTableBytes"
+TINY_TABLE_BYTES = 64 * 1024
 
 # In a sample of 100 rows per shuffle partition, a key with half a partition's rows is hot
 # and is split into parts of a quarter of a partition.
@@ -20,8 +21,10 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate, which rests on file sizes, is within ``spark.tillbook.broadcastBytes``."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """Whether Spark's size estimate, which rests on file sizes, is within the session's broadcast threshold."""
+    spark = df.sparkSession
+    tiny = int(spark.conf.get(TINY_TABLE_SETTING, str(TINY_TABLE_BYTES)))
+    limit = max(spark._jconf.autoBroadcastJoinThreshold(), tiny)
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 

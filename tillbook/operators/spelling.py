@@ -5,6 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup
+from tillbook.storage.scratch import materialize
+
+
+def _sharing_a_half(df: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+    """The rows that can have a partner: one edit leaves the first or the last half of the shorter text intact."""
+    halves = [
+        F.xxhash64(*within, F.lit(end.__name__), end(text, F.floor(shorter / 2)))
+        for end in (F.left, F.right)
+        for shorter in (F.length(text), F.length(text) - 1)
+    ]
+    listed = df.withColumn("_half", F.explode(F.array_distinct(F.array(*halves))))
+    shared = materialize(listed.groupBy("_half").count().where(F.col("count") > 1))
+    return lookup(listed, shared, "_half", "left_semi", spread_by=text).drop("_half").distinct()
+
 
 def one_edit_pairs(df: DataFrame, text: str, within: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """All pairs, equal in ``within``, whose texts differ by one inserted, deleted or replaced code point.
@@ -12,7 +27,7 @@ def one_edit_pairs(df: DataFrame, text: str, within: Sequence[str], keep: Sequen
     Each text is listed whole and once with each character left out. Two texts are one edit apart exactly
     if leaving out the same position makes them equal, or if one's variant is the other's whole text.
 
-    :param df: at most one row per ``within`` and ``text``, none of them null.
+    :param df: at most one row per ``within`` and ``text``, none of them null. It is read more than once.
     :param keep: columns that identify a row. They are returned as the structs ``a`` and ``b``, with ``a < b``.
     """
     gap = F.col("gap")
@@ -20,7 +35,8 @@ def one_edit_pairs(df: DataFrame, text: str, within: Sequence[str], keep: Sequen
     # Two independent 64-bit hashes stand for a variant, so the shuffle is the same size for texts of any length.
     fingerprint = [F.xxhash64(F.lit(seed), *within, "variant").alias(f"hash{seed}") for seed in (1, 2)]
     variants = (
-        df.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+        _sharing_a_half(df, text, within)
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("variant", variant)
         .select(*fingerprint, gap, *keep)
     )

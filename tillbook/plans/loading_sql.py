@@ -2,7 +2,7 @@
 
 from tillbook.sources.schemas import SNAPSHOT_TABLES
 
-JUDGED_LINES = r"""
+CHECKED_LINES = r"""
 SELECT *,
        CASE WHEN len(f) <> 6 THEN 'field_count'
             WHEN NOT regexp_full_match(f[1], '\d{1,18}') THEN 'order_id'
@@ -17,13 +17,13 @@ FROM (SELECT *, [trim(field, ' ') FOR field IN string_split(raw_line, ',')] AS f
 WHERE trim(raw_line, ' ') <> '' AND raw_line <> 'order_id,customer_id,salesperson_id,territory_id,order_ts,total_due'
 """
 
-ORDER_EXPORT_REJECTS = f"SELECT line_id, file_name, raw_line, reason FROM ({JUDGED_LINES}) WHERE reason IS NOT NULL"
+ORDER_EXPORT_REJECTS = f"SELECT line_id, file_name, raw_line, reason FROM ({CHECKED_LINES}) WHERE reason IS NOT NULL"
 
 ORDER_EXPORT_LOAD = f"""
 SELECT try_cast(f[1] AS BIGINT) AS order_id, try_cast(f[2] AS BIGINT) AS customer_id,
        try_cast(f[3] AS BIGINT) AS salesperson_id, try_cast(f[4] AS BIGINT) AS territory_id,
        try_cast(f[5] AS TIMESTAMP) AS order_ts, try_cast(f[6] AS DECIMAL(19, 4)) AS total_due
-FROM ({JUDGED_LINES})
+FROM ({CHECKED_LINES})
 WHERE reason IS NULL
 QUALIFY line_id = max(line_id) OVER (PARTITION BY order_id)
 """

@@ -77,7 +77,7 @@ def similar_name_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of individuals in one city whose names are equal or one typing error apart, ignoring case.
 
     Distinct spellings are matched first and only matches are expanded to people, so the work beyond
-    that is the size of the result. To review very common names, prefer the groups of ``person_match_model``.
+    that is the size of the result. For very common names, prefer the groups of ``person_match_model``.
     """
     data = load(spark, source)
     spelling = ["province_id", "city", "name"]

@@ -87,7 +87,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def reorder_intervals(spark: SparkSession, source: Source, *, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
-    """The days between a customer's order dates, per year and kind of customer, to judge the inactivity threshold.
+    """The days between a customer's order dates, per year and kind of customer, to test the inactivity threshold.
 
     The percentiles are exact. They are read off a histogram, which has at most one row per number of days.
     """

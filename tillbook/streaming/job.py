@@ -7,11 +7,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.joins import parallelism
 from tillbook.sources.dataset import SalesData, table_path
 from tillbook.sources.schemas import TABLES
 from tillbook.storage.scratch import output_folder
 from tillbook.storage.tables import KeyedTable, LogTable
 
+# A backlog is worked off in batches that the cluster can shuffle comfortably, so a stop loses only one of them.
+BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
 # State grows with the customers, so it is kept off the heap and checkpointed as changes only.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,6 +45,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     reader = spark.readStream.schema(TABLES[table].schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * parallelism(spark))
     # The file source takes a single file only through a pattern; this one matches a file or a folder.
     return reader.parquet(table_path(folder, "{" + table + "}"))
 
