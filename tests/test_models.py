@@ -135,6 +135,14 @@ def test_forecast_repeats_a_steady_season_without_seeing_the_test_months(spark,
     assert rows_of(monthly_sales_outlook(spark, past, months=1)) == [(date(2023, 1, 1), None, None, pytest.approx(100))]
 
 
+def test_a_keying_error_is_damped_in_the_forecast_but_kept_in_the_actuals(spark, tmp_path):
+    sales = [(f"2023-0{month}-01", amount) for month in (1, 2) for amount in [10] * 99 + [1_000_000]]
+    orders = [(n, 1, None, 1, time, amount) for n, (time, amount) in enumerate(sales)]
+    folder = write_tables(tmp_path, territories=[(1, "Northwest", "US")], sales_orders=orders)
+    result = monthly_sales_forecast(spark, folder, months=1)
+    assert rows_of(result, "actual_total", "forecast_total") == [(1_000_990, pytest.approx(990 + 20 * 10))]
+
+
 def test_forecast_of_odd_rows_is_finite(spark, awkward):
     forecasts = rows_of(monthly_sales_forecast(spark, awkward), "forecast_total")
     assert forecasts and all(math.isfinite(value) and value >= 0 for (value,) in forecasts)

@@ -8,16 +8,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_number
+from tillbook.functions.money import TOTAL
 from tillbook.operators.geography import REGION
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.periods import MONTH_REGION, monthly_revenue_series
-from tillbook.sources.dataset import Source, load
+from tillbook.sources.dataset import SalesData, Source, load
 
 # Each older month counts this much less towards a region's share.
 SHARE_DECAY = 0.93
 # The part of last year's growth that is expected to go on, and the range of yearly factors that is believed.
 TREND_DAMPING = 0.4
 GROWTH_RANGE = (0.5, 2.0)
+# In a month with enough orders to tell, the largest counts as at most this many times the mean of the others.
+OUTLIER_FACTOR = 20
+OUTLIER_MIN_ORDERS = 10
+
+
+def revenue_history(data: SalesData) -> DataFrame:
+    """The monthly series with ``usual_revenue``, in which a keying error cannot pass for a season or a trend."""
+    largest, priced = F.max("total_due"), F.count("total_due")
+    others = F.sum("total_due") - largest
+    believable = F.least(largest, (F.try_divide(others, priced - 1) * OUTLIER_FACTOR).cast(TOTAL))
+    usual = F.when(priced >= OUTLIER_MIN_ORDERS, others + believable).otherwise(F.sum("total_due"))
+    return monthly_revenue_series(data.sales_orders, data.territories, usual_revenue=usual)
 
 
 def _centred_year_mean(value: Column, timeline: WindowSpec) -> Column:
@@ -32,7 +45,7 @@ def _ratio(part: Column, whole: Column, over: WindowSpec, default: float) -> Col
 
 
 def forecast_revenue(history: DataFrame, months: int) -> DataFrame:
-    """``forecast_total`` for the ``months`` after ``history``, a ``monthly_revenue_series``."""
+    """``forecast_total`` for the ``months`` after ``history``, a ``revenue_history``."""
     region, month = Window.partitionBy(*REGION), Window.partitionBy("order_month")
     time_of_year = Window.partitionBy(F.month("order_month"))
     ahead, known, trend, step = F.col("ahead"), F.col("known"), F.col("trend"), F.col("step")
@@ -43,7 +56,7 @@ def forecast_revenue(history: DataFrame, months: int) -> DataFrame:
             F.add_months("order_month", step).alias("order_month"),
             *REGION,
             (ahead + step).alias("ahead"),
-            F.when(step == 0, F.greatest(F.col("revenue").cast("double"), F.lit(0.0))).alias("known"),
+            F.when(step == 0, F.greatest(F.col("usual_revenue").cast("double"), F.lit(0.0))).alias("known"),
         )
     )
     last_year, year_before = F.when(ahead > -12, known), F.when(ahead.between(-23, -12), known)
@@ -77,15 +90,13 @@ def forecast_revenue(history: DataFrame, months: int) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, source: Source, *, months: int = 6) -> DataFrame:
     """Forecast each region's latest ``months`` from the months before them, beside what was actually sold."""
-    data = load(spark, source)
-    series = monthly_revenue_series(data.sales_orders, data.territories)
+    series = revenue_history(load(spark, source))
     last_known = F.add_months(F.max("order_month").over(Window.partitionBy(*REGION)), -months)
     history = series.withColumn("is_known", F.col("order_month") <= last_known).where("is_known")
-    actuals = series.withColumnRenamed("revenue", "actual_total")
+    actuals = series.select(*MONTH_REGION, F.col("revenue").alias("actual_total"))
     return join_null_safe(actuals, forecast_revenue(history, months), MONTH_REGION)
 
 
 def monthly_sales_outlook(spark: SparkSession, source: Source, *, months: int = 6) -> DataFrame:
     """Forecast each region's revenue for the ``months`` after the latest month with orders."""
-    data = load(spark, source)
-    return forecast_revenue(monthly_revenue_series(data.sales_orders, data.territories), months)
+    return forecast_revenue(revenue_history(load(spark, source)), months)
