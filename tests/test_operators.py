@@ -173,16 +173,17 @@ def test_distinct_ids_by_block(spark, ids):
     assert sum(count for _, count in rows_of(blocks)) == len(set(ids) - {None})
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 60, 10_000])
-def test_components_of_chains_stars_and_tangles(spark, remainder_edges):
+@pytest.mark.parametrize(("plan", "length"), [(support.AS_IF_LARGE, 40), ({}, 300)])
+def test_components_of_chains_stars_and_tangles(spark, plan, length):
     rng = random.Random(4)
-    chain = [(n, n + 1) for n in range(40 if remainder_edges == 0 else 300)]
+    chain = [(n, n + 1) for n in range(length)]
     star = [(2**62, -n) for n in range(1, 200)]
     tangle = [(rng.randrange(1000, 1100), rng.randrange(1000, 1100)) for _ in range(70)]
     edges = chain + star + tangle + chain[:5]
     groups = defaultdict(set)
-    for node, component in rows_of(connected_components(frame(spark, "a long, b long", edges), remainder_edges)):
-        groups[component].add(node)
+    with support.settings(spark, plan):
+        for node, component in rows_of(connected_components(frame(spark, "a long, b long", edges))):
+            groups[component].add(node)
     assert all(component in nodes for component, nodes in groups.items())
     assert set(map(frozenset, groups.values())) == set(components_by_brute_force(edges).values())
 

@@ -1,18 +1,13 @@
 """Groups of records that are connected by chains of links, however long the chains or large the groups."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
 from tillbook.storage.scratch import materialize
 
-# Contraction goes on until this few edges are left, 16 MB of them, which one task finishes.
-REMAINDER_EDGES = 1_000_000
-
 
 def shared_key_edges(links: DataFrame, member: str, key: Sequence[str]) -> DataFrame:
     """Edges ``a``, ``b`` that connect the members of each non-null key.
@@ -32,12 +27,13 @@ def shared_key_edges(links: DataFrame, member: str, key: Sequence[str]) -> DataF
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the first of itself and its neighbours.
 
-    Even steps go by id, which collapses a star at once. Odd steps go by a hash, which about halves
-    any chain, also one whose ids are in order.
+    The first step goes by id, which collapses the stars of ``shared_key_edges``. The others go by a hash,
+    which about halves any chain, also one whose ids are in order. Each hash serves two steps, because
+    two steps in one order collapse any star.
     """
     both_ways = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     a, b = F.col("a"), F.col("b")
-    rank_a, rank_b = (F.xxhash64(F.lit(step), end) if step % 2 else end for end in (a, b))
+    rank_a, rank_b = (F.xxhash64(F.lit((step + 1) // 2), end) if step else end for end in (a, b))
     first = F.when(rank_a < rank_b, a).otherwise(b)
     return both_ways.groupBy("node").agg(F.min_by(first, F.least(rank_a, rank_b)).alias("component"))
 
@@ -51,39 +47,28 @@ def relabel(
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is sent to the executor by value.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges between different leaders. One probe of both ends finds the hubs for both joins."""
+    merged, nodes = edges, edges.select(F.explode(F.array("a", "b")).alias("node"))
+    for end in ("a", "b"):
+        moved = relabel(merged.withColumnRenamed(end, "node"), "node", leaders, keys_like=nodes)
+        merged = moved.withColumnRenamed("node", end)
+    apart = merged.where(F.col("a") != F.col("b"))
+    return apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``, ``b`` with a ``component``, which is one of the component's nodes.
 
-    Each step merges nodes into a neighbour and rewrites the edges, so the graph shrinks geometrically
-    and the steps are logarithmic in the longest chain. Every step is stored, which keeps lineage short.
+    Each step merges nodes into a neighbour and rewrites the edges, until none is left. The graph shrinks
+    geometrically, so the steps are logarithmic in the longest chain. Every step is stored, which keeps lineage short.
     """
     edges = materialize(edges.select("a", "b"))
-    steps, remaining = [], None
-    while remaining is None or remaining > remainder_edges:
-        leaders = materialize(_leaders(edges, len(steps)))
-        merged = relabel(relabel(edges, "a", leaders), "b", leaders, keys_like=edges)
-        apart = merged.where(F.col("a") != F.col("b"))
-        edges = materialize(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        steps.append(leaders)
-        remaining = edges.count()
-    labels = materialize(_finish(edges)) if remaining else steps.pop()
+    steps = []
+    while not steps or not edges.isEmpty():
+        steps.append(materialize(_leaders(edges, len(steps))))
+        edges = materialize(_contract(edges, steps[-1]))
+    labels = steps.pop()
     for leaders in reversed(steps):
         labels = materialize(relabel(leaders, "component", labels))
     return labels.select("node", "component")

@@ -2,6 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +23,49 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate, which rests on file sizes, is within the session's broadcast threshold."""
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate, which rests on file sizes."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(df: DataFrame, broadcast_bytes: int | None = None) -> bool:
+    """Whether the estimated size is within ``broadcast_bytes``, by default the session's broadcast threshold."""
     spark = df.sparkSession
-    tiny = int(spark.conf.get(TINY_TABLE_SETTING, str(TINY_TABLE_BYTES)))
-    limit = max(spark._jconf.autoBroadcastJoinThreshold(), tiny)
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    if broadcast_bytes is None:
+        tiny = int(spark.conf.get(TINY_TABLE_SETTING, str(TINY_TABLE_BYTES)))
+        broadcast_bytes = max(spark._jconf.autoBroadcastJoinThreshold(), tiny)
+    return estimated_bytes(df) <= broadcast_bytes
+
+
+@dataclass(frozen=True)
+class _Rows:
+    """A frame as a cache key: equal to any other with the same plan and size in this application."""
+
+    identity: tuple[str, int, int]
+    df: DataFrame = field(compare=False)
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "_Rows":
+        return cls((df.sparkSession.sparkContext.applicationId, df.semanticHash(), estimated_bytes(df)), df)
+
+
+@lru_cache(maxsize=64)
+def _row_count(rows: _Rows) -> int:
+    return rows.df.count()
 
 
 def probe(df: DataFrame, rows_per_partition: int) -> DataFrame:
     """A sample whose size depends on the cluster and not on the data. It guides partitioning, never results."""
     wanted = rows_per_partition * parallelism(df.sparkSession)
-    return df.sample(min(1.0, wanted / max(df.count(), 1)), seed=0)
+    return df.sample(min(1.0, wanted / max(_row_count(_Rows.of(df)), 1)), seed=0)
+
+
+@lru_cache(maxsize=64)
+def _hot_parts(rows: _Rows, key_hash: str, partitions: int) -> dict[int, int]:
+    """The hash of each hot key with its number of parts, hottest first. Probed once per table, key and partitions."""
+    hits = probe(rows.df, _SAMPLE_PER_PARTITION).groupBy(F.expr(key_hash)).count()
+    hottest_first = sorted(hits.where(F.col("count") >= _HOT_HITS).collect(), key=lambda row: -row["count"])
+    return {key: min(math.ceil(count / _HITS_PER_PART), 4 * partitions) for key, count in hottest_first}
 
 
 class HotKeys:
@@ -42,9 +76,7 @@ class HotKeys:
 
     def __init__(self, df: DataFrame, keys: Sequence[str]):
         self._hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-        hits = probe(df.select(*keys), _SAMPLE_PER_PARTITION).groupBy(F.expr(self._hash)).count()
-        hottest_first = sorted(hits.where(F.col("count") >= _HOT_HITS).collect(), key=lambda row: -row["count"])
-        self._parts = {key: math.ceil(count / _HITS_PER_PART) for key, count in hottest_first}
+        self._parts = _hot_parts(_Rows.of(df), self._hash, parallelism(df.sparkSession))
 
     def __bool__(self) -> bool:
         return bool(self._parts)
@@ -69,31 +101,38 @@ def lookup(
     *,
     spread_by: str | None = None,
     keys_like: DataFrame | None = None,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has one row per key, without sending a hot key to one task.
+    """Join many ``rows`` to a ``table`` that has one or a few rows per key, without sending a hot key to one task.
 
     A table that passes the size check is broadcast. Otherwise the rows of each hot key are salted over
-    several partitions, and only that key's table row is repeated to meet them.
+    several partitions, and only that key's table row is repeated to meet them. Null keys match nothing,
+    so where the join keeps their rows, those are spread over all partitions.
 
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     :param spread_by: a column that varies within a key; all columns by default. The salt is its hash,
         so a task that is run again sends every row to the same place.
     :param keys_like: a cheaper frame with similarly distributed keys, to probe instead of ``rows``.
+    :param broadcast_bytes: the size limit to use instead of the session's.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched table rows, as a {how} join would")
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table):
+    if is_small(table, broadcast_bytes):
         return rows.join(F.broadcast(table), keys, how)
     probed = rows if keys_like is None else keys_like
     hot = None if probed.isStreaming or is_small(probed) else HotKeys(probed, keys)
-    if not hot:
+    has_unseen_nulls = how in ("left", "left_anti") and (probed is not rows or rows.isStreaming)
+    if not hot and not has_unseen_nulls:
         return rows.join(table, keys, how)
     # Hot keys are recognized by hash, and equal numbers of different types hash differently.
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+    if hot and any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise ValueError(f"both sides of a lookup need the same types for {keys}")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*([spread_by] if spread_by else rows.columns)), hot.parts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts - 1)))
+    parts = hot.parts if hot else F.lit(1)
+    spread = F.hash(*([spread_by] if spread_by else rows.columns))
+    is_null = reduce(or_, [F.col(key).isNull() for key in keys])
+    salted = rows.withColumn("_salt", F.when(is_null, spread).otherwise(F.pmod(spread, parts)))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
