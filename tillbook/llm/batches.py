@@ -15,12 +15,21 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_or_empty
 
-SLICE_SIZE = 2 * 2**20
+SLICE_SIZE = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def expose_package() -> None:
-    """Put this package's location on the Python workers' path, for sessions that run it from a checkout."""
-    environment = SparkSession.active().sparkContext.environment
+
+def prepare_workers() -> None:
+    """Ready the session for this package's Python tasks.
+
+    Unless the session has its own limit, Arrow batches are held to ``SLICE_SIZE``: the JVM keeps several copies of a
+    batch outside its heap. The package's location is put on the workers' path, for sessions run from a checkout.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_SIZE)
+    environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
@@ -37,7 +46,7 @@ def as_lists(bounds: np.ndarray, values: pa.Array) -> pa.ListArray:
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Cut non-null texts or lists into slices of at most ``SLICE_SIZE`` bytes or elements, plus one row.
 
-    Spark batches by row count, which says little about the memory that a batch of documents needs.
+    The kernels need many times the memory of their input, so this holds whatever batch size the session chooses.
     """
     sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
     slice_of_row = bounds_of(sizes.to_numpy())[:-1] // SLICE_SIZE
@@ -52,8 +61,10 @@ def map_slices(column: Column, kernel: Callable[[pa.Array], pa.Array], result_ty
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch))
+        # The worker lives on, and should not hold memory through stages that do not use it.
+        pa.default_memory_pool().release_unused()
 
-    expose_package()
+    prepare_workers()
     return F.arrow_udf(apply, result_type)(column)
 
 

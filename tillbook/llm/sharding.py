@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tillbook.llm.batches import expose_package
+from tillbook.llm.batches import prepare_workers
 from tillbook.storage.folders import Folder
 from tillbook.storage.scratch import materialize
 
@@ -75,7 +75,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, *, seed: int = 0, bucket_b
     def one_task_per_bucket(df: DataFrame):
         return df.repartitionById(buckets, "bucket").groupBy("bucket")
 
-    expose_package()
+    prepare_workers()
     paired = one_task_per_bucket(scattered).cogroup(one_task_per_bucket(_bucket_starts(scattered)))
     schema = StructType().add("position", LongType()).add(records.schema["record"])
     shuffled = paired.applyInArrow(partial(_shuffle_bucket, seed), schema)

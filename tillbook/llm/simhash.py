@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import bounds_of, expose_package, map_texts
+from tillbook.llm.batches import bounds_of, map_texts, prepare_workers
 from tillbook.llm.documents import without_documents
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, parallelism
@@ -142,7 +142,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     partitions = parallelism(fingerprints.sparkSession)
     emitted = homes.repartition(partitions, "fingerprint").select("*", F.posexplode(moves).alias("move", "step"))
     packed = emitted.select(F.col("home").bitwiseXOR(F.col("step")).alias("cell"), "fingerprint", "move")
-    expose_package()
+    prepare_workers()
     collide = partial(_collide, max_distance=max_distance, cell_bits=cell_bits)
     return packed.repartition(partitions, "cell").sortWithinPartitions("cell").mapInArrow(collide, "a long, b long")
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import SubstringHashes, Words, expose_package, map_texts, slices
+from tillbook.llm.batches import SubstringHashes, Words, map_texts, prepare_workers, slices
 from tillbook.llm.columns import text_or_empty, uniform
 from tillbook.llm.documents import side_table
 from tillbook.storage.scratch import materialize
@@ -69,7 +69,7 @@ def ngram_counts(labelled: DataFrame) -> DataFrame:
     ``bigram`` and ``history`` count occurrences of a pair and of its first word. ``continuation`` counts the distinct
     words that come before a word. Rare bigrams count towards the other two tables but are not listed themselves.
     """
-    expose_package()
+    prepare_workers()
     sums = [F.sum(name).alias(name) for name in _CLASSES]
     partial = labelled.mapInArrow(_count_bigrams, "key long, ordinary long, toxic long")
     key, counts = F.col("key"), [F.col(name) for name in _CLASSES]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.ball_tree import NO_SCORE, BallTree
-from tillbook.llm.batches import expose_package
+from tillbook.llm.batches import prepare_workers
 from tillbook.operators.joins import parallelism
 from tillbook.storage.scratch import materialize
 
@@ -86,7 +86,7 @@ def top_inner_products(
         copies = df.withColumn(other_key, F.explode(F.sequence(F.lit(values[0]), F.lit(values[-1]))))
         return copies.repartition(parallelism(df.sparkSession), "shard", "block").groupBy("shard", "block")
 
-    expose_package()
+    prepare_workers()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     best = queries.sparkSession.sql("SELECT 0L AS query_id, 0 AS rank, 0L AS vec_id, 0L AS score WHERE false")
     wave = range(1)
