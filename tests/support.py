@@ -27,6 +27,8 @@ AS_IF_LARGE = {TINY_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold":
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -63,6 +65,14 @@ def add_rows(folder: Path | str, table: str, rows: Iterable[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), target / f"part-{number:04d}.parquet")
 
 
+def change_one_total(folder: Path | str) -> None:
+    """Turn the made-up order total 100 into 900 in a file that keeps its name and its size."""
+    file = Path(folder) / "sales_orders.parquet" / "part-0000.parquet"
+    size, orders = file.stat().st_size, pq.read_table(file)
+    pq.write_table(orders.set_column(5, orders.field(5), pa.array([Decimal(900)], orders.field(5).type)), file)
+    assert file.stat().st_size == size
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write a dataset folder in which the tables that are not given are empty."""
     for name in TABLES:

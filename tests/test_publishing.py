@@ -7,7 +7,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_matches_sql, files_under, frame, in_order, rows_of, stopping_at, write_tables
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    change_one_total,
+    files_under,
+    frame,
+    in_order,
+    rows_of,
+    stopping_at,
+    write_tables,
+)
 from tests.worked_example import worked_tables
 from tillbook import SalesData
 from tillbook.plans.customer_reports import customer_activity
@@ -44,6 +54,19 @@ def test_suite_does_not_keep_reports_of_an_earlier_snapshot(spark, tmp_path):
     assert rows_of(report_suite_publish(spark, folder, output, reports=["monthly_sales"]), "amount_sum") == [(5500,)]
 
 
+def test_suite_notices_a_change_of_equal_size_and_other_frames(spark, worked, tmp_path):
+    def amount(source, **options) -> Decimal:
+        return report_suite_publish(spark, source, str(tmp_path), reports=["monthly_sales"], **options).first()[2]
+
+    folder = write_tables(tmp_path / "in", territories=[(1, "A", "US")], sales_orders=[(1, 1, 1, 1, None, "100")])
+    assert amount(folder) == 100
+    change_one_total(folder)
+    assert amount(folder) == 900
+    small, large = (SalesData.from_parquet(spark, source) for source in (folder, worked))
+    assert [amount(large), amount(small)] == [5485, 900]
+    assert [amount(large, snapshot_id="june"), amount(small, snapshot_id="june")] == [5485, 5485]
+
+
 def test_suite_refuses_null_and_repeated_keys(spark, tmp_path):
     tables = worked_tables()
     tables["individuals"] += [(1, 2), (1, 3)]

@@ -3,7 +3,6 @@
 Without an ``output`` folder, a job stores its result in scratch space.
 """
 
-import hashlib
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -18,10 +17,10 @@ from tillbook.plans.sales_reports import all_months
 from tillbook.session import concurrently
 from tillbook.sources.catalog import register_dataset
 from tillbook.sources.csv_files import read_csv, write_csv
-from tillbook.sources.dataset import SalesData, Source, Summary, table_path
+from tillbook.sources.dataset import Source, Summary
+from tillbook.sources.identity import snapshot_edition
 from tillbook.sources.schemas import SNAPSHOT_TABLES
 from tillbook.sources.validation import load_checked
-from tillbook.storage.folders import Folder
 from tillbook.storage.scratch import materialize, output_folder
 
 
@@ -82,28 +81,27 @@ LEFT JOIN {dataset}.contacts USING (contact_id)
 """
 
 
-def _edition(spark: SparkSession, source: Source) -> str:
-    if isinstance(source, SalesData):
-        return ""
-    sizes = [Folder(spark, table_path(source, name)).size() for name in SNAPSHOT_TABLES]
-    return "-" + hashlib.sha256(str(sizes).encode()).hexdigest()[:16]
-
-
 def report_suite_publish(
-    spark: SparkSession, source: Source, output: str | None = None, *, reports: Sequence[str] = tuple(SUITE)
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    reports: Sequence[str] = tuple(SUITE),
+    snapshot_id: str | None = None,
 ) -> DataFrame:
     """Check the snapshot, publish each report to ``<output>/<report>``, and return their stored control totals.
 
-    A report appears only when it is complete, and one that is already there is kept, so running the job again
-    resumes it. If a table in the source folder has changed size since, the reports are made anew rather than
-    mixed. The orders are summarized once per family of reports.
+    A report appears only when it is complete, and one that was made from this snapshot is kept, so running the job
+    again resumes it. Reports of any other snapshot are made anew. The orders are summarized once per family of reports.
+
+    :param snapshot_id: names the snapshot in place of its files; see ``snapshot_edition``.
     """
     if not reports or not set(reports) <= set(SUITE):
         raise ValueError(f"reports must be some of {', '.join(SUITE)}")
     data = load_checked(spark, source)
     folder = output_folder(spark, output)
     chosen = [name for name in SUITE if name in reports]
-    edition = _edition(spark, source)
+    edition = snapshot_edition(spark, source, SNAPSHOT_TABLES, snapshot_id)
     pending = [name for name in chosen if not (folder / name).is_published(edition)]
 
     needed = {SUITE[name].summary for name in pending}

@@ -7,7 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-_PUBLISHED = "_PUBLISHED"
+
+def _published_mark(edition: str) -> str:
+    return f"_PUBLISHED-{edition}" if edition else "_PUBLISHED"
 
 
 class Folder:
@@ -31,9 +33,9 @@ class Folder:
         entries = self._fs.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """The bytes in all files at or below this path."""
-        return self._fs.getContentSummary(self._location).getLength()
+    def mark(self, name: str) -> None:
+        """Leave an empty file of this name in the folder."""
+        self._fs.createNewFile((self / name)._location)
 
     def temporary_child(self, prefix: str) -> Folder:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
@@ -43,7 +45,7 @@ class Folder:
         return child
 
     def is_published(self, edition: str = "") -> bool:
-        return (self / f"{_PUBLISHED}{edition}").exists()
+        return (self / _published_mark(edition)).exists()
 
     def publish(self, write: Callable[[str], None], edition: str = "") -> None:
         """Have ``write`` fill a staging path, then rename that to this folder and mark it as published.
@@ -61,7 +63,7 @@ class Folder:
         if self.exists():
             self._rename(Folder(self.spark, f"{parent}/_replaced/{attempt}/{name}"))
         staged._rename(self)
-        self._fs.createNewFile((self / f"{_PUBLISHED}{edition}")._location)
+        self.mark(_published_mark(edition))
 
     def _rename(self, target: Folder) -> None:
         self._fs.mkdirs(target._location.getParent())
