@@ -1,11 +1,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_matches_sql, in_order, rows_of, stopping_at, write_tables
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    change_one_total,
+    files_under,
+    in_order,
+    rows_of,
+    stopping_at,
+    write_tables,
+)
 from tests.worked_example import worked_tables
 from tillbook import SalesData
 from tillbook.plans import corrections_sql
 from tillbook.plans.corrections import lifetime_metrics_refresh, monthly_sales_refresh, order_changes_merge
+from tillbook.storage.feed import SnapshotChanged
 from tillbook.storage.folders import Folder
 from tillbook.storage.order_table import OrderTable
 
@@ -65,3 +75,31 @@ def test_refresh_rewrites_only_what_changed_and_can_be_repeated(spark, tmp_path,
     # The order moves on, so the month and the customer that it only passed through must vanish again.
     add_rows(folder, "order_changes", [change(2, "U", 1, 3, None, "12"), change(3, "D", 17), *moved])
     assert_matches_sql(job(spark, folder, output), folder, statement)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "key", "rewritten"),
+    [
+        (order_changes_merge, "orders", "order_id", "3"),
+        (monthly_sales_refresh, "monthly_sales", "order_month", "2023-03-01"),
+        (lifetime_metrics_refresh, "lifetime_metrics", "customer_id", "8"),
+    ],
+)
+def test_a_rerun_takes_only_new_files_and_refuses_another_snapshot(spark, tmp_path, job, table, key, rewritten):
+    tables = {"territories": [(1, "A", "US")], "sales_orders": [(1, 1, 1, 1, None, "100")]}
+    folder = write_tables(tmp_path / "in put", **tables, order_changes=[change(9, "I", 2, 7, "2023-02-01", "5")])
+    output = tmp_path / "out"
+    job(spark, folder, str(output))
+    files = files_under(output)
+    job(spark, folder, str(output))
+    assert files_under(output) == files
+
+    # It was received earlier and has a lower number than the change before it, and still counts.
+    add_rows(folder, "order_changes", [change(4, "I", 3, 8, "2023-03-01", "6", received="2023-07-01")])
+    assert_matches_sql(job(spark, folder, str(output)), folder, getattr(corrections_sql, job.__name__.upper()))
+    update = spark.read.parquet(f"{output}/{table}/v00000002-00000002")
+    assert set(rows_of(update.select(F.col(key).cast("string")))) == {(rewritten,)}
+
+    change_one_total(folder)
+    with pytest.raises(SnapshotChanged):
+        job(spark, folder, str(output))

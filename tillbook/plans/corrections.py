@@ -1,7 +1,8 @@
 """Bringing stored orders and figures up to date with the order change feed.
 
 Jobs that store something take an ``output`` folder, which belongs to one snapshot. They can be run again on
-it, after a stop or when the feed has grown. Without ``output`` they work in scratch space.
+it, after a stop or when the feed has grown. The merge and the refreshes then read only the new files of the feed, and
+refuse a different snapshot; ``snapshot_id`` names one in place of its files. Without ``output`` they use scratch space.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,27 +18,26 @@ from tillbook.functions.dates import (
     zoneless,
 )
 from tillbook.functions.money import rounded
-from tillbook.operators.changes import (
-    apply_changes,
-    changed_order_ids,
-    is_delete,
-    latest_changes,
-    surviving_orders,
-    touched_versions,
-)
+from tillbook.operators.changes import changed_order_ids, is_delete, latest_changes, surviving_orders
 from tillbook.operators.customers import INACTIVE_DAYS, activity_status, lifetime_totals, only_individuals
 from tillbook.operators.joins import join_null_safe, lookup, only_keys, without_keys
 from tillbook.operators.periods import MONTH_REGION, regional_months, regional_revenue
 from tillbook.operators.sliced_windows import next_row, over_slices, running_min, running_sum
 from tillbook.sources.dataset import Source, load
 from tillbook.sources.schemas import ORDER_COLUMNS
+from tillbook.storage.feed import FeedFollower
 from tillbook.storage.order_table import OrderTable
 from tillbook.storage.scratch import materialize, output_folder
 from tillbook.storage.tables import KeyedTable
 
 
 def order_changes_merge(
-    spark: SparkSession, source: Source, output: str | None = None, *, batch_period: str = "month"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    batch_period: str = "month",
+    snapshot_id: str | None = None,
 ) -> DataFrame:
     """Store the snapshot under ``orders``, merge the feed into it and return the orders as they then stand.
 
@@ -45,12 +45,14 @@ def order_changes_merge(
     """
     data = load(spark, source)
     table = OrderTable(output_folder(spark, output) / "orders")
+    feed = FeedFollower(table, source, ["sales_orders"], snapshot_id)
     if not table.exists():
         table.create(data.sales_orders)
     received = F.col("received_ts")
-    periods = data.order_changes.groupBy(period_start(received, batch_period)).agg(F.min(received), F.max(received))
-    for _, first, last in sorted(periods.collect()):
-        table.merge(data.order_changes.where(received.between(zoneless(first), zoneless(last))))
+    for changes in feed.new_changes():
+        periods = changes.groupBy(period_start(received, batch_period)).agg(F.min(received), F.max(received))
+        for _, first, last in sorted(periods.collect()):
+            table.merge(changes.where(received.between(zoneless(first), zoneless(last))))
     return table.orders()
 
 
@@ -89,7 +91,9 @@ def order_version_history(spark: SparkSession, source: Source, output: str | Non
     return spark.read.schema(history.schema).parquet(folder.path)
 
 
-def monthly_sales_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def monthly_sales_refresh(
+    spark: SparkSession, source: Source, output: str | None = None, *, snapshot_id: str | None = None
+) -> DataFrame:
     """Keep the monthly report under ``monthly_sales`` right, and return it with the snapshot's totals beside it.
 
     Only the months that a changed order left or entered are read and rebuilt.
@@ -98,33 +102,37 @@ def monthly_sales_refresh(spark: SparkSession, source: Source, output: str | Non
     orders, territories, month = data.sales_orders, data.territories, month_start("order_ts").alias("order_month")
     original = regional_months(orders, territories).withColumn("previous_total_with_tax", F.col("total_with_tax"))
     report = KeyedTable(output_folder(spark, output) / "monthly_sales", original.schema, ["order_month"])
+    feed = FeedFollower(report, source, ["sales_orders", "territories"], snapshot_id)
     if not report.exists():
         report.overwrite(original)
-    stale = materialize(touched_versions(orders, data.order_changes).select(month).distinct())
-    in_stale_month = in_months("order_ts", [row.order_month for row in stale.collect()])
-    restated = regional_months(apply_changes(orders, data.order_changes).where(in_stale_month), territories)
-    previous = regional_revenue(orders.where(in_stale_month), territories, month).select(
-        *MONTH_REGION, rounded("revenue").alias("previous_total_with_tax")
-    )
-    report.upsert(join_null_safe(restated, previous, MONTH_REGION, "left"), replacing=stale)
+    for touched, corrected in feed.new_corrections():
+        stale = materialize(touched.select(month).distinct())
+        in_stale_month = in_months("order_ts", [row.order_month for row in stale.collect()])
+        restated = regional_months(corrected.where(in_stale_month), territories)
+        previous = regional_revenue(orders.where(in_stale_month), territories, month).select(
+            *MONTH_REGION, rounded("revenue").alias("previous_total_with_tax")
+        )
+        report.upsert(join_null_safe(restated, previous, MONTH_REGION, "left"), replacing=stale)
     return report.read()
 
 
-def lifetime_metrics_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def lifetime_metrics_refresh(
+    spark: SparkSession, source: Source, output: str | None = None, *, snapshot_id: str | None = None
+) -> DataFrame:
     """Keep the lifetime figures under ``lifetime_metrics`` right, rewriting only customers of changed orders.
 
     These are recomputed from their orders, because removing a last order moves ``last_order_ts`` back.
     """
-    data = load(spark, source)
-    original = lifetime_totals(data.sales_orders)
+    orders = load(spark, source).sales_orders
+    original = lifetime_totals(orders)
     figures = KeyedTable(output_folder(spark, output) / "lifetime_metrics", original.schema, ["customer_id"])
+    feed = FeedFollower(figures, source, ["sales_orders"], snapshot_id)
     if not figures.exists():
         figures.overwrite(original)
-    versions = touched_versions(data.sales_orders, data.order_changes)
-    affected = materialize(versions.select("customer_id").dropna().distinct())
-    corrected = apply_changes(data.sales_orders, data.order_changes)
-    theirs = lookup(corrected, affected, "customer_id", "left_semi", spread_by="order_id", keys_like=data.sales_orders)
-    figures.upsert(lifetime_totals(theirs), replacing=affected)
+    for touched, corrected in feed.new_corrections():
+        affected = materialize(touched.select("customer_id").dropna().distinct())
+        theirs = lookup(corrected, affected, "customer_id", "left_semi", spread_by="order_id", keys_like=orders)
+        figures.upsert(lifetime_totals(theirs), replacing=affected)
     return figures.read()
 
 
