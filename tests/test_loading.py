@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, files_under, in_order, rows_of, stopping_at, write_tables
+from tests.support import Stopped, add_rows, files_under, in_order, rows_of, stopping_at, write_tables
 from tests.worked_example import worked_tables
 from tillbook import SalesData
 from tillbook.plans.loading import catalog_dataset_load, order_export_load, order_export_rejects
 from tillbook.plans.sales_reports import monthly_sales
 from tillbook.sources.validation import InvalidInput
 from tillbook.storage.folders import Folder
-from tillbook.storage.monthly_orders import ControlTotalMismatch, MonthlyOrders, control_totals
+from tillbook.storage.monthly_orders import ControlTotalMismatch, MonthlyOrders, UnfinishedReload, control_totals
 
 
 def test_export_load_survives_stops_repeats_and_files_out_of_order(spark, tmp_path):
@@ -48,6 +48,25 @@ def test_reloading_a_month_touches_no_other(spark, worked, tmp_path, month, name
     assert in_order(rows_of(control_totals(table.read()), "order_month", "total_amount")) == in_order(expected)
 
 
+def test_a_reload_stopped_between_its_renames_is_an_error_until_it_is_redone(spark, worked, tmp_path, monkeypatch):
+    orders, rename = SalesData.from_parquet(spark, worked).sales_orders, Folder._rename
+    table = MonthlyOrders(Folder(spark, tmp_path) / "orders")
+    table.load(orders)
+
+    def rename_and_stop(folder: Folder, target: Folder) -> None:
+        rename(folder, target)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "_rename", rename_and_stop)
+        table.reload_month(orders, date(2023, 6, 1))
+    with pytest.raises(UnfinishedReload, match="2023-06-01"):
+        table.read()
+    for month in table.unfinished_months():
+        table.reload_month(orders, month)
+    assert table.read().count() == 19
+
+
 def test_a_load_that_does_not_add_up_is_not_published(spark, worked, tmp_path, monkeypatch):
     table = MonthlyOrders(Folder(spark, tmp_path) / "orders")
     read = table._read

@@ -19,6 +19,10 @@ class ControlTotalMismatch(RuntimeError):
     """The written files do not add up to the input, so they were not published."""
 
 
+class UnfinishedReload(RuntimeError):
+    """A month is being replaced, or its replacement was stopped, so the table may lack orders."""
+
+
 def control_totals(orders: DataFrame) -> DataFrame:
     """Count, id range and total of each ``order_month``."""
     return orders.groupBy("order_month").agg(
@@ -44,13 +48,23 @@ def _check(written: DataFrame, given: DataFrame) -> None:
 class MonthlyOrders:
     """Orders stored by month, undated ones in a month of their own. A filter on ``order_month`` prunes folders.
 
-    Every load is staged and compared with its input before it becomes visible.
+    Every load is staged and compared with its input before it becomes visible. A reload notes its month before it
+    moves anything, and from then on that month counts only with the mark that completes the reload.
     """
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._reloaded = folder / "_reloaded"
+
+    def unfinished_months(self) -> list[date | None]:
+        """The months to give to ``reload_month`` again after a stop."""
+        names = [name for name in self._reloaded.names() if not self._month_folder(name).is_published()]
+        return [None if name == _NULL_PARTITION else date.fromisoformat(name) for name in names]
 
     def read(self) -> DataFrame:
+        """Every order, or ``UnfinishedReload``; never a part of them."""
+        if unfinished := self.unfinished_months():
+            raise UnfinishedReload(f"reload these months first: {', '.join(map(str, unfinished))}")
         return self._read(self.folder.path)
 
     def load(self, orders: DataFrame) -> None:
@@ -66,13 +80,17 @@ class MonthlyOrders:
     def reload_month(self, orders: DataFrame, month: date | None) -> None:
         """Replace one month, or the undated orders, with its rows in ``orders``; no other folder is touched."""
         month = month and month.replace(day=1)
-        rows = orders.where(in_months("order_ts", [month]))
+        rows, name = orders.where(in_months("order_ts", [month])), str(month or _NULL_PARTITION)
 
         def write(path: str) -> None:
             rows.hint("rebalance").write.parquet(path)
             _check(_with_month(self.folder.spark.read.schema(_ORDERS).parquet(path)), rows)
+            self._reloaded.mark(name)
+
+        self._month_folder(name).publish(write)
 
-        (self.folder / f"order_month={month or _NULL_PARTITION}").publish(write)
+    def _month_folder(self, name: str) -> Folder:
+        return self.folder / f"order_month={name}"
 
     def _read(self, path: str) -> DataFrame:
         schema = StructType([*_ORDERS, StructField("order_month", DateType())])
