@@ -47,6 +47,18 @@ def test_shuffled_batches_with_stops_before_and_after_storing(spark, tmp_path, j
     assert table.version == 3
 
 
+def test_enough_batches_for_stored_folders_to_be_merged(spark, tmp_path):
+    tables = awkward_tables(seed=2)
+    orders = tables.pop("sales_orders")
+    random.Random(7).shuffle(orders)
+    folder = write_tables(tmp_path / "in", **tables)
+    for part in range(9):
+        add_rows(folder, "sales_orders", orders[part::9])
+    job = LapseAlerts(spark, folder, str(tmp_path / "out"))
+    assert_matches_sql(job.catch_up(files_per_batch=1), folder, STATEMENTS[LapseAlerts])
+    assert all("v00000002-00000009" in table.folder.names() for table in (job.table, job.spells))
+
+
 def feeding(spark, tmp_path, job):
     """A function that delivers orders as (id, customer, time, amount) and returns the job's result."""
     folder = write_tables(tmp_path / "in", **{**worked_tables(), "sales_orders": []})

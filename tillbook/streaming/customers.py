@@ -16,6 +16,8 @@ from tillbook.operators.customers import (
     with_recency,
 )
 from tillbook.operators.histories import active_spells, dated_orders, order_days
+from tillbook.operators.joins import lookup
+from tillbook.storage.scratch import materialize
 from tillbook.storage.tables import KeyedTable
 from tillbook.streaming.job import StreamJob
 
@@ -58,16 +60,18 @@ class LapseAlerts(StreamJob):
     Today is the latest order date seen. The table ``spells`` remembers each customer's active spells, and
     an alert stands at the end of every spell that is over. A batch redoes the alerts of its own customers,
     whose late orders may move or withdraw one, and of the silent customers whose time has now run out.
+    Every spell carries its customer's ``due_date``, so one pass over the spells finds both kinds.
     """
 
     SPELLS = """customer_id bigint, first_order_ts timestamp_ntz, last_order_ts timestamp_ntz,
-        number_of_orders bigint, total_amount decimal(38,4)"""
+        number_of_orders bigint, total_amount decimal(38,4), due_date date"""
     SCHEMA = """customer_id bigint, last_order_date date, lapse_date date,
         orders_so_far bigint, amount_so_far decimal(38,4), returned_date date"""
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None = None, inactive_days: int = INACTIVE_DAYS):
         super().__init__(spark, folder, output)
         self.inactive_days = inactive_days
+        self.calendar = KeyedTable(self.output / "calendar", "yesterday date, today date", ["today"])
         self.spells = KeyedTable(self.output / "spells", self.SPELLS, _CUSTOMER)
         self.table = KeyedTable(self.output / "lapse_alerts", self.SCHEMA, _CUSTOMER)
 
@@ -76,19 +80,28 @@ class LapseAlerts(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         if self.spells.version < version:
-            stretches = order_days(batch, self.data.individuals).unionByName(self.spells.read(keys=_customers(batch)))
-            self.spells.upsert(active_spells(stretches, self.inactive_days), version)
-        before, rewritten = self.spells.read(version - 1), self.spells.written_in(version)
-        yesterday = self._latest_date(before)
-        today = F.greatest(yesterday, self._latest_date(rewritten))
-        run_out = before.where((self._lapse_date() > yesterday) & (self._lapse_date() <= today))
-        silent = _customers(run_out).join(rewritten, _CUSTOMER, "left_anti")
-        spells = rewritten.unionByName(self.spells.read(version - 1, keys=silent))
-        self.table.upsert(self._alerts(spells, today), version, replacing=_customers(spells))
-
-    @staticmethod
-    def _latest_date(spells: DataFrame) -> Column:
-        return F.lit(spells.agg(date_of(F.max("last_order_ts"))).first()[0]).cast("date")
+            self._advance_spells(materialize(order_days(batch, self.data.individuals)), version)
+        spells = self.spells.written_in(version)
+        self.table.upsert(self._alerts(spells, self._dates(version)[1]), version, replacing=_customers(spells))
+
+    def _advance_spells(self, days: DataFrame, version: int) -> None:
+        """Rewrite the spells of everyone whose alerts may change."""
+        if self.calendar.version < version:
+            before = self._dates(version - 1)[1]
+            latest = F.greatest(before, date_of(F.max("last_order_ts")))
+            self.calendar.overwrite(days.agg(before.alias("yesterday"), latest.alias("today")), version)
+        yesterday, today = self._dates(version)
+        buyers = materialize(_customers(days).withColumn("has_ordered", F.lit(True)))
+        has_run_out = (F.col("due_date") > yesterday) & (F.col("due_date") <= today)
+        state = self.spells.read(version - 1)
+        known = lookup(state, buyers, _CUSTOMER, "left", keys_like=buyers).where(F.col("has_ordered") | has_run_out)
+        spells = active_spells(days.unionByName(known.select(*days.columns)), self.inactive_days)
+        due_date = F.max(self._lapse_date()).over(Window.partitionBy("customer_id"))
+        self.spells.upsert(spells.withColumn("due_date", due_date), version)
+
+    def _dates(self, version: int) -> list[Column]:
+        """The latest order date before and after the batch that is stored as ``version``."""
+        return [F.lit(day).cast("date") for day in self.calendar.read(version).first() or (None, None)]
 
     def _lapse_date(self) -> Column:
         return F.date_add(date_of("last_order_ts"), self.inactive_days)
