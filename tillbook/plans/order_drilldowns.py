@@ -69,14 +69,14 @@ def order_ages(spark: SparkSession, source: Source) -> DataFrame:
 def buyer_order_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Per buyer, all orders and those with a time and with an amount, which explains null figures."""
     counted = {"number_of_orders": "order_id", "dated_orders": "order_ts", "priced_orders": "total_due"}
-    orders = load(spark, source).sales_orders
+    orders = load(spark, source).sales_orders.dropna(subset="customer_id")
     return orders.groupBy("customer_id").agg(*[F.count(column).alias(name) for name, column in counted.items()])
 
 
 def buyer_extremes(spark: SparkSession, source: Source) -> DataFrame:
     """Per buyer, the last order entered, the latest order time and the largest total."""
     highest = {"last_order_id": "order_id", "last_order_ts": "order_ts", "largest_total": "total_due"}
-    orders = load(spark, source).sales_orders
+    orders = load(spark, source).sales_orders.dropna(subset="customer_id")
     return orders.groupBy("customer_id").agg(*[F.max(column).alias(name) for name, column in highest.items()])
 
 
@@ -107,7 +107,7 @@ def territory_order_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def territory_peak_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Per territory id, the mean of its buyers' largest orders, in which a frequent buyer counts only once."""
-    orders = load(spark, source).sales_orders
+    orders = load(spark, source).sales_orders.dropna(subset="customer_id")
     peaks = orders.groupBy("territory_id", "customer_id").agg(F.max("total_due").alias("peak"))
     return peaks.groupBy("territory_id").agg(F.avg("peak").cast("double").alias("mean_largest_total"))
 

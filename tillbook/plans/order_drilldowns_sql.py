@@ -30,12 +30,14 @@ ORDER_AGES = f"SELECT order_id, as_of_ts::DATE - order_ts::DATE AS age_days FROM
 BUYER_ORDER_COUNTS = """
 SELECT customer_id, count(*) AS number_of_orders, count(order_ts) AS dated_orders, count(total_due) AS priced_orders
 FROM sales_orders
+WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 """
 
 BUYER_EXTREMES = """
 SELECT customer_id, max(order_id) AS last_order_id, max(order_ts) AS last_order_ts, max(total_due) AS largest_total
 FROM sales_orders
+WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 """
 
@@ -64,7 +66,11 @@ GROUP BY territory_id
 
 TERRITORY_PEAK_ORDERS = f"""
 SELECT territory_id, {MEAN_AMOUNT} AS mean_largest_total
-FROM (SELECT territory_id, max(total_due) AS amount FROM sales_orders GROUP BY territory_id, customer_id)
+FROM (
+    SELECT territory_id, max(total_due) AS amount FROM sales_orders
+    WHERE customer_id IS NOT NULL
+    GROUP BY territory_id, customer_id
+)
 GROUP BY territory_id
 """
 
