@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests import support
 from tests.support import components_by_brute_force, executed_plan, frame, in_order, rows_of
+from tillbook import SalesData
 from tillbook.functions.ids import distinct_in_block, id_block
 from tillbook.operators.components import connected_components, shared_key_edges
+from tillbook.operators.geography import with_home
 from tillbook.operators.joins import HotKeys, lookup, only_keys, without_keys
 from tillbook.operators.percentiles import exact_percentiles
 from tillbook.operators.sliced_windows import (
@@ -62,6 +64,22 @@ def test_lookup_spreads_a_hot_key(spark, as_if_large, uncoalesced, hot_key):
     assert largest_task_share(lookup(half_hot(spark, hot_key), table, "key", "left", spread_by="id")) < 0.25
 
 
+def test_customers_without_an_address_are_spread_evenly(spark, as_if_large, uncoalesced):
+    customers = spark.range(30_000).toDF("customer_id")
+    links = customers.where("customer_id % 3 > 0").withColumn("address_id", F.col("customer_id"))
+    places = spark.range(30_000).selectExpr("id AS address_id", "'Fenby' AS city")
+    with support.settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        placed = with_home(customers, SalesData.from_frames(customer_addresses=links), "left", places)
+        assert largest_task_share(placed) < 1.2 / 8 and placed.where("city IS NULL").count() == 10_000
+
+
+def test_a_table_is_probed_once_per_key(spark):
+    assert HotKeys(half_hot(spark, 11), ["key"])
+    jobs = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    assert HotKeys(half_hot(spark, 11), ["key"])
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= jobs
+
+
 @pytest.mark.parametrize(
     ("threshold", "table_rows", "is_broadcast"),
     [("1m", 100_000, True), ("500k", 100_000, False), ("-1", 100_000, False), ("-1", 100, True)],

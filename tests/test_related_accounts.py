@@ -70,6 +70,12 @@ def test_shared_address_groups(spark, folder):
     assert sorted(rows_of(shared_address_groups(spark, folder))) == expected
 
 
+def test_a_chain_of_ten_thousand_shared_addresses_is_one_group(spark, tmp_path):
+    links = [(customer, customer + step) for customer in range(10_001) for step in (0, 1)]
+    groups = shared_address_groups(spark, write_tables(tmp_path, customer_addresses=links))
+    assert sorted(rows_of(groups)) == [(customer, 0, 10_001, 10_002) for customer in range(10_001)]
+
+
 def test_similar_name_pairs(spark, folder):
     people = f"""
         SELECT customer_id, province_id, city, first_name, last_name

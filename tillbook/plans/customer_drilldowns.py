@@ -82,7 +82,7 @@ def area_addresses(spark: SparkSession, source: Source, *, territory_like: str =
 def address_tax_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The tax rate at every address; null where its province has none."""
     data = load(spark, source)
-    rated = highest_rates(data.tax_rates).join(data.addresses, "province_id", "right")
+    rated = lookup(data.addresses, highest_rates(data.tax_rates), "province_id", "left", spread_by="address_id")
     return rated.select("address_id", "province_id", "tax_rate")
 
 
