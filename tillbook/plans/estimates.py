@@ -1,4 +1,4 @@
-"""Quick reports from mergeable sketches: one scan of the orders, and only sketches are shuffled."""
+"""Quick reports from mergeable sketches and histograms. Only these are shuffled, and no orders are sorted."""
 
 from collections.abc import Sequence
 
@@ -13,14 +13,10 @@ from tillbook.operators.percentiles import exact_percentiles
 from tillbook.operators.periods import MONTH_REGION, grain_name, with_total_row
 from tillbook.sources.dataset import Source, load
 from tillbook.sources.schemas import MONEY
-from tillbook.storage.scratch import materialize, output_folder
+from tillbook.storage.scratch import output_folder
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
-# Percentiles are off by at most one ten-thousandth of a group's rows.
-QUANTILE_ACCURACY = 10_000
-# Below this size, an amount with four decimal places survives the trip through a double.
-_EXACT_AS_DOUBLE = 1e11
 
 REACH_GRAINS = {
     "year_country": ("order_year", "country_code"),
@@ -88,22 +84,16 @@ def approx_customer_reach(spark: SparkSession, source: Source, output: str | Non
 def approx_spend_quantiles(
     spark: SparkSession, source: Source, *, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Approximate percentiles of order value per year and country; each is the total of some order.
+    """Percentiles of order value per year and country; each is the total of some order.
 
-    Spark's sketch works on doubles. Should a percentile be too large for one, all are computed exactly.
+    A logarithmic histogram narrows each one down to a band, and a second scan resolves it. Unlike a sketch on doubles,
+    this returns amounts of any size to the last digit, and it has no error in rank.
     """
     data = load(spark, source)
     group = ["order_year", "territory_id"]
     usable = data.sales_orders.dropna(subset=["order_ts", "total_due"]).withColumn("order_year", year_of("order_ts"))
     orders = merge_territories(usable, data.territories, ["country_code"])
-    sketched = F.percentile_approx(F.col("total_due").cast("double"), [p / 100 for p in percentiles], QUANTILE_ACCURACY)
-    found = materialize(
-        orders.groupBy(*group)
-        .agg(F.count("*").alias("group_rows"), F.lit(list(percentiles)).alias("percent"), sketched.alias("total_due"))
-        .select(*group, "group_rows", F.inline(F.arrays_zip("percent", "total_due")))
-    )
-    if not found.where(F.abs("total_due") >= _EXACT_AS_DOUBLE).isEmpty():
-        found = exact_percentiles(orders, "total_due", group, percentiles)
+    found = exact_percentiles(orders, "total_due", group, percentiles)
     return with_region(found, data.territories).select(
         "order_year",
         "country_code",
