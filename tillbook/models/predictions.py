@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.models.parameters import StoredModel, fit_weights, linear_score
 from tillbook.models.snapshots import (
+    SATURATION_ORDERS,
     YEAR_DAYS,
     buying_features,
     latest_order_date,
@@ -26,6 +27,8 @@ from tillbook.operators.percentiles import exact_percentiles
 from tillbook.sources.dataset import Source, load
 from tillbook.storage.scratch import output_folder
 
+BELIEVED_PERCENTILE = 99
+
 # With this many orders in a year, a customer's own count weighs as much as the model of customers at large.
 _SELF_EVIDENT_ORDERS = 50
 
@@ -47,14 +50,16 @@ class LapseModel(StoredModel):
     """A logistic regression for whether an active customer places no order in the coming year."""
 
     weights: dict[str, float]
+    saturation: int
 
     @classmethod
-    def fit(cls, training: DataFrame) -> LapseModel:
+    def fit(cls, training: DataFrame, saturation: int) -> LapseModel:
         lapsed = (F.col("next_orders") == 0).cast("double")
-        return cls(fit_weights(training.where(_is_active()), buying_features(), "binomial", label=lapsed))
+        weights = fit_weights(training.where(_is_active()), buying_features(saturation), "binomial", label=lapsed)
+        return cls(weights, saturation)
 
     def probability(self) -> Column:
-        return 1 / (1 + F.exp(-linear_score(self.weights, buying_features())))
+        return 1 / (1 + F.exp(-linear_score(self.weights, buying_features(self.saturation))))
 
 
 @dataclass(frozen=True)
@@ -63,36 +68,42 @@ class SpendModel(StoredModel):
 
     A Poisson regression scales each customer's past order rate; frequent buyers are mostly taken at their own
     latest yearly count instead. A customer's mean order value is drawn towards the typical one, and is believed
-    only up to the 99th percentile, because a keying error does not recur.
+    only up to ``believed_percentile``, because a keying error does not recur.
     """
 
     weights: dict[str, float]
     typical_value: float
     highest_value: float
+    saturation: int
 
     @classmethod
-    def fit(cls, training: DataFrame) -> SpendModel:
+    def fit(cls, training: DataFrame, saturation: int, believed_percentile: int) -> SpendModel:
         columns = {"label": F.col("next_orders"), "offset": F.log(order_rate()), "weight": _model_weight()}
-        weights = fit_weights(training, buying_features(), "poisson", **columns)
+        weights = fit_weights(training, buying_features(saturation), "poisson", **columns)
         if not weights:
-            return cls(weights, 0.0, sys.float_info.max)
+            return cls(weights, 0.0, sys.float_info.max, saturation)
         values = training.withColumn("value", _order_value())
-        highest = exact_percentiles(values, "value", ["years_back"], [99]).first().value
-        return cls(weights, values.agg(F.avg(F.least("value", F.lit(highest)))).first()[0], highest)
+        highest = exact_percentiles(values, "value", ["years_back"], [believed_percentile]).first().value
+        return cls(weights, values.agg(F.avg(F.least("value", F.lit(highest)))).first()[0], highest, saturation)
 
     def spend(self) -> Column:
-        modelled = order_rate() * F.exp(linear_score(self.weights, buying_features()))
+        modelled = order_rate() * F.exp(linear_score(self.weights, buying_features(self.saturation)))
         orders = _model_weight() * modelled + (1 - _model_weight()) * F.col("prior_orders")
         own_value, evidence = F.least(_order_value(), F.lit(self.highest_value)), F.col("lifetime_orders")
         return orders * (own_value * evidence + self.typical_value) / (evidence + 1)
 
 
 def lapse_risk_model(
-    spark: SparkSession, source: Source, output: str | None = None, *, cutoff: date | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    cutoff: date | None = None,
+    saturation: int = SATURATION_ORDERS,
 ) -> DataFrame:
     """Store a model under ``lapse_model`` and give everyone active at the cutoff their risk and their outcome."""
     training, scoring = training_and_scoring(load(spark, source), cutoff)
-    model = LapseModel.fit(training)
+    model = LapseModel.fit(training, saturation)
     model.save(output_folder(spark, output) / "lapse_model")
     return scoring.where(_is_active()).select(
         "customer_id",
@@ -103,11 +114,17 @@ def lapse_risk_model(
 
 
 def next_year_spend_model(
-    spark: SparkSession, source: Source, output: str | None = None, *, cutoff: date | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    cutoff: date | None = None,
+    saturation: int = SATURATION_ORDERS,
+    believed_percentile: int = BELIEVED_PERCENTILE,
 ) -> DataFrame:
     """Store a model under ``spend_model`` and list the prior, actual and predicted spend of every buyer."""
     training, scoring = training_and_scoring(load(spark, source), cutoff)
-    model = SpendModel.fit(training)
+    model = SpendModel.fit(training, saturation, believed_percentile)
     model.save(output_folder(spark, output) / "spend_model")
     return scoring.select(
         "customer_id", "prior_spend", F.col("next_spend").alias("actual_spend"), model.spend().alias("predicted_spend")

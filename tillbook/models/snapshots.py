@@ -14,6 +14,7 @@ from tillbook.sources.dataset import SalesData
 from tillbook.storage.scratch import materialize
 
 YEAR_DAYS = 365
+SATURATION_ORDERS = 50
 
 
 def latest_order_date(data: SalesData) -> date | None:
@@ -78,12 +79,12 @@ def order_rate() -> Column:
     return F.col("lifetime_orders") / ((F.col("days_since_first") - F.col("days_since_order")) / YEAR_DAYS + 1)
 
 
-def buying_features() -> dict[str, Column]:
-    """What the models learn from. Counts saturate, so that one giant account cannot steer a fit."""
+def buying_features(saturation: int) -> dict[str, Column]:
+    """What the models learn from. Counts level off at ``saturation``, so that one giant account cannot steer a fit."""
     silence = F.col("days_since_order")
 
     def saturating(count: Column) -> Column:
-        return F.log1p(F.least(count, F.lit(50)))
+        return F.log1p(F.least(count, F.lit(saturation)))
 
     return {
         "recency": F.log1p(silence / 30),
