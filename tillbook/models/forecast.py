@@ -2,101 +2,147 @@
 
 One region's months are too noisy to show a season or a trend. Both are learned from all regions together,
 and the resulting market forecast is divided by each region's recent share.
+
+Spark reduces all orders to one total per region and month. The model is fitted on that panel, whose size does not
+depend on the number of orders: an array of months by regions, with NaN before a region's first order.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import calendar
+from datetime import date
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_number
-from tillbook.functions.money import TOTAL
-from tillbook.operators.geography import REGION
+from tillbook.functions.dates import date_of, month_number
+from tillbook.operators.geography import REGION, with_region
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.periods import MONTH_REGION, monthly_revenue_series
-from tillbook.sources.dataset import SalesData, Source, load
-
-# Each older month counts this much less towards a region's share.
-SHARE_DECAY = 0.93
-# The part of last year's growth that is expected to go on, and the range of yearly factors that is believed.
-TREND_DAMPING = 0.4
-GROWTH_RANGE = (0.5, 2.0)
-# In a month with enough orders to tell, the largest counts as at most this many times the mean of the others.
-OUTLIER_FACTOR = 20
-OUTLIER_MIN_ORDERS = 10
-
-
-def revenue_history(data: SalesData) -> DataFrame:
-    """The monthly series with ``usual_revenue``, in which a keying error cannot pass for a season or a trend."""
-    largest, priced = F.max("total_due"), F.count("total_due")
-    others = F.sum("total_due") - largest
-    believable = F.least(largest, (F.try_divide(others, priced - 1) * OUTLIER_FACTOR).cast(TOTAL))
-    usual = F.when(priced >= OUTLIER_MIN_ORDERS, others + believable).otherwise(F.sum("total_due"))
-    return monthly_revenue_series(data.sales_orders, data.territories, usual_revenue=usual)
-
-
-def _centred_year_mean(value: Column, timeline: WindowSpec) -> Column:
-    """The mean over the twelve months around each row, which has no season; null near the ends."""
-    halves = F.avg(value).over(timeline.rowsBetween(-6, 5)) + F.avg(value).over(timeline.rowsBetween(-5, 6))
-    return F.when(F.count(value).over(timeline.rowsBetween(-6, 6)) == 13, halves / 2)
-
-
-def _ratio(part: Column, whole: Column, over: WindowSpec, default: float) -> Column:
-    denominator = F.sum(whole).over(over)
-    return F.when(denominator > 0, F.sum(part).over(over) / denominator).otherwise(default)
-
-
-def forecast_revenue(history: DataFrame, months: int) -> DataFrame:
-    """``forecast_total`` for the ``months`` after ``history``, a ``revenue_history``."""
-    region, month = Window.partitionBy(*REGION), Window.partitionBy("order_month")
-    time_of_year = Window.partitionBy(F.month("order_month"))
-    ahead, known, trend, step = F.col("ahead"), F.col("known"), F.col("trend"), F.col("step")
-    rows = (
-        history.withColumn("ahead", month_number("order_month") - F.max(month_number("order_month")).over(region))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.when(ahead == 0, months).otherwise(0))))
-        .select(
-            F.add_months("order_month", step).alias("order_month"),
-            *REGION,
-            (ahead + step).alias("ahead"),
-            F.when(step == 0, F.greatest(F.col("usual_revenue").cast("double"), F.lit(0.0))).alias("known"),
-        )
-    )
-    last_year, year_before = F.when(ahead > -12, known), F.when(ahead.between(-23, -12), known)
-    has_two_years = F.count(known).over(region) >= 24
-    weight = F.pow(F.lit(SHARE_DECAY), -ahead)
-    growth = F.greatest(F.least("growth", F.lit(GROWTH_RANGE[1])), F.lit(GROWTH_RANGE[0]))
-    years_past_level = (ahead + 5.5) / 12
-    market_forecast = F.col("level") * F.col("season") * F.pow(growth, TREND_DAMPING * years_past_level)
-    return (
-        rows.withColumns(
-            {
-                "trend": _centred_year_mean(known, region.orderBy("order_month")),
-                "own_level": F.avg(last_year).over(region),
-                "grown_to": F.when(has_two_years, F.sum(last_year).over(region)),
-                "grown_from": F.when(has_two_years, F.sum(year_before).over(region)),
-            }
-        )
-        .withColumn("season", _ratio(F.when(trend.isNotNull(), known), trend, time_of_year, 1.0))
-        .withColumns(
-            {
-                "market": F.sum(known).over(month),
-                "level": F.sum("own_level").over(month),
-                "growth": _ratio(F.col("grown_to"), F.col("grown_from"), month, 1.0),
-            }
-        )
-        .withColumn("share", _ratio(known * weight, F.col("market") * weight, region, 0.0))
-        .where(ahead > 0)
-        .select(*MONTH_REGION, (F.col("share") * market_forecast).alias("forecast_total"))
-    )
-
-
-def monthly_sales_forecast(spark: SparkSession, source: Source, *, months: int = 6) -> DataFrame:
-    """Forecast each region's latest ``months`` from the months before them, beside what was actually sold."""
-    series = revenue_history(load(spark, source))
-    last_known = F.add_months(F.max("order_month").over(Window.partitionBy(*REGION)), -months)
-    history = series.withColumn("is_known", F.col("order_month") <= last_known).where("is_known")
+from tillbook.sources.dataset import Source, load
+
+HISTORY_MONTHS = 120
+# How much less each older month may count towards a region's share, and what part of last year's growth may go on.
+SHARE_DECAYS = (0.85, 0.93, 0.97)
+TREND_DAMPINGS = (0.0, 0.4, 0.8)
+BACKTESTS = 12
+# Huber's threshold, in standard deviations of a region's own months.
+HUBER_THRESHOLD = 2.0
+
+_MAD_TO_DEVIATION = 1.4826
+_FORECASTS = "order_month date, country_code string, region string, forecast_total double"
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray, default: float) -> np.ndarray:
+    return np.where(whole > 0, part / np.where(whole > 0, whole, 1), default)
+
+
+def _season(revenue: np.ndarray) -> np.ndarray:
+    """Twelve factors, counted from the panel's first month: the market's ratio to its centred yearly mean."""
+    yearly = pd.DataFrame(revenue).rolling(12).mean()
+    trend = ((yearly.shift(-5) + yearly.shift(-6)) / 2).to_numpy()
+    time_of_year = np.arange(len(revenue)) % 12
+    sold = np.bincount(time_of_year, np.where(np.isnan(trend), 0, revenue).sum(axis=1), 12)
+    return _ratio(sold, np.bincount(time_of_year, np.nansum(trend, axis=1), 12), 1.0)
+
+
+def robust_totals(revenue: np.ndarray) -> np.ndarray:
+    """Huber's pseudo-values of the totals, so that a keying error cannot pass for a season or a trend.
+
+    A month far from its region's running median is pulled towards it. What counts as far is measured
+    by the region's own scatter, so the rule is the same for any number of orders.
+    """
+    usual = revenue
+    for _ in range(3):
+        season = _season(usual)[np.arange(len(revenue)) % 12, None]
+        adjusted = pd.DataFrame(_ratio(revenue, season, np.nan))
+        level = adjusted.rolling(13, center=True, min_periods=1).median()
+        scatter = _MAD_TO_DEVIATION * (adjusted - level).abs().rolling(37, center=True, min_periods=1).median()
+        lowest, highest = ((level + side * HUBER_THRESHOLD * scatter).to_numpy() for side in (-1, 1))
+        usual = np.where(season > 0, np.clip(adjusted.to_numpy(), lowest, highest) * season, revenue)
+    return usual
+
+
+def _candidates(revenue: np.ndarray, months: int) -> np.ndarray:
+    """A forecast of the next ``months`` for every pair of a decay and a damping."""
+    usual = robust_totals(revenue)
+    level = np.nansum(usual[-12:], axis=0) / np.maximum(np.isfinite(usual[-12:]).sum(axis=0), 1)
+    yearly_rise = np.nansum(usual[-12:].mean(axis=0) - usual[-24:-12].mean(axis=0)) if len(usual) >= 24 else 0.0
+    ahead = np.arange(months)
+    season, years_past_level = _season(usual)[(len(usual) + ahead) % 12], (ahead + 6.5) / 12
+    market_while_open = np.nansum(usual, axis=1, keepdims=True) * np.isfinite(usual)
+    forecasts = []
+    for decay, damping in product(SHARE_DECAYS, TREND_DAMPINGS):
+        weights = decay ** np.arange(len(usual))[::-1]
+        share = _ratio(weights @ np.nan_to_num(usual), weights @ market_while_open, 0.0)
+        market = np.maximum(level.sum() + damping * yearly_rise * years_past_level, 0) * season
+        forecasts.append(np.outer(market, share))
+    return np.array(forecasts)
+
+
+def forecast_panel(revenue: np.ndarray, months: int) -> np.ndarray:
+    """The next ``months`` of a panel: the mean of the candidates that did best in rolling backtests within it."""
+    errors = np.zeros(len(SHARE_DECAYS) * len(TREND_DAMPINGS))
+    for origin in range(max(len(revenue) - BACKTESTS, 1), len(revenue)):
+        actual = revenue[origin : origin + months]
+        errors += np.nansum(np.abs(_candidates(revenue[:origin], len(actual)) - actual), axis=(1, 2))
+    return _candidates(revenue, months)[errors <= np.median(errors)].mean(axis=0)
+
+
+class _Panel(NamedTuple):
+    """Revenue by month and region, with refunds beyond a month's sales read as no sales."""
+
+    regions: list[tuple]
+    last_month: int
+    revenue: np.ndarray
+
+    @classmethod
+    def of(cls, series: DataFrame, held_out_months: int, history_months: int) -> "_Panel":
+        month = month_number("order_month")
+        last = (series.agg(F.max(month)).first()[0] or 0) - held_out_months
+        recent = series.where(month.between(last - history_months + 1, last))
+        rows = recent.select(F.struct(*REGION), last - month, F.col("revenue").cast("double")).collect()
+        regions = sorted({tuple(region) for region, _, _ in rows}, key=str)
+        revenue = np.full((max((age for _, age, _ in rows), default=0) + 1, len(regions)), np.nan)
+        for region, age, amount in rows:
+            revenue[-1 - age, regions.index(region)] = max(amount, 0)
+        return cls(regions, last, revenue)
+
+    def forecast(self, spark: SparkSession, months: int) -> DataFrame:
+        by_month = enumerate(forecast_panel(self.revenue, months).tolist() if self.regions else [], self.last_month + 1)
+        rows = [
+            (date(month // 12, month % 12 + 1, 1), *region, amount)
+            for month, amounts in by_month
+            for region, amount in zip(self.regions, amounts)
+        ]
+        return spark.createDataFrame(rows, _FORECASTS)
+
+
+def monthly_sales_forecast(
+    spark: SparkSession, source: Source, *, months: int = 6, history_months: int = HISTORY_MONTHS
+) -> DataFrame:
+    """Forecast each region's latest ``months`` from the ``history_months`` before them, beside what was sold."""
+    data = load(spark, source)
+    series = monthly_revenue_series(data.sales_orders, data.territories)
     actuals = series.select(*MONTH_REGION, F.col("revenue").alias("actual_total"))
-    return join_null_safe(actuals, forecast_revenue(history, months), MONTH_REGION)
-
-
-def monthly_sales_outlook(spark: SparkSession, source: Source, *, months: int = 6) -> DataFrame:
-    """Forecast each region's revenue for the ``months`` after the latest month with orders."""
-    return forecast_revenue(revenue_history(load(spark, source)), months)
+    return join_null_safe(actuals, _Panel.of(series, months, history_months).forecast(spark, months), MONTH_REGION)
+
+
+def monthly_sales_outlook(
+    spark: SparkSession, source: Source, *, months: int = 6, history_months: int = HISTORY_MONTHS
+) -> DataFrame:
+    """Forecast each region's revenue for the ``months`` after the latest month with orders.
+
+    That month is usually still open. Its remaining days are filled with what the months before it predict.
+    """
+    data = load(spark, source)
+    panel = _Panel.of(monthly_revenue_series(data.sales_orders, data.territories), 0, history_months)
+    if panel.regions:
+        today = with_region(data.sales_orders, data.territories).agg(date_of(F.max("order_ts"))).first()[0]
+        elapsed = today.day / calendar.monthrange(today.year, today.month)[1]
+        closed, so_far = panel.revenue[:-1], panel.revenue[-1]
+        expected = forecast_panel(closed, 1)[0] if len(closed) else so_far / elapsed
+        panel = panel._replace(revenue=np.vstack([closed, so_far + (1 - elapsed) * expected]))
+    return panel.forecast(spark, months)

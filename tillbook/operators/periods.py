@@ -86,27 +86,21 @@ def regional_months(orders: DataFrame, territories: DataFrame) -> DataFrame:
     return with_region(months, territories).select(*MONTH_REGION, *SALES_FIGURES)
 
 
-def regional_revenue(orders: DataFrame, territories: DataFrame, period: Column, **further: Column) -> DataFrame:
-    """Unrounded ``revenue`` per named ``period`` expression, country and region.
-
-    :param further: other amounts, as aggregates over a territory's orders. They are added up per region.
-    """
-    amounts = {"revenue": F.sum("total_due"), **further}
-    sums = orders.groupBy(period, "territory_id").agg(*[amount.alias(name) for name, amount in amounts.items()])
-    regions = with_region(sums, territories).groupBy(sums.columns[0], *REGION)
-    return regions.agg(*[total(name).alias(name) for name in amounts])
+def regional_revenue(orders: DataFrame, territories: DataFrame, period: Column) -> DataFrame:
+    """Unrounded ``revenue`` per named ``period`` expression, country and region."""
+    sums = orders.groupBy(period, "territory_id").agg(F.sum("total_due").alias("revenue"))
+    return with_region(sums, territories).groupBy(sums.columns[0], *REGION).agg(total("revenue").alias("revenue"))
 
 
-def monthly_revenue_series(orders: DataFrame, territories: DataFrame, **further: Column) -> DataFrame:
+def monthly_revenue_series(orders: DataFrame, territories: DataFrame) -> DataFrame:
     """``regional_revenue`` for every month from a region's first through the latest of any region; 0 in gaps."""
     dated = orders.where(F.col("order_ts").isNotNull())
-    months = materialize(regional_revenue(dated, territories, month_start("order_ts").alias("sold_in"), **further))
+    months = materialize(regional_revenue(dated, territories, month_start("order_ts").alias("sold_in")))
     following = F.lead("sold_in").over(Window.partitionBy(*REGION).orderBy("sold_in"))
     until = F.coalesce(F.add_months(following, -1), months.agg(F.max("sold_in")).scalar())
     filled = months.withColumn("until", until).withColumn("order_month", F.explode(months_through("sold_in", "until")))
     has_orders = F.col("order_month") == F.col("sold_in")
-    amounts = [or_zero(F.when(has_orders, F.col(name))).alias(name) for name in ("revenue", *further)]
-    return filled.select(*MONTH_REGION, *amounts)
+    return filled.select(*MONTH_REGION, or_zero(F.when(has_orders, F.col("revenue"))).alias("revenue"))
 
 
 def with_running_total(
