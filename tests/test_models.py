@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,8 +107,23 @@ def test_equal_customers_share_one_segment_and_undated_orders_do_not_count(spark
     assert sorted(rows_of(customer_clusters(spark, folder))) == [(n, 0, 1, 0, 0) for n in range(3)]
 
 
-def test_forecast_beats_a_twelfth_of_last_year(spark):
-    folder = sample_folder("sf0.1")
+def sample_orders_where(spark, folder, condition: str) -> str:
+    data = SalesData.from_parquet(spark, sample_folder("sf0.1"))
+    write_tables(folder, territories=rows_of(data.territories))
+    pq.write_table(data.sales_orders.where(condition).toArrow(), folder / "sales_orders.parquet" / "chosen.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "true",
+        *[f"order_ts < '{end}'" for end in ("2025-02-15", "2025-01-01", "2024-10-20", "2024-07-01")],
+        *[f"order_id % 8 IN {chosen}" for chosen in ((0, 1, 2), (3, 4, 5))],
+    ],
+)
+def test_forecast_beats_a_twelfth_of_last_year(spark, tmp_path, condition):
+    folder = sample_orders_where(spark, tmp_path, condition)
     last_year = f"""
         SELECT country_code, region, coalesce(sum(total_due) FILTER (age < 18), 0) / 12 AS baseline
         FROM (SELECT *, date_diff('month', order_month, max(order_month) OVER ()) AS age FROM ({BOOKED_ORDERS}))
@@ -121,7 +137,7 @@ def test_forecast_beats_a_twelfth_of_last_year(spark):
 
 
 def test_forecast_repeats_a_steady_season_without_seeing_the_test_months(spark, tmp_path):
-    history = [(1, f"{year}-{month:02d}-09", 100 * month) for year in (2020, 2021, 2022) for month in range(1, 13)]
+    history = [(1, str(day.date()), 100 * day.month) for day in pd.date_range("2020", periods=36, freq="ME")]
     sales = [*history, (2, "2022-12-01", -50), (1, "2023-06-01", 7), (3, "2023-01-01", 9), (1, None, 9)]
     orders = [(n, 1, None, territory, time, amount) for n, (territory, time, amount) in enumerate(sales)]
     territories = [(1, None, None), (2, "Refunds", "US"), (3, "Too new", "US")]
@@ -136,11 +152,19 @@ def test_forecast_repeats_a_steady_season_without_seeing_the_test_months(spark,
 
 
 def test_a_keying_error_is_damped_in_the_forecast_but_kept_in_the_actuals(spark, tmp_path):
-    sales = [(f"2023-0{month}-01", amount) for month in (1, 2) for amount in [10] * 99 + [1_000_000]]
+    sales = [(f"2023-{month:02d}-01", 990) for month in range(1, 13)] + [("2023-10-01", 10**6), ("2023-12-01", 10**6)]
     orders = [(n, 1, None, 1, time, amount) for n, (time, amount) in enumerate(sales)]
     folder = write_tables(tmp_path, territories=[(1, "Northwest", "US")], sales_orders=orders)
     result = monthly_sales_forecast(spark, folder, months=1)
-    assert rows_of(result, "actual_total", "forecast_total") == [(1_000_990, pytest.approx(990 + 20 * 10))]
+    assert rows_of(result, "actual_total", "forecast_total") == [(1_000_990, pytest.approx(990))]
+
+
+def test_the_first_day_of_a_new_month_hardly_moves_the_outlook(spark, tmp_path):
+    def july_to_november(end: str) -> float:
+        outlook = monthly_sales_outlook(spark, sample_orders_where(spark, tmp_path / end, f"order_ts < '{end}'"))
+        return sum(amount for month, _, _, amount in rows_of(outlook) if 7 <= month.month <= 11)
+
+    assert july_to_november("2025-06-02") == pytest.approx(july_to_november("2025-06-01"), rel=0.03)
 
 
 def test_forecast_of_odd_rows_is_finite(spark, awkward):
@@ -187,16 +211,52 @@ def made_up_people() -> list[tuple]:
     return accounts + spouses + namesakes + blanks + [accounts[1000]] * 899
 
 
-def test_person_matching_finds_re_registrations_but_not_households_or_namesakes(spark, tmp_path, as_if_large):
-    accounts = made_up_people()
-    folder = write_tables(
-        tmp_path / "in",
+def write_accounts(folder, accounts: list[tuple]) -> str:
+    return write_tables(
+        folder,
         individuals=[(n, n) for n in range(len(accounts))],
         contacts=[(n, None, *account[1:5]) for n, account in enumerate(accounts)],
         customer_addresses=[(n, n) for n in range(len(accounts))],
         addresses=[(n, f"{n} Fen Walk", None, f"City {account[5]}", 1) for n, account in enumerate(accounts)],
     )
-    result = by_customer(person_match_model(spark, folder, str(tmp_path)))
+
+
+@pytest.mark.parametrize("people", [2000, 20_000])
+def test_common_names_in_one_city_are_not_merged(spark, tmp_path, people):
+    rng = random.Random(9)
+
+    def skewed(values: list) -> list:
+        return rng.choices(values, [1 / rank for rank in range(1, len(values) + 1)], k=people)
+
+    def words(count: int) -> list[str]:
+        return ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(count)]
+
+    drawn = enumerate(zip(skewed(words(300)), skewed(words(2000)), skewed(list(range(200)))))
+    accounts = [(n, first, last, f"a{n}@example.test", f"555-1{n:06d}", city) for n, (first, last, city) in drawn]
+    namesakes = sum(math.comb(size, 2) for size in Counter((a[1], a[2], a[5]) for a in accounts).values())
+    for n, first, last, email, phone, city in accounts[: people // 10]:
+        email, phone = rng.choice([email, f"b{n}@example.test"]), rng.choice([phone, f"555-2{n:06d}"])
+        accounts.append((n, rng.choice([first, first, first[1:]]), last, email, phone, city))
+    found = by_customer(person_match_model(spark, write_accounts(tmp_path, accounts))).person_id
+    merged = sum(math.comb(size, 2) for size in Counter(found).values())
+    right = sum(math.comb(size, 2) for size in Counter(zip(found, [account[0] for account in accounts])).values())
+    # Three quarters keep their email or phone. Of the others, only those with a rare name can be told from namesakes.
+    traceable = sum(again[3][0] == "a" or again[4][4] == "1" for again in accounts[people:])
+    assert namesakes > people // 100 and right / merged > 0.95 and right > traceable
+
+
+def test_person_matching_agrees_with_clerks_whose_verdicts_it_never_saw(spark):
+    folder = sample_folder("sf0.1")
+    person = by_customer(person_match_model(spark, folder)).set_index("customer_id").person_id
+    reviews = pd.read_parquet(f"{folder}/match_reviews.parquet", dtype_backend="numpy_nullable").dropna()
+    merged = reviews.customer_id_a.map(person) == reviews.customer_id_b.map(person)
+    agreed = (merged & reviews.same_person).sum()
+    assert agreed / merged.sum() > 0.95 and agreed / reviews.same_person.sum() > 0.8
+
+
+def test_person_matching_finds_re_registrations_but_not_households_or_namesakes(spark, tmp_path, as_if_large):
+    accounts = made_up_people()
+    result = by_customer(person_match_model(spark, write_accounts(tmp_path / "in", accounts), str(tmp_path)))
     truth = defaultdict(list)
     for number, (person, *_) in enumerate(accounts):
         truth[person].append(number)

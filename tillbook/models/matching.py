@@ -7,6 +7,8 @@ as a mixture of matches and chance agreements, yet no pair is ever formed:
 2. Expectation maximization on those few counts gives each pattern of agreement a match probability.
 3. The weakest patterns that are still probable enough become rules. All accounts that are equal on a
    rule's columns match each other, so they are linked by grouping, and the links are followed to their ends.
+4. A name and a city alone prove little if the name is common or the city large. They link accounts only where
+   the namesakes to be expected there are few beside the re-registrations that the model has learned.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ AGREEMENT_LEVELS = {
 _AGREEMENT_COLUMNS = [column for levels in AGREEMENT_LEVELS.values() for column in levels]
 _SHAPE = tuple(len(levels) + 1 for levels in AGREEMENT_LEVELS.values())
 _PATTERNS = list(np.ndindex(_SHAPE))
+_NAME_AND_CITY_PATTERNS = [(1, 1, 0, 0), (2, 1, 0, 0)]
+_NAME_AND_CITY = ["similar_name", "same_city"]
 
 
 def _columns_of(pattern: Sequence[int]) -> list[str]:
@@ -70,50 +74,78 @@ def _accounts(data: SalesData) -> DataFrame:
     )
 
 
+def _name_families(accounts: DataFrame) -> DataFrame:
+    """For each spelling in each city, its ``similar_name`` and the ``namesakes`` that chance would give it there.
+
+    A family is the spellings that typing errors connect within one city, and the most widespread one stands for it.
+    Its namesakes are its occurrences in other cities, scaled to the size of this one.
+    """
+    distinct = accounts.select("same_city", "name", "same_name").dropna().distinct()
+    spellings = materialize(distinct.withColumn("family", F.xxhash64("same_city", "same_name")))
+    typos = one_edit_pairs(spellings, "name", ["same_city"], ["family"])
+    labels = connected_components(typos.select(F.col("a.family").alias("a"), F.col("b.family").alias("b")))
+    spread = materialize(spellings.groupBy("same_name").agg(F.count("*").alias("cities")))
+    cities = F.col("cities")
+    total, once, twice = spread.agg(F.sum(cities), F.count_if(cities == 1), F.count_if(cities == 2)).first()
+    # The Good-Turing estimate of how often a name that was seen in one place would recur.
+    unseen = (2 * twice + 1) / (once + 1)
+    members = materialize(lookup(relabel(spellings, "family", labels), spread, "same_name", keys_like=spellings))
+    families = members.groupBy("family", "same_city").agg(
+        F.max(F.struct(cities, "same_name"))["same_name"].alias("similar_name"), F.sum(cities - 1).alias("elsewhere")
+    )
+    sized = lookup(families, materialize(spellings.groupBy("same_city").count()), "same_city", keys_like=spellings)
+    namesakes = (F.col("elsewhere") + unseen) * F.col("count") / (F.lit(total) - F.col("count") + 1)
+    described = sized.select("family", "similar_name", namesakes.cast("double").alias("namesakes"))
+    return materialize(members.join(described, "family").select("same_city", "same_name", "similar_name", "namesakes"))
+
+
 def _comparison_keys(accounts: DataFrame) -> DataFrame:
-    """The agreement columns of each account. Names are similar if typing errors within a city connect them."""
-    spellings = materialize(accounts.select("same_city", "name", "same_name").dropna().distinct())
-    typos = one_edit_pairs(spellings, "name", ["same_city"], ["same_name"])
-    families = connected_components(typos.select(F.col("a.same_name").alias("a"), F.col("b.same_name").alias("b")))
-    keys = relabel(accounts.withColumn("similar_name", F.col("same_name")), "similar_name", families, "customer_id")
+    """The agreement columns of each account, and its expected ``namesakes``."""
+    keys = lookup(accounts, _name_families(accounts), ["same_city", "same_name"], "left", spread_by="customer_id")
+    keys = keys.withColumn("similar_name", F.coalesce("similar_name", "same_name"))
     # An email or phone that nobody shares can agree with nothing. Blanking it spares most accounts most patterns.
     for column in ("same_email", "same_phone"):
         shared = materialize(accounts.groupBy(column).count().where(F.col("count") > 1))
         keys = lookup(keys, shared, column, "left", spread_by="customer_id", keys_like=accounts)
         keys = keys.withColumn(column, F.when(F.col("count").isNotNull(), F.col(column))).drop("count")
-    return keys.select("customer_id", "contact_id", *_AGREEMENT_COLUMNS)
+    return keys.select("customer_id", "contact_id", *_AGREEMENT_COLUMNS, "namesakes")
 
 
-def _without_copies(keys: DataFrame) -> DataFrame:
-    """For learning, accounts that differ at most in the address stand as one pair, its first and last.
+def _weighted(keys: DataFrame) -> DataFrame:
+    """Every account with a ``weight``. Accounts that differ at most in the address share a weight of two.
 
-    Otherwise the pairs of one much-copied record would define what a match looks like. Linking uses all accounts.
+    Their pairs grow with the square of their number, so one much-copied record would otherwise define a match.
     """
-    details = [column for column in _AGREEMENT_COLUMNS if column != "same_address"]
-    ends = keys.groupBy(*details).agg(F.array(F.min("same_address"), F.max("same_address")).alias("ends"))
-    return ends.select(*details, F.explode(F.array_distinct("ends")).alias("same_address"))
+    details = F.to_json(F.struct(*[column for column in _AGREEMENT_COLUMNS if column != "same_address"]))
+    records = keys.withColumn("record", F.xxhash64(details))
+    copied = materialize(records.groupBy("record").count().where(F.col("count") > 2))
+    counted = lookup(records, copied, "record", "left", spread_by="customer_id")
+    return counted.withColumn("weight", F.coalesce(2 / F.col("count"), F.lit(1.0)))
+
 
+def pattern_counts(keys: DataFrame, weight: str | None = None) -> np.ndarray:
+    """How many of all pairs of accounts have each exact pattern of agreement; one axis per field.
 
-def pattern_counts(keys: DataFrame) -> np.ndarray:
-    """How many of all pairs of accounts have each exact pattern of agreement; one axis per field."""
+    With a ``weight`` column, a pair counts as the product of its two weights.
+    """
     values = [_fingerprint(*columns) if (columns := _columns_of(pattern)) else F.lit(0) for pattern in _PATTERNS]
-    size = F.col("count").cast("decimal(18,0)")
+    each, size = F.col("each"), F.col("size")
     found = (
-        keys.select(F.posexplode(F.array(*values)).alias("pattern", "value"))
+        keys.withColumn("each", F.col(weight) if weight else F.lit(1.0))
+        .select(each, F.posexplode(F.array(*values)).alias("pattern", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("pattern", "value")
-        .count()
-        .where(F.col("count") > 1)
+        .agg(F.sum(each).alias("size"), F.sum(each * each).alias("with_itself"))
         .groupBy("pattern")
-        .agg(F.sum(size * (size - 1)))
+        .agg(F.sum((size * size - F.col("with_itself")) / 2))
     )
-    counts = np.zeros(_SHAPE, dtype=object)
-    for number, ordered_pairs in found.collect():
-        counts[_PATTERNS[number]] = int(ordered_pairs) // 2
+    counts = np.zeros(_SHAPE)
+    for number, pairs in found.collect():
+        counts[_PATTERNS[number]] = pairs
     # So far a count is of pairs that agree at least this much; differences along each axis make it exact.
     for axis in range(counts.ndim):
         counts = -np.diff(counts, axis=axis, append=0)
-    return np.maximum(counts, 0).astype(float)
+    return np.maximum(counts, 0)
 
 
 def _independent_fit(pairs: np.ndarray) -> np.ndarray:
@@ -134,26 +166,39 @@ def match_probabilities(counts: np.ndarray, iterations: int = 200) -> np.ndarray
 
 @dataclass(frozen=True)
 class MatchModel(StoredModel):
-    """The learned ``rules``, each a list of columns to be equal, and the ``evidence`` for every pattern."""
+    """The learned ``rules``, each a list of columns to be equal, and the ``evidence`` for every pattern.
+
+    The rule on name and city holds only for accounts that expect at most ``max_namesakes``.
+    """
 
     rules: list[list[str]]
+    max_namesakes: float
     evidence: list[dict]
 
     @classmethod
     def fit(cls, keys: DataFrame, min_probability: float) -> MatchModel:
-        counts = pattern_counts(_without_copies(keys))
+        counts = pattern_counts(_weighted(keys), "weight")
         probability = match_probabilities(counts)
-        plausible = filter(_is_personal, _PATTERNS)
+        plausible = [p for p in _PATTERNS if _is_personal(p) and p not in _NAME_AND_CITY_PATTERNS]
         # A rule also links every stronger pattern, so all of those must be probable too.
         accepted = [p for p in plausible if probability[tuple(slice(n, None) for n in p)].min() >= min_probability]
         weakest = [p for p in accepted if not any(q != p and np.less_equal(q, p).all() for q in accepted)]
         evidence = [{"agree_on": _columns_of(p), "pairs": counts[p], "probability": probability[p]} for p in _PATTERNS]
-        return cls([["contact_id"], *map(_columns_of, weakest)], evidence)
+        # Families end at the city's border, so across it equal names need not be similar ones.
+        weakest += [(2, *p[1:]) for p in weakest if p[:2] == (1, 0)]
+        matches = sum(counts[p] * probability[p] for p in _NAME_AND_CITY_PATTERNS)
+        matches_per_account = 2 * matches / (np.sqrt(2 * counts.sum()) + 1)
+        rules = [["contact_id"], _NAME_AND_CITY, *map(_columns_of, weakest)]
+        return cls(rules, matches_per_account * (1 - min_probability) / min_probability, evidence)
 
     def link(self, keys: DataFrame) -> DataFrame:
         """Component labels for the accounts that the rules connect."""
-        agreements = [F.when(_fingerprint(*rule).isNotNull(), F.to_json(F.struct(*rule))) for rule in self.rules]
-        links = keys.select("customer_id", F.explode(F.array(*agreements)).alias("agreement")).dropna()
+
+        def agreement(rule: list[str]) -> Column:
+            applies = F.col("namesakes") <= self.max_namesakes if rule == _NAME_AND_CITY else F.lit(True)
+            return F.when(applies & _fingerprint(*rule).isNotNull(), F.to_json(F.struct(*rule)))
+
+        links = keys.select("customer_id", F.explode(F.array(*map(agreement, self.rules))).alias("agreement")).dropna()
         return connected_components(shared_key_edges(links, "customer_id", ["agreement"]))
 
 
