@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillbook.models import forecast, matching, predictions, segments
 from tillbook.plans import (
     audits,
+    closing,
     corrections,
     customer_details,
     customer_drilldowns,
@@ -17,6 +18,7 @@ from tillbook.plans import (
     loading,
     order_context,
     order_drilldowns,
+    privacy,
     publishing,
     related_accounts,
     retention,
@@ -31,6 +33,8 @@ _MODULES = (
     publishing,
     loading,
     corrections,
+    closing,
+    privacy,
     audits,
     customer_value,
     retention,
