@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import code_points, map_texts
 from tillbook.llm.char_tagger import CharTagger
+from tillbook.llm.columns import uniform
 from tillbook.llm.documents import balanced_sample
 from tillbook.llm.pii_examples import OUTSIDE, TAGS, Examples
 from tillbook.llm.pii_rules import KINDS, Span, is_plausible, reading_order, rule_spans
@@ -45,7 +46,8 @@ def _annotated_sample(annotated: DataFrame, size: int, length: int, seed: int) -
         lambda span: span["kind"].isin(*KINDS) & (span["start"] >= 0) & (span["end"] <= length),
     )
     excerpts = centres.select(F.substring("text", origin.cast("int") + 1, length).alias("text"), inside.alias("spans"))
-    drawn = excerpts.orderBy(F.xxhash64(F.lit(seed), "text", "spans")).limit(size)
+    draw = uniform(seed, "text", "spans")
+    drawn = excerpts.where(draw * centres.count() < size).distinct().orderBy(draw).limit(size)
     return [(text, [Span(*span) for span in spans]) for text, spans in drawn.collect()]
 
 
