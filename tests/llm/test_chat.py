@@ -67,6 +67,8 @@ def test_hostile_texts_nulls_ties_and_repeats_are_read_back(spark, template, lea
     roles = ["user", "assistant", "assistant", "system", "tool", "user\n", None, *template.controls[:2]]
     rows = [(*map(rng.choice, ([None, *range(20)], [None, *range(6)], roles)), text()) for _ in range(300)]
     rows += [*rows[:20], (50, 0, "assistant", "long </s>\n" * 100_000)]
+    # Conversations large enough to be sliced, mostly of repeated rows.
+    rows += [(conv, *row[1:]) for conv in (None, 60) for row in rows[:50]] * 3
     spoken = {}
     for conv, _, role, said in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):
         spoken.setdefault(conv, []).append({"role": role or "", "text": said or ""})

@@ -10,11 +10,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_or_empty
+from tillbook.operators.joins import HotKeys
 from tillbook.operators.sliced_windows import next_row, over_slices, previous_row, running_sum
+from tillbook.storage.scratch import materialize
 
 # The machine's state is the role that spoke last, or one of these.
 START, UNKNOWN = "(start)", "(unknown)"
@@ -97,17 +99,27 @@ def _emitted(role_format: RoleFormat) -> Column:
     )
 
 
-def _machine_steps(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each turn with its ``position``, the machine's states ``before`` and ``after`` it, and whether it ``is_last``.
+def _spoken_order() -> list[Column]:
+    return [F.col("turn").isNull(), F.col("turn"), F.col("role"), F.col("text")]
 
-    Repeated rows are counted first and long conversations are cut into slices, so neither overloads a task.
-    """
-    role, text = text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
-    distinct = turns.groupBy("conv_id", "turn", role, text).agg(F.count("*").alias("copies"))
-    state = F.when(F.col("role").isin(*template.roles), F.col("role")).otherwise(UNKNOWN)
+
+def _steps(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, the machine's state ``before`` it, and whether it ``is_last``."""
+    spoken = Window.partitionBy("conv_id").orderBy(*_spoken_order())
+    return turns.withColumns(
+        {
+            "position": F.row_number().over(spoken).cast("long") - 1,
+            "before": F.lag("after", default=START).over(spoken),
+            "is_last": F.lead("after").over(spoken).isNull(),
+        }
+    )
+
+
+def _steps_in_slices(turns: DataFrame) -> DataFrame:
+    """``_steps`` for conversations that would overload a task. Repeated rows are counted, and the rest is sliced."""
+    distinct = materialize(turns.groupBy(*turns.columns).agg(F.count("*").alias("copies")))
     measures = {"through": running_sum(F.col("copies")), "earlier": previous_row("after"), "later": next_row("after")}
-    order = [F.col("turn").isNull(), F.col("turn"), F.col("role"), F.col("text")]
-    ordered = over_slices(distinct.withColumn("after", state), measures, by=["conv_id"], order=order, row_id="turn")
+    ordered = over_slices(distinct, measures, by=["conv_id"], order=_spoken_order(), row_id="turn")
     copy = F.col("copy")
     return ordered.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).withColumns(
         {
@@ -118,17 +130,8 @@ def _machine_steps(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
-def turn_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """For each row of ``conv_id``, ``turn``, ``role`` and ``text``: its ``position``, ``segments`` and ``error``.
-
-    A segment is a ``kind``, a ``text`` and a ``loss`` flag. ``error`` is null if the machine allows the turn. A turn
-    out of order is reported and still written, so nothing is lost. Null texts and roles are empty, null turns come
-    last, and equal turns are ordered by role and text. Repeated rows are repeated turns, rows without a ``conv_id``
-    are one conversation, and other columns are ignored. Conversations and texts may be of any length.
-    """
-    steps = _machine_steps(turns, template).withColumns(
-        {"escaped_role": template.escape(F.col("role")), "escaped_text": template.escape(F.col("text"))}
-    )
+def _outputs(steps: DataFrame, template: ChatTemplate) -> DataFrame:
+    """What the machine emits on each step, and its objection if it has no such transition."""
     segments, is_allowed = _emitted(template.other), F.lit(False)
     for role, role_format in template.roles.items():
         segments = F.when(F.col("after") == role, _emitted(role_format)).otherwise(segments)
@@ -137,7 +140,7 @@ def turn_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     ends_early = F.col("is_last") & ~F.col("after").isin(*template.final)
     error = F.when(~is_allowed, F.format_string("%s after %s", "after", "before"))
     opened = F.array_prepend(segments, _segment("opening", F.lit(template.opening)))
-    return steps.select(
+    return steps.withColumns({f"escaped_{name}": template.escape(F.col(name)) for name in ("role", "text")}).select(
         "conv_id",
         "position",
         F.when(F.col("before") == START, opened).otherwise(segments).alias("segments"),
@@ -145,15 +148,35 @@ def turn_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     )
 
 
+def _run_machine(turns: DataFrame, template: ChatTemplate) -> list[DataFrame]:
+    """The outputs for ordinary conversations, which take a single shuffle, and for huge ones if there are any."""
+    hot = HotKeys(turns, ["conv_id"])
+    after = F.when(F.col("role").isin(*template.roles), F.col("role")).otherwise(UNKNOWN).alias("after")
+    rows = turns.select("conv_id", "turn", *[text_or_empty(name).alias(name) for name in ("role", "text")], after)
+    parts = [_steps(rows.where(~hot.is_hot)), *([_steps_in_slices(rows.where(hot.is_hot))] if hot else [])]
+    return [_outputs(steps, template) for steps in parts]
+
+
+def turn_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """For each row of ``conv_id``, ``turn``, ``role`` and ``text``: its ``position``, ``segments`` and ``error``.
+
+    A segment is a ``kind``, a ``text`` and a ``loss`` flag. ``error`` is null if the machine allows the turn. A turn
+    out of order is reported and still written, so nothing is lost. Null texts and roles are empty, null turns come
+    last, and equal turns are ordered by role and text. Repeated rows are repeated turns, rows without a ``conv_id``
+    are one conversation, other columns are ignored, and no rows give none. Nothing limits the length of a text.
+    """
+    return reduce(DataFrame.unionByName, _run_machine(turns, template))
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """One row per conversation: ``conv_id``, the whole ``text``, its ``segments`` and its first ``error``, if any.
 
     This joins the rows of ``turn_segments``, which are the form to use for conversations too long for one value.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    first_error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("position")))
-    by_conversation = turn_segments(turns, template).groupBy("conv_id")
-    joined = by_conversation.agg(F.flatten(ordered["segments"]).alias("segments"), first_error.alias("error"))
+    segments = F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments")
+    error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("position"))).alias("error")
+    parts = [outputs.groupBy("conv_id").agg(segments, error) for outputs in _run_machine(turns, template)]
+    joined = reduce(DataFrame.unionByName, parts)
     return joined.select("conv_id", F.array_join("segments.text", "").alias("text"), "segments", "error")
 
 
