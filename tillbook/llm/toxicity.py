@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import SubstringHashes, Words, map_texts, prepare_workers, slices
@@ -35,6 +35,7 @@ _WORD_CATEGORIES = "LMN"
 _TEXT_START = 0
 _CLASSES = ("ordinary", "toxic")
 _MIN_BIGRAM_COUNT = 3
+_BANDS_PER_DOUBLING = 8
 _CALIBRATION_SHARE = 0.2
 # A word's 32-bit key begins with the hash of its stem, which is its first few letters.
 _STEM_LETTERS, _BITS_AFTER_STEM, _WORD_MASK = 5, 13, 2**32 - 1
@@ -146,11 +147,18 @@ class KneserNeyPair:
     def from_counts(
         cls, counts: DataFrame, max_entries: int = MAX_ENTRIES, discount: float = DISCOUNT
     ) -> KneserNeyPair:
-        """The models of the commonest ``max_entries`` of each table of ``ngram_counts``."""
+        """The models of the commonest entries, at most ``max_entries``, of each table of ``ngram_counts``.
+
+        A histogram of the counts' logarithms gives each table's cutoff, so no table is ever sorted or gathered whole.
+        """
+        banded = counts.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("ordinary") + F.col("toxic"))))
+        at_or_above = F.sum("count").over(Window.partitionBy("table").orderBy(F.desc("band")))
+        histogram = banded.groupBy("table", "band").count().withColumn("entries", at_or_above)
+        cutoffs = dict(histogram.where(F.col("entries") > max_entries).groupBy("table").max("band").collect())
 
         def commonest(table: str) -> Counts:
-            rows = counts.where(F.col("table") == table).drop("table")
-            top = rows.orderBy((F.col("ordinary") + F.col("toxic")).desc(), "key").limit(max_entries).toArrow()
+            is_kept = (F.col("table") == table) & (F.col("band") > cutoffs.get(table, -1))
+            top = banded.where(is_kept).select("key", *_CLASSES).toArrow().sort_by("key")
             return Counts(top["key"].to_numpy(), np.column_stack([top[name].to_numpy() for name in _CLASSES]))
 
         return cls(*map(commonest, ("bigram", "history", "continuation")), discount)
