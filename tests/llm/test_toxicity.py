@@ -9,30 +9,57 @@ import pytest
 from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns, write_corpus
 from tests.support import executed_plan, frame, rows_of, sample_folder
 from tillbook.llm.batches import Words
+from tillbook.llm.kneser_ney import KneserNeyPair, Mixture, bigram_keys
 from tillbook.llm.queries import toxicity_scores
-from tillbook.llm.toxicity import KneserNeyPair, ToxicityModel, _bigram_keys, ngram_counts
-from tillbook.storage.scratch import materialize
+from tillbook.llm.toxicity import ToxicityModel
 
 LABELS = "doc_id long, toxic int"
+LABELLED = "text string, toxic int"
 
 
-def last_word(models: KneserNeyPair, text: str) -> np.ndarray:
-    return models.probabilities(_bigram_keys(Words(pa.array([text]), "L")))[-1]
+def keys_of(*texts: str) -> list[int]:
+    return bigram_keys(Words(pa.array(texts), "L")).tolist()
+
+
+def probabilities(spark, models: KneserNeyPair, keys) -> dict[int, list[float]]:
+    asked = frame(spark, "key long", [(int(key),) for key in set(keys)])
+    return {key: values for key, *values in rows_of(models.probabilities(asked))}
 
 
 def test_probabilities_are_as_worked_out_and_sum_to_one(spark):
     rows = [("a b", 0)] * 30 + [("c b", 0)] + [("a d", 1)] * 20
-    counts = materialize(ngram_counts(frame(spark, "text string, toxic int", rows)))
-    models = KneserNeyPair.from_counts(counts, discount=0.5)
+    models = KneserNeyPair.fit(frame(spark, LABELLED, rows), discount=0.5, broadcast_entries=2)
+    *words, unknown = keys_of(*"abcdz")
+    outcomes = np.array([*words, *[word ^ 1 for word in words], unknown])
+    by_history = [np.int64(history) << 32 | outcomes for history in (0, *words, unknown)]
+    found = probabilities(spark, models, np.concatenate(by_history))
     # The continuation counts are too low to differ, so all 6 are shared. The stem b has 2 of 7 parts, the word 2/3 of it.
     shared = 2 / 7 * 2 / 3
-    assert last_word(models, "a b") == pytest.approx([29.5 / 30 + 0.5 / 30 * shared, 0.5 / 20 * shared])
-    for entries, known in [(100, "a b c d"), (2, "a b")]:
-        models = KneserNeyPair.from_counts(counts, max_entries=entries)
-        *words, unknown = _bigram_keys(Words(pa.array([*known.split(), "z"]), "L"))
-        outcomes = np.array([*words, *[word ^ 1 for word in words], unknown])
-        for history in (0, *words, unknown):
-            assert models.probabilities(np.int64(history) << 32 | outcomes).sum(axis=0) == pytest.approx([1, 1])
+    assert found[keys_of("a b")[-1]] == pytest.approx([29.5 / 30 + 0.5 / 30 * shared, 0.5 / 20 * shared])
+    for keys in by_history:
+        assert np.sum([found[key] for key in keys], axis=0) == pytest.approx([1, 1])
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, 8, 1000])
+def test_ratios_are_those_of_the_whole_models_however_little_is_broadcast(spark, nothing_broadcast, broadcast_entries):
+    rng = random.Random(0)
+
+    def insult() -> str:
+        return rng.choice(["grok", "zib zab", "ka ki ka", "to na to", f"snarf{prose(rng, 1)}"])
+
+    rows = [(prose(rng, 20), 0) for _ in range(300)]
+    rows += [(f"{prose(rng, 9)} {insult()} {prose(rng, 9)}", 1) for _ in range(300)]
+    models = KneserNeyPair.fit(frame(spark, LABELLED, rows), broadcast_entries=broadcast_entries)
+    decisive = [table for (table,) in rows_of(models.entries.where("decisive"), "table")]
+    assert set(decisive) == {"bigram", "history", "word", "stem"} and 8 < len(decisive) < 1000
+
+    texts = [f"{prose(rng, n)} {insult()} unseen {insult()}" for n in range(40)] + ["zib zab " * 5000, "grok", "grok", ""]
+    found = probabilities(spark, models, keys_of(*texts))
+    by_word = [[np.log(0.9 + 0.1 * found[key][1] / found[key][0]) for key in keys_of(text)] for text in texts]
+    docs = frame(spark, "doc_id long, text string", [(None, text or None) for text in texts])
+    scored = rows_of(models.log_ratios(docs, [Mixture(1.0, 0.1)], ["doc_id"]), "ratios")
+    expected = sorted(sum(terms) / (len(terms) + 20) for terms in by_word)
+    assert sorted(ratios[0] for (ratios,) in scored) == pytest.approx(expected, rel=1e-9)
 
 
 def test_held_out_precision_and_recall(spark):
@@ -55,7 +82,7 @@ def test_odd_rows_and_many_copies_of_one_toxic_text(spark, nothing_broadcast):
     docs = with_clashing_columns(documents(spark, [*texts, *[texts[0]] * 300, None, ""]))
     model = ToxicityModel.fit(docs.withColumn("toxic", docs["text"]), with_clashing_columns(frame(spark, LABELS, labels)))
     unseen = [prose(rng, 40) + " Grok!", prose(rng, 40), prose(rng, 100_000), "words never seen", None, "", "?!"]
-    scores = [score for (score,) in rows_of(documents(spark, unseen).select(model.score("text")))]
+    scores = [score for _, score in sorted(rows_of(model.score(with_clashing_columns(documents(spark, unseen)))))]
     assert [score >= 0.5 for score in scores] == [True] + [False] * 6 and scores[-3:] == [0, 0, 0]
 
 

@@ -148,7 +148,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic, by a model that has not seen the held-out labels."""
     docs = read_table(spark, folder, "documents")
     model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~is_held_out()))
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score("text").alias("score"))
+    scored = model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

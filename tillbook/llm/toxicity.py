@@ -1,180 +1,26 @@
 """Toxicity scoring with two class-conditional Kneser-Ney language models.
 
-Word bigrams are counted per class over all labelled documents. Each model backs off from its discounted bigram counts
-to the continuation counts of words, then of stems, and at last to counts that both classes share. A class keeps a
-count for itself only where it clearly differs from the other's, so rare and neutral expressions are smoothed through
-the shared counts and decide nothing. Continuation counts ignore repetition, so copies of one toxic document do not
-make its everyday words look toxic. A text is scored by the difference of the two log-likelihoods per word.
-
-Counting is one aggregation in Spark. Scoring uses tables of bounded size and needs no shuffle.
+A text is scored by the difference of its toxic and its ordinary log-likelihood per word; see ``kneser_ney``.
+A logistic curve, fitted on documents that the models have not seen, turns that difference into a probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import product
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import SubstringHashes, Words, map_texts, prepare_workers, slices
 from tillbook.llm.columns import text_or_empty, uniform
 from tillbook.llm.documents import side_table
+from tillbook.llm.kneser_ney import BROADCAST_ENTRIES, DISCOUNT, KneserNeyPair, Mixture
 from tillbook.storage.scratch import materialize
 
-DISCOUNT = 0.9
-MAX_ENTRIES = 500_000
 CALIBRATION_DOCUMENTS = 2000
 
-_WORD_CATEGORIES = "LMN"
-_TEXT_START = 0
-_CLASSES = ("ordinary", "toxic")
-_MIN_BIGRAM_COUNT = 3
-_BANDS_PER_DOUBLING = 8
 _CALIBRATION_SHARE = 0.2
-# A word's 32-bit key begins with the hash of its stem, which is its first few letters.
-_STEM_LETTERS, _BITS_AFTER_STEM, _WORD_MASK = 5, 13, 2**32 - 1
-# Calibration chooses how far bigrams are trusted, and what share of a toxic text's words is taken to be toxic.
-_BIGRAM_WEIGHTS, _TOXIC_SHARES = (1.0, 0.1, 0.001), (1.0, 0.1, 0.01, 0.001)
-_MIXTURES = tuple(product(_BIGRAM_WEIGHTS, _TOXIC_SHARES))
-# Lengths count as this many words longer, so that one unusual word cannot decide a very short text.
-_EXTRA_WORDS = 20
-
-
-def _bigram_keys(words: Words) -> np.ndarray:
-    """For each word, the key of the word before it and its own, in one number."""
-    hashes, starts, ends = SubstringHashes(words.spelling_codes), words.spelling_bounds[:-1], words.spelling_bounds[1:]
-    stems = hashes(starts, np.minimum(starts + _STEM_LETTERS, ends), 32 - _BITS_AFTER_STEM, family=1)
-    current = (stems << _BITS_AFTER_STEM | hashes(starts, ends) % (2**_BITS_AFTER_STEM - 1)).take(words.spelling)
-    previous = np.roll(current, 1)
-    previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = _TEXT_START
-    return (previous << 32 | current).view(np.int64)
-
-
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for label in (0, 1):
-            for texts in slices(batch["text"].filter(batch["toxic"].to_numpy() == label)):
-                keys, counts = np.unique(_bigram_keys(Words(texts, _WORD_CATEGORIES)), return_counts=True)
-                yield pa.record_batch([keys, counts * (1 - label), counts * label], names=["key", *_CLASSES])
-
-
-def ngram_counts(labelled: DataFrame) -> DataFrame:
-    """Exact counts per class over all rows of ``text`` and ``toxic``, as a ``table`` name, a ``key`` and two counts.
-
-    ``bigram`` and ``history`` count occurrences of a pair and of its first word. ``continuation`` counts the distinct
-    words that come before a word. Rare bigrams count towards the other two tables but are not listed themselves.
-    """
-    prepare_workers()
-    sums = [F.sum(name).alias(name) for name in _CLASSES]
-    partial = labelled.mapInArrow(_count_bigrams, "key long, ordinary long, toxic long")
-    key, counts = F.col("key"), [F.col(name) for name in _CLASSES]
-
-    def entry(table: str, entry_key: Column, values: list[Column]) -> Column:
-        named = [value.alias(name) for value, name in zip(values, _CLASSES)]
-        return F.struct(F.lit(table).alias("table"), entry_key.alias("key"), *named)
-
-    entries = F.array(
-        entry("bigram", key, counts),
-        entry("history", F.shiftrightunsigned(key, 32), counts),
-        entry("continuation", key.bitwiseAND(_WORD_MASK), [F.least(count, F.lit(1)) for count in counts]),
-    )
-    listed = (F.col("table") != "bigram") | (counts[0] + counts[1] >= _MIN_BIGRAM_COUNT)
-    return partial.groupBy("key").agg(*sums).select(F.inline(entries)).where(listed).groupBy("table", "key").agg(*sums)
-
-
-class _Table:
-    """A row of numbers per key, with a default row for all other keys."""
-
-    def __init__(self, keys: np.ndarray, rows: np.ndarray, default: np.ndarray | float):
-        self._keys = pd.Index(keys)
-        self._rows = np.vstack([rows, np.broadcast_to(default, rows.shape[1])]).astype(np.float32)
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._rows.take(self._keys.get_indexer(keys), axis=0)
-
-
-class Counts(NamedTuple):
-    """Keys, each with a row of its ordinary and its toxic count."""
-
-    keys: np.ndarray
-    rows: np.ndarray
-
-
-def _own_counts(counts: np.ndarray, totals: np.ndarray, discount: float) -> np.ndarray:
-    """The discounted counts that each class keeps; all the rest backs off.
-
-    A class keeps a count if, even at two standard deviations less, its rate is over twice the other class's.
-    """
-    at_least, others = (counts - 2 * np.sqrt(counts)) / totals, ((counts + 1) / totals)[:, ::-1]
-    return np.where(at_least > 2 * others, counts - discount, 0)
-
-
-def _sum_by(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, size) for column in rows.T])
-
-
-class KneserNeyPair:
-    """The two interpolated Kneser-Ney models. Probability that a table does not list goes to the next lower order."""
-
-    def __init__(self, bigrams: Counts, histories: Counts, continuations: Counts, discount: float = DISCOUNT):
-        history = pd.Index(histories.keys).get_indexer(bigrams.keys >> 32 & _WORD_MASK)
-        keys, together, history = bigrams.keys[history >= 0], bigrams.rows[history >= 0], history[history >= 0]
-        occurrences = np.maximum(histories.rows[history], 1)
-        own = _own_counts(together, occurrences, discount) / occurrences
-        self._bigram = _Table(keys[own.any(axis=1)], own[own.any(axis=1)], 0)
-        self._backoff = _Table(histories.keys, 1 - _sum_by(history, own, len(histories.keys)), 1)
-
-        totals = np.maximum(continuations.rows.sum(axis=0), 1)
-        of_words = _own_counts(continuations.rows, totals, discount)
-        stems, stem = np.unique(continuations.keys >> _BITS_AFTER_STEM, return_inverse=True)
-        left_to_stems = _sum_by(stem, continuations.rows - of_words, len(stems))
-        of_stems = _own_counts(left_to_stems, totals, discount)
-        # What is left is shared. The unknown words of a stem have one shared count, and so have all unknown stems.
-        shared_words = (continuations.rows - of_words).sum(axis=1, keepdims=True)
-        shared_stems = (left_to_stems - of_stems).sum(axis=1, keepdims=True)
-        per_shared = (totals - of_words.sum(axis=0) - of_stems.sum(axis=0)) / totals / (shared_stems.sum() + 1)
-        per_word = (of_stems / totals + shared_stems * per_shared) / (left_to_stems.sum(axis=1, keepdims=True) + 1)
-        self._word = _Table(continuations.keys, np.hstack([of_words / totals, shared_words]), np.array([0, 0, 1]))
-        self._stem = _Table(stems, per_word, per_shared)
-
-    @classmethod
-    def from_counts(
-        cls, counts: DataFrame, max_entries: int = MAX_ENTRIES, discount: float = DISCOUNT
-    ) -> KneserNeyPair:
-        """The models of the commonest entries, at most ``max_entries``, of each table of ``ngram_counts``.
-
-        A histogram of the counts' logarithms gives each table's cutoff, so no table is ever sorted or gathered whole.
-        """
-        banded = counts.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("ordinary") + F.col("toxic"))))
-        at_or_above = F.sum("count").over(Window.partitionBy("table").orderBy(F.desc("band")))
-        histogram = banded.groupBy("table", "band").count().withColumn("entries", at_or_above)
-        cutoffs = dict(histogram.where(F.col("entries") > max_entries).groupBy("table").max("band").collect())
-
-        def commonest(table: str) -> Counts:
-            is_kept = (F.col("table") == table) & (F.col("band") > cutoffs.get(table, -1))
-            top = banded.where(is_kept).select("key", *_CLASSES).toArrow().sort_by("key")
-            return Counts(top["key"].to_numpy(), np.column_stack([top[name].to_numpy() for name in _CLASSES]))
-
-        return cls(*map(commonest, ("bigram", "history", "continuation")), discount)
-
-    def probabilities(self, bigrams: np.ndarray, bigram_weight: float = 1.0) -> np.ndarray:
-        """For each bigram key, the probability of its word after its history: ordinary, then toxic."""
-        word = self._word[bigrams & _WORD_MASK]
-        lower = word[:, :2] + word[:, 2:] * self._stem[(bigrams & _WORD_MASK) >> _BITS_AFTER_STEM]
-        higher = self._bigram[bigrams] + self._backoff[bigrams >> 32 & _WORD_MASK] * lower
-        return bigram_weight * higher + (1 - bigram_weight) * lower
-
-    def log_ratios(self, words: Words, bigram_weight: float, toxic_share: float) -> np.ndarray:
-        """Per text, the toxic log-likelihood less the ordinary one, normalized by length."""
-        ordinary, toxic = self.probabilities(_bigram_keys(words), bigram_weight).T
-        by_word = np.log(1 - toxic_share + toxic_share * toxic / ordinary)
-        return words.sum_by_text(by_word) / (np.diff(words.bounds) + _EXTRA_WORDS)
+_MIXTURES = tuple(Mixture(weight, share) for weight in (1.0, 0.1, 0.001) for share in (1.0, 0.1, 0.01, 0.001))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -199,7 +45,7 @@ class ToxicityModel:
     """The two language models, and the calibration that turns their difference into a probability."""
 
     models: KneserNeyPair
-    mixture: tuple[float, float] = (0.1, 0.1)
+    mixture: Mixture = Mixture(0.1, 0.1)
     slope: float = 100.0
     intercept: float = -2.0
 
@@ -210,7 +56,7 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         discount: float = DISCOUNT,
-        max_entries: int = MAX_ENTRIES,
+        broadcast_entries: int = BROADCAST_ENTRIES,
         calibration_documents: int = CALIBRATION_DOCUMENTS,
         seed: int = 0,
     ) -> ToxicityModel:
@@ -219,25 +65,19 @@ class ToxicityModel:
         Null labels teach nothing, and of several labels for one id the highest counts. Without any label,
         every text gets the same low score. Other columns are ignored.
 
-        :param max_entries: the most entries in each of the three tables that are sent to the executors.
-            Rarer words and bigrams are scored through the backoff.
+        :param broadcast_entries: the most entries of the models that are sent to the executors.
+            The others are joined, so the scores do not depend on it.
         :param calibration_documents: the most documents that are kept out of the counts to calibrate the score.
             If they do not hold both classes, a default calibration applies.
         """
         known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         known = side_table(known)
         labelled = docs.select("doc_id", text_or_empty("text").alias("text")).join(known, "doc_id")
-        draw = uniform(seed, "doc_id")
-        is_kept_back = draw < min(_CALIBRATION_SHARE, calibration_documents / max(known.count(), 1))
-        counts = materialize(ngram_counts(labelled.where(~is_kept_back)))
-        models = KneserNeyPair.from_counts(counts, max_entries, discount)
-
-        def all_ratios(texts: pa.Array) -> pa.Array:
-            words = Words(texts, _WORD_CATEGORIES)
-            return pa.array(np.column_stack([models.log_ratios(words, *mixture) for mixture in _MIXTURES]).tolist())
-
-        ratios = map_texts("text", all_ratios, "array<double>").alias("ratios")
-        kept_back = materialize(labelled.where(is_kept_back).select(draw.alias("draw"), "toxic", ratios))
+        labelled = labelled.withColumn("draw", uniform(seed, "doc_id"))
+        is_kept_back = F.col("draw") < min(_CALIBRATION_SHARE, calibration_documents / max(known.count(), 1))
+        counted = labelled.where(~is_kept_back).select("text", "toxic")
+        models = KneserNeyPair.fit(counted, discount=discount, broadcast_entries=broadcast_entries)
+        kept_back = materialize(models.log_ratios(labelled.where(is_kept_back), _MIXTURES, ["draw", "toxic"]))
         sample = kept_back.orderBy("draw", "ratios").limit(calibration_documents).toArrow()
         return cls(models)._calibrated(np.array(sample["ratios"].to_pylist()), sample["toxic"].to_numpy())
 
@@ -248,12 +88,12 @@ class ToxicityModel:
         _, slope, intercept, mixture = min(fits)
         return replace(self, mixture=mixture, slope=slope, intercept=intercept) if slope > 0 else self
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that each whole text is toxic. A null text, or one without words, scores zero."""
-        return map_texts(text, self.score_batch, "double")
+    def score(self, docs: DataFrame) -> DataFrame:
+        """For each row, its ``doc_id`` and the ``score``: the probability that its whole ``text`` is toxic.
 
-    def score_batch(self, texts: pa.Array) -> pa.Array:
-        """``score`` in this process."""
-        words = Words(texts, _WORD_CATEGORIES)
-        scores = _sigmoid(self.slope * self.models.log_ratios(words, *self.mixture) + self.intercept)
-        return pa.array(np.where(np.diff(words.bounds) > 0, scores, 0))
+        A null text, or one without words, scores zero. Repeated rows, repeated ids and null ids are each scored
+        on their own, no rows give no scores, and other columns are ignored.
+        """
+        logit = self.slope * F.col("ratios")[0] + self.intercept
+        score = F.when(F.col("n_words") > 0, 0.5 + 0.5 * F.tanh(logit / 2)).otherwise(0.0)
+        return self.models.log_ratios(docs, [self.mixture], ["doc_id"]).select("doc_id", score.alias("score"))
