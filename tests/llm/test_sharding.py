@@ -6,9 +6,10 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, read_rows, with_clashing_columns
-from tests.support import frame, in_order, rows_of, sample_folder
+from tests.llm.corpus import NOTHING_BROADCAST, documents, read_rows, with_clashing_columns
+from tests.support import frame, in_order, rows_of, sample_folder, settings
 from tillbook.llm import sharding
 from tillbook.llm.queries import shard_manifest
 from tillbook.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
@@ -34,6 +35,13 @@ def test_odd_rows_and_all_columns_survive(spark):
     assert_balanced_and_gapless([row[-2:] for row in shuffled], 16)
 
 
+def test_repeated_rows_may_hold_nested_columns(spark):
+    docs = frame(spark, "doc_id long, text string", [(1, None), (1, None), (1, "null")])
+    nested = docs.withColumns({"tags": F.create_map(F.lit("text"), "text"), "parts": F.array("doc_id")})
+    shuffled = shuffle_into_shards(nested, 2).select("text", F.col("tags")["text"], F.col("parts")[0])
+    assert Counter(rows_of(shuffled)) == {(None, None, 1): 2, ("null", "null", 1): 1}
+
+
 def test_the_order_depends_on_the_seed_but_not_on_the_partitions(spark, monkeypatch):
     monkeypatch.setattr(sharding, "_BUCKETS_PER_BLOCK", 7)
     docs = documents(spark, ["one text for all"] * 3000)
@@ -48,6 +56,19 @@ def test_the_order_depends_on_the_seed_but_not_on_the_partitions(spark, monkeypa
     assert abs(np.corrcoef(first, range(3000))[0, 1]) < 0.06 and 0.47 < np.mean(np.diff(first) > 0) < 0.53
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_COPIES_PER_RUN", 300)
+    rows = [(-1, "again")] * 1000 + [(-2, None), (-2, None)] + [(n, "once") for n in range(1998)]
+    docs = frame(spark, "doc_id long, text string", rows)
+    placed = rows_of(shuffle_into_shards(docs, 10))
+    assert in_order(row[:2] for row in placed) == in_order(rows)
+    assert_balanced_and_gapless([row[2:] for row in placed], 10)
+    repeats = Counter(shard for doc_id, _, shard, _ in placed if doc_id == -1)
+    assert len(repeats) == 10 and 70 < min(repeats.values()) and max(repeats.values()) < 130
+    with settings(spark, NOTHING_BROADCAST):
+        assert in_order(rows_of(shuffle_into_shards(docs.repartition(5), 10))) == in_order(placed)
+
+
 def test_files_hold_the_sample_documents_in_slot_order(spark, tmp_path):
     folder = sample_folder("sf0.01")
     manifest = sorted(rows_of(shard_manifest(spark, folder, output=str(tmp_path / "shards"))))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tillbook.llm.batches import prepare_workers
+from tillbook.llm.documents import side_table_bytes
+from tillbook.operators.joins import is_small, parallelism
 from tillbook.storage.folders import Folder
 from tillbook.storage.scratch import materialize
 
@@ -22,6 +24,7 @@ BUCKET_BYTES = 64 * 2**20
 _LEAST_BUCKETS = 64
 _RECORD_OVERHEAD_BYTES = 64
 _BUCKETS_PER_BLOCK = 4096
+_COPIES_PER_RUN = 2**16
 
 
 def fisher_yates(size: int, generator: np.random.Generator) -> list[int]:
@@ -40,6 +43,39 @@ def _shuffle_bucket(seed: int, records: pa.Table, bucket: pa.Table) -> pa.Table:
     return pa.table({"position": bucket["start"][0].as_py() + np.arange(len(arrival)), "record": shuffled})
 
 
+def _redrawn(distinct: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, every copy after the first with a new ``draw``.
+
+    The copies are made in runs that are spread over the tasks, so a row may have any number of them.
+    """
+    starts = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_RUN)))
+    runs = distinct.withColumn("first", starts).repartition(parallelism(distinct.sparkSession), "draw", "first")
+    numbers = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN, "copies") - 1))
+    draw = F.when(F.col("copy") == 0, F.col("draw")).otherwise(F.xxhash64("draw", "copy"))
+    return runs.withColumn("copy", numbers).withColumn("draw", draw).drop("copies", "first", "copy")
+
+
+def _with_repeats_apart(drawn: DataFrame, census: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records with a draw of its own for every repeat of a row, and those draws without the records.
+
+    Equal rows hash alike, so they are counted, which combines them before the shuffle, and then numbered.
+    If the list of repeated draws is small enough to broadcast, all other rows bypass that shuffle.
+    """
+    repeated = materialize(census.where(F.col("copies") > 1).select("draw"))
+    if repeated.isEmpty():
+        return drawn, census.select("draw")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return _redrawn(materialize(rows.groupBy("record", "draw").agg(F.count("*").alias("copies"))))
+
+    if not is_small(repeated, side_table_bytes(drawn)):
+        records = numbered(drawn)
+        return records, records.select("draw")
+    repeats = numbered(drawn.join(F.broadcast(repeated), "draw", "left_semi"))
+    records = drawn.join(F.broadcast(repeated), "draw", "left_anti").unionByName(repeats)
+    return records, census.where(F.col("copies") == 1).select("draw").unionByName(repeats.select("draw"))
+
+
 def _bucket_starts(scattered: DataFrame) -> DataFrame:
     """How many records precede each bucket. The sum is taken in two levels, so no task sees all buckets."""
     block = F.floor(F.col("bucket") / _BUCKETS_PER_BLOCK).alias("block")
@@ -59,25 +95,28 @@ def shuffle_into_shards(docs: DataFrame, shards: int, *, seed: int = 0, bucket_b
 
     Shards differ by at most one row and slots count from 0 without gaps. The order depends only on the rows and the
     parameters. Nulls in any column, empty texts and repeated rows are records like any other. The scatter hashes
-    whole rows, so copies of a text under different ids are spread evenly. No rows give no shards.
+    whole rows and numbers their repeats, so copies are spread evenly, however many. No rows give no shards.
 
     :param bucket_bytes: the mean size of a bucket, judged by the column ``text``. A task holds about three times that.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     docs = docs.drop("shard", "slot")
-    rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    buckets = max(_LEAST_BUCKETS, math.ceil(((text_bytes or 0) + rows * _RECORD_OVERHEAD_BYTES) / bucket_bytes))
     records = docs.select(F.struct("*").alias("record"))
     drawn = records.withColumn("draw", F.xxhash64(F.lit(seed), F.col("record").cast("string")))
-    scattered = drawn.withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
+    sizes = F.count("*").alias("copies"), F.sum(F.octet_length("record.text")).alias("bytes")
+    census = materialize(drawn.groupBy("draw").agg(*sizes))
+    rows, text_bytes = (total or 0 for total in census.agg(F.sum("copies"), F.sum("bytes")).first())
+    buckets = max(_LEAST_BUCKETS, math.ceil((text_bytes + rows * _RECORD_OVERHEAD_BYTES) / bucket_bytes))
+    bucket = F.pmod("draw", F.lit(buckets)).cast("int")
+    scattered, draws = (df.withColumn("bucket", bucket) for df in _with_repeats_apart(drawn, census))
 
     def one_task_per_bucket(df: DataFrame):
         return df.repartitionById(buckets, "bucket").groupBy("bucket")
 
     prepare_workers()
-    paired = one_task_per_bucket(scattered).cogroup(one_task_per_bucket(_bucket_starts(scattered)))
-    schema = StructType().add("position", LongType()).add(records.schema["record"])
+    paired = one_task_per_bucket(scattered).cogroup(one_task_per_bucket(_bucket_starts(draws)))
+    schema = StructType().add("position", LongType()).add(scattered.schema["record"])
     shuffled = paired.applyInArrow(partial(_shuffle_bucket, seed), schema)
     shard = F.expr(f"position * {shards} div {max(rows, 1)}")
     first_of_shard = F.expr(f"(shard * {rows}L + {shards - 1}) div {shards}")
