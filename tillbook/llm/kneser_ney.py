@@ -157,9 +157,10 @@ def _lower_orders(counts: DataFrame, discount: float) -> tuple[DataFrame, list[f
     unknown = [(count or 1) / total / (sum(shared) + 1) for count, total in zip(shared, totals)]
     per_count = [(kept + sum(left) * lower) / (F.col("frequency") + 1) for kept, lower in zip(own, unknown)]
     stem_entries = _entries("stem", stems, per_count)
-    per_word = [kept + sum(left) * lower for kept, lower in zip(own, _both("stem_"))]
-    word_entries = _entries("word", _with_entries(words, stem_entries, ["stem"]), per_word)
-    return materialize(word_entries.unionByName(stem_entries)), unknown
+    multiples = [kept / lower + sum(left) for kept, lower in zip(own, _both("stem_"))]
+    decisive = materialize(_entries("word", _with_entries(words.where("decisive"), stem_entries, ["stem"]), multiples))
+    neutral = _entries("word", words.where(~F.col("decisive")), [sum(left)] * len(CLASSES))
+    return decisive.unionByName(neutral).unionByName(stem_entries), unknown
 
 
 def _highest_order(counts: DataFrame, lower_orders: DataFrame, discount: float) -> DataFrame:
@@ -171,8 +172,8 @@ def _highest_order(counts: DataFrame, lower_orders: DataFrame, discount: float)
     histories = kept.groupBy(_table_keys("key")["history"].alias("key"), "decisive").agg(
         *_per_class([1 - F.sum(share) for share in own]), F.max(sum(_both("history_"))).alias("frequency")
     )
-    lifts = [share / lower for share, lower in zip(own, _both("word_"))]
-    bigram_entries = _entries("bigram", _with_entries(kept, lower_orders, ["word"]), lifts)
+    lifts = [share / (word * stem) for share, word, stem in zip(own, _both("word_"), _both("stem_"))]
+    bigram_entries = _entries("bigram", _with_entries(kept, lower_orders, ["word", "stem"]), lifts)
     return materialize(bigram_entries.unionByName(_entries("history", histories, _both())))
 
 
@@ -188,7 +189,7 @@ class _Table:
 
 
 class _CommonEntries:
-    """What every executor gets: at most ``limit`` decisive entries, and a filter of fixed size that marks the others."""
+    """What every executor gets: at most ``limit`` decisive entries, and a fixed-size filter that marks the others."""
 
     def __init__(self, entries: DataFrame, unknown: Sequence[float], limit: int):
         # A histogram of the frequencies' logarithms gives the cutoff, so the entries are never sorted.
@@ -197,7 +198,7 @@ class _CommonEntries:
         rare_bands = [band for band, reached in zip(histogram, accumulate(histogram.values())) if reached > limit]
         is_rare = F.col("band") <= max(rare_bands, default=-1)
         common = banded.where(~is_rare).select("table", "key", *CLASSES).toArrow()
-        defaults = {"bigram": (0, 0), "history": (1, 1), "word": (0, 0), "stem": unknown}
+        defaults = {"bigram": (0, 0), "history": (1, 1), "word": (1, 1), "stem": unknown}
         self._tables = {name: _Table(common.filter(pc.field("table") == name), row) for name, row in defaults.items()}
         self._marks = self._filter_of(banded.where(is_rare)) if rare_bands else None
 
@@ -227,7 +228,7 @@ class _CommonEntries:
         keys = {"bigram": bigrams, "history": history, "word": word, "stem": word >> _BITS_AFTER_STEM}
         is_deferred = np.logical_or.reduce([self._is_marked(of_table) for of_table in keys.values()])
         found = {name: table[keys[name]] for name, table in self._tables.items()}
-        lower = np.where(found["word"] > 0, found["word"], found["stem"])
+        lower = found["word"] * found["stem"]
 
         def log_ratio(weight: float, share: float) -> np.ndarray:
             ordinary, toxic = (lower * (weight * (found["bigram"] + found["history"]) + 1 - weight)).T
@@ -244,9 +245,9 @@ class _CommonEntries:
 class KneserNeyPair:
     """The two interpolated models.
 
-    :ivar entries: a value per class for each ``table`` and ``key``. ``word`` holds a word's probability without its
-        history, and ``stem`` that of the unknown words of a stem. ``history`` holds the backoff weight after a word,
-        and ``bigram`` the pair's own probability as a multiple of its word's.
+    :ivar entries: a value per class for each ``table`` and ``key``. ``stem`` holds the probability of a stem's
+        unknown words, ``word`` a word's as a multiple of that, and ``bigram`` a pair's own as a multiple of its word's.
+        ``history`` holds the backoff weight after a word.
     :ivar unknown: each class's probability of a word whose stem is unknown.
     """
 
@@ -272,7 +273,8 @@ class KneserNeyPair:
     def _probabilities(self, weight: float) -> Iterator[Column]:
         for name, unknown in zip(CLASSES, self.unknown):
             lift = F.coalesce(f"bigram_{name}", F.lit(0)) + F.coalesce(f"history_{name}", F.lit(1))
-            yield F.coalesce(f"word_{name}", f"stem_{name}", F.lit(unknown)) * (weight * lift + 1 - weight)
+            lower = F.coalesce(f"word_{name}", F.lit(1)) * F.coalesce(f"stem_{name}", F.lit(unknown))
+            yield lower * (weight * lift + 1 - weight)
 
     def probabilities(self, bigrams: DataFrame, bigram_weight: float = 1.0) -> DataFrame:
         """For each ``key`` of ``bigram_keys``, the ``ordinary`` and the ``toxic`` probability of its second word."""
