@@ -1,15 +1,22 @@
 """Joining decisions back to documents, and drawing bounded training samples from them."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_or_empty, uniform
-from tillbook.operators.joins import is_small
+from tillbook.operators.joins import HotKeys, is_small, lookup
 from tillbook.storage.scratch import materialize
 
 # A side table up to this size on disk is broadcast, which spares the corpus a shuffle. A larger one is joined.
 SIDE_TABLE_SETTING = "spark.tillbook.llm.sideTableBytes"
 SIDE_TABLE_BYTES = 8 * 2**20
+# The Bloom filter in front of such a join has at most this many 64-bit words, whatever the size of the table.
+FILTER_WORDS = 2**20
+
+# A key sets three bits of one word. With more keys a word than this, about half of all rows would pass.
+_BITS_PER_KEY, _MOST_KEYS_PER_WORD = 3, 32
 
 
 def side_table_bytes(df: DataFrame) -> int:
@@ -22,10 +29,48 @@ def side_table(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored, side_table_bytes(df)) else stored
 
 
+def screen(rows: DataFrame, table: DataFrame, filter_words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` without a shuffle: those whose ``key`` may be in ``table``, and those whose key surely is not.
+
+    If the table has so many keys that a Bloom filter of ``filter_words`` would clear few rows, it clears none.
+    """
+    if table.count() > _MOST_KEYS_PER_WORD * filter_words:
+        return rows, rows.where(F.lit(False))
+    word = F.pmod(F.shiftrightunsigned(F.xxhash64("key"), 32), F.lit(filter_words)).alias("word")
+    bits = [F.expr(f"shiftleft(1L, int(shiftright(xxhash64(key), {6 * n}) & 63))") for n in range(_BITS_PER_KEY)]
+    mark = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = materialize(table.groupBy(word).agg(F.bit_or(mark).alias("marks")))
+    marked = rows.select("*", word).join(F.broadcast(words), "word", "left")
+    may_match = F.col("marks").bitwiseAND(mark).eqNullSafe(mark)
+    return marked.where(may_match).select(rows.columns), marked.where(~may_match).select(rows.columns)
+
+
+def join_to_documents(docs: DataFrame, table: DataFrame, how: str, key: Column | None = None) -> DataFrame:
+    """Each row of ``docs`` as a ``record``, joined to a ``table`` with at most one row for each ``key``.
+
+    Texts are costly to move, so a table within the size limit is broadcast. Beyond it, only the rows that ``screen``
+    cannot clear are shuffled. Those of a hot key are spread by the partition they come from, which also parts
+    rows that are equal in every column. Null keys match nothing.
+
+    :param how: ``inner``, ``left`` or ``left_anti``.
+    :param key: by default ``doc_id``; otherwise a value that includes it. It must have the type of the table's.
+    """
+    key = (F.col("doc_id") if key is None else key).alias("key")
+    rows, stored = docs.select(F.struct("*").alias("record"), key), materialize(table)
+    if is_small(stored, side_table_bytes(docs)):
+        return rows.join(F.broadcast(stored), "key", how)
+    suspects, cleared = screen(rows, stored)
+    # Only the rows of a hot id can have a hot key, and ids are probed without reading any text.
+    repeated = docs.where(HotKeys(docs.select("doc_id"), ["doc_id"]).is_hot).select(key)
+    located = suspects.withColumn("origin", F.spark_partition_id())
+    joined = lookup(located, stored, "key", how, spread_by="origin", keys_like=repeated).drop("origin")
+    return joined if how == "inner" else joined.unionByName(cleared, allowMissingColumns=True)
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``, with their columns unchanged."""
-    ids = side_table(rejected.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    ids = rejected.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("key")).distinct()
+    return join_to_documents(docs, ids, "left_anti").select("record.*")
 
 
 def excerpt(text: str, length: int, seed: int) -> Column:

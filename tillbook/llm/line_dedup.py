@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import ascii_lower, text_or_empty
-from tillbook.llm.documents import side_table
+from tillbook.llm.documents import join_to_documents
 from tillbook.operators.joins import lookup, parallelism
 from tillbook.storage.scratch import materialize, output_folder
 
@@ -171,10 +171,9 @@ class LineIndex:
         """Remove the common lines from ``docs``, whose ``hashed_lines`` are given; see ``drop_common_lines``."""
         common = lookup(lines, materialize(self.common_lines()), "line_hash", "left_semi", spread_by="row_key")
         numbers = F.sort_array(F.flatten(F.collect_list("line_numbers"))).alias("numbers")
-        decisions = side_table(common.groupBy("row_key").agg(numbers))
+        decisions = common.groupBy(F.col("row_key").alias("key")).agg(numbers)
         counts = ["n_lines", "n_dropped"] if count_lines else []
-        records = docs.drop(*counts).select(F.struct("*").alias("record"), _row_key().alias("row_key"))
-        decided = records.join(decisions, "row_key", "left").select(
+        decided = join_to_documents(docs.drop(*counts), decisions, "left", _row_key()).select(
             "record",
             _lines("record.text").alias("lines"),
             F.coalesce("numbers", F.array()).alias("numbers"),

@@ -9,11 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_or_empty, uniform
-from tillbook.llm.documents import side_table
+from tillbook.llm.documents import join_to_documents
 from tillbook.llm.kneser_ney import BROADCAST_ENTRIES, DISCOUNT, KneserNeyPair, Mixture
 from tillbook.storage.scratch import materialize
 
@@ -70,14 +70,19 @@ class ToxicityModel:
         :param calibration_documents: the most documents that are kept out of the counts to calibrate the score.
             If they do not hold both classes, a default calibration applies.
         """
-        known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-        known = side_table(known)
-        labelled = docs.select("doc_id", text_or_empty("text").alias("text")).join(known, "doc_id")
-        labelled = labelled.withColumn("draw", uniform(seed, "doc_id"))
-        is_kept_back = F.col("draw") < min(_CALIBRATION_SHARE, calibration_documents / max(known.count(), 1))
-        counted = labelled.where(~is_kept_back).select("text", "toxic")
+        doc_id = F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("key")
+        highest = F.max("toxic").cast("int").alias("toxic")
+        known = materialize(labels.where(F.col("toxic").isin(0, 1)).groupBy(doc_id).agg(highest))
+        draw = uniform(seed, "key")
+        is_kept_back = draw < min(_CALIBRATION_SHARE, calibration_documents / max(known.count(), 1))
+
+        def labelled(is_chosen: Column) -> DataFrame:
+            joined = join_to_documents(docs.select("doc_id", "text"), known.where(is_chosen), "inner")
+            return joined.select(text_or_empty("record.text").alias("text"), "toxic", draw.alias("draw"))
+
+        counted = labelled(~is_kept_back).drop("draw")
         models = KneserNeyPair.fit(counted, discount=discount, broadcast_entries=broadcast_entries)
-        kept_back = materialize(models.log_ratios(labelled.where(is_kept_back), _MIXTURES, ["draw", "toxic"]))
+        kept_back = materialize(models.log_ratios(labelled(is_kept_back), _MIXTURES, ["draw", "toxic"]))
         sample = kept_back.orderBy("draw", "ratios").limit(calibration_documents).toArrow()
         return cls(models)._calibrated(np.array(sample["ratios"].to_pylist()), sample["toxic"].to_numpy())
 
