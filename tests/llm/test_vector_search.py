@@ -7,10 +7,10 @@ import pytest
 
 from tests.llm.corpus import assert_matches_statement, with_clashing_columns, write_corpus
 from tests.support import frame, rows_of, sample_folder
-from tillbook.llm.ball_tree import NO_SCORE, BallTree
+from tillbook.llm.ball_tree import NO_SCORE, BallTree, ball_nodes
 from tillbook.llm.queries import nearest_vectors
 from tillbook.llm.queries_sql import NEAREST_VECTORS
-from tillbook.llm.vector_search import quantized, top_inner_products
+from tillbook.llm.vector_search import quantized, top_inner_products, waves
 
 
 def best_by_brute_force(vectors: np.ndarray, query: int, k: int) -> list[tuple[int, int]]:
@@ -18,10 +18,11 @@ def best_by_brute_force(vectors: np.ndarray, query: int, k: int) -> list[tuple[i
     return sorted(scores, key=lambda hit: -hit[1])[:k]
 
 
-@pytest.mark.parametrize("magnitude", [1, 100, 2**29])
+@pytest.mark.parametrize("magnitude", [0, 1, 100, 127, 128, 2**15, 2**29])
 def test_the_tree_is_exact_with_ties_and_huge_components(magnitude):
     vectors = np.random.default_rng(0).integers(-magnitude, magnitude + 1, (500, 4))
-    ids, scores = BallTree(np.arange(500), vectors, 8).search(np.arange(60), vectors[:60], np.full(60, NO_SCORE), 5)
+    tree = BallTree(ball_nodes(np.arange(500), vectors, 8).sort_by("radius"))
+    ids, scores = tree.search(np.arange(60), vectors[:60], np.full(60, NO_SCORE), 5)
     assert [list(zip(*hits)) for hits in zip(ids, scores)] == [best_by_brute_force(vectors, n, 5) for n in range(60)]
 
 
@@ -29,13 +30,20 @@ def test_bounds_prune_and_a_shared_score_prunes_more():
     vectors = np.random.default_rng(1).integers(-1000, 1000, (4000, 3))
 
     def products(floor: int) -> int:
-        tree = BallTree(np.arange(4000), vectors, 16)
+        tree = BallTree(ball_nodes(np.arange(4000), vectors, 16))
         tree.search(np.arange(20), vectors[:20], np.full(20, floor), 5)
         return tree.products_computed
 
     assert products(2_000_000) < products(NO_SCORE) < 0.35 * 4000 * 20
 
 
+@pytest.mark.parametrize(("shards", "blocks"), [(1, 1), (3, 500), (15, 3), (20_000, 400)])
+def test_waves_cover_every_shard_once_and_none_has_a_quadratic_shuffle(shards, blocks):
+    planned = list(waves(shards, blocks, tasks=10))
+    assert [shard for wave in planned for shard in wave] == list(range(shards))
+    assert all(len(wave) * blocks < max(shards, 80) + blocks for wave in planned)
+
+
 def test_many_shards_blocks_and_waves_with_a_hot_vector(spark):
     vectors = np.random.default_rng(2).integers(-3, 4, (600, 5))
     vectors[::3] = vectors[0]

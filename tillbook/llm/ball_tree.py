@@ -3,41 +3,68 @@
 import heapq
 
 import numpy as np
+import pyarrow as pa
 
 NO_SCORE = np.iinfo(np.int64).min
 LEAF_SIZE = 128
+NODES = pa.schema(
+    {
+        "node": pa.int32(),
+        "centre": pa.list_(pa.float64()),
+        "radius": pa.float64(),
+        "children": pa.list_(pa.int32()),
+        "ids": pa.list_(pa.int64()),
+        "vectors": pa.binary(),
+    }
+)
 
 # Bounds are raised by this share of their terms, far more than rounding can cost, so no tie is ever pruned.
 _ROUNDING = 1e-9
 
 
-class BallTree:
-    """Nested balls that each hold a range of the reordered vectors.
+def _packed(vectors: np.ndarray) -> bytes:
+    """The components as little-endian integers of the least width that holds them all."""
+    width = np.min_scalar_type(min(int(vectors.min()), -int(vectors.max()) - 1)).itemsize
+    return vectors.astype(f"<i{width}").tobytes()
+
+
+def ball_nodes(ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> pa.Table:
+    """Nested balls around one or more vectors, as a row per node. Node 0 is the root, and the leaves hold the vectors.
 
     Nodes are split in half along the line between two distant vectors, so equal vectors cannot unbalance the tree.
     """
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE):
-        order, points = np.arange(len(ids)), vectors.astype(np.float64)
-        self._ranges, self._centres, self._radii, self._children = [(0, len(ids))], [], [], []
-        for start, end in self._ranges:
-            members = points[order[start:end]]
-            centre = members.mean(axis=0)
-            distances = np.linalg.norm(members - centre, axis=1)
-            self._centres.append(centre)
-            self._radii.append(distances.max() + _ROUNDING * (distances.max() + np.linalg.norm(centre)))
-            if end - start <= leaf_size:
-                self._children.append(())
-                continue
+    points, balls, rows = vectors.astype(np.float64), [np.arange(len(ids))], []
+    for node, inside in enumerate(balls):
+        members = points[inside]
+        centre = members.mean(axis=0)
+        distances = np.linalg.norm(members - centre, axis=1)
+        radius = distances.max() + _ROUNDING * (distances.max() + np.linalg.norm(centre))
+        if len(inside) <= leaf_size:
+            contents = {"children": [], "ids": ids[inside], "vectors": _packed(vectors[inside])}
+        else:
             pole = members[distances.argmax()]
             opposite = members[np.linalg.norm(members - pole, axis=1).argmax()]
-            order[start:end] = order[start:end][np.argsort(members @ (opposite - pole), kind="stable")]
-            self._children.append((len(self._ranges), len(self._ranges) + 1))
-            self._ranges += [(start, (start + end) // 2), ((start + end) // 2, end)]
-        self._ids, self._vectors = ids[order], vectors[order]
-        self._longest = np.linalg.norm(points, axis=1).max()
+            contents = {"children": [len(balls), len(balls) + 1]}
+            balls += np.array_split(inside[np.argsort(members @ (opposite - pole), kind="stable")], 2)
+        rows.append({"node": node, "centre": centre, "radius": radius, **contents})
+    return pa.Table.from_pylist(rows, NODES)
+
+
+class BallTree:
+    """The rows of ``ball_nodes``, in any order, made ready for searching."""
+
+    def __init__(self, nodes: pa.Table):
+        self._nodes = nodes.sort_by("node")
+        self._centres = np.stack(self._nodes["centre"].to_numpy())
+        self._radii, self._children = self._nodes["radius"].to_numpy(), self._nodes["children"].to_pylist()
+        self._longest = np.linalg.norm(self._centres[0]) + self._radii[0]
         self.products_computed = 0
 
+    def _leaf(self, node: int) -> tuple[np.ndarray, np.ndarray]:
+        ids, packed = self._nodes["ids"][node].values.to_numpy(), self._nodes["vectors"][node].as_py()
+        width = len(packed) // (len(ids) * self._centres.shape[1])
+        return ids, np.frombuffer(packed, f"<i{width}").reshape(len(ids), -1)
+
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -65,13 +92,13 @@ class BallTree:
                 heapq.heappush(waiting, (-margins.max(), child, active, bounds))
             if self._children[node]:
                 continue
-            leaf = slice(*self._ranges[node])
-            scores = (exact[active] @ self._vectors[leaf].T.astype(exact.dtype)).astype(np.int64)
+            leaf_ids, leaf_vectors = self._leaf(node)
+            scores = (exact[active] @ leaf_vectors.T.astype(exact.dtype)).astype(np.int64)
             self.products_computed += scores.size
-            rows, columns = np.nonzero((scores >= needed[active, None]) & (self._ids[leaf] != query_ids[active, None]))
+            rows, columns = np.nonzero((scores >= needed[active, None]) & (leaf_ids != query_ids[active, None]))
             improved = active[np.unique(rows)]
             owners = np.concatenate([np.repeat(improved, k), active[rows]])
-            ids = np.concatenate([best_ids[improved].ravel(), self._ids[leaf][columns]])
+            ids = np.concatenate([best_ids[improved].ravel(), leaf_ids[columns]])
             scores = np.concatenate([best[improved].ravel(), scores[rows, columns]])
             ranked = np.lexsort((ids, ~scores, owners))
             top = ranked[np.searchsorted(owners[ranked], improved)[:, None] + np.arange(k)]

@@ -1,11 +1,13 @@
 """Exact top-k search by inner product, with a ball tree per shard.
 
 Vectors are hashed into shards and queries into blocks, both of bounded size, so nothing is broadcast or collected.
-The shards are searched in waves of growing size. After each wave, every query's k-th best score so far is shared with
-the shards still to come, whose trees use it to prune from the first node on.
+Each shard's tree is built once and stored as a table of nodes. The trees are searched in waves, which grow until one
+moves about twice the vectors that there are. After each wave, every query's k-th best score so far is shared with the
+shards still to come, whose trees use it to prune from the first node on.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.llm.ball_tree import NO_SCORE, BallTree
+from tillbook.llm.ball_tree import NO_SCORE, NODES, BallTree, ball_nodes
 from tillbook.llm.batches import prepare_workers
 from tillbook.operators.joins import parallelism
 from tillbook.storage.scratch import materialize
@@ -23,7 +26,7 @@ SHARD_COMPONENTS = 2**19
 SCALE = 256
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-_WAVE_GROWTH = 8
+_WAVE_GROWTH, _LEAST_TILES_PER_TASK = 8, 8
 
 
 def quantized(vector: Column | str, scale: int = SCALE) -> Column:
@@ -43,10 +46,33 @@ def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
-def _search_shard(k: int, dimensions: int, shard: pa.Table, block: pa.Table) -> pa.Table:
-    if not len(shard) or not len(block):
+def _shard_trees(candidates: DataFrame, shards: int, dimensions: int) -> DataFrame:
+    """The stored ``ball_nodes`` of each ``shard``."""
+
+    def build(shard: pa.Table) -> pa.Table:
+        nodes = ball_nodes(shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimensions))
+        return nodes.append_column("shard", pa.repeat(shard["shard"][0], len(nodes)))
+
+    sharded = candidates.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+    by_shard = sharded.repartition(parallelism(candidates.sparkSession), "shard").groupBy("shard")
+    return materialize(by_shard.applyInArrow(build, from_arrow_schema(NODES).add("shard", "integer")))
+
+
+def waves(shards: int, blocks: int, tasks: int) -> Iterator[range]:
+    """The shards in order, in growing ranges. A range meets every block of queries, and each such tile is shuffled.
+
+    Beyond what keeps ``tasks`` busy, a wave has about as many tiles as there are shards, so its shuffle is linear.
+    """
+    widest, wave = math.ceil(max(shards, _LEAST_TILES_PER_TASK * tasks) / blocks), range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, wave.stop + widest, shards))
+
+
+def _search_shard(k: int, dimensions: int, nodes: pa.Table, block: pa.Table) -> pa.Table:
+    if not len(nodes) or not len(block):
         return _HITS.empty_table()
-    tree = BallTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimensions))
+    tree = BallTree(nodes)
     query_ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
     ids, scores = tree.search(query_ids, _matrix(block["vector"], dimensions), floors, k)
     found = scores != NO_SCORE
@@ -80,23 +106,21 @@ def top_inner_products(
     dimensions = max(longest or 1 for _, longest in sizes)
     blocks, shards = (max(math.ceil(rows * dimensions / shard_components), 1) for rows, _ in sizes)
     queries = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
-    candidates = candidates.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+    prepare_workers()
+    trees, tasks = _shard_trees(candidates, shards, dimensions), parallelism(queries.sparkSession)
 
     def tiles(df: DataFrame, other_key: str, values: range):
         copies = df.withColumn(other_key, F.explode(F.sequence(F.lit(values[0]), F.lit(values[-1]))))
-        return copies.repartition(parallelism(df.sparkSession), "shard", "block").groupBy("shard", "block")
+        return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
-    prepare_workers()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     best = queries.sparkSession.sql("SELECT 0L AS query_id, 0 AS rank, 0L AS vec_id, 0L AS score WHERE false")
-    wave = range(1)
-    while wave:
+    for wave in waves(shards, blocks, tasks):
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        searched = tiles(candidates.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
+        searched = tiles(trees.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
         asking = tiles(queries.join(floors, "query_id", "left"), "shard", wave)
         search = partial(_search_shard, k, dimensions)
         hits = searched.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score long")
         ranked = hits.unionByName(best.drop("rank")).select("query_id", rank, "vec_id", "score")
         best = materialize(ranked.where(F.col("rank") <= k))
-        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
     return best
