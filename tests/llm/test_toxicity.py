@@ -33,7 +33,8 @@ def test_probabilities_are_as_worked_out_and_sum_to_one(spark):
     outcomes = np.array([*words, *[word ^ 1 for word in words], unknown])
     by_history = [np.int64(history) << 32 | outcomes for history in (0, *words, unknown)]
     found = probabilities(spark, models, np.concatenate(by_history))
-    # The continuation counts are too low to differ, so all 6 are shared. The stem b has 2 of 7 parts, the word 2/3 of it.
+    # The continuation counts are too low to differ, so all 6 are shared.
+    # The stem b has 2 of 7 parts, the word 2/3 of it.
     shared = 2 / 7 * 2 / 3
     assert found[keys_of("a b")[-1]] == pytest.approx([29.5 / 30 + 0.5 / 30 * shared, 0.5 / 20 * shared])
     for keys in by_history:
@@ -53,7 +54,8 @@ def test_ratios_are_those_of_the_whole_models_however_little_is_broadcast(spark,
     decisive = [table for (table,) in rows_of(models.entries.where("decisive"), "table")]
     assert set(decisive) == {"bigram", "history", "word", "stem"} and 8 < len(decisive) < 1000
 
-    texts = [f"{prose(rng, n)} {insult()} unseen {insult()}" for n in range(40)] + ["zib zab " * 5000, "grok", "grok", ""]
+    texts = [f"{prose(rng, n)} {insult()} unseen {insult()}" for n in range(40)]
+    texts += ["zib zab " * 5000, "grok", "grok", ""]
     found = probabilities(spark, models, keys_of(*texts))
     by_word = [[np.log(0.9 + 0.1 * found[key][1] / found[key][0]) for key in keys_of(text)] for text in texts]
     docs = frame(spark, "doc_id long, text string", [(None, text or None) for text in texts])
@@ -80,7 +82,8 @@ def test_odd_rows_and_many_copies_of_one_toxic_text(spark, nothing_broadcast):
     labels = [(n, int(n % 4 == 0)) for n in range(600)] + [(n, 1) for n in range(600, 900)]
     labels += [(0, 0), (0, 1), (900, 1), (901, None), (None, 1), (5000, 0)]
     docs = with_clashing_columns(documents(spark, [*texts, *[texts[0]] * 300, None, ""]))
-    model = ToxicityModel.fit(docs.withColumn("toxic", docs["text"]), with_clashing_columns(frame(spark, LABELS, labels)))
+    marked = with_clashing_columns(frame(spark, LABELS, labels))
+    model = ToxicityModel.fit(docs.withColumn("toxic", docs["text"]), marked)
     unseen = [prose(rng, 40) + " Grok!", prose(rng, 40), prose(rng, 100_000), "words never seen", None, "", "?!"]
     scores = [score for _, score in sorted(rows_of(model.score(with_clashing_columns(documents(spark, unseen)))))]
     assert [score >= 0.5 for score in scores] == [True] + [False] * 6 and scores[-3:] == [0, 0, 0]
