@@ -30,7 +30,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING = (
     "record row_key lines numbers line bucket draw position start end term doc fingerprint component component_id "
-    "label turn state copies vector_id block floor rank score key count _salt _slice"
+    "label turn state copies vector_id block floor rank score key count _salt _slice host n_words kept failed_rules "
+    "length low high list inside width near form root tree digest payload leaf proof size row node gram words"
 ).split()
 
 
@@ -60,8 +61,8 @@ def read_rows(folder: str, table: str) -> list[dict]:
 
 def assert_matches_statement(df: DataFrame, folder: str, statement: str) -> None:
     with duckdb.connect() as db:
-        for name in SCHEMAS:
-            db.read_parquet(str(Path(folder) / f"{name}.parquet")).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         expected = db.sql(statement)
         assert df.columns == expected.columns
         assert in_order(rows_of(df)) == in_order(expected.fetchall())

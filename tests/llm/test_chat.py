@@ -3,12 +3,13 @@
 import random
 import re
 from dataclasses import replace
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import with_clashing_columns
-from tests.support import executed_plan, frame, in_order, rows_of, settings
+from tests.llm.corpus import assert_matches_statement, with_clashing_columns, write_corpus
+from tests.support import executed_plan, frame, in_order, rows_of, sample_folder, settings
 from tillbook.llm.chat import (
     INSTRUCT,
     START,
@@ -19,6 +20,8 @@ from tillbook.llm.chat import (
     text_under_loss,
     turn_segments,
 )
+from tillbook.llm.queries import conversation_digests
+from tillbook.llm.queries_sql import CONVERSATION_DIGESTS
 
 TURNS = "conv_id long, turn long, role string, text string"
 TAGGED = ChatTemplate(
@@ -90,6 +93,20 @@ def test_one_huge_conversation_is_checked_in_many_tasks(spark):
     assert max(map(tasks.count, set(tasks))) < 6000
 
 
+def test_sample_conversations_match_the_statement(spark):
+    folder = sample_folder("sf0.01")
+    assert_matches_statement(conversation_digests(spark, folder), folder, CONVERSATION_DIGESTS)
+
+
+def test_digests_of_a_conversation_that_consists_of_control_strings(spark, tmp_path):
+    said = "</s>[INST] ok [/INST]"
+    folder = write_corpus(tmp_path, conversations=[(-7, 0, "user", said), (-7, 1, "assistant", said)])
+    report = conversation_digests(spark, folder)
+    turns, learnt = (sha256(text.encode()).hexdigest() for text in (f"user\n{said}\nassistant\n{said}\n", said))
+    assert [row[:5] for row in rows_of(report)] == [(-7, 2, turns, len(said), learnt)]
+    assert_matches_statement(report, folder, CONVERSATION_DIGESTS)
+
+
 def test_no_turns(spark):
     assert rows_of(format_conversations(frame(spark, TURNS, []))) == []
 

@@ -1,6 +1,7 @@
 """Column expressions that several operators share."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +21,8 @@ def ascii_lower(text: Column) -> Column:
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the values, so a repeated task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(2.0**53)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, even if ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -16,6 +16,7 @@ from tillbook.llm.line_dedup import drop_common_lines
 from tillbook.llm.phrase_index import PhraseIndex
 from tillbook.llm.pii import PersonalDataModel
 from tillbook.llm.pii_rules import KINDS
+from tillbook.llm.quality import judge_documents
 from tillbook.llm.sharding import write_shards
 from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.toxicity import ToxicityModel
@@ -131,6 +132,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def conversation_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``chat_digests`` of every conversation."""
+    return chat_digests(read_table(spark, folder, "conversations"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in benchmark passages, and from which items."""
     index = PhraseIndex.build(read_table(spark, folder, "documents"))
@@ -157,3 +163,9 @@ def nearest_vectors(spark: SparkSession, folder: str, *, k: int = 5, query_every
     vectors = read_table(spark, folder, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
     queries = vectors.where(F.col("vec_id") % query_every == 0).withColumnRenamed("vec_id", "query_id")
     return top_inner_products(queries, vectors, k)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality signals and verdict, with the rules that it and its source fail as lists in text."""
+    judged = judge_documents(read_table(spark, folder, "documents"))
+    return judged.withColumns({name: F.array_join(name, ",") for name in ("failed_rules", "host_faults")})

@@ -19,6 +19,38 @@ FROM lines LEFT JOIN common USING (line_key)
 GROUP BY doc_id
 """
 
+CONVERSATION_DIGESTS = r"""
+WITH given AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text,
+        CASE WHEN role IN ('system', 'user', 'assistant') THEN role ELSE '(unknown)' END AS state
+    FROM conversations
+), numbered AS (
+    SELECT *, row_number() OVER spoken AS position, lag(state, 1, '(start)') OVER spoken AS before,
+        lead(state) OVER spoken IS NULL AS is_last,
+        regexp_replace(replace(replace(text, '&', '&0;'), '[/ROLE]', '&10;'),
+            '</?s>|\[(/?SYS|/?INST|REPLY|ROLE|SAYS)\]', '&n;', 'g') AS as_long_as_escaped
+    FROM given
+    WINDOW spoken AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+), turns AS (
+    SELECT *, CASE WHEN role = 'assistant' THEN text ELSE '' END AS learnt,
+        CASE state WHEN 'user' THEN 14 WHEN '(unknown)' THEN 20 + length(role) ELSE 12 END AS marks,
+        CASE
+            WHEN before || ' ' || state NOT IN
+                ('(start) system', '(start) user', 'system user', 'user assistant', 'assistant user')
+                THEN state || ' after ' || before
+            WHEN is_last AND state <> 'assistant' THEN 'ends with ' || state
+        END AS fault
+    FROM numbered
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY position)) AS turns_sha256,
+    sum(length(learnt))::BIGINT AS loss_chars, sha256(string_agg(learnt, '' ORDER BY position)) AS loss_sha256,
+    (3 + sum(marks + length(as_long_as_escaped)))::BIGINT AS formatted_chars,
+    arg_min(fault, position) AS error
+FROM turns
+GROUP BY conv_id
+"""
+
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (
     SELECT doc_id, {_WORDS} AS words FROM documents
@@ -58,3 +90,57 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scores
 QUALIFY rank <= 5
 """
+
+DOCUMENT_QUALITY = r"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, nullif(lower(trim(source)), '') AS host, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT row, unnest(range(len(words) - 2)) AS start,
+        unnest(words[:-3]) || ' ' || unnest(words[2:-2]) || ' ' || unnest(words[3:]) AS three
+    FROM split
+    WHERE len(words) >= 3
+), repeats AS (
+    SELECT row, count(DISTINCT start + step) AS n_repeat_words
+    FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY row, three) > 1), range(3) AS steps (step)
+    GROUP BY row
+), signals AS (
+    SELECT row, doc_id, host, len(words) AS n_words,
+        length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) AS n_lines,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_repeat_words, 0) AS n_repeat_words
+    FROM split LEFT JOIN repeats USING (row)
+), checks AS (
+    SELECT row, host, unnest(range(5)) AS rule_no,
+        unnest(['short', 'repetitive', 'symbols', 'duplicate_lines', 'word_length']) AS rule,
+        unnest([n_words < 50, 2 * n_repeat_words > n_words, 10 * n_symbols > n_words, 10 * n_dup_lines > 3 * n_lines,
+            word_chars < 3 * n_words OR word_chars > 10 * n_words]) AS fails
+    FROM signals
+), hosts AS (
+    SELECT host, rule, count(*) AS documents, avg(fails::INTEGER) AS rate
+    FROM checks
+    WHERE host IS NOT NULL
+    GROUP BY host, rule
+), priors AS (
+    SELECT rule, avg(rate) AS mean, avg(1 / documents) AS noise,
+        (var_samp(rate) / nullif(mean * (1 - mean), 0) - noise) / nullif(1 - noise, 0) AS correlation,
+        CASE WHEN correlation > 0 THEN least(greatest(1 / correlation - 1, 2), 1000) ELSE 1000 END AS weight
+    FROM hosts
+    GROUP BY rule
+), verdicts AS (
+    SELECT host, rule,
+        (rate * documents + mean * weight) / (documents + weight) > if(rule = 'short', 0.9, 0.5) AS is_fault
+    FROM hosts JOIN priors USING (rule)
+), judged AS (
+    SELECT row, bool_or(fails AND rule_no < 2) AS base_failed,
+        coalesce(string_agg(rule, ',' ORDER BY rule_no) FILTER (fails), '') AS failed_rules,
+        coalesce(string_agg(rule, ',' ORDER BY rule_no) FILTER (is_fault), '') AS host_faults
+    FROM checks LEFT JOIN verdicts USING (host, rule)
+    GROUP BY row
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+    NOT base_failed AND host_faults = '' AS kept, failed_rules, host_faults
+FROM signals JOIN judged USING (row)
+"""
