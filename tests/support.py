@@ -3,10 +3,11 @@
 import math
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 from unittest import mock
 
@@ -131,6 +132,22 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files."""
+    context = spark._jsc.sc()
+
+    def newest_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    before = next((stage.stageId() for stage in newest_stages()), -1)
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > before, newest_stages()))
+
+
 def components_by_brute_force(linked: Iterable[Iterable[int]]) -> dict[int, frozenset[int]]:
     """Each node's whole component, given sets of nodes that are linked directly."""
     component: dict[int, frozenset[int]] = {}

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,11 +38,14 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
     return Folder(spark, output or scratch_path(spark, "output"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, folders: Sequence[str] = (), options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage, lets later readers prune columns, and gives joins the true size to plan with.
+
+    :param folders: the last columns of ``df``, if they are to partition the table so that filters on them skip files.
+    :param options: for the Parquet writer.
     """
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path, partitionBy=list(folders) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
