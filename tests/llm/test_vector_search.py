@@ -7,10 +7,10 @@ import pytest
 
 from tests.llm.corpus import assert_matches_statement, with_clashing_columns, write_corpus
 from tests.support import frame, rows_of, sample_folder
-from tillbook.llm.ball_tree import NO_SCORE, BallTree, ball_nodes
+from tillbook.llm.ball_tree import NO_SCORE, BallTree, Queries
 from tillbook.llm.queries import nearest_vectors
 from tillbook.llm.queries_sql import NEAREST_VECTORS
-from tillbook.llm.vector_search import quantized, top_inner_products, waves
+from tillbook.llm.vector_search import quantized, top_inner_products
 
 
 def best_by_brute_force(vectors: np.ndarray, query: int, k: int) -> list[tuple[int, int]]:
@@ -21,30 +21,31 @@ def best_by_brute_force(vectors: np.ndarray, query: int, k: int) -> list[tuple[i
 @pytest.mark.parametrize("magnitude", [0, 1, 100, 127, 128, 2**15, 2**29])
 def test_the_tree_is_exact_with_ties_and_huge_components(magnitude):
     vectors = np.random.default_rng(0).integers(-magnitude, magnitude + 1, (500, 4))
-    tree = BallTree(ball_nodes(np.arange(500), vectors, 8).sort_by("radius"))
-    ids, scores = tree.search(np.arange(60), vectors[:60], np.full(60, NO_SCORE), 5)
-    assert [list(zip(*hits)) for hits in zip(ids, scores)] == [best_by_brute_force(vectors, n, 5) for n in range(60)]
+    queries = Queries(np.arange(60), vectors[:60], np.full(60, NO_SCORE), 5)
+    for shard in (np.arange(1, 500, 2), np.arange(0, 500, 2)):
+        BallTree.from_bytes(BallTree.build(shard, vectors[shard], 8).to_bytes()).search(queries)
+    found = [list(zip(*hits)) for hits in zip(queries.hits, queries.scores)]
+    assert found == [best_by_brute_force(vectors, n, 5) for n in range(60)]
 
 
-def test_bounds_prune_and_a_shared_score_prunes_more():
-    vectors = np.random.default_rng(1).integers(-1000, 1000, (4000, 3))
+def share_computed(vectors: np.ndarray, floor: int = NO_SCORE) -> float:
+    queries = Queries(np.arange(20), vectors[:20], np.full(20, floor), 5)
+    BallTree.build(np.arange(len(vectors)), vectors, 16).search(queries)
+    return queries.products_computed / (20 * len(vectors))
 
-    def products(floor: int) -> int:
-        tree = BallTree(ball_nodes(np.arange(4000), vectors, 16))
-        tree.search(np.arange(20), vectors[:20], np.full(20, floor), 5)
-        return tree.products_computed
 
-    assert products(2_000_000) < products(NO_SCORE) < 0.35 * 4000 * 20
+def test_bounds_prune_and_a_shared_score_prunes_more():
+    vectors = np.random.default_rng(1).integers(-1000, 1000, (4000, 3))
+    assert share_computed(vectors, 2_000_000) < share_computed(vectors) < 0.35
 
 
-@pytest.mark.parametrize(("shards", "blocks"), [(1, 1), (3, 500), (15, 3), (20_000, 400)])
-def test_waves_cover_every_shard_once_and_none_has_a_quadratic_shuffle(shards, blocks):
-    planned = list(waves(shards, blocks, tasks=10))
-    assert [shard for wave in planned for shard in wave] == list(range(shards))
-    assert all(len(wave) * blocks < max(shards, 80) + blocks for wave in planned)
+def test_clusters_are_pruned_in_many_dimensions():
+    generator = np.random.default_rng(1)
+    topics = generator.integers(-50, 50, (20, 64))
+    assert share_computed(topics[generator.integers(0, 20, 4000)] + generator.integers(-15, 15, (4000, 64))) < 0.5
 
 
-def test_many_shards_blocks_and_waves_with_a_hot_vector(spark):
+def test_many_shards_batches_and_waves_with_a_hot_vector(spark):
     vectors = np.random.default_rng(2).integers(-3, 4, (600, 5))
     vectors[::3] = vectors[0]
     rows = [*enumerate(vectors.tolist()), (5, vectors[5].tolist()), (None, [9] * 5), (700, None), (701, [9, None])]
@@ -55,13 +56,27 @@ def test_many_shards_blocks_and_waves_with_a_hot_vector(spark):
         for query in range(0, 600, 5)
         for rank, hit in enumerate(best_by_brute_force(vectors, query, 4), 1)
     ]
-    assert sorted(rows_of(top_inner_products(queries, candidates, 4, shard_components=200))) == expected
+    found = top_inner_products(queries, candidates, 4, shard_components=200, batch_components=250)
+    assert sorted(rows_of(found)) == expected
 
 
 def test_quantizing(spark):
-    vectors = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
+    vectors = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [-math.inf], [2.0**100]]
     found = frame(spark, "x array<float>", [(vector,) for vector in vectors]).select(quantized("x").alias("vector"))
-    assert [vector for (vector,) in rows_of(found)] == [[128, -1], [], None, None, None, None, None]
+    assert [vector for (vector,) in rows_of(found)] == [[128, -1], [], None, None, None, None, [2**108]]
+
+
+def test_no_finite_vector_is_left_out(spark, tmp_path):
+    vectors = {0: [1, 0], 1: [2e7, 0], 2: [0.5, 0], 50: [0, 2e7], 3: [0, 0, 2.0**100, -(2.0**100)], 100: [0, 0, 1, 1]}
+    found = rows_of(nearest_vectors(spark, write_corpus(tmp_path, embeddings=vectors.items())))
+    assert len(found) == 15 and sorted(hit for hit in found if hit[3]) == [(0, 1, 1, 2e7 * 2**16), (0, 2, 2, 2**15)]
+
+
+def test_only_a_score_that_is_returned_must_fit(spark, tmp_path):
+    folder = write_corpus(tmp_path, embeddings=[(0, [1.0]), (1, [-1e30]), (2, [-3.0])])
+    assert rows_of(nearest_vectors(spark, folder, k=1)) == [(0, 1, 2, -3 * 2**16)]
+    with pytest.raises(OverflowError, match="query 0 with vector 1"):
+        nearest_vectors(spark, folder, k=2)
 
 
 def test_sample_embeddings_match_the_statement(spark):

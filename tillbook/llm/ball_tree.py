@@ -1,107 +1,134 @@
-"""A ball tree over one shard of integer vectors, searched for the highest inner products by branch and bound."""
+"""A ball tree over one shard of whole-numbered vectors, searched for the highest inner products by branch and bound."""
+
+from __future__ import annotations
 
 import heapq
+import io
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-NO_SCORE = np.iinfo(np.int64).min
-LEAF_SIZE = 128
-NODES = pa.schema(
-    {
-        "node": pa.int32(),
-        "centre": pa.list_(pa.float64()),
-        "radius": pa.float64(),
-        "children": pa.list_(pa.int32()),
-        "ids": pa.list_(pa.int64()),
-        "vectors": pa.binary(),
-    }
-)
+
+NO_SCORE = -(2**63)
+# A product beyond 64 bits is held as this or its negative, so that it still ranks above or below all others.
+OUT_OF_RANGE = 2**63 - 1
+LEAF_SIZE = 64
 
 # Bounds are raised by this share of their terms, far more than rounding can cost, so no tie is ever pruned.
 _ROUNDING = 1e-9
 
 
-def _packed(vectors: np.ndarray) -> bytes:
-    """The components as little-endian integers of the least width that holds them all."""
-    width = np.min_scalar_type(min(int(vectors.min()), -int(vectors.max()) - 1)).itemsize
-    return vectors.astype(f"<i{width}").tobytes()
+def narrowed(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers in the narrowest integer type that holds them all; unchanged if none does."""
+    narrowest = np.min_scalar_type(min(int(vectors.min(initial=0)), -int(vectors.max(initial=0)) - 1))
+    return vectors if narrowest.hasobject else vectors.astype(narrowest)
 
 
-def ball_nodes(ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> pa.Table:
-    """Nested balls around one or more vectors, as a row per node. Node 0 is the root, and the leaves hold the vectors.
+class Queries:
+    """Query vectors with their best ``k`` hits so far, which they take along from tree to tree.
 
-    Nodes are split in half along the line between two distant vectors, so equal vectors cannot unbalance the tree.
+    :ivar needed: the least score that can still count: the ``floors`` at first, and later the k-th best.
+    :ivar scores: each query's best scores, padded with ``NO_SCORE``; ``hits`` are their ids.
     """
-    points, balls, rows = vectors.astype(np.float64), [np.arange(len(ids))], []
-    for node, inside in enumerate(balls):
-        members = points[inside]
-        centre = members.mean(axis=0)
-        distances = np.linalg.norm(members - centre, axis=1)
-        radius = distances.max() + _ROUNDING * (distances.max() + np.linalg.norm(centre))
-        if len(inside) <= leaf_size:
-            contents = {"children": [], "ids": ids[inside], "vectors": _packed(vectors[inside])}
-        else:
-            pole = members[distances.argmax()]
-            opposite = members[np.linalg.norm(members - pole, axis=1).argmax()]
-            contents = {"children": [len(balls), len(balls) + 1]}
-            balls += np.array_split(inside[np.argsort(members @ (opposite - pole), kind="stable")], 2)
-        rows.append({"node": node, "centre": centre, "radius": radius, **contents})
-    return pa.Table.from_pylist(rows, NODES)
-
-
-class BallTree:
-    """The rows of ``ball_nodes``, in any order, made ready for searching."""
-
-    def __init__(self, nodes: pa.Table):
-        self._nodes = nodes.sort_by("node")
-        self._centres = np.stack(self._nodes["centre"].to_numpy())
-        self._radii, self._children = self._nodes["radius"].to_numpy(), self._nodes["children"].to_pylist()
-        self._longest = np.linalg.norm(self._centres[0]) + self._radii[0]
+
+    @np.errstate(over="ignore")
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, k: int):
+        self.ids, self._vectors, self.points = ids, vectors, vectors.astype(np.float64)
+        self.lengths, self.needed = np.linalg.norm(self.points, axis=1), floors.copy()
+        self.hits, self.scores = np.zeros((len(ids), k), np.int64), np.full((len(ids), k), NO_SCORE)
         self.products_computed = 0
 
-    def _leaf(self, node: int) -> tuple[np.ndarray, np.ndarray]:
-        ids, packed = self._nodes["ids"][node].values.to_numpy(), self._nodes["vectors"][node].as_py()
-        width = len(packed) // (len(ids) * self._centres.shape[1])
-        return ids, np.frombuffer(packed, f"<i{width}").reshape(len(ids), -1)
+    def _products(self, active: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Exact inner products: by doubles where no sum can reach 2**53, and otherwise by Python's integers."""
+        points = vectors.astype(np.float64)
+        scores, lengths = (self.points[active] @ points.T).astype(np.int64), np.linalg.norm(points, axis=1)
+        if not self.lengths[active].max() * lengths.max() < 2**52:
+            for row, column in np.argwhere(~(np.outer(self.lengths[active], lengths) < 2**52)):
+                exact = sum(int(a) * int(b) for a, b in zip(self._vectors[active[row]], vectors[column]))
+                scores[row, column] = max(-OUT_OF_RANGE, min(exact, OUT_OF_RANGE))
+        self.products_computed += scores.size
+        return scores
+
+    def compare(self, active: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Offer vectors to the ``active`` queries. Ties go to the smaller id, and a query never takes its own."""
+        scores = self._products(active, vectors)
+        rows, columns = np.divmod(np.flatnonzero(scores >= self.needed[active, None]), len(ids))
+        is_other = ids[columns] != self.ids[active[rows]]
+        rows, columns, k = rows[is_other], columns[is_other], self.hits.shape[1]
+        improved = active[np.unique(rows)]
+        owners = np.concatenate([np.repeat(improved, k), active[rows]])
+        ids = np.concatenate([self.hits[improved].ravel(), ids[columns]])
+        scores = np.concatenate([self.scores[improved].ravel(), scores[rows, columns]])
+        ranked = np.lexsort((ids, ~scores, owners))
+        top = ranked[np.searchsorted(owners[ranked], improved)[:, None] + np.arange(k)]
+        self.hits[improved], self.scores[improved] = ids[top], scores[top]
+        self.needed[improved] = np.maximum(self.needed[improved], self.scores[improved, -1])
+
+
+class BallTree(NamedTuple):
+    """Nested balls around one or more vectors. Node 0 is the root.
+
+    :ivar reaches: the length of each node's longest vector.
+    :ivar ranges: each node's range of ``ids`` and ``vectors``.
+    :ivar first_children: the first of each node's two children, or 0 for a leaf.
+    """
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    reaches: np.ndarray
+    ranges: np.ndarray
+    first_children: np.ndarray
+
+    @classmethod
+    @np.errstate(over="ignore", invalid="ignore")
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> BallTree:
+        """Split nodes in half along the line between two distant vectors, so equal ones cannot unbalance the tree."""
+        points, order, ranges, nodes = vectors.astype(np.float64), np.arange(len(ids)), [(0, len(ids))], []
+        for start, end in ranges:
+            members, first_child = points[order[start:end]], 0
+            centre, reach = members.mean(axis=0), np.linalg.norm(members, axis=1).max()
+            distances = np.linalg.norm(members - centre, axis=1)
+            if end - start > leaf_size:
+                pole = members[distances.argmax()]
+                opposite = members[np.linalg.norm(members - pole, axis=1).argmax()]
+                order[start:end] = order[start:end][np.argsort(members @ (opposite - pole), kind="stable")]
+                first_child, middle = len(ranges), (start + end) // 2
+                ranges += [(start, middle), (middle, end)]
+            slack = _ROUNDING * reach
+            nodes.append((centre, distances.max() + slack, reach + slack, (start, end), first_child))
+        return cls(ids[order], narrowed(vectors[order]), *map(np.array, zip(*nodes)))
+
+    def to_bytes(self) -> bytes:
+        np.savez(packed := io.BytesIO(), **self._asdict())
+        return packed.getvalue()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> BallTree:
+        return cls(**np.load(io.BytesIO(packed)))
+
+    def _upper_bounds(self, node: int, points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Per unit of a query's length, no vector scores more than a radius above the centre, nor above its length."""
+        by_ball = np.nan_to_num(points @ self.centres[node] + self.radii[node] * lengths, nan=np.inf, neginf=np.inf)
+        return np.maximum(np.fmin(by_ball, self.reaches[node] * lengths), NO_SCORE)
 
-    def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's ``k`` best ids and scores among those at or above its floor, padded with ``NO_SCORE``.
+    @np.errstate(over="ignore", invalid="ignore")
+    def search(self, queries: Queries) -> None:
+        """Give the queries every vector of this tree that belongs among their best.
 
-        No vector in a ball scores more than the centre does plus the radius times the query's length. The queries
-        descend together: the node whose bound most exceeds some query's current k-th score is opened first, and only
-        for the queries that it can still serve. Ties go to the smaller id, and a query never finds its own id.
+        They descend together. The node whose bound most exceeds some query's k-th score is opened first,
+        and only for the queries that it can still serve.
         """
-        points = queries.astype(np.float64)
-        lengths = np.linalg.norm(points, axis=1)
-        # Doubles multiply much faster than integers, and exactly as long as no sum can reach 2**53.
-        exact = queries.astype(np.float64 if lengths.max() * self._longest < 2**52 else np.int64)
-        best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NO_SCORE)
-        needed = floors.copy()
-        waiting = [(0.0, 0, np.arange(len(queries)), np.full(len(queries), np.inf))]
+        waiting = [(0.0, 0, np.arange(len(queries.ids)), self._upper_bounds(0, queries.points, queries.lengths))]
         while waiting:
             _, node, active, bounds = heapq.heappop(waiting)
-            active = active[bounds >= needed[active]]
-            if not len(active):
-                continue
-            for child in self._children[node]:
-                bounds = points[active] @ self._centres[child] + self._radii[child] * lengths[active]
-                margins = bounds - np.where(needed[active] == NO_SCORE, 0, needed[active])
-                heapq.heappush(waiting, (-margins.max(), child, active, bounds))
-            if self._children[node]:
-                continue
-            leaf_ids, leaf_vectors = self._leaf(node)
-            scores = (exact[active] @ leaf_vectors.T.astype(exact.dtype)).astype(np.int64)
-            self.products_computed += scores.size
-            rows, columns = np.nonzero((scores >= needed[active, None]) & (leaf_ids != query_ids[active, None]))
-            improved = active[np.unique(rows)]
-            owners = np.concatenate([np.repeat(improved, k), active[rows]])
-            ids = np.concatenate([best_ids[improved].ravel(), leaf_ids[columns]])
-            scores = np.concatenate([best[improved].ravel(), scores[rows, columns]])
-            ranked = np.lexsort((ids, ~scores, owners))
-            top = ranked[np.searchsorted(owners[ranked], improved)[:, None] + np.arange(k)]
-            best_ids[improved], best[improved] = ids[top], scores[top]
-            needed[improved] = np.maximum(floors[improved], best[improved, -1])
-        return best_ids, best
+            active, first_child = active[bounds >= queries.needed[active]], self.first_children[node]
+            if len(active) and first_child:
+                points, lengths, needed = queries.points[active], queries.lengths[active], queries.needed[active]
+                for child in (first_child, first_child + 1):
+                    bounds = self._upper_bounds(child, points, lengths)
+                    promise = (bounds - np.where(needed == NO_SCORE, 0, needed)).max()
+                    heapq.heappush(waiting, (-promise, child, active, bounds))
+            elif len(active):
+                inside = slice(*self.ranges[node])
+                queries.compare(active, self.ids[inside], self.vectors[inside])

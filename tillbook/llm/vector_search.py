@@ -1,126 +1,165 @@
 """Exact top-k search by inner product, with a ball tree per shard.
 
-Vectors are hashed into shards and queries into blocks, both of bounded size, so nothing is broadcast or collected.
-Each shard's tree is built once and stored as a table of nodes. The trees are searched in waves, which grow until one
-moves about twice the vectors that there are. After each wave, every query's k-th best score so far is shared with the
-shards still to come, whose trees use it to prune from the first node on.
+Vectors are hashed into shards of bounded size. Each shard's tree is built once, stored as one row, and never moved
+again: the queries come to it, in broadcast batches of a fixed greatest size. A task takes each query's k-th score
+along from tree to tree. The trees are searched in growing waves, and after each wave the k-th scores over all tasks
+are shared with the next, whose trees use them to prune from the root on.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.llm.ball_tree import NO_SCORE, NODES, BallTree, ball_nodes
+from tillbook.llm.ball_tree import NO_SCORE, OUT_OF_RANGE, BallTree, Queries, narrowed
 from tillbook.llm.batches import prepare_workers
 from tillbook.operators.joins import parallelism
+from tillbook.operators.sliced_windows import over_slices, rank
 from tillbook.storage.scratch import materialize
 
 SHARD_COMPONENTS = 2**19
+BATCH_COMPONENTS = 2**22
 SCALE = 256
 
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-_WAVE_GROWTH, _LEAST_TILES_PER_TASK = 8, 8
+_HITS = "query_id long, vec_id long, score long"
+_NO_HITS = "SELECT 0L AS query_id, 0 AS rank, 0L AS vec_id, 0L AS score WHERE false"
+# The share of the shards that has been searched after each wave.
+_WAVE_SHARES = (1 / 64, 1 / 8, 1)
+_QUERIES_AT_ONCE = 2048
+# A tree is a large value, so Parquet is told to look at a row group's size after every row.
+_TREE_FILES = {
+    "parquet.block.size": 2**24,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 
 def quantized(vector: Column | str, scale: int = SCALE) -> Column:
-    """Each component x as floor(scale * x), in double precision.
+    """Each component x as floor(scale * x). The results stay doubles, which hold whole numbers of any size.
 
-    The result is null for a vector that is null or has a null or non-finite component, and for one so long
-    that its inner products would not fit in 64 bits.
+    A vector that is null or has a null or non-finite component gives null.
     """
-    scaled = F.transform(vector, lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    return F.when(squared_length < 2.0**63, F.transform(scaled, lambda component: F.floor(component)))
 
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        already_whole = F.signum(scaled) * F.least(F.abs(scaled), F.lit(sys.float_info.max))
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled)).otherwise(already_whole)
 
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions), np.int64)
-    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)
-    return matrix
-
+    return F.when(_is_finite(vector), F.transform(vector, whole))
 
-def _shard_trees(candidates: DataFrame, shards: int, dimensions: int) -> DataFrame:
-    """The stored ``ball_nodes`` of each ``shard``."""
 
-    def build(shard: pa.Table) -> pa.Table:
-        nodes = ball_nodes(shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimensions))
-        return nodes.append_column("shard", pa.repeat(shard["shard"][0], len(nodes)))
+def _is_finite(vector: Column | str) -> Column:
+    return F.forall(vector, lambda component: F.abs(component.cast("double")) < math.inf)
 
-    sharded = candidates.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
-    by_shard = sharded.repartition(parallelism(candidates.sparkSession), "shard").groupBy("shard")
-    return materialize(by_shard.applyInArrow(build, from_arrow_schema(NODES).add("shard", "integer")))
 
+def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    components = pc.list_flatten(vectors).to_numpy()
+    if (components % 1).any():
+        raise ValueError("vectors must consist of whole numbers; see quantized")
+    matrix = np.zeros((len(vectors), dimensions), components.dtype)
+    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = components
+    return narrowed(matrix)
 
-def waves(shards: int, blocks: int, tasks: int) -> Iterator[range]:
-    """The shards in order, in growing ranges. A range meets every block of queries, and each such tile is shuffled.
 
-    Beyond what keeps ``tasks`` busy, a wave has about as many tiles as there are shards, so its shuffle is linear.
-    """
-    widest, wave = math.ceil(max(shards, _LEAST_TILES_PER_TASK * tasks) / blocks), range(1)
-    while wave:
-        yield wave
-        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, wave.stop + widest, shards))
+def _usable(vectors: DataFrame, id_column: str) -> DataFrame:
+    """One stored row per id that has a finite vector; the greatest if it has several."""
+    complete = vectors.where(F.col(id_column).isNotNull() & _is_finite("vector"))
+    by_id = complete.groupBy(F.col(id_column).cast("long").alias(id_column))
+    return materialize(by_id.agg(F.max("vector").alias("vector")))
 
 
-def _search_shard(k: int, dimensions: int, nodes: pa.Table, block: pa.Table) -> pa.Table:
-    if not len(nodes) or not len(block):
-        return _HITS.empty_table()
-    tree = BallTree(nodes)
-    query_ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
-    ids, scores = tree.search(query_ids, _matrix(block["vector"], dimensions), floors, k)
-    found = scores != NO_SCORE
-    return pa.table([np.repeat(query_ids, found.sum(axis=1)), ids[found], scores[found]], schema=_HITS)
+def _waves_of_trees(candidates: DataFrame, shards: int, dimensions: int) -> list[DataFrame]:
+    """Store each shard's ``tree`` in the folder of its wave, and return the waves in order."""
+    wave_ends = sorted({math.ceil(shards * share) for share in _WAVE_SHARES})
 
+    def build(shard: pa.Table) -> pa.Table:
+        tree = BallTree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimensions))
+        wave = sum(shard["shard"][0].as_py() >= end for end in wave_ends)
+        return pa.table({"tree": [tree.to_bytes()], "wave": [wave]})
 
-def _usable(vectors: DataFrame, id_column: str) -> DataFrame:
-    """One stored row per id that has a complete vector; the greatest if it has several."""
-    is_complete = F.col(id_column).isNotNull() & F.forall("vector", lambda component: component.isNotNull())
-    by_id = vectors.where(is_complete).groupBy(F.col(id_column).cast("long").alias(id_column))
-    return materialize(by_id.agg(F.max(F.col("vector").cast("array<long>")).alias("vector")))
+    sharded = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    by_shard = sharded.repartition(parallelism(candidates.sparkSession), "shard").groupBy("shard")
+    trees = materialize(by_shard.applyInArrow(build, "tree binary, wave long"), ["wave"], _TREE_FILES)
+    return [trees.where(F.col("wave") == wave) for wave in range(len(wave_ends))]
+
+
+def _query_batches(queries: DataFrame, count: int, size: int) -> Iterator[pa.Table]:
+    """The queries by rank, so that no batch has more than ``size``, each sorted by id."""
+    if count:
+        ranked = over_slices(queries, {"rank": rank()}, order=[F.col("query_id")], row_id="query_id")
+        stored = materialize(ranked.withColumn("batch", F.expr(f"(rank - 1) div {size}")), ["batch"])
+        for batch in range(math.ceil(count / size)):
+            yield stored.where(F.col("batch") == batch).toArrow().sort_by("query_id")
+
+
+def _search_trees(
+    asked: Broadcast, floors: np.ndarray, k: int, rows: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    ids, vectors = asked.value
+    parts = [slice(first, first + _QUERIES_AT_ONCE) for first in range(0, len(ids), _QUERIES_AT_ONCE)]
+    groups = [Queries(ids[part], vectors[part], floors[part], k) for part in parts]
+    for packed in (value for batch in rows for value in batch["tree"]):
+        tree = BallTree.from_bytes(packed.as_py())
+        for queries in groups:
+            tree.search(queries)
+    for queries in groups:
+        found = queries.scores != NO_SCORE
+        columns = [np.repeat(queries.ids, found.sum(axis=1)), queries.hits[found], queries.scores[found]]
+        yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+
+
+def _best_of_batch(batch: pa.Table, waves: list[DataFrame], k: int, dimensions: int) -> DataFrame:
+    spark, ids = waves[0].sparkSession, batch["query_id"].to_numpy()
+    asked = spark.sparkContext.broadcast((ids, _matrix(batch["vector"], dimensions)))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    best = spark.sql(_NO_HITS)
+    for trees in waves:
+        floors, last = np.full(len(ids), NO_SCORE), best.where(F.col("rank") == k).toArrow()
+        floors[np.searchsorted(ids, last["query_id"].to_numpy())] = last["score"].to_numpy()
+        hits = trees.mapInArrow(partial(_search_trees, asked, floors, k), _HITS).unionByName(best.drop("rank"))
+        best = materialize(hits.select("query_id", place, "vec_id", "score").where(F.col("rank") <= k))
+    asked.destroy()
+    return best
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, *, shard_components: int = SHARD_COMPONENTS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    *,
+    shard_components: int = SHARD_COMPONENTS,
+    batch_components: int = BATCH_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Ties go to the smaller ``vec_id``. A query never finds the candidate with its own id, and gets all the others if
-    they are fewer than ``k``. Rows with a null id, vector or component take no part, repeated ids count once, a shorter
-    or empty vector is padded with zeros, and other columns are ignored.
-
-    :param queries: ``query_id`` and an integer ``vector``; see ``quantized``.
-    :param candidates: ``vec_id`` and an integer ``vector``.
-    :param shard_components: how many numbers a shard or a block of queries holds on average.
+    they are fewer than ``k``. Rows with a null id or vector, or a null or non-finite component, take no part. Repeated
+    ids count once, a shorter or empty vector is padded with zeros, an empty table on either side gives no rows, and
+    other columns are ignored. Finite components may be of any size; only a score that is to be returned must fit in
+    64 bits, or ``OverflowError`` is raised.
+
+    :param queries: ``query_id`` and a ``vector`` of whole numbers; see ``quantized``.
+    :param candidates: ``vec_id`` and such a ``vector``.
+    :param shard_components: how many numbers a shard holds on average.
+    :param batch_components: the most numbers that are broadcast at once. The trees are read once for each batch.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _usable(queries, "query_id"), _usable(candidates, "vec_id")
-    sizes = [df.agg(F.count("*"), F.max(F.size("vector"))).first() for df in (queries, candidates)]
-    dimensions = max(longest or 1 for _, longest in sizes)
-    blocks, shards = (max(math.ceil(rows * dimensions / shard_components), 1) for rows, _ in sizes)
-    queries = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
+    asking, offered = (df.agg(F.count("*"), F.max(F.size("vector"))).first() for df in (queries, candidates))
+    dimensions = max(asking[1] or 1, offered[1] or 1)
     prepare_workers()
-    trees, tasks = _shard_trees(candidates, shards, dimensions), parallelism(queries.sparkSession)
-
-    def tiles(df: DataFrame, other_key: str, values: range):
-        copies = df.withColumn(other_key, F.explode(F.sequence(F.lit(values[0]), F.lit(values[-1]))))
-        return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-    best = queries.sparkSession.sql("SELECT 0L AS query_id, 0 AS rank, 0L AS vec_id, 0L AS score WHERE false")
-    for wave in waves(shards, blocks, tasks):
-        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        searched = tiles(trees.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
-        asking = tiles(queries.join(floors, "query_id", "left"), "shard", wave)
-        search = partial(_search_shard, k, dimensions)
-        hits = searched.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score long")
-        ranked = hits.unionByName(best.drop("rank")).select("query_id", rank, "vec_id", "score")
-        best = materialize(ranked.where(F.col("rank") <= k))
+    waves = _waves_of_trees(candidates, max(math.ceil(offered[0] * dimensions / shard_components), 1), dimensions)
+    best = queries.sparkSession.sql(_NO_HITS)
+    for batch in _query_batches(queries, asking[0], max(batch_components // dimensions, 1)):
+        best = best.unionByName(_best_of_batch(batch, waves, k, dimensions))
+    if hit := best.where(F.abs("score") == OUT_OF_RANGE).first():
+        raise OverflowError(f"the score of query {hit.query_id} with vector {hit.vec_id} does not fit in 64 bits")
     return best
