@@ -2,12 +2,16 @@
 
 import random
 import re
+from collections import Counter
+
+import pytest
 
 from tests.llm.corpus import assert_matches_statement, documents, with_clashing_columns, write_corpus
-from tests.support import executed_plan, frame, in_order, rows_of, sample_folder
+from tests.support import executed_plan, frame, in_order, rows_of, rows_read, sample_folder
+from tillbook.llm import phrase_index
 from tillbook.llm.decontamination import contamination, drop_contaminated
 from tillbook.llm.phrase_index import PhraseIndex
-from tillbook.llm.queries import benchmark_overlap
+from tillbook.llm.queries import benchmark_overlap, read_table
 from tillbook.llm.queries_sql import BENCHMARK_OVERLAP
 
 ITEMS = "item_id long, text string"
@@ -46,6 +50,32 @@ def test_exact_and_proximity_matches_from_a_stored_index(spark, tmp_path):
     assert sorted(rows_of(near, "doc_id")) == [(0,), (0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize(("slop", "pushed_terms"), [(0, 100), (1, 0), (2, 100)])
+def test_matches_equal_a_scan_of_every_position(spark, monkeypatch, slop, pushed_terms):
+    rng, vocabulary = random.Random(slop), "aaaabbbccdefg"
+    texts = [rng.choices(vocabulary, k=rng.randrange(40)) for _ in range(50)]
+    phrases = [rng.choices(vocabulary + "z", k=rng.randrange(6)) for _ in range(60)]
+    counts, expected = Counter(word for text in texts for word in text), []
+    for number, phrase in enumerate(phrases):
+        for doc_id, text in enumerate(texts if phrase else []):
+            anchor, word_at = phrase.index(min(phrase, key=counts.__getitem__)), dict(enumerate(text))
+            for start in (position - anchor for position, word in enumerate(text) if word == phrase[anchor]):
+                reaches = [range(start + offset - slop, start + offset + slop + 1) for offset in range(len(phrase))]
+                if all(word in map(word_at.get, reach) for word, reach in zip(phrase, reaches)):
+                    expected.append((number, doc_id, start))
+    monkeypatch.setattr(phrase_index, "MOST_PUSHED_TERMS", pushed_terms)
+    index = PhraseIndex.build(documents(spark, map(" ".join, texts)), group_postings=50)
+    found = index.search(frame(spark, "phrase long, words array<string>", enumerate(phrases)), slop)
+    assert sorted(rows_of(found.join(index.documents, "doc"), "phrase", "doc_id", "start")) == expected
+
+
+def test_a_search_reads_a_small_part_of_the_index(spark):
+    folder = sample_folder("sf0.01")
+    index = PhraseIndex.build(read_table(spark, folder, "documents"), group_postings=500)
+    items = read_table(spark, folder, "benchmark").where("item_id < 5")
+    assert rows_read(spark, lambda: rows_of(contamination(index, items))) < index.postings.count() / 3
+
+
 def test_ten_words_contaminate_and_nine_do_not(spark):
     words = [f"w{n}" for n in range(14)]
     texts = [" ".join(words[2:12]), " ".join(words[2:11]), None]
@@ -54,6 +84,7 @@ def test_ten_words_contaminate_and_nine_do_not(spark):
     assert kept.columns == docs.columns and sorted(rows_of(kept, "doc_id")) == [(1,), (2,)]
 
 
-def test_an_empty_benchmark(spark):
+def test_an_empty_benchmark_and_no_documents(spark):
+    assert rows_of(contamination(PhraseIndex.build(documents(spark, [])), frame(spark, ITEMS, [(1, "a b")]))) == []
     report = contamination(PhraseIndex.build(documents(spark, ["two words"])), frame(spark, ITEMS, []))
     assert rows_of(report) == [(0, 2, 0, [], [], False)]

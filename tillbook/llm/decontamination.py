@@ -30,7 +30,8 @@ def contamination(
     in any occurrence of a window. ``spans`` are the stretches of hit words, as ``start`` and exclusive ``end``, and
     ``item_ids`` are the items with a window in the document, each once, as sorted strings.
 
-    Null and empty texts have no words on either side, so they never match. Each document row gets its own result row.
+    Null and empty texts have no words on either side, so they never match, and texts may be of any length. Each
+    document row gets its own result row, so no documents give no rows; no items leave every document clean.
     Item rows with one id count as one item, a null id is the empty string, and other columns are ignored.
 
     :param items: the benchmark, as ``item_id`` and ``text``.
@@ -40,12 +41,10 @@ def contamination(
     phrases = windows.select("phrase", "words").distinct()
     matches, limit = index.search(phrases, slop), side_table_bytes(items)
 
-    lengths = materialize(phrases.select("phrase", F.size("words").alias("length")))
-    placed = lookup(matches, lengths, "phrase", broadcast_bytes=limit)
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        placed.withColumn("end", F.col("start") + F.col("length"))
+        matches.withColumn("end", F.col("start") + F.col("length"))
         .withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
         .withColumn("span", F.sum("opens").over(in_order))
         .groupBy("doc", "span")
@@ -64,7 +63,7 @@ def contamination(
             F.least(span["end"], "n_words").alias("end"),
         ),
     )
-    report = index.documents().join(spans, "doc", "left").join(item_ids, "doc", "left").withColumn("spans", clipped)
+    report = index.documents.join(spans, "doc", "left").join(item_ids, "doc", "left").withColumn("spans", clipped)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return report.select(
         "doc_id",

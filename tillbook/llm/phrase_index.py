@@ -1,28 +1,35 @@
 """A distributed positional inverted index, with exact phrase and proximity search.
 
-The postings are stored where they are made, partitioned by document, so building the index needs no shuffle and no
-frequent term is ever gathered. A search intersects lists after subtracting each term's offset in the phrase. It starts
-from the rarest two, and reads the long lists of frequent terms only for the documents that are left.
-Everything here is built from Spark's own functions.
+The index is sharded by document, so building it shuffles no posting and no frequent term is ever gathered. Within a
+shard the postings are sorted by term and stored in small row groups, of which a search reads only those that hold its
+terms. A stored dictionary tells which two terms of each phrase are the rarest. Their lists are intersected at the
+distance that the phrase gives them, and the few places that remain are confirmed against the stored words, so the
+long lists of frequent terms stay unread. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import ascii_lower, text_or_empty
-from tillbook.llm.documents import side_table, side_table_bytes
+from tillbook.llm.columns import ascii_lower, once, text_or_empty
+from tillbook.llm.documents import join_to_documents, side_table_bytes
 from tillbook.operators.joins import lookup
 from tillbook.storage.scratch import materialize, output_folder
 
+GROUP_POSTINGS = 2**16
+# Up to this many terms are named to Parquet. More would be found in nearly every row group, and are joined instead.
+MOST_PUSHED_TERMS = 20_000
+
 # Words are runs of digits, lower-case ASCII letters and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Every document ends with a posting of this term, which no word equals. It records the length and the id.
-_END = ""
-_POSTINGS = "term string, doc bigint, position int, doc_id bigint"
+_TABLES = {
+    "documents": "doc bigint, doc_id bigint, n_words bigint, words string",
+    "postings": "term bigint, doc bigint, position int",
+    "dictionary": "term bigint, count bigint",
+}
 
 
 def words(text: Column | str) -> Column:
@@ -30,75 +37,136 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(ascii_lower(text_or_empty(text)), F.lit(_WORD), 0)
 
 
+def _term(word: str) -> Column:
+    """A word's length above its hash. Frequent words are short, so sorting keeps their lists away from rare ones."""
+    length = F.least(F.octet_length(word), F.lit(15)).cast("long")
+    return (F.shiftleft(length, 48) + F.shiftrightunsigned(F.xxhash64(word), 16)).alias("term")
+
+
+def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return spark.read.schema(_TABLES[table]).parquet(f"{path}/{table}")
+
+
+def _lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a table that is derived from the phrases: broadcast if it is small enough, and otherwise salted."""
+    return lookup(rows, materialize(table), on, how, broadcast_bytes=side_table_bytes(rows))
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Stored postings: a ``term`` at a ``position`` of the row numbered ``doc``."""
+    """The three stored tables of an index.
+
+    :ivar documents: every indexed row's number ``doc``, its ``doc_id``, ``n_words`` and its ``words`` between spaces.
+    :ivar postings: a ``term`` at a ``position`` of a ``doc``.
+    :ivar dictionary: each ``term`` with the ``count`` of its postings.
+    """
 
+    documents: DataFrame
     postings: DataFrame
+    dictionary: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None) -> PhraseIndex:
+    def build(cls, docs: DataFrame, path: str | None = None, *, group_postings: int = GROUP_POSTINGS) -> PhraseIndex:
         """Index every word of each row of ``doc_id`` and ``text``, at ``path`` or in scratch space.
 
-        Rows are numbered by the index, so repeated rows, repeated ids and null ids all stay apart.
+        Rows are numbered by the index, so repeated rows, repeated ids and null ids all stay apart. Null and empty
+        texts have no words, a text may be of any length, no rows give an empty index, and other columns are ignored.
+
+        :param group_postings: the size of a row group, which is the least that a search can read.
         """
-        numbered = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("doc"))
-        terms = F.posexplode(F.array_append(words("text"), _END)).alias("position", "term")
-        postings = numbered.select("doc", "doc_id", terms).select(
-            "term", "doc", "position", F.when(F.col("term") == _END, F.col("doc_id")).alias("doc_id")
-        )
-        folder = output_folder(docs.sparkSession, path)
-        folder.publish(postings.write.option("compression", "zstd").parquet)
-        return cls.open(docs.sparkSession, folder.path)
+        spark, folder = docs.sparkSession, output_folder(docs.sparkSession, path)
+
+        def stored_form(found: Column) -> Column:
+            return F.struct(F.size(found).cast("long").alias("n_words"), F.array_join(found, " ").alias("words"))
+
+        def write(staged: str) -> None:
+            number, worded = F.monotonically_increasing_id().alias("doc"), F.array(once(words("text"), stored_form))
+            docs.select(number, F.col("doc_id").cast("long"), F.inline(worded)).write.parquet(f"{staged}/documents")
+            placed = F.posexplode(F.split("words", " ")).alias("position", "word")
+            spelled = _read(spark, staged, "documents").where(F.col("n_words") > 0).select("doc", placed)
+            layout = {
+                "compression": "zstd",
+                "parquet.block.row.count.limit": group_postings,
+                "parquet.enable.dictionary#position": False,
+            }
+            postings = spelled.select(_term("word"), "doc", "position").sortWithinPartitions("term")
+            postings.write.options(**layout).parquet(f"{staged}/postings")
+            _read(spark, staged, "postings").groupBy("term").count().write.parquet(f"{staged}/dictionary")
+
+        folder.publish(write)
+        return cls.open(spark, folder.path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:
-        return cls(spark.read.schema(_POSTINGS).parquet(path))
-
-    def documents(self) -> DataFrame:
-        """``doc``, ``doc_id`` and ``n_words`` of every indexed row."""
-        ends = self.postings.where(F.col("term") == _END)
-        return ends.select("doc", "doc_id", F.col("position").cast("long").alias("n_words"))
-
-    def _lists(self, terms: DataFrame, how: str = "left_semi") -> DataFrame:
-        """The postings of the given terms. If these are too many to broadcast, frequent terms are salted."""
-        postings, limit = self.postings.drop("doc_id"), side_table_bytes(terms)
-        return lookup(postings, materialize(terms.distinct()), "term", how, broadcast_bytes=limit)
-
-    def _ranked_terms(self, phrases: DataFrame) -> DataFrame:
-        """Each word of each phrase with its ``offset`` and its ``rarity``, which is 1 for the shortest list."""
-        terms = phrases.select("phrase", F.posexplode("words").alias("offset", "term"))
-        lengths = materialize(self._lists(terms.select("term")).groupBy("term").count())
-        measured = lookup(terms, lengths, "term", "left", broadcast_bytes=side_table_bytes(terms))
-        rarity = F.row_number().over(Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset"))
-        return materialize(measured.select("phrase", "offset", "term", rarity.alias("rarity")))
-
-    @staticmethod
-    def _intersect(candidates: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
-        """The candidates for which the ``lists`` have every one of their phrase's ``terms`` in its place."""
-        limit = side_table_bytes(terms)
-        needed = lookup(candidates, terms.drop("rarity"), "phrase", "left", broadcast_bytes=limit)
-        place = F.col("start") + F.col("offset")
-        probes = needed.withColumn("position", F.explode_outer(F.sequence(place - slop, place + slop)))
-        answered = probes.join(lists.withColumn("is_there", F.lit(True)), ["doc", "position", "term"], "left")
-        # The phrase of a candidate without a term here has no further words.
-        is_met = F.bool_or(F.col("is_there").isNotNull() | F.col("offset").isNull()).alias("is_met")
-        by_term = answered.repartition("doc", "start").groupBy(*candidates.columns, "offset").agg(is_met)
-        complete = by_term.groupBy(*candidates.columns).agg(F.bool_and("is_met").alias("is_met"))
-        return materialize(complete.where("is_met").drop("is_met"))
+        return cls(*[_read(spark, path, table) for table in _TABLES])
+
+    def lists(self, terms: DataFrame) -> DataFrame:
+        """The postings of each distinct ``term``, in one scan that skips the row groups without any of them."""
+        named = terms.limit(MOST_PUSHED_TERMS + 1).toArrow()["term"].to_pylist()
+        if not 0 < len(named) <= MOST_PUSHED_TERMS:
+            return _lookup(self.postings, terms, "term", "left_semi")
+        return self.postings.where(f"term IN ({', '.join(f'{term}L' for term in named)})")
+
+    def _seeds(self, phrases: DataFrame) -> DataFrame:
+        """Each phrase's rarest term as ``anchor`` at its ``offset``, and the next rarest as ``partner``, ``gap`` later.
+
+        A lone word is its own partner. A phrase with a word that the index lacks has no seed.
+        """
+        spelled = phrases.select("phrase", F.posexplode("words").alias("offset", "word"))
+        terms = materialize(spelled.select("phrase", "offset", _term("word")))
+        counts = _lookup(self.dictionary, terms.select("term").distinct(), "term", "left_semi")
+        by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms")
+        ranked = _lookup(terms, counts, "term", "left").groupBy("phrase").agg(by_rarity)
+        anchor = F.get("terms", 0)
+        partner = F.coalesce(F.get("terms", 1), anchor)
+        columns = anchor["term"], anchor["offset"], partner["term"], partner["offset"] - anchor["offset"]
+        seeds = ranked.where(anchor["count"].isNotNull()).select("phrase", *columns)
+        return materialize(seeds.toDF("phrase", "anchor", "offset", "partner", "gap"))
+
+    def candidates(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+        """The ``phrase``, ``doc`` and ``start`` of every place where a phrase's two rarest terms stand as they should.
+
+        Phrases that overlap share their anchor, and an anchor's list is shifted once for each gap, not for each phrase.
+        """
+        seeds = self._seeds(phrases)
+        lists = materialize(self.lists(seeds.select(F.explode(F.array("anchor", "partner")).alias("term")).distinct()))
+        anchors = _lookup(lists.toDF("anchor", "doc", "at"), seeds.select("anchor", "gap").distinct(), "anchor")
+        place = F.col("at") + F.col("gap")
+        shifted = anchors.withColumn("position", F.explode(F.sequence(place - slop, place + slop)))
+        pairs = materialize(shifted.join(lists.withColumnRenamed("term", "partner"), ["doc", "position"]))
+        seeded = _lookup(pairs, seeds, ["anchor", "gap", "partner"])
+        return seeded.select("phrase", "doc", (F.col("at") - F.col("offset")).alias("start")).distinct()
+
+    def _passages(self, places: DataFrame, slop: int) -> DataFrame:
+        """Add each place's ``passage``: its words and ``slop`` more on both sides, with nulls beyond the text."""
+        numbered = self.documents.select(F.col("doc").alias("doc_id"), "words")
+        texts = join_to_documents(numbered, places.select(F.col("doc").alias("key")).distinct(), "inner")
+        by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("phrase", "start", "length")).alias("places"))
+
+        def quoted(all_words: Column, place: Column) -> Column:
+            positions = F.sequence(place["start"] - slop, place["start"] + place["length"] - 1 + slop)
+            return place.withField("passage", F.transform(positions, lambda position: F.get(all_words, position)))
+
+        passages = once(F.split("words", " "), lambda split: F.transform("places", lambda place: quoted(split, place)))
+        with_words = by_doc.join(texts.select(F.col("key").alias("doc"), "record.words"), "doc")
+        return with_words.select("doc", F.inline(passages))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Every occurrence of every phrase: ``phrase``, ``doc`` and the word position ``start``.
+        """Every occurrence of every phrase: ``phrase``, ``doc``, the word position ``start`` and the ``length``.
 
         :param phrases: a unique, non-null ``phrase`` id with its array of ``words``. One without words occurs nowhere.
         :param slop: 0 for exact phrases. Otherwise each word may stand this many positions away from the place that
-            the phrase's rarest word gives it, and ``start`` is where that word puts the beginning.
+            the phrase's rarest word gives it, the first of equally rare ones, and ``start`` is where that word puts
+            the beginning.
         """
-        terms, rarity = self._ranked_terms(phrases), F.col("rarity")
-        anchored = self._lists(terms.where(rarity == 1), "inner")
-        candidates = materialize(anchored.select("phrase", "doc", (F.col("position") - F.col("offset")).alias("start")))
-        second, others = terms.where(rarity == 2), terms.where(rarity > 2)
-        candidates = self._intersect(candidates, second, self._lists(second.select("term")), slop)
-        remaining = side_table(candidates.select("doc").distinct())
-        lists = self._lists(others.select("term")).join(remaining, "doc", "left_semi")
-        return self._intersect(candidates, others, lists, slop)
+        phrases = materialize(phrases.select("phrase", "words"))
+        lengths = phrases.select("phrase", F.size("words").alias("length"))
+        places = materialize(_lookup(self.candidates(phrases, slop), lengths, "phrase"))
+
+        def is_in_reach(word: Column, offset: Column) -> Column:
+            return F.array_contains(F.slice("passage", offset + 1, 2 * slop + 1), word)
+
+        limit = side_table_bytes(phrases)
+        compared = lookup(self._passages(places, slop), phrases, "phrase", keys_like=places, broadcast_bytes=limit)
+        confirmed = compared.where(F.forall(F.transform("words", is_in_reach), lambda is_met: is_met))
+        return materialize(confirmed.select("phrase", "doc", "start", "length"))
