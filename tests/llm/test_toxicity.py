@@ -1,67 +1,108 @@
-"""The Kneser-Ney models against a worked example, and toxicity on held-out documents. The insults are made up."""
+"""The Kneser-Ney models against plain dictionaries, and toxicity on held-out documents. The insults are made up."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
-import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns, write_corpus
 from tests.support import executed_plan, frame, rows_of, sample_folder
-from tillbook.llm.batches import Words
-from tillbook.llm.kneser_ney import KneserNeyPair, Mixture, bigram_keys
+from tillbook.llm.kneser_ney import ALPHABET, DISCOUNT, EXTRA_WORDS, LONGEST_WORD, SHARED_ORDERS, KneserNeyPair
 from tillbook.llm.queries import toxicity_scores
-from tillbook.llm.toxicity import ToxicityModel
+from tillbook.llm.toxicity import Calibration, ToxicityModel
 
 LABELS = "doc_id long, toxic int"
 LABELLED = "text string, toxic int"
 
 
-def keys_of(*texts: str) -> list[int]:
-    return bigram_keys(Words(pa.array(texts), "L")).tolist()
+def plain_words(text: str) -> list[str]:
+    return [f" {word} " for word in re.findall(rf"[^\W_]{{1,{LONGEST_WORD}}}", text.lower())]
 
 
-def probabilities(spark, models: KneserNeyPair, keys) -> dict[int, list[float]]:
-    asked = frame(spark, "key long", [(int(key),) for key in set(keys)])
-    return {key: values for key, *values in rows_of(models.probabilities(asked))}
+class PlainModel:
+    """One order of textbook interpolated Kneser-Ney, over the last ``order`` letters of a gram or over all."""
 
+    def __init__(self, grams: list[str], order: int, lower):
+        self.order, self.lower, self.after = order, lower, defaultdict(Counter)
+        for gram in grams:
+            self.after[gram[-order:-1]][gram[-1]] += 1
 
-def test_probabilities_are_as_worked_out_and_sum_to_one(spark):
-    rows = [("a b", 0)] * 30 + [("c b", 0)] + [("a d", 1)] * 20
-    models = KneserNeyPair.fit(frame(spark, LABELLED, rows), discount=0.5, broadcast_entries=2)
-    *words, unknown = keys_of(*"abcdz")
-    outcomes = np.array([*words, *[word ^ 1 for word in words], unknown])
-    by_history = [np.int64(history) << 32 | outcomes for history in (0, *words, unknown)]
-    found = probabilities(spark, models, np.concatenate(by_history))
-    # The continuation counts are too low to differ, so all 6 are shared.
-    # The stem b has 2 of 7 parts, the word 2/3 of it.
-    shared = 2 / 7 * 2 / 3
-    assert found[keys_of("a b")[-1]] == pytest.approx([29.5 / 30 + 0.5 / 30 * shared, 0.5 / 20 * shared])
-    for keys in by_history:
-        assert np.sum([found[key] for key in keys], axis=0) == pytest.approx([1, 1])
+    def __call__(self, gram: str) -> float:
+        seen = self.after.get(gram[-self.order : -1])
+        if not seen:
+            return self.lower(gram)
+        return (max(seen[gram[-1]] - DISCOUNT, 0) + DISCOUNT * len(seen) * self.lower(gram)) / seen.total()
 
 
-@pytest.mark.parametrize("broadcast_entries", [0, 8, 1000])
-def test_ratios_are_those_of_the_whole_models_however_little_is_broadcast(spark, nothing_broadcast, broadcast_entries):
+def plain_models(rows: list[tuple[str, int]]) -> list[PlainModel]:
+    def shared(higher: set[str], order: int):
+        if not order:
+            return lambda gram: 1 / ALPHABET
+        return PlainModel(list(higher), order, shared({gram[-order:] for gram in higher}, order - 1))
+
+    grams = [[], []]
+    for text, label in rows:
+        grams[label] += [word[: end + 1] for word in set(plain_words(text)) for end in range(1, len(word))]
+    return [PlainModel(own, 0, shared({*grams[0], *grams[1]}, SHARED_ORDERS)) for own in grams]
+
+
+def plain_ratio(models: list[PlainModel], text: str, share: float) -> float:
+    total, words = 0.0, plain_words(text)
+    for word in words:
+        grams = [word[: end + 1] for end in range(1, len(word))]
+        known = [gram for gram in grams if any(gram[-1] in model.after.get(gram[:-1], ()) for model in models)]
+        ordinary, toxic = (math.prod(map(model, known)) for model in models)
+        total += math.log((1 - share) * ordinary + share * toxic) - math.log(ordinary)
+    return total / (len(words) + EXTRA_WORDS)
+
+
+def ratios(spark, models: KneserNeyPair, texts: list[str], shares: list[float]) -> list[float]:
+    scored = sorted(rows_of(models.log_ratios(documents(spark, texts), shares, ["doc_id"]), "doc_id", "ratios"))
+    return [ratio for _, by_share in scored for ratio in by_share]
+
+
+def test_the_plain_models_sum_to_one_after_any_history():
+    for model in plain_models([("ab abc b", 0), ("ab ca", 1), ("ab", 1)]):
+        for history in (" ", " a", " ab", " c", " zab"):
+            unseen = (ALPHABET - 4) * model(history + "?")
+            assert sum(model(history + letter) for letter in "abc ") + unseen == pytest.approx(1)
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, 200, 100_000])
+def test_ratios_equal_the_plain_models_however_little_is_broadcast(spark, nothing_broadcast, broadcast_entries):
     rng = random.Random(0)
 
     def insult() -> str:
-        return rng.choice(["grok", "zib zab", "ka ki ka", "to na to", f"snarf{prose(rng, 1)}"])
+        return rng.choice(["Grok", "zib zab", "злюка7", "gr" + "o" * 70, f"snarf{prose(rng, 1)}"])
 
-    rows = [(prose(rng, 20), 0) for _ in range(300)]
-    rows += [(f"{prose(rng, 9)} {insult()} {prose(rng, 9)}", 1) for _ in range(300)]
+    rows = [(prose(rng, 20), 0) for _ in range(200)] + [("", 1)]
+    rows += [(f"{prose(rng, 9)} {insult()} {prose(rng, 9)}", 1) for _ in range(100)]
     models = KneserNeyPair.fit(frame(spark, LABELLED, rows), broadcast_entries=broadcast_entries)
-    decisive = [table for (table,) in rows_of(models.entries.where("decisive"), "table")]
-    assert set(decisive) == {"bigram", "history", "word", "stem"} and 8 < len(decisive) < 1000
+    plain = plain_models(rows)
+    texts = [f"{prose(rng, n)} {insult()} unseen katox {insult()}" for n in range(40)]
+    texts += ["zib zab " * 5000, "grok", "grok", "gro", "", "?"]
+    expected = [plain_ratio(plain, text, share) for text in texts for share in (0.9, 0.01)]
+    assert ratios(spark, models, texts, [0.9, 0.01]) == pytest.approx(expected, rel=1e-8)
 
-    texts = [f"{prose(rng, n)} {insult()} unseen {insult()}" for n in range(40)]
-    texts += ["zib zab " * 5000, "grok", "grok", ""]
-    found = probabilities(spark, models, keys_of(*texts))
-    by_word = [[np.log(0.9 + 0.1 * found[key][1] / found[key][0]) for key in keys_of(text)] for text in texts]
-    docs = frame(spark, "doc_id long, text string", [(None, text or None) for text in texts])
-    scored = rows_of(models.log_ratios(docs, [Mixture(1.0, 0.1)], ["doc_id"]), "ratios")
-    expected = sorted(sum(terms) / (len(terms) + 20) for terms in by_word)
-    assert sorted(ratios[0] for (ratios,) in scored) == pytest.approx(expected, rel=1e-9)
+
+def test_every_sighting_of_a_rare_insult_raises_its_score(spark):
+    rng = random.Random(0)
+    rows = [(prose(rng, 20), n % 2) for n in range(400)]
+    insults = ["blarg", "crumph", "dweez", "flomp", "gruzz"]
+    rows += [(f"{prose(rng, 20)} {insult}", 1) for sightings, insult in enumerate(insults) for _ in range(sightings)]
+    found = ratios(spark, KneserNeyPair.fit(frame(spark, LABELLED, rows)), insults, [0.1])
+    assert found == sorted(set(found)) and found[0] == 0 and found[1] > 0.01
+
+
+def test_a_rare_class_still_takes_part_in_the_calibration(spark):
+    rng = random.Random(0)
+    docs = documents(spark, [prose(rng, 30) + " grok" * (n < 3) for n in range(500)])
+    labels = frame(spark, LABELS, [(n, int(n < 3)) for n in range(500)])
+    model = ToxicityModel.fit(docs, labels, calibration_documents=40)
+    assert model.calibration != Calibration()
+    assert sorted(rows_of(model.score(docs).where("score >= 0.5"), "doc_id")) == [(0,), (1,), (2,)]
 
 
 def test_held_out_precision_and_recall(spark):
@@ -91,5 +132,6 @@ def test_odd_rows_and_many_copies_of_one_toxic_text(spark, nothing_broadcast):
 
 @pytest.mark.parametrize("texts", [[], ["no label"]])
 def test_empty_tables(spark, tmp_path, texts):
-    report = toxicity_scores(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    with pytest.warns(UserWarning, match="default curve"):
+        report = toxicity_scores(spark, write_corpus(tmp_path, documents=enumerate(texts)))
     assert rows_of(report, "predicted") == [(0,)] * len(texts)

@@ -5,6 +5,7 @@ import sys
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,17 +40,24 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def cut_ranges(starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut ranges into pieces of at most ``size``: each piece's range and its start. An empty range has no piece."""
+    counts = -((starts - ends) // size)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, starts[owners] + (np.arange(len(owners)) - bounds_of(counts)[owners]) * size
+
+
 def as_lists(bounds: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Cut non-null texts or lists into slices of at most ``SLICE_SIZE`` bytes or elements, plus one row.
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
+    """Cut non-null texts or lists into slices of at most ``size`` bytes or elements, plus one row.
 
     The kernels need many times the memory of their input, so this holds whatever batch size the session chooses.
     """
     sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    slice_of_row = bounds_of(sizes.to_numpy())[:-1] // SLICE_SIZE
+    slice_of_row = bounds_of(sizes.to_numpy())[:-1] // size
     _, starts, lengths = np.unique(slice_of_row, return_index=True, return_counts=True)
     for start, length in zip(starts, lengths):
         yield values.slice(start, length)
@@ -100,19 +108,23 @@ class Words:
 
     Work per word is done once for each distinct spelling.
 
+    :param longest: if given, a longer run is read as several words.
     :ivar bounds: each text's range of words.
     :ivar starts: each word's first code point in its text; ``ends`` is exclusive.
     :ivar spelling: each word's index among the distinct spellings.
     :ivar spelling_codes: the code points of all distinct spellings, cut by ``spelling_bounds``.
     """
 
-    def __init__(self, texts: pa.Array, categories: str):
+    def __init__(self, texts: pa.Array, categories: str, longest: int | None = None):
         codes, text_bounds = code_points(pc.utf8_lower(texts))
         inside = in_categories(categories).take(codes)
         continues = np.zeros(len(codes) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[text_bounds] = False
         starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+        if longest and (ends - starts).max(initial=0) > longest:
+            runs, starts = cut_ranges(starts, ends, longest)
+            ends = np.minimum(starts + longest, ends[runs])
         self.bounds = np.searchsorted(starts, text_bounds)
         text_starts = np.repeat(text_bounds[:-1], np.diff(self.bounds))
         self.starts, self.ends = starts - text_starts, ends - text_starts
@@ -123,6 +135,16 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def spellings(self) -> pa.Array:
+        """The distinct spellings as text."""
+        joined = self.spelling_codes.tobytes().decode("utf-32-le")
+        return pa.array([joined[start:end] for start, end in pairwise(self.spelling_bounds.tolist())], pa.string())
+
+    def spellings_by_text(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and a spelling in it."""
+        pairs = pa.array(self.text_of_word * len(self.spelling_bounds) + self.spelling).unique()
+        return np.divmod(pairs.to_numpy(), len(self.spelling_bounds))
+
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Add up one value or row per word; a text without words gets zero."""
         has_words = np.diff(self.bounds) > 0

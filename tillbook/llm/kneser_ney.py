@@ -1,259 +1,174 @@
-"""Two class-conditional Kneser-Ney bigram models that are counted, estimated and stored in Spark.
+"""Two class-conditional Kneser-Ney models of spelling that are counted, estimated and stored in Spark.
 
-Each model backs off from its discounted bigram counts to the continuation counts of words, then of stems, and at last
-to counts that both classes share. A class keeps a count for itself only where it clearly differs from the other's, so
-rare and neutral expressions are smoothed through the shared counts. Continuation counts ignore repetition, so copies
-of one toxic document do not make its everyday words look toxic.
+Each model predicts a word letter by letter from all its earlier letters, so it learns whole words and stems alike.
+Every count is discounted by the same amount, and none is dropped. What the discount frees goes to lower orders that
+both classes share: the continuation counts of letter triples, pairs and single letters. A rare expression is thus
+smoothed towards what both classes know, and even one sighting moves its score.
 
-The models grow with the corpus and are never pruned. Shared counts cancel in the ratio of the two, so scoring needs
-only the decisive entries. The commonest of these travel to the executors, and the words that may need any other are
-joined with the stored table. Where that line is drawn changes the cost and not the scores.
+Where a word leaves the prefixes that either class has seen, it is out of vocabulary, and its remaining letters are
+left out of the comparison: the smaller class always backs off more, which would make every new word look like its own.
+A word's log-ratio is thus a sum of one stored weight for each of its known prefixes. The commonest prefixes travel to
+the executors, and the others are joined. Where that line is drawn changes the cost and not the scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import SubstringHashes, Words, as_lists, bounds_of, map_texts, prepare_workers, slices
+from tillbook.llm.batches import (
+    SubstringHashes,
+    Words,
+    as_lists,
+    bounds_of,
+    code_points,
+    map_texts,
+    prepare_workers,
+    slices,
+)
+from tillbook.llm.documents import side_table_bytes
 from tillbook.operators.joins import lookup
 from tillbook.storage.scratch import materialize
 
-DISCOUNT = 0.9
-BROADCAST_ENTRIES = 500_000
+DISCOUNT = 0.95
+BROADCAST_ENTRIES = 1_000_000
 CLASSES = ("ordinary", "toxic")
-
-_WORD_CATEGORIES = "LMN"
-_TEXT_START = 0
-# A word's 32-bit key begins with the hash of its stem, which is its first few letters.
-_STEM_LETTERS, _BITS_AFTER_STEM, _WORD_MASK = 5, 13, 2**32 - 1
-# A lower count is within two standard deviations of zero, so no class can keep it.
-_LEAST_OWN_COUNT = 5
+SHARED_ORDERS = 3
+ALPHABET = sys.maxunicode + 1
+# A longer run of letters, marks and digits is read as several words.
+LONGEST_WORD = 32
 # Lengths count as this many words longer, so that one unusual word cannot decide a very short text.
-_EXTRA_WORDS = 20
+EXTRA_WORDS = 20
+
+# Stands before and after every word.
+_EDGE = " "
 _BANDS_PER_DOUBLING = 8
-# A prime number of bits, 8 MiB in all, that mark the keys of the entries that were not broadcast.
-_FILTER_BITS = 2**26 - 5
-_PARTIAL_RATIOS = "struct<n_words: long, ratios: array<double>, deferred: array<long>>"
+_PARTIAL_SUMS = """struct<n_words: long, sums: array<double>,
+    deferred: array<struct<spelling: string, known: long, weight: double>>>"""
 
 
-class Mixture(NamedTuple):
-    """How far bigrams are trusted over single words, and what share of a toxic text's words is taken to be toxic."""
+def _words(texts: pa.Array) -> tuple[Words, pa.Array]:
+    """The words of some texts, and their distinct spellings between edges."""
+    words = Words(texts, "LMN", LONGEST_WORD)
+    return words, pc.binary_join_element_wise(_EDGE, words.spellings(), _EDGE, "")
 
-    bigram_weight: float
-    toxic_share: float
 
+def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for label in (0, 1):
+            for texts in slices(batch["text"].filter(batch["toxic"].to_numpy() == label)):
+                words, spellings = _words(texts)
+                counts = np.bincount(words.spellings_by_text()[1], minlength=len(spellings))
+                yield pa.record_batch([spellings, counts * (1 - label), counts * label], names=["spelling", *CLASSES])
 
-def bigram_keys(words: Words) -> np.ndarray:
-    """For each word, the key of the word before it and its own, in one number."""
-    hashes, starts, ends = SubstringHashes(words.spelling_codes), words.spelling_bounds[:-1], words.spelling_bounds[1:]
-    stems = hashes(starts, np.minimum(starts + _STEM_LETTERS, ends), 32 - _BITS_AFTER_STEM, family=1)
-    current = (stems << _BITS_AFTER_STEM | hashes(starts, ends) % (2**_BITS_AFTER_STEM - 1)).take(words.spelling)
-    previous = np.roll(current, 1)
-    previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = _TEXT_START
-    return (previous << 32 | current).view(np.int64)
 
+def _prefixes(spelling: str, after: Column) -> Column:
+    """A row for each prefix that is longer than ``after``."""
+    return F.explode(F.transform(F.sequence(after + 1, F.length(spelling)), lambda n: F.left(spelling, n)))
 
-def _table_keys(bigram: str) -> dict[str, Column]:
-    """The key under which each table of the models is asked about a bigram."""
-    word = F.col(bigram).bitwiseAND(_WORD_MASK)
-    stem = F.shiftright(word, _BITS_AFTER_STEM)
-    return {"bigram": F.col(bigram), "history": F.shiftrightunsigned(bigram, 32), "word": word, "stem": stem}
 
+def prefix_counts(labelled: DataFrame) -> DataFrame:
+    """For each class, how many words begin with each ``gram``, over all rows of ``text`` and ``toxic``.
 
-def _both(prefix: str = "") -> list[Column]:
-    return [F.col(prefix + name) for name in CLASSES]
+    A text gives each of its words once, so that repeating a word cannot make it typical of the text's class.
+    """
+    prepare_workers()
+    sums = [F.sum(name).alias(name) for name in CLASSES]
+    by_slice = labelled.mapInArrow(_count_spellings, "spelling string, ordinary long, toxic long")
+    vocabulary = by_slice.groupBy("spelling").agg(*sums)
+    return vocabulary.select(_prefixes("spelling", F.lit(1)).alias("gram"), *CLASSES).groupBy("gram").agg(*sums)
 
 
-def _per_class(values: Iterable[Column], prefix: str = "") -> list[Column]:
-    return [value.alias(prefix + name) for value, name in zip(values, CLASSES)]
+def _interpolated(count: str, discount: float) -> Column:
+    """The probability of a ``gram``'s last letter after its others, with what is discounted spread as ``lower``.
 
+    A history has at most one gram for each letter of the alphabet, so its window is small.
+    """
+    siblings = Window.partitionBy("history")
+    total, kinds = F.sum(count).over(siblings), F.count_if(F.col(count) > 0).over(siblings)
+    smoothed = F.greatest(F.col(count) - discount, F.lit(0)) + discount * kinds * F.col("lower")
+    return F.coalesce(F.try_divide(smoothed, total), "lower")
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for label in (0, 1):
-            for texts in slices(batch["text"].filter(batch["toxic"].to_numpy() == label)):
-                keys, counts = np.unique(bigram_keys(Words(texts, _WORD_CATEGORIES)), return_counts=True)
-                yield pa.record_batch([keys, counts * (1 - label), counts * label], names=["key", *CLASSES])
 
+def _with_history(grams: DataFrame) -> DataFrame:
+    return grams.withColumn("history", F.left("gram", F.length("gram") - 1))
 
-def ngram_counts(labelled: DataFrame) -> DataFrame:
-    """Exact counts per class over all rows of ``text`` and ``toxic``, as a ``table`` name, a ``key`` and two counts.
 
-    ``bigram`` and ``history`` count occurrences of a pair and of its first word. ``word`` counts the distinct words
-    that come before a word. Bigrams that are too rare for a class to keep count only towards the other two tables.
-    """
-    prepare_workers()
-    by_slice = labelled.mapInArrow(_count_bigrams, "key long, ordinary long, toxic long")
-    keys, sums = _table_keys("key"), _per_class(map(F.sum, CLASSES))
+def _with_shared_probability(grams: DataFrame, order: int, discount: float) -> DataFrame:
+    """Add to distinct grams, as ``lower``, the shared probability of their last letter at ``order``."""
+    if not order:
+        return grams.withColumn("lower", F.lit(1 / ALPHABET))
+    ending = F.right("gram", F.lit(order))
+    continuations = materialize(grams.groupBy(ending.alias("gram")).count())
+    smoothed = _with_history(_with_shared_probability(continuations, order - 1, discount))
+    table = materialize(smoothed.select("gram", _interpolated("count", discount)).toDF("ending", "lower"))
+    return lookup(grams.withColumn("ending", ending), table, "ending", broadcast_bytes=side_table_bytes(grams))
 
-    def entry(table: str, values: list[Column]) -> Column:
-        return F.struct(F.lit(table).alias("table"), keys[table].alias("key"), *_per_class(values))
 
-    seen = [F.least(count, F.lit(1)) for count in _both()]
-    entries = F.array(entry("bigram", _both()), entry("history", _both()), entry("word", seen))
-    listed = (F.col("table") != "bigram") | (F.greatest(*CLASSES) >= _LEAST_OWN_COUNT)
-    return by_slice.groupBy("key").agg(*sums).select(F.inline(entries)).where(listed).groupBy("table", "key").agg(*sums)
+def prefix_weights(counts: DataFrame, discount: float) -> DataFrame:
+    """Each known prefix ``gram`` with its ``frequency``, and the log-ratio of its last letter as ``weight``."""
+    grams = _with_history(_with_shared_probability(counts, SHARED_ORDERS, discount))
+    ordinary, toxic = (_interpolated(name, discount) for name in CLASSES)
+    return grams.select("gram", F.log(toxic / ordinary).alias("weight"), sum(map(F.col, CLASSES)).alias("frequency"))
 
 
-def _discounted(counts: DataFrame, totals: Sequence[Column | int], discount: float) -> DataFrame:
-    """Split each class's count into its ``own_`` part and what is ``left_`` to the next lower order.
+def _hashes(grams: pa.Array) -> pa.Array:
+    codes, bounds = code_points(grams)
+    return pa.array(SubstringHashes(codes)(bounds[:-1], bounds[1:]).view(np.int64))
 
-    A class keeps a count if, even at two standard deviations less, its rate is over twice the other class's.
-    An entry that a class keeps is ``decisive``.
-    """
-    at_least = [(count - 2 * F.sqrt(count)) / total for count, total in zip(_both(), totals)]
-    rates = [(count + 1) / total for count, total in zip(_both(), totals)]
-    keeps = [rate > 2 * other for rate, other in zip(at_least, reversed(rates))]
-    own = [F.when(is_kept, count - discount).otherwise(0.0) for is_kept, count in zip(keeps, _both())]
-    return counts.select(
-        "*",
-        *_per_class(own, "own_"),
-        *_per_class([count - kept for count, kept in zip(_both(), own)], "left_"),
-        sum(_both()).alias("frequency"),
-        (keeps[0] | keeps[1]).alias("decisive"),
-    )
-
-
-def _entries(table: str, rows: DataFrame, values: Iterable[Column]) -> DataFrame:
-    frequency = F.col("frequency").cast("double")
-    return rows.select(F.lit(table).alias("table"), "key", *_per_class(values), frequency, "decisive")
-
-
-def _with_entries(rows: DataFrame, entries: DataFrame, tables: Iterable[str]) -> DataFrame:
-    """Add, as ``<table>_<class>``, what each of the tables holds for the bigram or word in ``key``; else null."""
-    joined, keys = rows, _table_keys("key")
-    for table in tables:
-        wanted = keys[table].alias("wanted")
-        listed = entries.where(F.col("table") == table)
-        values = listed.select(F.col("key").alias("wanted"), *_per_class(_both(), f"{table}_"))
-        joined = lookup(joined.select("*", wanted), values, "wanted", "left", keys_like=rows.select(wanted))
-        joined = joined.drop("wanted")
-    return joined
-
-
-def _lower_orders(counts: DataFrame, discount: float) -> tuple[DataFrame, list[float]]:
-    """The entries of words and stems, and each class's probability of a word whose stem is unknown.
-
-    What no class keeps is shared. The unknown words of a stem have one shared count, and so have all unknown stems.
+
+class _CommonPrefixes:
+    """What every executor gets: the weights of at most ``limit`` of the commonest prefixes, under 64-bit hashes.
+
+    :ivar rare_frequency: the highest frequency that was left out; 0 if none was.
     """
-    continuations = counts.where(F.col("table") == "word").drop("table")
-    totals = [total or 1 for total in continuations.agg(*map(F.sum, CLASSES)).first()]
-    words = _discounted(continuations, totals, discount)
-    own, left = [count / total for count, total in zip(_both("own_"), totals)], _both("left_")
-    by_stem = words.groupBy(_table_keys("key")["stem"].alias("key")).agg(*_per_class(map(F.sum, left)))
-    stems = materialize(_discounted(by_stem, totals, discount))
-    shared = [count or 0 for count in stems.agg(*map(F.sum, left)).first()]
-    unknown = [(count or 1) / total / (sum(shared) + 1) for count, total in zip(shared, totals)]
-    per_count = [(kept + sum(left) * lower) / (F.col("frequency") + 1) for kept, lower in zip(own, unknown)]
-    stem_entries = _entries("stem", stems, per_count)
-    multiples = [kept / lower + sum(left) for kept, lower in zip(own, _both("stem_"))]
-    decisive = materialize(_entries("word", _with_entries(words.where("decisive"), stem_entries, ["stem"]), multiples))
-    neutral = _entries("word", words.where(~F.col("decisive")), [sum(left)] * len(CLASSES))
-    return decisive.unionByName(neutral).unionByName(stem_entries), unknown
-
-
-def _highest_order(counts: DataFrame, lower_orders: DataFrame, discount: float) -> DataFrame:
-    """The entries of the bigrams that a class keeps, and of their histories."""
-    bigrams = _with_entries(counts.where(F.col("table") == "bigram").drop("table"), counts, ["history"])
-    occurrences = [F.greatest(count, F.lit(1)) for count in _both("history_")]
-    kept = materialize(_discounted(bigrams, occurrences, discount).where("decisive"))
-    own = [count / total for count, total in zip(_both("own_"), occurrences)]
-    histories = kept.groupBy(_table_keys("key")["history"].alias("key"), "decisive").agg(
-        *_per_class([1 - F.sum(share) for share in own]), F.max(sum(_both("history_"))).alias("frequency")
-    )
-    lifts = [share / (word * stem) for share, word, stem in zip(own, _both("word_"), _both("stem_"))]
-    bigram_entries = _entries("bigram", _with_entries(kept, lower_orders, ["word", "stem"]), lifts)
-    return materialize(bigram_entries.unionByName(_entries("history", histories, _both())))
-
-
-class _Table:
-    """A value per class for each key, and a default for all other keys."""
-
-    def __init__(self, entries: pa.Table, default: Sequence[float]):
-        self._keys = pd.Index(entries["key"].to_numpy())
-        self._rows = np.vstack([np.column_stack([entries[name].to_numpy() for name in CLASSES]), default])
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._rows.take(self._keys.get_indexer(keys), axis=0)
-
-
-class _CommonEntries:
-    """What every executor gets: at most ``limit`` decisive entries, and a fixed-size filter that marks the others."""
-
-    def __init__(self, entries: DataFrame, unknown: Sequence[float], limit: int):
-        # A histogram of the frequencies' logarithms gives the cutoff, so the entries are never sorted.
-        banded = entries.where("decisive").withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2("frequency")))
-        histogram = dict(sorted(banded.groupBy("band").count().collect(), reverse=True))
-        rare_bands = [band for band, reached in zip(histogram, accumulate(histogram.values())) if reached > limit]
-        is_rare = F.col("band") <= max(rare_bands, default=-1)
-        common = banded.where(~is_rare).select("table", "key", *CLASSES).toArrow()
-        defaults = {"bigram": (0, 0), "history": (1, 1), "word": (1, 1), "stem": unknown}
-        self._tables = {name: _Table(common.filter(pc.field("table") == name), row) for name, row in defaults.items()}
-        self._marks = self._filter_of(banded.where(is_rare)) if rare_bands else None
-
-    @property
-    def is_complete(self) -> bool:
-        return self._marks is None
-
-    @staticmethod
-    def _filter_of(entries: DataFrame) -> np.ndarray:
-        slots = entries.select(F.pmod("key", F.lit(_FILTER_BITS)).alias("slot"))
-        used = slots.groupBy(F.expr("slot div 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
-        marks = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
-        marks[used[0].to_numpy()] = used[1].to_numpy()
-        return marks
-
-    def _is_marked(self, keys: np.ndarray) -> np.ndarray:
-        if self.is_complete:
-            return np.zeros(len(keys), bool)
-        slots = keys % _FILTER_BITS
-        return (self._marks.take(slots // 64) >> slots % 64 & 1).astype(bool)
-
-    def partial_ratios(self, mixtures: Sequence[Mixture], texts: pa.Array) -> pa.StructArray:
-        """Each text's length, its log-ratios over the words that these entries settle, and its other bigrams."""
-        words = Words(texts, _WORD_CATEGORIES)
-        bigrams, lengths = bigram_keys(words), np.diff(words.bounds)
-        word, history = bigrams & _WORD_MASK, bigrams >> 32 & _WORD_MASK
-        keys = {"bigram": bigrams, "history": history, "word": word, "stem": word >> _BITS_AFTER_STEM}
-        is_deferred = np.logical_or.reduce([self._is_marked(of_table) for of_table in keys.values()])
-        found = {name: table[keys[name]] for name, table in self._tables.items()}
-        lower = found["word"] * found["stem"]
-
-        def log_ratio(weight: float, share: float) -> np.ndarray:
-            ordinary, toxic = (lower * (weight * (found["bigram"] + found["history"]) + 1 - weight)).T
-            by_word = np.where(is_deferred, 0, np.log(1 - share + share * toxic / ordinary))
-            return words.sum_by_text(by_word) / (lengths + _EXTRA_WORDS)
-
-        ratios = np.column_stack([log_ratio(*mixture) for mixture in mixtures])
-        by_text = as_lists(np.arange(len(lengths) + 1) * len(mixtures), pa.array(ratios.ravel()))
-        deferred = as_lists(bounds_of(is_deferred)[words.bounds], pa.array(bigrams[is_deferred]))
-        return pa.StructArray.from_arrays([lengths, by_text, deferred], ["n_words", "ratios", "deferred"])
+
+    def __init__(self, weights: DataFrame, limit: int):
+        # A histogram of the frequencies' logarithms gives the cutoff, so the weights are never sorted.
+        bands = weights.groupBy(F.floor(_BANDS_PER_DOUBLING * F.log2("frequency")))
+        histogram = sorted(bands.agg(F.max("frequency"), F.count("*")).collect(), reverse=True)
+        reached = accumulate(size for *_, size in histogram)
+        self.rare_frequency = next((highest for (_, highest, _), n in zip(histogram, reached) if n > limit), 0)
+        common = weights.where(F.col("frequency") > self.rare_frequency)
+        keys, values = common.select(map_texts("gram", _hashes, "long"), "weight").toArrow().columns
+        self._keys, self._weights = pd.Index(keys.to_numpy()), np.append(values.to_numpy(), 0.0)
+
+    def partial_sums(self, shares: Sequence[float], texts: pa.Array) -> pa.StructArray:
+        """Each text's length, its sum per share over the words that these prefixes settle, and its other words."""
+        words, spellings = _words(texts)
+        codes, bounds = code_points(spellings)
+        owner = np.repeat(np.arange(len(spellings)), np.diff(bounds))
+        found = self._keys.get_indexer(SubstringHashes(codes)(bounds[owner], np.arange(len(codes)) + 1).view(np.int64))
+        weights = np.bincount(owner, self._weights[found]).astype(np.float64)
+        known = len(_EDGE) + np.bincount(owner[found >= 0], minlength=len(spellings))
+        is_open = (known < np.diff(bounds)) & (self.rare_frequency > 0)
+
+        mixed = np.logaddexp(np.log1p(-np.array(shares)), np.log(shares) + weights[:, None])
+        sums = words.sum_by_text(np.where(is_open[:, None], 0, mixed).take(words.spelling, axis=0))
+        by_text = as_lists(np.arange(len(texts) + 1) * len(shares), pa.array(sums.ravel()))
+        is_deferred = is_open[words.spelling]
+        unsettled = pa.StructArray.from_arrays([spellings, known, weights], ["spelling", "known", "weight"])
+        deferred = as_lists(bounds_of(is_deferred)[words.bounds], unsettled.take(words.spelling[is_deferred]))
+        return pa.StructArray.from_arrays([np.diff(words.bounds), by_text, deferred], ["n_words", "sums", "deferred"])
 
 
 @dataclass(frozen=True)
 class KneserNeyPair:
-    """The two interpolated models.
+    """The two interpolated models, as their stored ``prefix_weights``."""
 
-    :ivar entries: a value per class for each ``table`` and ``key``. ``stem`` holds the probability of a stem's
-        unknown words, ``word`` a word's as a multiple of that, and ``bigram`` a pair's own as a multiple of its word's.
-        ``history`` holds the backoff weight after a word.
-    :ivar unknown: each class's probability of a word whose stem is unknown.
-    """
-
-    entries: DataFrame
-    unknown: Sequence[float]
-    _common: _CommonEntries
+    weights: DataFrame
+    _common: _CommonPrefixes
 
     @classmethod
     def fit(
@@ -261,48 +176,42 @@ class KneserNeyPair:
     ) -> KneserNeyPair:
         """Estimate both models from all rows of a non-null ``text`` and a ``toxic`` of 0 or 1.
 
-        :param broadcast_entries: the most entries that are sent to the executors. The others are joined.
+        :param broadcast_entries: the most weights that are sent to the executors. The others are joined.
         """
-        if not 0 < discount <= 1:
-            raise ValueError("the discount must be above 0 and at most 1")
-        counts = materialize(ngram_counts(labelled))
-        lower_orders, unknown = _lower_orders(counts, discount)
-        entries = lower_orders.unionByName(_highest_order(counts, lower_orders, discount))
-        return cls(entries, unknown, _CommonEntries(entries, unknown, broadcast_entries))
-
-    def _probabilities(self, weight: float) -> Iterator[Column]:
-        for name, unknown in zip(CLASSES, self.unknown):
-            lift = F.coalesce(f"bigram_{name}", F.lit(0)) + F.coalesce(f"history_{name}", F.lit(1))
-            lower = F.coalesce(f"word_{name}", F.lit(1)) * F.coalesce(f"stem_{name}", F.lit(unknown))
-            yield lower * (weight * lift + 1 - weight)
-
-    def probabilities(self, bigrams: DataFrame, bigram_weight: float = 1.0) -> DataFrame:
-        """For each ``key`` of ``bigram_keys``, the ``ordinary`` and the ``toxic`` probability of its second word."""
-        joined = _with_entries(bigrams.select("key"), self.entries, _table_keys("key"))
-        return joined.select("key", *_per_class(self._probabilities(bigram_weight)))
-
-    def _with_deferred_words(self, rows: DataFrame, mixtures: Sequence[Mixture]) -> DataFrame:
-        """Add to the ``ratios`` what the ``deferred`` bigrams contribute, by salted joins with the stored entries."""
-
-        def log_ratio(weight: float, share: float) -> Column:
-            ordinary, toxic = self._probabilities(weight)
-            return F.sum(F.log(1 - share + share * toxic / ordinary) / (F.col("n_words") + _EXTRA_WORDS))
+        if not 0 < discount < 1:
+            raise ValueError("the discount must lie between 0 and 1")
+        weights = materialize(prefix_weights(materialize(prefix_counts(labelled)), discount))
+        return cls(weights, _CommonPrefixes(weights, broadcast_entries))
+
+    def _with_deferred_words(self, rows: DataFrame, shares: Sequence[float]) -> DataFrame:
+        """Add to the ``sums`` what the ``deferred`` words contribute, by a salted join with the rare prefixes."""
+
+        def mixed(share: float) -> Column:
+            ordinary, toxic = F.lit(math.log1p(-share)), math.log(share) + F.col("weight")
+            return F.greatest(ordinary, toxic) + F.log1p(F.exp(-F.abs(toxic - ordinary)))
 
         # The numbers are stored before they are used, so a task that is run again cannot mix up rows.
         numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-        bigrams = numbered.select("row", "n_words", F.explode("deferred").alias("key"))
-        by_row = _with_entries(bigrams, self.entries, _table_keys("key")).groupBy("row")
-        rest = by_row.agg(F.array(*[log_ratio(*mixture) for mixture in mixtures]).alias("rest"))
-        ratios = F.coalesce(F.zip_with("ratios", "rest", lambda settled, joined: settled + joined), "ratios")
-        return numbered.join(rest, "row", "left").withColumn("ratios", ratios)
-
-    def log_ratios(self, docs: DataFrame, mixtures: Sequence[Mixture], keep: Sequence[str]) -> DataFrame:
-        """Per row, the columns to ``keep``, the ``n_words`` of its ``text``, and ``ratios`` with one value per mixture.
+        words = numbered.select("row", F.posexplode("deferred").alias("word", "open")).select("row", "word", "open.*")
+        asked = words.select("row", "word", _prefixes("spelling", F.col("known").cast("int")).alias("gram"))
+        rare = self.weights.where(F.col("frequency") <= self._common.rare_frequency)
+        terms = lookup(asked, rare, "gram", spread_by="row").unionByName(words, allowMissingColumns=True)
+        by_word = terms.groupBy("row", "word").agg(F.sum("weight").alias("weight"))
+        rest = by_word.groupBy("row").agg(F.array(*[F.sum(mixed(share)) for share in shares]).alias("rest"))
+        sums = F.coalesce(F.zip_with("sums", "rest", lambda settled, joined: settled + joined), "sums")
+        return numbered.join(rest, "row", "left").withColumn("sums", sums)
+
+    def log_ratios(self, docs: DataFrame, shares: Sequence[float], keep: Sequence[str]) -> DataFrame:
+        """Per row, the columns to ``keep``, the ``n_words`` of its ``text``, and ``ratios`` with one value per share.
 
         A value is the toxic log-likelihood less the ordinary one, normalized by length. Without words it is zero.
+
+        :param shares: how many of a toxic text's words come from the toxic model, each between 0 and 1. The others
+            are ordinary words, as they mostly are.
         """
-        found = map_texts("text", partial(self._common.partial_ratios, mixtures), _PARTIAL_RATIOS)
+        found = map_texts("text", partial(self._common.partial_sums, shares), _PARTIAL_SUMS)
         rows = docs.select(F.struct(*keep).alias("record"), found.alias("found")).select("record", "found.*")
-        if not self._common.is_complete:
-            rows = self._with_deferred_words(rows, mixtures)
-        return rows.select("record.*", "n_words", "ratios")
+        if self._common.rare_frequency:
+            rows = self._with_deferred_words(rows, shares)
+        ratios = F.transform("sums", lambda total: total / (F.col("n_words") + EXTRA_WORDS))
+        return rows.select("record.*", "n_words", ratios.alias("ratios"))

@@ -6,38 +6,74 @@ A logistic curve, fitted on documents that the models have not seen, turns that
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import math
+import warnings
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import text_or_empty, uniform
+from tillbook.llm.columns import text_or_empty
 from tillbook.llm.documents import join_to_documents
-from tillbook.llm.kneser_ney import BROADCAST_ENTRIES, DISCOUNT, KneserNeyPair, Mixture
+from tillbook.llm.kneser_ney import BROADCAST_ENTRIES, DISCOUNT, KneserNeyPair
 from tillbook.storage.scratch import materialize
 
 CALIBRATION_DOCUMENTS = 2000
 
 _CALIBRATION_SHARE = 0.2
-_MIXTURES = tuple(Mixture(weight, share) for weight in (1.0, 0.1, 0.001) for share in (1.0, 0.1, 0.01, 0.001))
+_TOXIC_WORD_SHARES = (0.9, 0.3, 0.1, 0.03, 0.01, 0.003)
+_RIDGE = 0.01
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
+def _logistic_fit(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:
+    """The loss, slope and intercept of a weighted and lightly regularized logistic regression, by Newton's method."""
+    design, line = np.column_stack([values, np.ones(len(values))]), np.zeros(2)
+    for _ in range(100):
+        predicted = 0.5 + 0.5 * np.tanh(design @ line / 2)
+        curvature = (design.T * weights * predicted * (1 - predicted)) @ design + _RIDGE * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (weights * (predicted - labels)) + _RIDGE * line)
+        line -= step / max(1, np.abs(step).max())
+    loss = weights @ np.logaddexp(0, (1 - 2 * labels) * (design @ line)) + _RIDGE / 2 * line @ line
+    return float(loss), *line.tolist()
 
 
-def _logistic_fit(values: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
-    """The loss, slope and intercept of a lightly regularized logistic regression, by Newton's method."""
-    scale = values.std() or 1.0
-    design, weights, ridge = np.column_stack([values / scale, np.ones(len(values))]), np.zeros(2), 0.01
-    for _ in range(50):
-        predicted = _sigmoid(design @ weights)
-        curvature = (design.T * predicted * (1 - predicted)) @ design + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (predicted - labels) + ridge * weights)
-        weights -= step / max(1, np.abs(step).max())
-    loss = np.logaddexp(0, (1 - 2 * labels) * (design @ weights)).sum() + ridge / 2 * weights @ weights
-    return float(loss), float(weights[0] / scale), float(weights[1])
+class Calibration(NamedTuple):
+    """The curve from a log-ratio, taken at this ``share`` of toxic words, to a probability.
+
+    Ratios far beyond the ``usual`` one count by their logarithm, so that a few extreme texts cannot flatten the curve.
+    """
+
+    share: float = 0.1
+    usual: float = 0.01
+    slope: float = 1.0
+    intercept: float = -2.0
+
+    @classmethod
+    def fit(cls, ratios: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray) -> Calibration:
+        """The best curve over all shares. Each class weighs what it does among all labels, not in the sample."""
+        weights, fits = (class_sizes / np.bincount(labels))[labels], []
+        for share, values in zip(_TOXIC_WORD_SHARES, ratios.T):
+            usual = float(np.median(np.abs(values))) or 1.0
+            loss, slope, intercept = _logistic_fit(np.arcsinh(values / usual), labels, weights / weights.mean())
+            fits.append((slope <= 0, loss, cls(share, usual, max(slope, 0.0), intercept)))
+        return min(fits)[-1]
+
+    def probability(self, ratio: Column) -> Column:
+        return 0.5 + 0.5 * F.tanh((self.slope * F.asinh(ratio / self.usual) + self.intercept) / 2)
+
+
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    joined = join_to_documents(docs.select("doc_id", "text"), labels.select("key", "toxic"), "inner")
+    return joined.select("key", text_or_empty("record.text").alias("text"), "toxic")
+
+
+def _first_drawn(examples: DataFrame, label: int, size: int) -> Column:
+    """Whether an example is one of the ``size`` with the lowest ``draw`` in the class ``label``."""
+    in_class = F.col("toxic") == label
+    last = examples.where(in_class).orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
+    return in_class & (F.col("draw") <= last)
 
 
 @dataclass(frozen=True)
@@ -45,9 +81,7 @@ class ToxicityModel:
     """The two language models, and the calibration that turns their difference into a probability."""
 
     models: KneserNeyPair
-    mixture: Mixture = Mixture(0.1, 0.1)
-    slope: float = 100.0
-    intercept: float = -2.0
+    calibration: Calibration
 
     @classmethod
     def fit(
@@ -62,43 +96,43 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from all rows of ``doc_id`` and ``text`` to which ``labels`` give a ``toxic`` of 0 or 1.
 
-        Null labels teach nothing, and of several labels for one id the highest counts. Without any label,
-        every text gets the same low score. Other columns are ignored.
+        Null labels teach nothing, of several labels for one id the highest counts, and copies of a text under
+        other ids count once in each class. Other columns are ignored. A class with fewer than two texts has none
+        to spare for calibration; a warning then says that a default curve applies. Without any label, it gives every
+        text the same low score.
 
-        :param broadcast_entries: the most entries of the models that are sent to the executors.
+        :param broadcast_entries: the most weights of the models that are sent to the executors.
             The others are joined, so the scores do not depend on it.
         :param calibration_documents: the most documents that are kept out of the counts to calibrate the score.
-            If they do not hold both classes, a default calibration applies.
+            Each class gives a fifth of its texts, up to half of this.
         """
         doc_id = F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("key")
-        highest = F.max("toxic").cast("int").alias("toxic")
-        known = materialize(labels.where(F.col("toxic").isin(0, 1)).groupBy(doc_id).agg(highest))
-        draw = uniform(seed, "key")
-        is_kept_back = draw < min(_CALIBRATION_SHARE, calibration_documents / max(known.count(), 1))
-
-        def labelled(is_chosen: Column) -> DataFrame:
-            joined = join_to_documents(docs.select("doc_id", "text"), known.where(is_chosen), "inner")
-            return joined.select(text_or_empty("record.text").alias("text"), "toxic", draw.alias("draw"))
-
-        counted = labelled(~is_kept_back).drop("draw")
-        models = KneserNeyPair.fit(counted, discount=discount, broadcast_entries=broadcast_entries)
-        kept_back = materialize(models.log_ratios(labelled(is_kept_back), _MIXTURES, ["draw", "toxic"]))
-        sample = kept_back.orderBy("draw", "ratios").limit(calibration_documents).toArrow()
-        return cls(models)._calibrated(np.array(sample["ratios"].to_pylist()), sample["toxic"].to_numpy())
-
-    def _calibrated(self, ratios: np.ndarray, labels: np.ndarray) -> ToxicityModel:
-        if len(set(labels)) < 2:
-            return self
-        fits = [(*_logistic_fit(values, labels), mixture) for values, mixture in zip(ratios.T, _MIXTURES)]
-        _, slope, intercept, mixture = min(fits)
-        return replace(self, mixture=mixture, slope=slope, intercept=intercept) if slope > 0 else self
+        known = labels.where(F.col("toxic").isin(0, 1)).groupBy(doc_id).agg(F.max("toxic").cast("int").alias("toxic"))
+        copies = _labelled(docs, known).groupBy("toxic", F.xxhash64(F.lit(seed), "text").alias("draw"))
+        originals = copies.agg(F.min("key").alias("key"))
+        examples = materialize(originals.groupBy("key", "toxic").agg(F.min("draw").alias("draw")))
+        sizes = examples.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
+        spared = [min(math.ceil(_CALIBRATION_SHARE * size), calibration_documents // 2, size - 1) for size in sizes]
+
+        def estimated(counted: DataFrame) -> KneserNeyPair:
+            return KneserNeyPair.fit(_labelled(docs, counted), discount=discount, broadcast_entries=broadcast_entries)
+
+        if min(spared) < 1:
+            warnings.warn("too few labelled texts to calibrate toxicity scores; using a default curve", stacklevel=2)
+            return cls(estimated(examples), Calibration())
+        is_spared = _first_drawn(examples, 0, spared[0]) | _first_drawn(examples, 1, spared[1])
+        models = estimated(examples.where(~is_spared))
+        scored = models.log_ratios(_labelled(docs, examples.where(is_spared)), _TOXIC_WORD_SHARES, ["key", "toxic"])
+        sample = scored.groupBy("key", "toxic").agg(F.max("ratios").alias("ratios")).toArrow().sort_by("key")
+        ratios = np.array(sample["ratios"].to_pylist())
+        return cls(models, Calibration.fit(ratios, sample["toxic"].to_numpy(), np.array(sizes)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row, its ``doc_id`` and the ``score``: the probability that its whole ``text`` is toxic.
 
-        A null text, or one without words, scores zero. Repeated rows, repeated ids and null ids are each scored
-        on their own, no rows give no scores, and other columns are ignored.
+        A null text, or one without words, scores zero. A text may be of any length, and takes about 30 bytes of memory
+        per character. Repeated rows, repeated ids and null ids are each scored on their own, no rows give no scores,
+        and other columns are ignored.
         """
-        logit = self.slope * F.col("ratios")[0] + self.intercept
-        score = F.when(F.col("n_words") > 0, 0.5 + 0.5 * F.tanh(logit / 2)).otherwise(0.0)
-        return self.models.log_ratios(docs, [self.mixture], ["doc_id"]).select("doc_id", score.alias("score"))
+        score = F.when(F.col("n_words") > 0, self.calibration.probability(F.col("ratios")[0])).otherwise(0.0)
+        return self.models.log_ratios(docs, [self.calibration.share], ["doc_id"]).select("doc_id", score.alias("score"))
