@@ -3,6 +3,7 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import assert_matches_statement, documents, with_clashing_columns
 from tests.support import executed_plan, frame, in_order, rows_of, sample_folder, stopping_at
@@ -44,6 +45,13 @@ def test_no_documents(spark):
     assert rows_of(drop_common_lines(documents(spark, []), batches=1)) == []
 
 
+def test_an_index_refuses_a_higher_threshold_than_it_has_counted_to(spark, tmp_path):
+    LineIndex(spark, str(tmp_path), min_documents=2).add(hashed_lines(documents(spark, ["line"] * 3)), 0)
+    assert LineIndex(spark, str(tmp_path), min_documents=1).common_lines().count() == 1
+    with pytest.raises(ValueError, match="only up to 2"):
+        LineIndex(spark, str(tmp_path), min_documents=5)
+
+
 def test_the_index_counts_across_batches_levels_and_restarts(spark, tmp_path, nothing_broadcast):
     def opened() -> LineIndex:
         return LineIndex(spark, str(tmp_path / "an index"), min_documents=3, runs_per_level=2, buckets=2)

@@ -29,6 +29,7 @@ def groups_of(prints: set[int], distance: int) -> dict[int, frozenset[int]]:
 def test_fingerprints_of_odd_texts(spark):
     long = prose(random.Random(0), 30_000)
     texts = [None, "", " \t\n", "One", "ÉA b\x0bc", "a b c d", "a b c d e", "a b\x1cc", "x x x x x x", long]
+    texts += [(" " * 70_000).join("abcdef"[:words]) for words in (2, 4, 6)] + ["a b " + "c" * 200_000 + " d e"]
     found = rows_of(documents(spark, texts).select(fingerprint("text")))
     assert [value % 2**64 for (value,) in found] == [plain_fingerprint(text) for text in texts]
 

@@ -28,6 +28,7 @@ RUNS_PER_LEVEL = 4
 _ASCII_SPACE = " \t\n\x0b\x0c\r"
 _RUN_COLUMNS = "line_hash binary, documents bigint"
 _RUN_NAME = re.compile(r"level-(\d+)-batches-(\d+)-(\d+)-buckets-(\d+)")
+_THRESHOLD_MARK = re.compile(r"_COUNTED-TO-(\d+)")
 
 
 def _lines(text: str) -> Column:
@@ -78,7 +79,7 @@ class LineIndex:
 
     :param path: where the index is kept between sessions; scratch space by default.
     :param min_documents: in how many documents a line must occur to be common. Counting stops there,
-        so it cannot be raised for an existing index.
+        so an index refuses a higher number than it has ever been filled with.
     :param buckets: how many files a run of a new index has; by default the session's shuffle partitions.
     """
 
@@ -96,6 +97,9 @@ class LineIndex:
         self._spark, self._folder = spark, output_folder(spark, path)
         self._min_documents, self._runs_per_level = min_documents, runs_per_level
         self._buckets = next((run.buckets for run in self.runs()), buckets or parallelism(spark))
+        counted_to = [int(match[1]) for match in map(_THRESHOLD_MARK.fullmatch, self._folder.names()) if match]
+        if min_documents > min(counted_to, default=min_documents):
+            raise ValueError(f"{self._folder.path} has counted lines only up to {min(counted_to)} documents")
 
     def _published(self) -> list[Run]:
         named = [Run(*map(int, match.groups())) for match in map(_RUN_NAME.fullmatch, self._folder.names()) if match]
@@ -153,6 +157,7 @@ class LineIndex:
         Batch numbers must rise. A number that the index has passed is skipped, so a batch can be replayed.
         """
         if all(run.last < batch for run in self.runs()):
+            self._folder.mark(f"_COUNTED-TO-{self._min_documents}")
             counts = lines.groupBy("line_hash").agg(F.count("*").alias("documents"))
             bucketed = counts.repartition(self._buckets, "line_hash")
             undecided = bucketed.join(self.common_lines().hint("merge"), "line_hash", "left_anti")
@@ -200,7 +205,8 @@ def drop_common_lines(
     """Remove from every ``text`` all lines whose key occurs in at least ``min_documents`` documents.
 
     Every row and column is kept. A null or empty text is one empty line and comes out empty, as does a text that loses
-    all its lines. Repeated rows count as one document and are cleaned alike. ``doc_id`` may be null.
+    all its lines. Repeated rows count as one document and are cleaned alike. ``doc_id`` may be null, texts and
+    lines may be of any length, and no rows give none.
 
     :param batches: in how many parts the corpus is fed to a fresh index. The result does not depend on it.
     :param count_lines: add ``n_lines``, before dropping, and ``n_dropped``, in place of any columns of those names.

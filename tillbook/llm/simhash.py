@@ -9,6 +9,7 @@ unpacks them. Every variant still meets all its equals, at 4% of the rows for 12
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, partial, reduce
@@ -32,14 +33,30 @@ HASH_SEED = 42
 
 _VARIANTS_PER_CELL, _LEAST_CELL_BITS = 2**19, 12
 _VARIANTS_AT_ONCE = 2**18
+# Up to this many bytes, and the rest of their last word.
+_PIECE = re.compile(rb"(?s).{1,65536}\S*")
+
+
+def _shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """The hashes of all shingles, piece by piece, so that a long text needs little more memory than itself."""
+    carried: list[bytes] = []
+    for piece in _PIECE.finditer(text):
+        words = carried + piece[0].lower().split()
+        # A full shingle that is carried over has been counted.
+        first = int(len(carried) == shingle_words)
+        shingles = map(b" ".join, zip(*[words[first + offset :] for offset in range(shingle_words)]))
+        yield np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        carried = words[-shingle_words:]
+    if 0 < len(carried) < shingle_words:
+        yield np.array([xxhash.xxh64_intdigest(b" ".join(carried), HASH_SEED)], "<u8")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*[words[offset:] for offset in range(min(shingle_words, len(words)))]))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, shingles = np.zeros(64, np.uint32), 0
+    for hashes in _shingle_hashes(text, shingle_words):
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        shingles += len(hashes)
+    return int.from_bytes(np.packbits(votes > shingles // 2).tobytes(), "little", signed=True)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -154,7 +171,8 @@ def near_duplicate_groups(
 
     The component is the lowest id that a chain of links reaches, the row's own included. Null and empty texts share
     the fingerprint zero. Copies are collapsed before the search, so a group may be of any size. Repeated rows are
-    repeated in the result, a null id never names a component, and other columns are ignored.
+    repeated in the result, a null id never names a component, texts may be of any length, no rows give none, and other
+    columns are ignored.
     """
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id")))
