@@ -1,14 +1,21 @@
 """Language identification on held-out documents and on made-up code-switched text."""
 
+import base64
 import random
+import re
+from dataclasses import replace
+from itertools import pairwise, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import SYLLABLES, documents, prose, read_rows, with_clashing_columns
 from tests.support import executed_plan, frame, rows_of, sample_folder
+from tillbook.llm.batches import SubstringHashes
 from tillbook.llm.documents import balanced_sample
 from tillbook.llm.language import LanguageModel, keep_languages
-from tillbook.llm.queries import document_languages
+from tillbook.llm.queries import document_languages, read_table
 
 LABELLED = "text string, lang string"
 
@@ -35,6 +42,58 @@ def test_held_out_accuracy(spark):
     assert all(0 <= row[3] <= 1 for row in rows) and executed_plan(report).count("ArrowEvalPython") == 1
 
 
+def plain_word_scores(model: LanguageModel, word: str) -> np.ndarray:
+    def hashed(letters: str, bits: int = 64, family: int = 0) -> int:
+        hashes = SubstringHashes(np.array([*map(ord, letters)], np.uint32))
+        return hashes(np.array([0]), np.array([len(letters)]), bits, family)[0]
+
+    lengths = range(1, len(word) + 1)
+    features = [(word[:n], 1) for n in lengths[:4]] + [(word[-n:], 2) for n in lengths[:4]]
+    features += [(word[start : start + n], 3) for n in lengths[:3] for start in range(len(word) - n + 1)]
+    rows = [int(hashed(letters, 17, family)) for letters, family in features]
+    rows += [2**17 + index for index, lexicon in enumerate(model.lexicons) if hashed(word) in lexicon]
+    return model.weights[rows].sum(axis=0, dtype=float)
+
+
+@pytest.mark.parametrize("text", ["Kato, ungber! лони", "x", "naen ö-mi sch ka", "tzka 7 vaen qq"])
+def test_the_score_is_the_expected_share_of_letters_over_all_labellings(model, text):
+    unsure = replace(model, weights=model.weights / 10)
+    words, letters = re.findall(r"[^\W\d]+", text.lower()), np.zeros(3)
+    scores = [plain_word_scores(unsure, word) for word in words]
+    for path in product(range(3), repeat=len(words)):
+        total = sum(row[tag] for row, tag in zip(scores, path)) + sum(model.transitions[m] for m in pairwise(path))
+        letters += np.exp(total) * np.bincount(path, [*map(len, words)], 3)
+    (found,) = unsure.identify_batch(pa.array([text])).to_pylist()
+    assert found["lang"] == model.languages[letters.argmax()]
+    assert found["score"] == pytest.approx(letters.max() / letters.sum(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_and_no_rows_give_none(spark, model):
+    blank = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    (found,) = identified(spark, blank, ["лони"])
+    assert (found["lang"], found["score"]) == ("aa", pytest.approx(1 / 3))
+    assert identified(spark, model, []) == []
+
+
+def test_the_end_of_a_long_training_text_is_learned(spark):
+    rng = random.Random(0)
+    rows = [(prose(rng, 3000, language) + f" {last}" * 20, language) for language, last in [("aa", "qv"), ("bb", "xw")]]
+    model = LanguageModel.fit(frame(spark, LABELLED, rows))
+    assert [(found["lang"], found["score"] > 0.9) for found in identified(spark, model, ["qv", "xw"])] == [
+        ("aa", True),
+        ("bb", True),
+    ]
+
+
+def test_unseen_scripts_and_encoded_data_are_rejected_and_prose_stays(spark):
+    docs = read_table(spark, sample_folder("sf0.01"), "documents")
+    model = LanguageModel.fit(docs.where("doc_id % 2 = 0"))
+    encoded = base64.b64encode(random.Random(0).randbytes(600)).decode()
+    foreign = documents(spark, ["Вчера вечером шёл сильный дождь, и мы остались дома.", "今天的天气非常好", encoded])
+    assert rows_of(keep_languages(foreign, model)) == []
+    assert keep_languages(docs, model).count() == keep_languages(docs, model, min_familiarity=0).count() > 990
+
+
 def test_a_switch_of_language_is_cut_at_the_word(spark, model):
     rng = random.Random(1)
     first, second, third = prose(rng, 6, "cc"), prose(rng, 30, "bb"), prose(rng, 5, "aa")
@@ -51,7 +110,7 @@ def test_neighbours_and_lexicons_decide_unknown_words(spark, model):
 
 
 def test_texts_without_letters_and_very_long_ones(spark, model):
-    undetermined = {"lang": "und", "score": 0.0, "spans": []}
+    undetermined = {"lang": "und", "score": 0.0, "familiarity": 0.0, "spans": []}
     assert identified(spark, model, [None, "", "12 + 3 😀", "́"]) == [undetermined] * 4
     found = identified(spark, model, ["KATO " * 60_000, None, "ung" * 100_000, "ung" * 100_000])
     assert [text["lang"] for text in found] == ["aa", "und", "bb", "bb"]
@@ -74,7 +133,8 @@ def test_learning_from_no_language_or_one(spark, rows, expected):
 def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     rows = [(f"text number {n}", "rare" if n < 60 else "common") for n in range(3000)] + [("copy", "common")] * 3000
     labelled = frame(spark, "text string, label string", rows)
-    sample = balanced_sample(labelled, 80, 9, seed=0)
-    assert sample == balanced_sample(labelled.repartition(3), 80, 9, seed=0)
-    assert len(sample) == 80 and all(len(text) <= 9 for _, text in sample)
-    assert 25 < sum(label == "rare" for label, _ in sample) < 55
+    sample = balanced_sample(labelled, 80, seed=0)
+    assert sample == balanced_sample(labelled.repartition(3), 80, seed=0)
+    assert len(sample) == 80 and {tuple(row.values()) for row in sample.to_pylist()} < set(rows)
+    assert 25 < sample["label"].to_pylist().count("rare") < 55
+    assert 290 < sum(map(len, balanced_sample(labelled, 80, 0, sample_bytes=310)["text"].to_pylist())) <= 310

@@ -5,8 +5,8 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from tillbook.llm.char_tagger import OVERLAP, WINDOW, CharTagger, reconcile
-from tillbook.llm.learning import ForwardBackward
+from tillbook.llm.char_tagger import CORE, CharTagger, best_paths
+from tillbook.llm.learning import BLOCK_POSITIONS, ForwardBackward
 
 
 def path_scores(emissions: np.ndarray, transitions: np.ndarray) -> dict[tuple[int, ...], float]:
@@ -28,6 +28,21 @@ def test_marginals_of_sequences_of_mixed_lengths():
     assert found == pytest.approx(expected / expected.sum(axis=1, keepdims=True))
 
 
+def test_blocks_joined_by_transfer_matrices_equal_one_step_for_each_position():
+    generator = np.random.default_rng(0)
+    bounds = np.cumsum([0, 4 * BLOCK_POSITIONS + 7, 0, BLOCK_POSITIONS, BLOCK_POSITIONS + 1, 3])
+    # Weak evidence and sticky labels, so that what is seen in one block matters in the others.
+    emissions, transitions = generator.normal(0, 0.05, (bounds[-1], 3)), generator.normal(size=(3, 3)) + 9 * np.eye(3)
+    forward, backward = emissions.copy(), np.zeros_like(emissions)
+    later = [position for position in range(bounds[-1]) if position not in bounds]
+    for position in later:
+        forward[position] += np.logaddexp.reduce(forward[position - 1] + transitions.T, axis=1)
+    for position in reversed(later):
+        backward[position - 1] = np.logaddexp.reduce(transitions + emissions[position] + backward[position], axis=1)
+    expected = np.exp(forward + backward - np.logaddexp.reduce(forward + backward, axis=1, keepdims=True))
+    assert ForwardBackward(emissions, transitions, bounds).marginals == pytest.approx(expected)
+
+
 def test_marginals_survive_a_long_sequence_of_contradictions():
     emissions = np.tile(np.array([[500, 0], [0, 500]], np.float32), (5000, 1))
     found = ForwardBackward(emissions, 9 * np.eye(2, dtype=np.float32), np.array([0, 10_000])).marginals
@@ -57,16 +72,46 @@ def test_gradients_of_the_network(tagger):
         parameter -= nudge
 
 
-def test_viterbi_finds_the_best_path(tagger):
-    scores = np.random.default_rng(3).normal(size=(5, 3, 8))
-    options = [path_scores(window, tagger.transitions) for window in scores.transpose(2, 0, 1)]
-    assert list(map(tuple, tagger.best_paths(scores).T)) == [max(paths, key=paths.get) for paths in options]
-
-
-def test_windows_hand_over_where_they_agree():
-    stride = WINDOW - OVERLAP
-    paths = np.zeros((3, WINDOW), np.uint8)
-    paths[0, stride + 5 : stride + OVERLAP // 2 + 4] = 2
-    counted = reconcile(paths, np.array([False, True, False]))
-    handover = OVERLAP // 2 + 4
-    assert counted.sum(axis=1).tolist() == [stride + handover, WINDOW - handover, WINDOW]
+def plain_viterbi(scores: np.ndarray, transitions: np.ndarray) -> list[int]:
+    """The best path from and back to tag 0, in one pass."""
+    best = [transitions[0] + scores[0]]
+    for row in scores[1:]:
+        best.append((best[-1][:, None] + transitions).max(axis=0) + row)
+    path = [0]
+    for reached in reversed(best):
+        path.append(int((reached + transitions[:, path[-1]]).argmax()))
+    return path[:0:-1]
+
+
+def test_viterbi_finds_the_best_path():
+    generator = np.random.default_rng(3)
+    scores, transitions = generator.integers(-999, 999, (5, 3, 8)), generator.integers(-999, 999, (3, 3), np.int32)
+    found = best_paths(scores, transitions, np.zeros(8, bool))
+    for core, path in zip(scores.transpose(2, 0, 1), found.T):
+        inner = path_scores(core, transitions)
+        totals = {tags: transitions[0, tags[0]] + score + transitions[tags[-1], 0] for tags, score in inner.items()}
+        assert tuple(path) == max(totals, key=totals.get)
+
+
+@pytest.mark.parametrize("stickiness", [0, 30, 3000])
+def test_reconciled_cores_equal_one_pass_even_where_paths_never_merge(stickiness):
+    generator = np.random.default_rng(stickiness)
+    scores = generator.integers(-9, 9, (20, 4, 30))
+    transitions = generator.integers(-9, 9, (4, 4), np.int32) + stickiness * np.eye(4, dtype=np.int32)
+    bounds = [0, 1, 18, 20, 30]
+    found = best_paths(scores, transitions, ~np.isin(np.arange(30), bounds))
+    for first, end in pairwise(bounds):
+        whole = scores[:, :, first:end].transpose(2, 0, 1).reshape(-1, 4)
+        assert found[:, first:end].T.ravel().tolist() == plain_viterbi(whole, transitions)
+
+
+def test_a_text_of_several_windows_gets_its_one_best_and_legal_path():
+    tagger, bounds = CharTagger(5, seed=1), np.cumsum([0, 3 * CORE + 5, 0, 1, CORE])
+    codes = np.random.default_rng(0).integers(32, 1200, bounds[-1], np.uint32)
+    scores, _, lengths = tagger.core_scores(codes, bounds)
+    by_character, tags = scores.transpose(2, 0, 1)[np.arange(CORE) < lengths[:, None]], tagger.tag(codes, bounds)
+    assert {0, 1, 2} < set(tags)
+    for start, end in pairwise(np.unique(bounds)):
+        path = tags[start:end].tolist()
+        assert path == plain_viterbi(by_character[start:end], tagger.whole_transitions(0))
+        assert all(before in (tag - 1, tag) for before, tag in pairwise([0, *path]) if tag in (2, 4))

@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, read_rows, with_clashing_columns
+from tests.llm.handwritten import WITH_DATA, WITHOUT_DATA
 from tests.support import frame, rows_of, sample_folder
-from tillbook.llm.char_tagger import WINDOW
+from tillbook.llm.char_tagger import CORE
 from tillbook.llm.pii import PersonalDataModel, _annotated_sample, spans_of
 from tillbook.llm.pii_examples import Examples
 from tillbook.llm.pii_rules import KINDS, Span, rule_spans
@@ -67,8 +68,16 @@ def test_held_out_precision_and_recall_beat_the_rules(model):
     assert len(found & truth) / len(truth) > 0.85 and len(found & truth) / len(found) > 0.93
 
 
+def test_handwritten_spellings_that_no_rule_finds(model):
+    marked = [(kind, sentence) for kind, sentences in WITH_DATA.items() for sentence in sentences]
+    truth = {(n, Span(kind, text.index("«"), text.index("»") - 1)) for n, (kind, text) in enumerate(marked)}
+    texts = pa.array([re.sub("[«»]", "", text) for _, text in marked] + WITHOUT_DATA)
+    added = {(n, span) for n, spans in enumerate(model.spans(texts)) for span, by_rule in spans.items() if not by_rule}
+    assert len(added & truth) / len(truth) >= 0.85 and len(added & truth) / len(added) >= 0.9
+
+
 def test_a_span_is_found_wherever_the_windows_fall(model):
-    texts = [("some words " * 80)[:offset] + " (415) 555-0132 and more" for offset in range(0, 2 * WINDOW, 3)]
+    texts = [("some words " * 90)[:offset] + " (415) 555-0132 and more" for offset in range(0, 2 * CORE, 3)]
     expected = [{Span("phone", text.index("("), text.index(" and")): False} for text in texts]
     assert model.spans(pa.array(texts)) == expected
 
@@ -89,12 +98,16 @@ def test_tags_that_lack_a_beginning_still_give_spans():
     assert spans_of(np.array([2, 2, 1, 0, 4, 6, 0])) == [("email", 0, 2), ("email", 2, 3), ("ip", 4, 5), ("card", 5, 6)]
 
 
-def test_annotated_spans_move_with_their_excerpt(spark):
-    spans = [{"kind": "phone", "start": 500, "end": 504}, {"kind": "ip", "start": 0, "end": 3}]
+def test_a_span_at_the_end_of_a_long_annotated_text_is_trained_on(spark):
+    long = "word " * 100_000 + "x0199"
+    spans = [{"kind": "phone", "start": 500_000, "end": 500_005}, {"kind": "name", "start": 0, "end": 4}, None]
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
-    annotated = frame(spark, schema, [("x" * 500 + "0199" + "y" * 500, spans), (None, spans), ("z", None)])
-    sample = _annotated_sample(annotated, size=5, length=20, seed=0)
-    assert sorted(text[start:end] for text, found in sample for _, start, end in found) == ["0199", "xxx"]
+    sample = _annotated_sample(frame(spark, schema, [(long, spans), (None, spans), ("z", None)]), 5, 0, 2**20)
+    assert sorted(sample) == [(long, [("phone", 500_000, 500_005)]), ("z", [])]
+    examples = Examples(sample, seed=0)
+    windows = [examples.window(80) for _ in range(50)]
+    shown = {(kind, text[start:end]) for text, tags in windows for kind, start, end in spans_of(tags)}
+    assert ("phone", "x0199") in shown
 
 
 def test_sample_documents_keep_rule_spans_and_clean_ones_get_none(spark):

@@ -15,7 +15,7 @@ def test_every_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     long, item = prose(rng, 30_000), prose(rng, 25, "bb")
     rows += [(30, None, "aa"), (31, "", None), (32, "12 34", "aa"), (33, prose(rng, 20), None)]
     rows += [(40, long, "aa"), (41, long + " kato", "aa"), (42, long, "aa"), (43, "all rights reserved", "aa")]
-    rows += [(50, f"{prose(rng, 9, 'bb')} {item}", "bb"), rows[0]]
+    rows += [(50, f"{prose(rng, 9, 'bb')} {item}", "bb"), rows[0], (60, "今天的天气非常好", None), (61, "Шёл дождь", "aa")]
     folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, item), (2, None)])
 
     docs = given = with_clashing_columns(read_table(spark, folder, "documents"))
@@ -27,7 +27,7 @@ def test_every_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
         if name == "line_dedup":
             assert all("rights" not in text and len(text) == size for text, size in rows_of(docs, "text", "n_chars"))
     assert removed == {
-        "language_id": [30, 31, 32],
+        "language_id": [30, 31, 32, 60, 61],
         "line_dedup": [],
         "near_dedup": [41, 42],
         "decontamination": [50],

@@ -196,7 +196,10 @@ class TokenAutomaton:
         return cls(vocabulary, [(raw[left], raw[right]) for left, right in pairs], special)
 
     def encode(self, text: Column | str) -> Column:
-        """The token ids of each whole text, of any length. A null or empty text has none."""
+        """The token ids of each whole text, of any length. A null or empty text has none.
+
+        A text is encoded in one piece, which takes about 15 bytes of memory per character.
+        """
         return map_texts(text, self.encode_batch, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:

@@ -2,27 +2,117 @@
 
 Tag 0 is outside any span, an odd tag begins one and the next even tag continues it. Arrays are laid out as
 time, direction, unit, window, so that one matrix product advances both directions of all windows.
+
+The network reads a text in overlapping windows and scores the core of each. All cores are decoded side by side and then
+reconciled until they form the one best path through the whole text.
 """
 
+import string
+import unicodedata
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 
-from tillbook.llm.batches import bounds_of
+from tillbook.llm.batches import code_points, cut_ranges
 from tillbook.llm.learning import Adam, ForwardBackward
 
-WINDOW, OVERLAP = 384, 64
-
-# ASCII, and one symbol for all other characters.
-_SYMBOLS = 129
-_EMBEDDING, _HIDDEN = 8, 12
-_WINDOWS_AT_ONCE = 512
-_TRAINING_WIDTH, _TRAINING_WINDOWS, _RATE = 72, 48, 0.04
+# A window is a core with a margin of context on both sides.
+CORE, MARGIN = 448, 32
+
+# The symbols are ASCII and these classes of other characters: by Unicode category, by its first letter, and the rest.
+_CLASSES = ("Ll", "L", "M", "P", "")
+# Then come the digits, by the length of their run up to this, and by whether they are zero.
+_LONGEST_RUN = 17
+_FIRST_DIGIT = 128 + len(_CLASSES)
+_SYMBOLS = _FIRST_DIGIT + 2 * _LONGEST_RUN
+_LETTERS, _DIGITS = [*string.ascii_lowercase.encode(), 128, 129, 130], [*range(_FIRST_DIGIT, _SYMBOLS)]
+_ASCII_LOWER = np.frombuffer(bytes(range(128)).lower(), np.uint8)
+_STAND_INS = {"Zs": " ", "Pd": "-", "Ps": "(", "Pe": ")", "Pi": '"', "Pf": '"'}
+_EMBEDDING, _HIDDEN = 10, 16
+_WINDOWS_AT_ONCE, _CORES_AT_ONCE = 512, 1536
+# Short windows train fastest. The long ones keep the state from drifting over a long stretch of plain text.
+_TRAINING_WIDTHS, _TRAINING_CHARACTERS, _RATE = (256, *[80] * 9), 2560, 0.02
 _FORBIDDEN = -1e4
+# Paths are compared in whole multiples of this, so that equal scores stay equal in any order of addition.
+_SCORE_UNIT, _HIGHEST_SCORE = 1 / 64, 128
+_WARM_UP = 16
+
+
+@cache
+def _symbol(code: int) -> int:
+    character = chr(code).lower()[0]
+    category, base = unicodedata.category(character), unicodedata.normalize("NFKD", character).lower()[0]
+    if category == "Nd":
+        return ord("0") + unicodedata.digit(character)
+    if base.isascii() or category in _STAND_INS:
+        return ord(base if base.isascii() else _STAND_INS[category])
+    return 128 + next(index for index, prefix in enumerate(_CLASSES) if category.startswith(prefix))
+
 
+def symbols_of(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What the network sees of each character, without case: its ASCII kin, as for an accent or a dash, or its class.
 
-def symbols_of(codes: np.ndarray) -> np.ndarray:
-    return np.minimum(codes, _SYMBOLS - 1).astype(np.uint8)
+    A digit of any script shows how long its run is, which tells more about a number than its value does.
+    """
+    symbols, is_foreign = _ASCII_LOWER.take(codes, mode="clip"), codes >= 128
+    foreign, which = np.unique(codes[is_foreign], return_inverse=True)
+    symbols[is_foreign] = np.array([_symbol(code) for code in foreign.tolist()], np.uint8)[which]
+    digits = np.flatnonzero(symbols - ord("0") < 10)
+    runs = np.diff(np.flatnonzero((np.diff(digits, prepend=-2) > 1) | np.isin(digits, bounds)), append=len(digits))
+    symbols[digits] = _FIRST_DIGIT + 2 * (runs.clip(max=_LONGEST_RUN) - 1).repeat(runs) + (symbols[digits] == ord("0"))
+    return symbols
+
+
+def _best_scores(scores: np.ndarray, transitions: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """The score of the best path to every time and tag of each core, given those just before the core."""
+    best, previous = scores.astype(np.int32), entering
+    moves = transitions[:, :, None].repeat(scores.shape[2], axis=2)
+    for reached in best:
+        reached += (previous[:, None] + moves).max(axis=0)
+        previous = reached
+    return best
+
+
+def _traced_back(best: np.ndarray, transitions: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Each core's path, given the tag ``following`` it. Most cores plainly never leave tag 0 and need no tracing."""
+    is_tagged = following != 0
+    for tag in range(1, len(transitions)):
+        is_tagged |= (best[:, tag] - best[:, 0]).max(axis=0) > transitions[0, 0] - transitions[tag, 0]
+    paths, cores = np.zeros((len(best), len(following)), np.uint8), np.flatnonzero(is_tagged)
+    tags = following[cores]
+    for step in reversed(range(len(best))):
+        paths[step, cores] = tags = (transitions[:, tags] + best[step][:, cores]).argmax(axis=0)
+    return paths
+
+
+def best_paths(scores: np.ndarray, transitions: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    """The Viterbi path of each text, by time and core. It comes from and returns to tag 0.
+
+    Every core is first decoded from a guess of how its neighbours end and begin. Cores whose guess was wrong are decoded
+    again until none is left, so the result is exactly that of one pass over the text. Paths merge within a few
+    characters, which makes nearly all guesses right.
+
+    :param scores: whole numbers by time, tag and core; ``transitions`` are whole numbers too.
+    :param continues: whether a core belongs to the same text as the one before it.
+    """
+    steps, tags, cores = scores.shape
+    opening = np.where(np.arange(tags) == 0, 0, -(2**24)).astype(np.int32)[:, None]
+    leaving = _best_scores(scores[-_WARM_UP:], transitions, np.zeros((tags, cores), np.int32))[-1]
+    paths, decoded_from = np.zeros((steps, cores), np.uint8), np.ones((tags, cores), np.int32)
+    while True:
+        entering = np.where(continues, np.roll(leaving - leaving.max(axis=0), 1, axis=1), opening)
+        following = np.roll(np.where(continues, paths[0], 0), -1)
+        last = (leaving + transitions[:, following]).argmax(axis=0)
+        stale = np.flatnonzero((entering != decoded_from).any(axis=0) | (last != paths[-1]))
+        if not len(stale):
+            return paths
+        for part in np.array_split(stale, -(-len(stale) // _CORES_AT_ONCE)):
+            best = _best_scores(scores.take(part, axis=2), transitions, entering[:, part])
+            paths[:, part] = _traced_back(best, transitions, following[part])
+            leaving[:, part] = best[-1]
+        decoded_from = entering
 
 
 class CharTagger:
@@ -34,10 +124,13 @@ class CharTagger:
         def normal(scale: float, *shape: int) -> np.ndarray:
             return generator.normal(0, scale, shape).astype(np.float32)
 
+        # Letters start out alike, and so do digits, so what is learned of one holds for all until shown otherwise.
         self.embedding = normal(1, _EMBEDDING, _SYMBOLS)
+        self.embedding[:, _LETTERS] = normal(0.8, _EMBEDDING, 1) + normal(0.4, _EMBEDDING, len(_LETTERS))
+        self.embedding[:, _DIGITS] = normal(0.8, _EMBEDDING, 1) + normal(0.6, _EMBEDDING, _LONGEST_RUN).repeat(2, 1)
         # Rows: the input, forget and output gates and the candidate. Columns: embedding, hidden state and bias.
         self.recurrent = normal(0.2, 2, 4 * _HIDDEN, _EMBEDDING + _HIDDEN + 1)
-        self.recurrent[:, _HIDDEN : 2 * _HIDDEN, -1] = 1
+        self.recurrent[:, _HIDDEN : 2 * _HIDDEN, -1] = np.linspace(0, 2, _HIDDEN)
         self.output = normal(0.2, 2, tags, _HIDDEN + 1)
         self.transitions = np.zeros((tags, tags), np.float32)
         for inside in range(2, tags, 2):
@@ -110,52 +203,41 @@ class CharTagger:
         """Take ``steps`` steps of Adam at a falling rate, each on freshly drawn windows of text and tags."""
         optimizer = Adam(self.parameters)
         for step in range(steps):
-            texts, tags = zip(*[draw_window(_TRAINING_WIDTH) for _ in range(_TRAINING_WINDOWS)])
-            codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").reshape(len(texts), -1)
-            gradients = self.gradients(symbols_of(codes).T, np.stack(tags, axis=1))
+            width = _TRAINING_WIDTHS[step % len(_TRAINING_WIDTHS)]
+            texts, tags = zip(*[draw_window(width) for _ in range(_TRAINING_CHARACTERS // width)])
+            symbols = symbols_of(*code_points(pa.array(texts))).reshape(len(texts), -1)
+            gradients = self.gradients(symbols.T, np.stack(tags, axis=1))
             norm = max(np.sqrt(sum((gradient**2).sum() for gradient in gradients)), 1)
             optimizer.step([gradient / norm for gradient in gradients], _RATE * min(1, 2 * (1 - step / steps)))
 
-    def best_paths(self, scores: np.ndarray) -> np.ndarray:
-        """The Viterbi path of every window, by time and window. ``scores`` is overwritten."""
-        for step in range(1, len(scores)):
-            scores[step] += (scores[step - 1][:, None] + self.transitions[:, :, None]).max(axis=0)
-        paths = np.empty((len(scores), scores.shape[2]), np.uint8)
-        paths[-1] = scores[-1].argmax(axis=0)
-        arriving = np.ascontiguousarray(self.transitions.T)
-        for step in reversed(range(len(scores) - 1)):
-            paths[step] = (arriving.take(paths[step + 1], axis=0) + scores[step].T).argmax(axis=1)
-        return paths
-
-    def tag(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A tag for every code point of the texts between ``bounds``, however long they are.
-
-        Each text is covered by overlapping windows, which are decoded separately and then joined into one path.
+    def core_scores(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whole-numbered scores by time, tag and core, whether each core continues a text, and each core's length.
+
+        Texts are surrounded by spaces, and beyond its end a text can only be outside a span.
         """
-        stride, margin = WINDOW - OVERLAP, OVERLAP // 2
-        counts = -(-np.diff(bounds) // stride)
-        text = np.repeat(np.arange(len(counts)), counts)
-        number = np.arange(len(text)) - bounds_of(counts)[text]
-        starts, columns = bounds[text] + number * stride - margin, np.arange(WINDOW)
-        in_text = (columns >= (bounds[text] - starts)[:, None]) & (columns < (bounds[text + 1] - starts)[:, None])
-        padded = np.pad(symbols_of(codes), (margin, WINDOW))
-        windows = np.where(in_text, np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[starts + margin], ord(" "))
-        paths = np.empty_like(windows)
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
-            paths[part] = self.best_paths(self.emissions(np.ascontiguousarray(windows[part].T))).T
-        return paths[in_text & reconcile(paths, number > 0)]
-
-
-def reconcile(paths: np.ndarray, continues: np.ndarray) -> np.ndarray:
-    """Which tags of each window's path count, such that every character gets exactly one.
-
-    A window that ``continues`` the one before it takes over where their paths agree, as near to the middle of their
-    overlap as possible, so no span is pieced together from two readings. If they never agree, it is the middle.
-    """
-    stride, columns = WINDOW - OVERLAP, np.arange(WINDOW)
-    disagree = np.roll(paths[:, stride:], 1, axis=0) != paths[:, :OVERLAP]
-    handover = (disagree * OVERLAP + np.abs(np.arange(OVERLAP) - OVERLAP // 2)).argmin(axis=1)
-    first = np.where(continues, handover, 0)
-    last = np.roll(np.where(continues, stride + handover, WINDOW), -1)
-    return (columns >= first[:, None]) & (columns < last[:, None])
+        text, starts = cut_ranges(bounds[:-1], bounds[1:], CORE)
+        before, after = starts - bounds[text], bounds[text + 1] - starts
+        times = np.arange(-MARGIN, CORE + MARGIN)[:, None]
+        symbols, scores = symbols_of(codes, bounds), np.empty((CORE, len(self.transitions), len(starts)), np.int16)
+        for part in np.array_split(np.arange(len(starts)), len(starts) // _WINDOWS_AT_ONCE + 1):
+            in_text = (times >= -before[part]) & (times < after[part])
+            found = self.emissions(np.where(in_text, symbols.take(starts[part] + times, mode="clip"), ord(" ")))
+            cores = found[MARGIN:-MARGIN].clip(-_HIGHEST_SCORE, _HIGHEST_SCORE, out=found[MARGIN:-MARGIN])
+            np.multiply(cores, 1 / _SCORE_UNIT, out=scores[:, :, part[0] : part[-1] + 1], casting="unsafe")
+        beyond, core = np.nonzero(np.arange(CORE)[:, None] >= after)
+        scores[beyond, 0, core] = 3 * _HIGHEST_SCORE / _SCORE_UNIT
+        return scores, before > 0, np.minimum(after, CORE)
+
+    def whole_transitions(self, span_cost: float) -> np.ndarray:
+        """The transitions in the unit of ``core_scores``, with ``span_cost`` taken off every move that begins a span."""
+        return ((self.transitions - span_cost * (np.arange(len(self.transitions)) % 2)) / _SCORE_UNIT).astype(np.int32)
+
+    def tag(self, codes: np.ndarray, bounds: np.ndarray, span_cost: float = 0.0) -> np.ndarray:
+        """A tag for every code point of the texts between ``bounds``: the best path through each whole text.
+
+        :param span_cost: the log-odds by which a span must beat leaving its characters untagged.
+        """
+        if not len(codes):
+            return np.zeros(0, np.uint8)
+        scores, continues, lengths = self.core_scores(codes, bounds)
+        return best_paths(scores, self.whole_transitions(span_cost), continues).T[np.arange(CORE) < lengths[:, None]]

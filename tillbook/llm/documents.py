@@ -2,10 +2,12 @@
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import text_or_empty, uniform
+from tillbook.llm.columns import text_or_empty
 from tillbook.operators.joins import HotKeys, is_small, lookup
 from tillbook.storage.scratch import materialize
 
@@ -14,6 +16,8 @@ SIDE_TABLE_SETTING = "spark.tillbook.llm.sideTableBytes"
 SIDE_TABLE_BYTES = 8 * 2**20
 # The Bloom filter in front of such a join has at most this many 64-bit words, whatever the size of the table.
 FILTER_WORDS = 2**20
+# The texts of a training sample take no more than this in all.
+SAMPLE_BYTES = 32 * 2**20
 
 # A key sets three bits of one word. With more keys a word than this, about half of all rows would pass.
 _BITS_PER_KEY, _MOST_KEYS_PER_WORD = 3, 32
@@ -23,12 +27,6 @@ def side_table_bytes(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(SIDE_TABLE_SETTING, str(SIDE_TABLE_BYTES)))
 
 
-def side_table(df: DataFrame) -> DataFrame:
-    """Store ``df`` to learn its size, and mark it for broadcast if that is within the limit."""
-    stored = materialize(df)
-    return F.broadcast(stored) if is_small(stored, side_table_bytes(df)) else stored
-
-
 def screen(rows: DataFrame, table: DataFrame, filter_words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` without a shuffle: those whose ``key`` may be in ``table``, and those whose key surely is not.
 
@@ -73,22 +71,22 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return join_to_documents(docs, ids, "left_anti").select("record.*")
 
 
-def excerpt(text: str, length: int, seed: int) -> Column:
-    """At most ``length`` characters from a place in the text that its hash chooses."""
-    room = F.greatest(F.length(text) - length + 1, F.lit(1))
-    return text_or_empty(F.substring(text, (uniform(seed, text) * room).cast("int") + 1, length))
-
-
-def balanced_sample(rows: DataFrame, size: int, excerpt_length: int, seed: int) -> list[tuple[str, str]]:
-    """At most ``size`` pairs of a ``label`` and an excerpt of a ``text``, with the labels as equally shared as can be.
+def balanced_sample(rows: DataFrame, size: int, seed: int, sample_bytes: int = SAMPLE_BYTES) -> pa.Table:
+    """At most ``size`` whole rows with a ``label`` and a ``text``, shuffled, and shared equally among the labels.
 
-    The draw depends on the texts alone, so not on their partitioning, and equal texts count once.
-    Rows with a null label or without text are left out.
+    The draw depends on the rows alone, so not on their partitioning, and equal rows count once. Rows with a null label
+    or without text are left out. No text is ever cut: one that no longer fits in ``sample_bytes`` is not drawn.
     """
-    usable = rows.select("label", "text").where(F.col("label").isNotNull() & (F.col("text") != ""))
-    totals = side_table(usable.groupBy("label").agg(F.approx_count_distinct("text").alias("texts")))
-    # A label's n-th text has a turn near n, so the first turns hold equally many of each label.
-    turn = uniform(seed, "label", "text") * F.col("texts")
-    drawn = usable.join(totals, "label").select(turn.alias("turn"), "label", "text").where(F.col("turn") < size)
-    excerpts = drawn.withColumn("text", excerpt("text", excerpt_length, seed)).distinct()
-    return [(label, text) for _, label, text in excerpts.orderBy(*excerpts.columns).limit(size).collect()]
+    usable = rows.where(F.col("label").isNotNull() & (F.col("text") != ""))
+    drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1))
+    tickets = materialize(drawn.select("label", "draw", F.octet_length("text").alias("bytes")).distinct())
+    # A label's n-th text has a turn in proportion to n, so the first turns hold equally many of each label.
+    counted = lookup(tickets, materialize(tickets.groupBy("label").count()), "label", spread_by="draw")
+    chosen, room = [], sample_bytes
+    for ticket in counted.orderBy(F.col("draw").cast("double") * F.col("count"), "draw").limit(size).collect():
+        if ticket["bytes"] <= room:
+            chosen.append(ticket["draw"])
+            room -= ticket["bytes"]
+    is_chosen = F.expr(f"draw IN ({', '.join(f'{draw}L' for draw in chosen)})") if chosen else F.lit(False)
+    sample = drawn.where(is_chosen).withColumn("text", text_or_empty("text")).distinct().toArrow().sort_by("draw")
+    return sample.take(np.random.default_rng(seed).permutation(len(sample))).select(rows.columns)

@@ -2,13 +2,16 @@
 
 A word's affixes, character n-grams and membership of lexicons score its languages, learned transitions tie it to its
 neighbours, and forward-backward gives its posterior. A text that switches language is thus cut into spans.
+Posteriors only compare the learned languages, so the model also notes how familiar a text's spelling is at all.
 The model has a fixed size, and applying it needs no shuffle.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +19,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import SubstringHashes, Words, as_lists, map_texts
-from tillbook.llm.documents import balanced_sample
+from tillbook.llm.batches import SubstringHashes, Words, as_lists, bounds_of, cut_ranges, map_texts, slices
+from tillbook.llm.documents import SAMPLE_BYTES, balanced_sample
 from tillbook.llm.learning import Adam, ForwardBackward
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 4000
-EXCERPT_LENGTH = 400
 MIN_SCORE = 0.4
+MIN_FAMILIARITY = 0.5
 
-_RESULT = "struct<lang: string, score: double, spans: array<struct<lang: string, start: long, end: long>>>"
+_RESULT = """struct<lang: string, score: double, familiarity: double,
+    spans: array<struct<lang: string, start: long, end: long>>>"""
 _LETTER, _LETTERS_AND_MARKS = r"\p{L}", "LM"
 _FEATURE_BITS = 17
 _LONGEST_AFFIX, _LONGEST_GRAM = 4, 3
 _LEXICON_WORDS = 200
 _MEAN_STRETCH_WORDS, _SEQUENCE_WORDS = 12, 32
-_EPOCHS, _RATE, _DECAY = 30, 0.1, 1e-5
+_BATCH_BYTES, _LEAST_STEPS, _RATE, _DECAY = 2**17, 40, 0.1, 1e-5
+# A letter sequence is common in a language if this share of its sampled texts has it, and at least two do.
+_COMMON_SHARE = 0.01
 
 
 def _spelling_hashes(words: Words) -> np.ndarray:
@@ -57,6 +63,40 @@ def _features(words: Words, lexicons: Sequence[np.ndarray]) -> Iterator[tuple[np
         yield owners, np.full(len(owners), 2**_FEATURE_BITS + index)
 
 
+def _letter_grams(words: Words) -> np.ndarray:
+    """For each letter of the distinct spellings, the hash of the longest n-gram that ends with it."""
+    ends, word_starts = np.arange(len(words.spelling_codes)) + 1, words.spelling_bounds[:-1]
+    starts = np.maximum(ends - _LONGEST_GRAM, np.repeat(word_starts, np.diff(words.spelling_bounds)))
+    return SubstringHashes(words.spelling_codes)(starts, ends, _FEATURE_BITS).view(np.int64)
+
+
+class _Usage:
+    """How often one language's sampled texts use each word, and how many of them use each of the ``_letter_grams``."""
+
+    def __init__(self, texts: pa.Array):
+        self._words, self._grams = Counter(), np.zeros(2**_FEATURE_BITS, np.int64)
+        self._least_texts = max(2, _COMMON_SHARE * len(texts))
+        for part in slices(texts, _BATCH_BYTES):
+            words = Words(part, _LETTERS_AND_MARKS)
+            self._words.update(dict(zip(_spelling_hashes(words).tolist(), np.bincount(words.spelling).tolist())))
+            users, spellings = words.spellings_by_text()
+            uses, letters = cut_ranges(words.spelling_bounds[spellings], words.spelling_bounds[spellings + 1], 1)
+            pairs = pa.array(users[uses] * len(self._grams) + _letter_grams(words)[letters]).unique().to_numpy()
+            self._grams += np.bincount(pairs % len(self._grams), minlength=len(self._grams))
+
+    def lexicon(self, listed: Sequence[str]) -> np.ndarray:
+        commonest = np.array([word for word, count in self._words.most_common(_LEXICON_WORDS) if count > 1], np.uint64)
+        return np.union1d(commonest, _spelling_hashes(Words(pa.array(listed, pa.string()), _LETTERS_AND_MARKS)))
+
+    def familiarity(self) -> np.ndarray:
+        """A value for each gram, such that a new text of the language averages about 1 and a foreign script 0.
+
+        What to expect of a new text is estimated by leaving each text out. Too few texts make everything familiar.
+        """
+        expected = self._grams[self._grams - 1 >= self._least_texts].sum() / self._grams.sum()
+        return (self._grams >= self._least_texts) / expected if expected else np.ones(len(self._grams))
+
+
 def _sum_rows(table: np.ndarray, rows: np.ndarray, into: np.ndarray, size: int) -> np.ndarray:
     """Add the given rows of ``table`` into the given rows of a new table."""
     return np.stack([np.bincount(into, column.take(rows), size) for column in table.T], axis=1, dtype=np.float32)
@@ -75,6 +115,7 @@ class LanguageModel:
 
     languages: list[str]
     lexicons: list[np.ndarray]
+    familiarity: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -84,58 +125,60 @@ class LanguageModel:
         docs: DataFrame,
         *,
         sample_documents: int = SAMPLE_DOCUMENTS,
-        excerpt_length: int = EXCERPT_LENGTH,
+        sample_bytes: int = SAMPLE_BYTES,
         word_lists: Mapping[str, Sequence[str]] | None = None,
         seed: int = 0,
     ) -> LanguageModel:
-        """Learn from the columns ``text`` and ``lang``. Rows in which either is null teach nothing.
+        """Learn from whole texts in ``text`` and their ``lang``. Rows in which either is null teach nothing.
 
         Without any usable row, the model knows no language and finds every text undetermined.
 
         :param sample_documents: the most documents to learn from, shared equally among the languages.
-        :param excerpt_length: the most characters taken from each of them.
+        :param sample_bytes: the most that those documents may take together.
         :param word_lists: words to add to a language's lexicon, which otherwise holds its commonest in the sample.
         """
         labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
-        sample = balanced_sample(labelled, sample_documents, excerpt_length, seed)
-        words = Words(pa.array([text for _, text in sample], pa.string()), _LETTERS_AND_MARKS)
-        names = np.array([label for label, _ in sample], object)
-        encoded = pa.array(names[words.text_of_word], pa.string())
-        languages = sorted(encoded.unique().to_pylist())
-        labels = pc.index_in(encoded, pa.array(languages, pa.string())).to_numpy()
-        hashes, lexicons = _spelling_hashes(words), []
+        sample = balanced_sample(labelled.where(F.col("text").rlike(_LETTER)), sample_documents, seed, sample_bytes)
+        texts, languages = sample["text"].combine_chunks(), sorted(sample["label"].unique().to_pylist())
+        labels, size = pc.index_in(sample["label"], pa.array(languages, pa.string())).to_numpy(), len(languages)
+        lexicons, familiarity = [], np.zeros((2**_FEATURE_BITS, size), np.float16, order="F")
         for index, language in enumerate(languages):
-            spellings, counts = np.unique(words.spelling[labels == index], return_counts=True)
-            commonest = np.argsort(-counts, kind="stable")[: min(_LEXICON_WORDS, np.count_nonzero(counts > 1))]
-            listed = Words(pa.array((word_lists or {}).get(language, []), pa.string()), _LETTERS_AND_MARKS)
-            lexicons.append(np.union1d(hashes[spellings[commonest]], _spelling_hashes(listed)))
-        size = len(languages)
-        weights, transitions = np.zeros((2**_FEATURE_BITS + size, size), np.float32), np.zeros((size, size), np.float32)
-        model = cls(languages, lexicons, np.asfortranarray(weights), transitions)
+            usage = _Usage(texts.filter(labels == index))
+            lexicons.append(usage.lexicon((word_lists or {}).get(language, [])))
+            familiarity[:, index] = usage.familiarity()
+        weights = np.zeros((2**_FEATURE_BITS + size, size), np.float32, order="F")
+        model = cls(languages, lexicons, familiarity, weights, np.zeros((size, size), np.float32))
         if size > 1:
-            model._train(words, labels, np.random.default_rng(seed))
+            model._train(texts, labels, np.random.default_rng(seed))
         return model
 
-    def _train(self, words: Words, labels: np.ndarray, generator: np.random.Generator) -> None:
-        """Maximize the conditional likelihood of freshly mixed sequences in every epoch."""
-        owners, features = map(np.concatenate, zip(*_features(words, self.lexicons)))
-        spellings, everyone = len(words.spelling_bounds) - 1, np.arange(len(labels))
-        bounds = np.append(everyone[::_SEQUENCE_WORDS], len(labels))
-        optimizer = Adam([self.weights, self.transitions])
-        for _ in range(_EPOCHS):
-            order = _code_switched(words, generator)
+    def _train(self, texts: pa.Array, labels: np.ndarray, generator: np.random.Generator) -> None:
+        """Maximize the conditional likelihood in mini-batches of whole texts, each mixed afresh, until all are seen."""
+        parts = list(slices(texts, _BATCH_BYTES))
+        batches = zip(parts, np.split(labels, bounds_of([len(part) for part in parts])[1:-1]))
+        optimizer, steps = Adam([self.weights, self.transitions]), max(len(parts), _LEAST_STEPS)
+        for step, (part, of_texts) in zip(range(steps), cycle(batches)):
+            words = Words(part, _LETTERS_AND_MARKS)
+            owners, features = map(np.concatenate, zip(*_features(words, self.lexicons)))
+            spellings, order = len(words.spelling_bounds) - 1, _code_switched(words, generator)
             emissions = _sum_rows(self.weights, features, owners, spellings).take(words.spelling[order], axis=0)
-            by_word, by_transition = ForwardBackward(emissions, self.transitions, bounds).gradients(labels[order])
+            everyone = np.arange(len(order))
+            chain = ForwardBackward(emissions, self.transitions, np.append(everyone[::_SEQUENCE_WORDS], len(order)))
+            by_word, by_transition = chain.gradients(of_texts[words.text_of_word[order]])
             by_spelling = _sum_rows(by_word, everyone, words.spelling[order], spellings)
             by_weight = _sum_rows(by_spelling, owners, features, len(self.weights))
-            optimizer.step([by_weight / len(labels) + _DECAY * self.weights, by_transition / len(labels)], _RATE)
+            gradients = [by_weight / len(order) + _DECAY * self.weights, by_transition / len(order)]
+            optimizer.step(gradients, _RATE * min(1, 2 * (1 - step / steps)))
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of ``lang``, ``score`` and ``spans`` for each whole text, of any length.
+        """A struct of ``lang``, ``score``, ``familiarity`` and ``spans`` for each whole text.
 
         ``lang`` is the language with the largest expected share of the letters, and ``score`` is that share.
-        Ties go to the language that sorts first. ``spans`` are the stretches of words in one language, in code
-        points with the end excluded. A text that is null or has no letter is ``und``, with score 0 and no spans.
+        Ties go to the language that sorts first. ``familiarity`` is near 1 if the text has as many common letter
+        sequences as its languages' own texts do, and near 0 in a script that was not learned. ``spans`` are the
+        stretches of words in one language, in code points with the end excluded. A text that is null or has no letter
+        is ``und``, with zeros and no spans. One long text takes the time of its pieces, and about 40 bytes of memory
+        per character. Equal texts get equal results, and no rows give none.
         """
         return map_texts(text, self.identify_batch, _RESULT)
 
@@ -147,6 +190,14 @@ class LanguageModel:
         scores = sum(_sum_rows(self.weights, features, owners, spellings) for owners, features in kinds)
         return ForwardBackward(scores.take(words.spelling, axis=0), self.transitions, words.bounds).marginals
 
+    def _familiar_letters(self, words: Words, tags: np.ndarray) -> np.ndarray:
+        """For each word, the familiarity of its letters in the language that it is tagged with, added up."""
+        if not len(tags):
+            return np.zeros(0)
+        lengths = np.diff(words.spelling_bounds)
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        return _sum_rows(self.familiarity, _letter_grams(words), owners, len(lengths))[words.spelling, tags]
+
     def identify_batch(self, texts: pa.Array) -> pa.StructArray:
         """``identify`` in this process."""
         is_readable = pc.and_(pc.match_substring_regex(texts, _LETTER), bool(self.languages))
@@ -158,20 +209,28 @@ class LanguageModel:
         winners = names.take(np.where(totals > 0, letters.argmax(axis=1), len(self.languages)))
         scores = letters.max(axis=1) / np.where(totals > 0, totals, 1)
         tags = posteriors.argmax(axis=1)
+        familiarity = np.minimum(words.sum_by_text(self._familiar_letters(words, tags)) / np.maximum(totals, 1), 1)
         firsts = np.flatnonzero(np.diff(words.text_of_word * len(names) + tags, prepend=-1))
         lasts = np.append(firsts, len(tags))[1:] - 1
         columns = [names.take(tags[firsts]), words.starts[firsts], words.ends[lasts]]
         spans = pa.StructArray.from_arrays(columns, ["lang", "start", "end"])
         by_text = as_lists(np.searchsorted(firsts, words.bounds), spans)
-        return pa.StructArray.from_arrays([winners, scores, by_text], ["lang", "score", "spans"])
+        fields = {"lang": winners, "score": scores, "familiarity": familiarity, "spans": by_text}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, *, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    languages: Sequence[str] | None = None,
+    min_score: float = MIN_SCORE,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
     """The rows, with all their columns, whose ``text`` is in one of ``languages`` with at least ``min_score``.
 
     By default every language of the model is accepted, and so is a text shared between two of them.
+    A text below ``min_familiarity``, such as one in an unseen script or encoded data, is in none of them.
     Null texts and those without a letter are always rejected. If the model knows no language
     and none is asked for, there is nothing else to judge by, and all other texts stay.
     """
@@ -179,4 +238,5 @@ def keep_languages(
         return docs.where(F.col("text").rlike(_LETTER))
     found = model.identify("text")
     accepted = [language for language in model.languages if languages is None or language in languages]
-    return docs.where(found["lang"].isin(accepted) & (found["score"] >= min_score) & (found["score"] > 0))
+    is_clear = (found["score"] >= min_score) & (found["score"] > 0) & (found["familiarity"] >= min_familiarity)
+    return docs.where(found["lang"].isin(accepted) & is_clear)

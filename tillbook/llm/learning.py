@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tillbook.llm.batches import bounds_of
+from tillbook.llm.batches import cut_ranges
+
+BLOCK_POSITIONS = 256
 
 # No label is ever made quite impossible, which keeps the scaled recursion away from zero.
 _LOWEST_SCORE = -30.0
@@ -32,6 +34,38 @@ def _normalized(rows: np.ndarray) -> np.ndarray:
     return rows / (rows @ np.ones((rows.shape[1], 1), rows.dtype))
 
 
+def _entering_messages(evidence: np.ndarray, moves: np.ndarray, starts: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The message that arrives at each block's start. The ``later`` blocks continue the block before them.
+
+    A full block acts on a message as one transfer matrix. These are multiplied out for all blocks together,
+    so a sequence costs one step for each block and not for each position.
+    """
+    labels = len(moves)
+    entering = np.ones((len(starts), labels), evidence.dtype)
+    transfers = np.tile(np.eye(labels, dtype=evidence.dtype), (len(later), 1, 1))
+    for offset in range(BLOCK_POSITIONS if len(later) else 0):
+        weighted = transfers * evidence.take(starts[later - 1] + offset, axis=0)[:, None]
+        transfers = _normalized((weighted.reshape(-1, labels) @ moves).reshape(len(later), -1)).reshape(transfers.shape)
+    for block, transfer in zip(later.tolist(), transfers):
+        message = entering[block - 1] @ transfer
+        entering[block] = message / message.sum()
+    return entering
+
+
+def _messages(evidence: np.ndarray, moves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What each position learns from those before it. Step t handles the t-th position of every block."""
+    sequences, starts = cut_ranges(bounds[:-1], bounds[1:], BLOCK_POSITIONS)
+    lengths = np.diff(starts, append=len(evidence))
+    longest_first = np.argsort(-lengths, kind="stable")
+    message = _entering_messages(evidence, moves, starts, np.flatnonzero(starts > bounds[sequences]))[longest_first]
+    starts, messages = starts[longest_first], np.empty_like(evidence)
+    for step, running in enumerate((len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()):
+        positions = starts[:running] + step
+        messages[positions] = message[:running]
+        message = _normalized((message[:running] * evidence.take(positions, axis=0)) @ moves)
+    return messages
+
+
 class ForwardBackward:
     """Exact label posteriors of a linear-chain conditional random field, for many sequences of any lengths at once.
 
@@ -46,27 +80,11 @@ class ForwardBackward:
         self._evidence = np.exp(np.maximum(emissions - highest, _LOWEST_SCORE))
         self._moves = np.exp(np.maximum(transitions - transitions.max(), _LOWEST_SCORE))
         self._bounds = bounds
-        self._from_left = self._messages(bounds[:-1], 1, self._moves)
-        self._from_right = self._messages(bounds[1:] - 1, -1, np.ascontiguousarray(self._moves.T))
+        self._from_left = _messages(self._evidence, self._moves, bounds)
+        backwards, reversed_moves = map(np.ascontiguousarray, (self._evidence[::-1], self._moves.T))
+        self._from_right = _messages(backwards, reversed_moves, bounds[-1] - bounds[::-1])[::-1]
         self.marginals = _normalized(self._from_left * self._evidence * self._from_right)
 
-    def _messages(self, origins: np.ndarray, direction: int, moves: np.ndarray) -> np.ndarray:
-        """What each position learns from those on one side. Step t handles the t-th position of every sequence."""
-        lengths = np.diff(self._bounds)
-        longest_first = np.argsort(-lengths, kind="stable")
-        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        step_bounds = bounds_of(running)
-        step = np.repeat(np.arange(len(running)), running)
-        positions = origins[longest_first][np.arange(len(step)) - step_bounds[step]] + direction * step
-        evidence = self._evidence.take(positions, axis=0)
-        by_step = np.ones_like(evidence)
-        for previous, start, count in zip(step_bounds.tolist(), step_bounds[1:].tolist(), running[1:].tolist()):
-            belief = by_step[previous : previous + count] * evidence[previous : previous + count]
-            by_step[start : start + count] = _normalized(belief @ moves)
-        rank = np.empty_like(positions)
-        rank[positions] = np.arange(len(positions))
-        return by_step.take(rank, axis=0)
-
     def gradients(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the labels' negative log-likelihood in the emissions and in the transitions."""
         observed = np.eye(len(self._moves), dtype=self.marginals.dtype)[labels]

@@ -6,6 +6,7 @@ such as ``name at host dot org`` or a phone number without a country code. Apply
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +16,16 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import code_points, map_texts
 from tillbook.llm.char_tagger import CharTagger
-from tillbook.llm.columns import uniform
-from tillbook.llm.documents import balanced_sample
+from tillbook.llm.documents import SAMPLE_BYTES, balanced_sample
 from tillbook.llm.pii_examples import OUTSIDE, TAGS, Examples
-from tillbook.llm.pii_rules import KINDS, Span, is_plausible, reading_order, rule_spans
+from tillbook.llm.pii_rules import KINDS, Span, is_possible, reading_order, rule_spans
 
 SAMPLE_DOCUMENTS = 1000
-EXCERPT_LENGTH = 1000
-TRAINING_STEPS = 300
+TRAINING_STEPS = 1500
+MIN_CONFIDENCE = 0.8
 
+# Texts with this are likely to have a span, and make up half of the sample.
+_LIKELY_SPAN = "@|[0-9][0-9 ().-]{5}[0-9]"
 _SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()})
 
@@ -36,26 +38,39 @@ def spans_of(tags: np.ndarray) -> list[Span]:
     return [Span(KINDS[kinds[start] - 1], start, end) for start, end in stretches if tags[start] != OUTSIDE]
 
 
-def _annotated_sample(annotated: DataFrame, size: int, length: int, seed: int) -> list[tuple[str, list[Span]]]:
-    """At most ``size`` excerpts of ``length`` characters, each around one of the spans, with all spans inside it."""
-    centres = annotated.where(F.col("text").isNotNull()).select("text", "spans", F.explode("spans.start").alias("at"))
-    origin = F.greatest(F.col("at") - length // 2, F.lit(0))
-    moved = F.transform("spans", lambda span: F.struct(span["kind"], span["start"] - origin, span["end"] - origin))
-    inside = F.filter(
-        moved.cast("array<struct<kind: string, start: long, end: long>>"),
-        lambda span: span["kind"].isin(*KINDS) & (span["start"] >= 0) & (span["end"] <= length),
-    )
-    excerpts = centres.select(F.substring("text", origin.cast("int") + 1, length).alias("text"), inside.alias("spans"))
-    draw = uniform(seed, "text", "spans")
-    drawn = excerpts.where(draw * centres.count() < size).distinct().orderBy(draw).limit(size)
-    return [(text, [Span(*span) for span in spans]) for text, spans in drawn.collect()]
+def _joined(before: str, after: str) -> bool:
+    """Whether two characters belong to one number, or to one word of a script that has capitals and spaces."""
+    return (before + after).isdecimal() or (before.swapcase() != before and after.swapcase() != after)
+
+
+def _to_word_ends(text: str, span: Span) -> Span:
+    """The span, widened so that it leaves no part of a word or number behind."""
+    kind, start, end = span
+    while start and _joined(text[start - 1], text[start]):
+        start -= 1
+    while end < len(text) and _joined(text[end - 1], text[end]):
+        end += 1
+    return Span(kind, start, end)
+
+
+def _annotated_sample(annotated: DataFrame, size: int, seed: int, sample_bytes: int) -> list[tuple[str, list[Span]]]:
+    """Whole texts with their complete spans of a known kind. Half of the sample has such spans, if enough texts do."""
+    known = F.filter("spans", lambda span: span["kind"].isin(*KINDS) & (span["start"] < span["end"]))
+    spans = F.coalesce(known, F.array())
+    rows = annotated.select((F.size(spans) > 0).alias("label"), "text", spans.alias("spans"))
+    sample = balanced_sample(rows, size, seed, sample_bytes).to_pylist()
+    return [(row["text"], [Span(span["kind"], span["start"], span["end"]) for span in row["spans"]]) for row in sample]
 
 
 @dataclass(frozen=True)
 class PersonalDataModel:
-    """The rules together with a trained tagger."""
+    """The rules together with a trained tagger.
+
+    :ivar min_confidence: how sure the tagger must be of a span, as against there being none in its place.
+    """
 
     tagger: CharTagger
+    min_confidence: float = MIN_CONFIDENCE
 
     @classmethod
     def fit(
@@ -64,22 +79,23 @@ class PersonalDataModel:
         annotated: DataFrame | None = None,
         *,
         sample_documents: int = SAMPLE_DOCUMENTS,
-        excerpt_length: int = EXCERPT_LENGTH,
+        sample_bytes: int = SAMPLE_BYTES,
         steps: int = TRAINING_STEPS,
         seed: int = 0,
     ) -> PersonalDataModel:
-        """Train on excerpts of the column ``text``, labelled by the rules and enriched with made-up spans.
+        """Train on whole texts of the column ``text``, labelled by the rules and enriched with made-up spans.
 
         Null texts are skipped, and an empty table still gives a model, from the made-up spans alone.
 
         :param annotated: more texts to learn from, as ``text`` and ``spans`` of ``kind``, ``start`` and ``end``.
-        :param sample_documents: the most excerpts taken from each of the two tables.
-        :param excerpt_length: the most characters in an excerpt.
+        :param sample_documents: the most texts taken from each of the two tables.
+        :param sample_bytes: the most that those of one table may take together.
         """
-        sample = balanced_sample(docs.select(F.lit("").alias("label"), "text"), sample_documents, excerpt_length, seed)
-        labelled = [(text, rule_spans(text)) for _, text in sample]
+        rows = docs.select(F.col("text").rlike(_LIKELY_SPAN).alias("label"), "text")
+        sample = balanced_sample(rows, sample_documents, seed, sample_bytes)
+        labelled = [(text, rule_spans(text)) for text in sample["text"].to_pylist()]
         if annotated is not None:
-            labelled += _annotated_sample(annotated, sample_documents, excerpt_length, seed)
+            labelled += _annotated_sample(annotated, sample_documents, seed, sample_bytes)
         tagger = CharTagger(TAGS, seed)
         tagger.train(Examples(labelled, seed).window, steps)
         return cls(tagger)
@@ -88,8 +104,9 @@ class PersonalDataModel:
         """The spans in each whole text, by start and then kind: ``kind``, ``start``, ``end`` and ``by_rule``.
 
         Offsets count code points and ``end`` is exclusive. All spans of the rules are kept, even where two kinds
-        overlap. The tagger's are added where they overlap none of those and pass their kind's check, such as the
-        check digit of a card. A null or empty text has no spans.
+        overlap. The tagger's are added in any spelling, if they can be what they are tagged as, such as a card
+        by its check digit, and reach beyond what the rules found. A null or empty text has no spans, equal texts get
+        equal spans, and no rows give none. A text of any length takes about 30 bytes of memory per character.
         """
         return map_texts(text, self._find_batch, _SPANS)
 
@@ -100,15 +117,16 @@ class PersonalDataModel:
     def spans(self, texts: pa.Array) -> list[dict[Span, bool]]:
         """Each text's spans in order, with whether a rule found them; computed in this process."""
         codes, bounds = code_points(texts)
-        found = []
-        for text, tags in zip(texts.to_pylist(), np.split(self.tagger.tag(codes, bounds), bounds[1:-1])):
-            by_rule = dict.fromkeys(rule_spans(text), True)
-            covered = np.zeros(len(text), bool)
+        all_tags, found = self.tagger.tag(codes, bounds, math.log(self.min_confidence / (1 - self.min_confidence))), []
+        for text, tags in zip(texts.to_pylist(), np.split(all_tags, bounds[1:-1])):
+            by_rule, covered, reached = dict.fromkeys(rule_spans(text), True), np.zeros(len(text), bool), 0
             for span in by_rule:
                 covered[span.start : span.end] = True
-            for span in spans_of(tags) if tags.any() else []:
-                if not covered[span.start : span.end].any() and is_plausible(text, span):
-                    by_rule[span] = False
+            for tagged in spans_of(tags) if tags.any() else []:
+                if tagged.start >= reached:
+                    kind, start, reached = span = _to_word_ends(text, tagged)
+                    if not covered[start:reached].all() and is_possible(kind, text[start:reached]):
+                        by_rule[span] = False
             found.append({span: by_rule[span] for span in sorted(by_rule, key=reading_order)})
         return found
 

@@ -1,13 +1,15 @@
 """Training examples for the personal-data tagger.
 
-Labelled text shows few spans, and nearly all in standard spellings. Made-up spans in many spellings, and look-alikes
-that are not personal data, are therefore set between its words. None of the values belongs to anyone.
+Labelled text shows few spans, and nearly all in standard spellings. Made-up spans, and look-alikes that are not
+personal data, are therefore set between its words. Their spellings are put together from parts at random, so that
+the network learns what the parts mean and not a list of layouts. None of the values belongs to anyone.
 """
 
 import random
 import re
 import string
 from collections.abc import Sequence
+from itertools import cycle
 
 import numpy as np
 
@@ -16,38 +18,27 @@ from tillbook.llm.pii_rules import KINDS, Span, luhn_remainder
 OUTSIDE = 0
 TAGS = 1 + 2 * len(KINDS)
 
-# Spellings, in which # is a digit, $ a hexadecimal digit, ^ a number up to 255 and ~ a word.
-_AT_SIGNS = ("@", "@", "@", " at ", " [at] ", "(at)", " AT ")
-_DOTS = (".", ".", ".", " dot ", " [dot] ", "(dot)", "[.]")
-_LOCAL_PARTS = ("~", "~.~", "~.##", "~_~", "~####", "~+~")
-_DOMAINS = ("~.com", "~.org", "~#.~.com", "~-~.net", "~.co.uk", "~.de", "~.fr", "~.~")
-_ADDRESSES = ("^.^.^.^", "^.^.^.^", "^[.]^[.]^[.]^", "^ dot ^ dot ^ dot ^", "2$$$:$$$:$$$$::$$$$:$$$", "fe80::$$$$:$$")
-_CARDS = ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####")
-_PHONES = (
-    "+# (###) ###-####",
-    "+## ## #### ####",
-    "+###########",
-    "(###) ###-####",
-    "###-###-####",
-    "###.###.####",
-    "0## #### ####",
-    "0# ## ## ## ##",
-    "00## ###/#######",
-)
+# Parts of spellings, in which # is a digit, $ a hexadecimal digit, ^ a number up to 255 and ~ a word.
+_VALUES = {"#": string.digits, "$": "0123456789abcdef", "^": [*range(256), *list(range(12)) * 10]}
+_BRACKETS = ("[]", "[]", "()", "()", "{}", "<>", "__", "--")
+_SURROUNDINGS = (*[("", "")] * 8, ("", "."), ("", "."), ("", ","), ("", ";"), ("", "!"), '""', "<>", "()")
+_LOCAL_PARTS = ("~", "~", "~.~", "~.~", "~.##", "~_~", "~-~", "~##", "~####", "~+~", "~.~.~")
+_DOMAINS = ("~", "~", "~", "~-~", "~#.~", "~.~")
+_ENDINGS = ("com", "com", "org", "net", "edu", "co.uk", "de", "fr", "~")
+_FOREIGN_LETTERS = ("aeinorstéèäöüñçß", "абвгдеиклмнорст", "山田中国文字本")
+_COUNTRY_CODES = ("+#", "+##", "+##", "+###", "00##", "(+##)", "+## (0)")
+_INTERNATIONAL_GROUPS = ("334", "244", "144", "12222", "333", "3222", "27", "37", "46", "55", "234", "3322")
+_NATIONAL_GROUPS = ("344", "22222", "56", "434", "38", "47", "433", "3322")
+_CARD_GROUPS = ("4444", "4444", "4444", "465", "464", "44443")
+_PHONE_CUES = ("tel", "phone", "call", "mobile", "cell", "fax", "text", "dial")
+_OTHER_CUES = ("id", "order", "no.", "invoice", "ref", "time", "serial", "isbn")
 _LOOK_ALIKES = (
-    "19##",
-    "#####",
-    "#,###.##",
-    "### ### ###",
-    "20##-0#-1#",
-    "20##-0#-2# 1#:0#",
-    "1#.0#.20##",
-    "v#.##.#",
-    "978-#-###-#####-#",
-    "www.~.com",
-    "@~",
-    "~ at ~",
-    "$" * 32,
+    *("#", "##", "###", "#####", "######", "########", "19##", "19##-20##", "(20##)", "19##, 19## and 20##"),
+    *("#,###.##", "##.###,##", "### ### ###", "#,###,###,###", "#.########", "##.####, -##.####", "##%", "[##]"),
+    *("20##-0#-1#", "20##-0#-2# 1#:0#", "1#.0#.20##", "0#/1#/20##", "1#:3#:0#", "###-###", "#####-####", "# # # # #"),
+    *("v#.##.#", "#.#.#", "##.#.#####", "978-#-###-#####-#", "$" * 32, "$$$$$$$$-$$$$-$$$$-$$$$-$$$$$$$$$$$$"),
+    *("www.~.com", "https://~.org/~/####", "~.~", "~_~.~", "~::~", "@~", "~ @ #.##", "(~)", "[~]", "{~}", "~(~)"),
+    *("~ at ~", "~ at ~ ~", "~ at ~. ~", "~ at ~.com", "~ ~ dot ~", "~-~", "~!! ~ | ~***", "~&&& ~%%% ~.&&&"),
 )
 
 
@@ -58,7 +49,7 @@ def begin_tag(kind: str) -> int:
 
 def tags_of(length: int, spans: Sequence[Span]) -> np.ndarray:
     """One tag per character. Of overlapping spans, the first counts."""
-    tags = np.full(length, OUTSIDE)
+    tags = np.full(length, OUTSIDE, np.uint8)
     for kind, start, end in spans:
         if 0 <= start < end <= length and not tags[start:end].any():
             tags[start], tags[start + 1 : end] = begin_tag(kind), begin_tag(kind) + 1
@@ -66,42 +57,108 @@ def tags_of(length: int, spans: Sequence[Span]) -> np.ndarray:
 
 
 class Examples:
-    """An endless supply of tagged windows from a few labelled texts. With no text, the context is random words."""
+    """An endless supply of tagged windows from whole labelled texts. With no text, the context is random words.
+
+    Any place in a text may be drawn, and its labelled spans are also taken in turn, however few and far in they are.
+    """
 
     def __init__(self, labelled: Sequence[tuple[str, Sequence[Span]]], seed: int):
         self._random = random.Random(seed)
-        self._words = [word for text, _ in labelled for word in re.findall("[a-z]{2,12}", text)[:8]]
-        invented = [self._invented_word() for _ in range(max(len(self._words), 500))]
-        self._words += invented
-        texts = [*labelled, *[(" ".join(invented[:500]), [])] * (len(labelled) // 8 + 1)]
+        self._pick = self._random.choice
+        self._words = sorted({word for text, _ in labelled for word in re.findall("[a-z]{2,12}", text)})
+        invented = " ".join(self._invented_word() + self._pick([""] * 12 + [*",.:"]) for _ in range(3000))
+        texts = [*labelled, *[(invented, [])] * (len(labelled) // 3 + 1)]
         self._texts = [(text, tags_of(len(text), spans)) for text, spans in texts if text]
+        places = [(text, tags, start) for text, tags in self._texts for start in np.flatnonzero(tags % 2).tolist()]
+        self._span_places = cycle(self._random.sample(places, len(places))) if places else None
+
+    def _chance(self, probability: float) -> bool:
+        return self._random.random() < probability
 
     def _invented_word(self) -> str:
-        return "".join(self._random.choices(string.ascii_lowercase, k=self._random.randint(2, 9)))
+        letters = self._pick(_FOREIGN_LETTERS) if self._chance(0.15) else string.ascii_lowercase + "aeiou" * 2
+        return self._any_case("".join(self._random.choices(letters, k=self._random.randint(1, 9))))
+
+    def _any_case(self, text: str) -> str:
+        return self._pick([text.capitalize(), text.capitalize(), text.upper()]) if self._chance(0.2) else text
 
     def _filled(self, spelling: str) -> str:
-        choices = {"#": string.digits, "$": "0123456789abcdef", "^": range(256), "~": self._words}
-        return "".join(str(self._random.choice(choices[sign])) if sign in choices else sign for sign in spelling)
+        def value(sign: re.Match) -> str:
+            if sign[0] == "~":
+                return self._pick(self._words) if self._words and self._chance(0.3) else self._invented_word()
+            return str(self._pick(_VALUES[sign[0]]))
+
+        return re.sub(r"[#$^~]", value, spelling)
+
+    def _disguised(self, *names: str) -> str:
+        """One of the ``names`` of a sign, between spaces or in brackets."""
+        opening, closing = self._pick(_BRACKETS)
+        space, name = self._pick(["", " "]), self._any_case(self._pick(names))
+        return f" {name} " if self._chance(0.35) else space + opening + name + closing + space
+
+    def _grouped(self, groups: str, separators: str | list[str]) -> str:
+        return self._pick(separators).join("#" * int(size) for size in groups)
+
+    def _email(self) -> str:
+        at = "@" if self._chance(0.35) else self._disguised("at", "at", "at", "@")
+        has_plain_dots = at.lower() != " at " and self._chance(0.8 if at == "@" else 0.3)
+        dot = "." if has_plain_dots else self._disguised("dot", "dot", ".")
+        if not has_plain_dots and "@" not in at and self._chance(0.7):
+            dot = at.lower().replace("at", "dot")
+        local = self._pick(_LOCAL_PARTS).replace(".", self._pick([".", dot]))
+        return self._filled(local + at + f"{self._pick(_DOMAINS)}.{self._pick(_ENDINGS)}".replace(".", dot))
+
+    def _ip(self) -> str:
+        if self._chance(0.6):
+            return self._filled(("." if self._chance(0.4) else self._disguised("dot", ".")).join("^^^^"))
+        groups = [self._pick(["2$$$", "2001", "fe80", "fd$$"])]
+        groups += ["$" * self._pick([1, 2, 3, 4, 4, 4]) for _ in range(7)]
+        if self._chance(0.6):
+            groups[self._random.randint(1, 4) : self._random.randint(5, 7)] = [""]
+        return self._any_case(self._filled(":".join(groups)))
+
+    def _card(self) -> str:
+        number = self._filled(self._pick("3456") + self._grouped(self._pick(_CARD_GROUPS), [*"  --./_", "", ""])[1:-1])
+        return number + str(-luhn_remainder([int(digit) for digit in number + "0" if digit.isdigit()]) % 10)
+
+    def _phone(self) -> str:
+        if self._chance(0.35):
+            number = self._grouped(self._pick(_INTERNATIONAL_GROUPS), [*"   --.", ""])
+            return self._filled(self._pick(_COUNTRY_CODES) + self._pick([*"   -.", ""]) + number)
+        separator = self._pick("  --.")
+        if self._chance(0.5):
+            area, rest = "###", self._grouped("34", separator + "-")
+            trunk = self._pick(["", "", "", "1", "+1", "+#"])
+        else:
+            groups, trunk = self._pick(_NATIONAL_GROUPS), ""
+            area, rest = "0" + "#" * (int(groups[0]) - 1), self._grouped(groups[1:], separator)
+        opening = self._pick([area + separator] * 4 + [f"({area}) ", f"({area}) ", f"({area})", f"{area}/"])
+        return self._filled((trunk and trunk + separator) + opening + rest)
 
     def _made_up(self) -> tuple[str, np.ndarray]:
-        pick = self._random.choice
-        kind = pick([*KINDS, "email", "phone", None, None])
-        if kind == "email":
-            text = self._filled(pick(_LOCAL_PARTS) + pick(_AT_SIGNS) + pick(_DOMAINS).replace(".", pick(_DOTS)))
-        elif kind == "card":
-            text = self._filled(pick(_CARDS))[:-1]
-            text += str(-luhn_remainder([int(digit) for digit in text + "0" if digit.isdigit()]) % 10)
+        kind = self._pick([*KINDS, "email", "email", "phone", None, None, None, None])
+        before, after = self._pick(_SURROUNDINGS)
+        if kind in ("phone", None) and self._chance(0.2 if kind else 0.1):
+            # Only the word before them tells what unbroken digits are.
+            before = self._any_case(self._pick(_PHONE_CUES if kind else _OTHER_CUES)) + self._pick([" ", ": "])
+            text = self._filled("#" * self._pick([10, 10, 11]))
+        elif not kind and self._chance(0.05):
+            text = " ".join([self._filled("~")[: self._random.randint(1, 5)]] * self._random.randint(3, 30))
         else:
-            text = self._filled(pick({"ip": _ADDRESSES, "phone": _PHONES, None: _LOOK_ALIKES}[kind]))
-        before, after = pick([("", "")] * 6 + [("", "."), ("", ","), ('"', '"'), ("<", ">")])
+            makers = {"email": self._email, "ip": self._ip, "card": self._card, "phone": self._phone}
+            text = makers[kind]() if kind else self._filled(self._pick(_LOOK_ALIKES))
         spans = [Span(kind, len(before), len(before + text))] if kind else []
         return before + text + after, tags_of(len(before + text + after), spans)
 
     def _context(self) -> tuple[str, np.ndarray]:
-        """A few words of a labelled text. The cut never falls inside a span."""
-        text, tags = self._random.choice(self._texts)
-        start = self._random.randrange(len(text))
-        end = min(start + self._random.randint(4, 40), len(text))
+        """A few words of a labelled text, and now and then many. The cut never falls inside a span."""
+        if self._span_places and self._chance(0.15):
+            text, tags, end = next(self._span_places)
+            start = max(end - self._random.randint(4, 24), 0)
+        else:
+            text, tags = self._pick(self._texts)
+            start = self._random.randrange(len(text))
+            end = min(start + self._random.randint(2, 300 if self._chance(0.08) else 30), len(text))
         while start and tags[start] and not tags[start] % 2:
             start -= 1
         while end < len(text) and tags[end]:
@@ -109,10 +166,12 @@ class Examples:
         return text[start:end], tags[start:end]
 
     def window(self, width: int) -> tuple[str, np.ndarray]:
-        """``width`` characters of context and made-up items in turn, with their tags."""
+        """``width`` characters of context and made-up items in turn, with their tags. No item is cut off."""
         text, tags = "", []
         while len(text) < width:
             for part, part_tags in (self._context(), self._made_up()):
-                text += part + self._random.choice("       \n")
-                tags += [*part_tags, OUTSIDE]
-        return text[:width], np.array(tags[:width])
+                if len(text) + len(part) <= width or len(part) > width or not part_tags.any():
+                    gap = self._pick([" "] * 12 + ["\n", " at ", " " * 8])
+                    text += part + gap
+                    tags += [part_tags, np.full(len(gap), OUTSIDE, np.uint8)]
+        return text[:width], np.concatenate(tags)[:width]

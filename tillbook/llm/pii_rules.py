@@ -14,9 +14,6 @@ _PATTERNS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-_AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(](?:dot|\.)[\])] ?| dot )"
-_ANY_EMAIL = re.compile(rf"[\w%+-]+(?:{_DOT}[\w%+-]+)*{_AT}[\w-]+(?:{_DOT}[\w-]+)+", re.IGNORECASE)
-_ANY_PHONE = re.compile(r"[+(]*[0-9]+(?:[ ()./-]+[0-9]+)+")
 
 
 class Span(NamedTuple):
@@ -32,7 +29,7 @@ def reading_order(span: Span) -> tuple[int, int]:
 
 
 def _digits(found: str) -> list[int]:
-    return [int(digit) for digit in re.findall("[0-9]", found)]
+    return [int(digit) for digit in re.findall(r"\d", found)]
 
 
 def luhn_remainder(digits: list[int]) -> int:
@@ -62,18 +59,21 @@ def rule_spans(text: str) -> list[Span]:
     return sorted(spans, key=reading_order)
 
 
-def is_plausible(text: str, span: Span) -> bool:
-    """Whether a span in any spelling stands on its own and can be what it is tagged as."""
-    kind, start, end = span
-    found = text[start:end]
-    if text[max(start - 1, 0) : start].isalnum() or text[end : end + 1].isalnum():
-        return False
+def is_possible(kind: str, found: str) -> bool:
+    """Whether the value, however it is spelled, can be of this kind.
+
+    An email address has a name, a host and an ending within 254 characters, parted by more than spaces. An IP address
+    has valid numbers, a card has its check digit, and a phone number has 7 to 15 digits.
+    """
     if kind == "email":
-        return _ANY_EMAIL.fullmatch(found) is not None
-    if kind == "ip":
-        try:
-            return not ipaddress.ip_address(re.sub(_DOT, ".", found)).is_unspecified
-        except ValueError:
-            return False
-    shape = _ANY_PHONE.fullmatch(found) if kind == "phone" else re.fullmatch("[0-9][0-9 ./-]*[0-9]", found)
-    return shape is not None and _is_valid(kind, found)
+        is_parted = re.search(r"[^\w\s]|_|\bat\b", found, re.IGNORECASE) is not None
+        return is_parted and len(re.findall(r"[^\W_]+", found)) >= 3 and len(found) <= 254
+    if kind == "phone":
+        return 7 <= len(_digits(found)) <= 15
+    if kind == "card":
+        return _is_valid(kind, found)
+    try:
+        return not ipaddress.IPv6Address(found).is_unspecified
+    except ValueError:
+        numbers = re.findall(r"\d+", found)
+        return len(numbers) == 4 and _is_valid(kind, ".".join(numbers))
