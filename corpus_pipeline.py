@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, line dedup, near-dedup, decontamination and tokenization.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given. No documents give an empty result at every stage.
+return the columns that they were given. At every stage, no documents give an empty result, texts may be of any length,
+and extra columns cannot disturb it, whatever their names. Rows that are repeated in full stay or go together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from tillbook.storage.scratch import materialize
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are in no learned language clearly enough.
 
-    The languages are learned from the documents' own ``lang``. A document whose ``lang`` is null is judged like any
-    other. If no document can teach a language, only those without a letter are dropped.
+    That includes texts in a script that was not learned, and encoded data. The languages are learned from the
+    documents' own ``lang``. A document whose ``lang`` is null is judged like any other, and a tie between two languages
+    keeps it. If no document can teach a language, only those without a letter are dropped.
     """
     return keep_languages(docs, LanguageModel.fit(docs.where(~is_held_out())))
 
@@ -27,19 +29,25 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that ten or more documents share, and recount ``n_chars``.
 
-    Every document stays, even if no line of it does. A null text becomes empty.
+    Every document stays, even if no line of it does. A null text becomes empty, and repeated rows are one document.
     """
     cleaned = drop_common_lines(docs, count_lines=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates. Texts without words are one such group."""
+    """Keep the lowest id of each group of near duplicates.
+
+    Null texts and those without words are one such group. Rows that share the lowest id, or have none, all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with an item of ``benchmark``. Null and empty texts stay."""
+    """Drop documents that share ten consecutive words with an item of ``benchmark``.
+
+    Null and empty texts stay, and so do rows without an id. Rows that share an id stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
