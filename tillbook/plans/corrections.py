@@ -19,13 +19,14 @@ from tillbook.functions.dates import (
 )
 from tillbook.functions.money import rounded
 from tillbook.operators.changes import changed_order_ids, is_delete, latest_changes, surviving_orders
-from tillbook.operators.customers import INACTIVE_DAYS, activity_status, lifetime_totals, only_individuals
-from tillbook.operators.joins import join_null_safe, lookup, only_keys, without_keys
+from tillbook.operators.customers import INACTIVE_DAYS, activity_status, only_individuals
+from tillbook.operators.joins import join_null_safe, only_keys, without_keys
 from tillbook.operators.periods import MONTH_REGION, regional_months, regional_revenue
 from tillbook.operators.sliced_windows import next_row, over_slices, running_min, running_sum
 from tillbook.sources.dataset import Source, load
 from tillbook.sources.schemas import ORDER_COLUMNS
 from tillbook.storage.feed import FeedFollower
+from tillbook.storage.lifetime_figures import LifetimeFigures
 from tillbook.storage.order_table import OrderTable
 from tillbook.storage.scratch import materialize, output_folder
 from tillbook.storage.tables import KeyedTable
@@ -121,18 +122,15 @@ def lifetime_metrics_refresh(
 ) -> DataFrame:
     """Keep the lifetime figures under ``lifetime_metrics`` right, rewriting only customers of changed orders.
 
-    These are recomputed from their orders, because removing a last order moves ``last_order_ts`` back.
+    The snapshot is read only by the first run. Later runs read what ``LifetimeFigures`` keeps of it, and only near
+    the orders that changed.
     """
-    orders = load(spark, source).sales_orders
-    original = lifetime_totals(orders)
-    figures = KeyedTable(output_folder(spark, output) / "lifetime_metrics", original.schema, ["customer_id"])
+    figures = LifetimeFigures(output_folder(spark, output) / "lifetime_metrics")
     feed = FeedFollower(figures, source, ["sales_orders"], snapshot_id)
     if not figures.exists():
-        figures.overwrite(original)
-    for touched, corrected in feed.new_corrections():
-        affected = materialize(touched.select("customer_id").dropna().distinct())
-        theirs = lookup(corrected, affected, "customer_id", "left_semi", spread_by="order_id", keys_like=orders)
-        figures.upsert(lifetime_totals(theirs), replacing=affected)
+        figures.create(load(spark, source).sales_orders)
+    for changes in feed.new_changes():
+        figures.apply(changes)
     return figures.read()
 
 

@@ -6,15 +6,16 @@ what it writes, whatever the size of the table, and earlier versions stay readab
 
 import re
 from collections import Counter
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from tillbook.operators.joins import only_keys, without_keys
+from tillbook.storage.clustering import BUCKET, in_buckets_of, write_clustered
 from tillbook.storage.folders import Folder
 
 
@@ -107,7 +108,10 @@ class KeyedTable(_VersionedTable):
         self._stored_schema = StructType([*self.schema, StructField("_removed", BooleanType())])
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest; with ``keys``, only the rows of those keys."""
+        """The rows as of ``version``, by default the latest.
+
+        :param keys: if given, only their rows are read. They may leave out all but the first of the key's columns.
+        """
         return self._resolve(self._batches(version), keys).where(F.col("_removed").isNull()).drop("_removed")
 
     def written_in(self, version: int) -> DataFrame:
@@ -149,18 +153,37 @@ class KeyedTable(_VersionedTable):
             self._publish(self._resolve(run), _Batch(run[0].first, run[-1].last))
             self._merge_newest()
 
+    def _scanner(self, keys: DataFrame | None) -> Callable[[Sequence[_Batch]], DataFrame]:
+        """A way to read at least the stored rows of ``keys`` from some batches."""
+        return lambda batches: self._scan(batches, self._stored_schema)
+
     def _resolve(self, batches: Sequence[_Batch], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows and removal marks from the newest of ``batches`` that names it."""
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else only_keys(rows, keys, self.key)
+            return rows if keys is None else only_keys(rows, keys, [name for name in self.key if name in keys.columns])
 
-        oldest = wanted(self._scan(batches[:1], self._stored_schema))
+        scan = self._scanner(keys if batches else None)
+        oldest = wanted(scan(batches[:1]))
         if len(batches) <= 1:
             return oldest
-        numbered = [self._scan([b], self._stored_schema).withColumn("_version", F.lit(b.last)) for b in batches[1:]]
+        numbered = [scan([batch]).withColumn("_version", F.lit(batch.last)) for batch in batches[1:]]
         later = newest = wanted(reduce(DataFrame.unionByName, numbered))
         if len(numbered) > 1:
             is_newest = F.col("_version") == F.max("_version").over(Window.partitionBy(*self.key))
             newest = later.withColumn("_is_newest", is_newest).where("_is_newest")
         return without_keys(oldest, later, self.key).unionByName(newest.select(*oldest.columns))
+
+
+class ClusteredTable(KeyedTable):
+    """A keyed table that is clustered by its key's first column, so that reading a few ``keys`` skips most of it."""
+
+    def _publish(self, rows: DataFrame, batch: _Batch) -> None:
+        (self.folder / batch.name).publish(partial(write_clustered, rows, self.key[0]))
+
+    def _scanner(self, keys: DataFrame | None) -> Callable[[Sequence[_Batch]], DataFrame]:
+        if keys is None:
+            return super()._scanner(keys)
+        column, schema = self.key[0], StructType([*self._stored_schema, StructField(BUCKET, IntegerType())])
+        is_near = in_buckets_of(keys.select(F.col(column).cast(self.schema[column].dataType)), column)
+        return lambda batches: self._scan(batches, schema).where(is_near).drop(BUCKET)

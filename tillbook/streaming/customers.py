@@ -1,5 +1,7 @@
 """Figures and alerts about individuals that are kept current as orders arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from tillbook.operators.customers import (
     with_recency,
 )
 from tillbook.operators.histories import active_spells, dated_orders, order_days
-from tillbook.operators.joins import lookup
+from tillbook.sources.identity import snapshot_edition
+from tillbook.storage.clustering import BUCKET, in_buckets_of, write_clustered
 from tillbook.storage.scratch import materialize
-from tillbook.storage.tables import KeyedTable
+from tillbook.storage.tables import ClusteredTable, KeyedTable
 from tillbook.streaming.job import StreamJob
 
 _CUSTOMER = ["customer_id"]
@@ -54,17 +57,32 @@ class CustomerActivity(StreamJob):
         return with_activity_status(with_recency(figures, as_of), self.inactive_days)
 
 
-class LapseAlerts(StreamJob):
+class _AlertJob(StreamJob):
+    """A job whose batches read only their own customers' state, and only their part of the individuals."""
+
+    def prepare(self) -> None:
+        """Keep a clustered copy of the individuals' ids, which is made anew at a start if their table has changed."""
+        copy, edition = self.output / "individuals", snapshot_edition(self.spark, self.input_folder, ["individuals"])
+        if not copy.is_published(edition):
+            copy.publish(partial(write_clustered, self.data.individuals.select("customer_id"), "customer_id"), edition)
+
+    def _individuals_near(self, customers: DataFrame) -> DataFrame:
+        copy = self.spark.read.schema(f"customer_id bigint, {BUCKET} int").parquet((self.output / "individuals").path)
+        return copy.where(in_buckets_of(customers, "customer_id"))
+
+
+class LapseAlerts(_AlertJob):
     """Keeps the table ``lapse_alerts``: one alert for each time an individual went ``inactive_days`` without an order.
 
     Today is the latest order date seen. The table ``spells`` remembers each customer's active spells, and
     an alert stands at the end of every spell that is over. A batch redoes the alerts of its own customers,
     whose late orders may move or withdraw one, and of the silent customers whose time has now run out.
-    Every spell carries its customer's ``due_date``, so one pass over the spells finds both kinds.
+    The table ``pending`` lists those by the day on which they fall due, so a batch reads only the days that it passes.
     """
 
     SPELLS = """customer_id bigint, first_order_ts timestamp_ntz, last_order_ts timestamp_ntz,
-        number_of_orders bigint, total_amount decimal(38,4), due_date date"""
+        number_of_orders bigint, total_amount decimal(38,4)"""
+    PENDING = "due_date date, customer_id bigint"
     SCHEMA = """customer_id bigint, last_order_date date, lapse_date date,
         orders_so_far bigint, amount_so_far decimal(38,4), returned_date date"""
 
@@ -72,7 +90,8 @@ class LapseAlerts(StreamJob):
         super().__init__(spark, folder, output)
         self.inactive_days = inactive_days
         self.calendar = KeyedTable(self.output / "calendar", "yesterday date, today date", ["today"])
-        self.spells = KeyedTable(self.output / "spells", self.SPELLS, _CUSTOMER)
+        self.spells = ClusteredTable(self.output / "spells", self.SPELLS, _CUSTOMER)
+        self.pending = ClusteredTable(self.output / "pending", self.PENDING, ["due_date", "customer_id"])
         self.table = KeyedTable(self.output / "lapse_alerts", self.SCHEMA, _CUSTOMER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -80,28 +99,34 @@ class LapseAlerts(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         if self.spells.version < version:
-            self._advance_spells(materialize(order_days(batch, self.data.individuals)), version)
-        spells = self.spells.written_in(version)
-        self.table.upsert(self._alerts(spells, self._dates(version)[1]), version, replacing=_customers(spells))
+            self._advance_spells(materialize(order_days(batch, self._individuals_near(batch))), version)
+        spells, today = self.spells.written_in(version), self._today(version)
+        if self.pending.version < version:
+            due = spells.groupBy("customer_id").agg(F.max(self._lapse_date()).alias("due_date"))
+            self.pending.upsert(due.where(F.col("due_date") > today), version)
+        self.table.upsert(self._alerts(spells, today), version, replacing=_customers(spells))
 
     def _advance_spells(self, days: DataFrame, version: int) -> None:
         """Rewrite the spells of everyone whose alerts may change."""
         if self.calendar.version < version:
-            before = self._dates(version - 1)[1]
+            before = self._today(version - 1)
             latest = F.greatest(before, date_of(F.max("last_order_ts")))
             self.calendar.overwrite(days.agg(before.alias("yesterday"), latest.alias("today")), version)
-        yesterday, today = self._dates(version)
-        buyers = materialize(_customers(days).withColumn("has_ordered", F.lit(True)))
-        has_run_out = (F.col("due_date") > yesterday) & (F.col("due_date") <= today)
-        state = self.spells.read(version - 1)
-        known = lookup(state, buyers, _CUSTOMER, "left", keys_like=buyers).where(F.col("has_ordered") | has_run_out)
-        spells = active_spells(days.unionByName(known.select(*days.columns)), self.inactive_days)
-        due_date = F.max(self._lapse_date()).over(Window.partitionBy("customer_id"))
-        self.spells.upsert(spells.withColumn("due_date", due_date), version)
-
-    def _dates(self, version: int) -> list[Column]:
-        """The latest order date before and after the batch that is stored as ``version``."""
-        return [F.lit(day).cast("date") for day in self.calendar.read(version).first() or (None, None)]
+        affected = materialize(_customers(days.unionByName(self._fallen_due(version), allowMissingColumns=True)))
+        known = self.spells.read(version - 1, keys=affected)
+        self.spells.upsert(active_spells(days.unionByName(known), self.inactive_days), version)
+
+    def _fallen_due(self, version: int) -> DataFrame:
+        """Who was due on a day that this batch has passed. Any who have ordered since just keep their alerts."""
+        yesterday, today = F.col("yesterday"), F.col("today")
+        days = F.sequence(F.date_add(yesterday, 1), F.least(today, F.date_add(yesterday, self.inactive_days)))
+        passed = self.calendar.read(version).where(today > yesterday).select(F.explode(days).alias("due_date"))
+        return self.pending.read(version - 1, keys=F.broadcast(passed))
+
+    def _today(self, version: int) -> Column:
+        """The latest order date after the batch that is stored as ``version``."""
+        dates = self.calendar.read(version).first()
+        return F.lit(dates and dates.today).cast("date")
 
     def _lapse_date(self) -> Column:
         return F.date_add(date_of("last_order_ts"), self.inactive_days)
@@ -119,7 +144,7 @@ class LapseAlerts(StreamJob):
         return ends.where(F.col("lapse_date") <= today)
 
 
-class ValueAlerts(StreamJob):
+class ValueAlerts(_AlertJob):
     """Keeps the table ``value_alerts``: the order with which each individual first became high-value.
 
     That is at the latest their ``min_orders``-th order, so no later one can ever matter. The table
@@ -140,7 +165,7 @@ class ValueAlerts(StreamJob):
     ):
         super().__init__(spark, folder, output)
         self.min_total, self.min_orders = min_total, min_orders
-        self.first_orders = KeyedTable(self.output / "first_orders", self.FIRST_ORDERS, _CUSTOMER)
+        self.first_orders = ClusteredTable(self.output / "first_orders", self.FIRST_ORDERS, _CUSTOMER)
         self.table = KeyedTable(self.output / "value_alerts", self.SCHEMA, _CUSTOMER)
         self._timeline = Window.partitionBy("customer_id").orderBy("order_ts", "order_id")
 
@@ -149,14 +174,15 @@ class ValueAlerts(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         if self.first_orders.version < version:
-            known = self.first_orders.read(keys=_customers(batch))
+            buyers = materialize(_customers(batch))
+            known = self.first_orders.read(keys=buyers)
             # Spark applies a filter on the row number before it shuffles, so a hot customer sends few rows.
             earliest = (
                 known.unionByName(batch)
                 .withColumn("order_no", F.row_number().over(self._timeline))
                 .where(F.col("order_no") <= self.min_orders)
             )
-            self.first_orders.upsert(only_individuals(earliest, self.data.individuals), version)
+            self.first_orders.upsert(only_individuals(earliest, self._individuals_near(buyers)), version)
         rewritten = self.first_orders.written_in(version)
         self.table.upsert(self._alerts(rewritten), version, replacing=_customers(rewritten))
 
