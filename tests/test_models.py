@@ -151,6 +151,14 @@ def test_forecast_repeats_a_steady_season_without_seeing_the_test_months(spark,
     assert rows_of(monthly_sales_outlook(spark, past, months=1)) == [(date(2023, 1, 1), None, None, pytest.approx(100))]
 
 
+def test_all_history_counts_unless_less_is_asked_for(spark, tmp_path):
+    days = pd.date_range("2005", periods=240, freq="MS")
+    orders = [(n, 1, None, 1, str(day.date()), 100 + 10 * day.month * (day.year < 2014)) for n, day in enumerate(days)]
+    folder = write_tables(tmp_path, territories=[(1, "Northwest", "US")], sales_orders=orders)
+    recent, whole = (monthly_sales_outlook(spark, folder, months=1, history_months=n).first()[-1] for n in (120, None))
+    assert recent == pytest.approx(100) and whole < 99
+
+
 def test_a_keying_error_is_damped_in_the_forecast_but_kept_in_the_actuals(spark, tmp_path):
     sales = [(f"2023-{month:02d}-01", 990) for month in range(1, 13)] + [("2023-10-01", 10**6), ("2023-12-01", 10**6)]
     orders = [(n, 1, None, 1, time, amount) for n, (time, amount) in enumerate(sales)]

@@ -23,7 +23,6 @@ from tillbook.operators.joins import join_null_safe
 from tillbook.operators.periods import MONTH_REGION, monthly_revenue_series
 from tillbook.sources.dataset import Source, load
 
-HISTORY_MONTHS = 120
 # How much less each older month may count towards a region's share, and what part of last year's growth may go on.
 SHARE_DECAYS = (0.85, 0.93, 0.97)
 TREND_DAMPINGS = (0.0, 0.4, 0.8)
@@ -78,7 +77,7 @@ def _candidates(revenue: np.ndarray, months: int) -> np.ndarray:
         weights = decay ** np.arange(len(usual))[::-1]
         share = _ratio(weights @ np.nan_to_num(usual), weights @ market_while_open, 0.0)
         market = np.maximum(level.sum() + damping * yearly_rise * years_past_level, 0) * season
-        forecasts.append(np.outer(market, share))
+        forecasts.append(np.outer(np.maximum(market, 0), np.maximum(share, 0)))
     return np.array(forecasts)
 
 
@@ -92,22 +91,24 @@ def forecast_panel(revenue: np.ndarray, months: int) -> np.ndarray:
 
 
 class _Panel(NamedTuple):
-    """Revenue by month and region, with refunds beyond a month's sales read as no sales."""
+    """Revenue by month and region. A month in which refunds exceed sales is negative."""
 
     regions: list[tuple]
     last_month: int
     revenue: np.ndarray
 
     @classmethod
-    def of(cls, series: DataFrame, held_out_months: int, history_months: int) -> "_Panel":
+    def of(cls, series: DataFrame, held_out_months: int, history_months: int | None) -> "_Panel":
         month = month_number("order_month")
         last = (series.agg(F.max(month)).first()[0] or 0) - held_out_months
-        recent = series.where(month.between(last - history_months + 1, last))
-        rows = recent.select(F.struct(*REGION), last - month, F.col("revenue").cast("double")).collect()
+        used = series.where(month <= last)
+        if history_months is not None:
+            used = used.where(month > last - history_months)
+        rows = used.select(F.struct(*REGION), last - month, F.col("revenue").cast("double")).collect()
         regions = sorted({tuple(region) for region, _, _ in rows}, key=str)
         revenue = np.full((max((age for _, age, _ in rows), default=0) + 1, len(regions)), np.nan)
         for region, age, amount in rows:
-            revenue[-1 - age, regions.index(region)] = max(amount, 0)
+            revenue[-1 - age, regions.index(region)] = amount
         return cls(regions, last, revenue)
 
     def forecast(self, spark: SparkSession, months: int) -> DataFrame:
@@ -121,9 +122,12 @@ class _Panel(NamedTuple):
 
 
 def monthly_sales_forecast(
-    spark: SparkSession, source: Source, *, months: int = 6, history_months: int = HISTORY_MONTHS
+    spark: SparkSession, source: Source, *, months: int = 6, history_months: int | None = None
 ) -> DataFrame:
-    """Forecast each region's latest ``months`` from the ``history_months`` before them, beside what was sold."""
+    """Forecast each region's latest ``months`` from the months before them, beside what was sold.
+
+    :param history_months: learn from only this many months; by default from all.
+    """
     data = load(spark, source)
     series = monthly_revenue_series(data.sales_orders, data.territories)
     actuals = series.select(*MONTH_REGION, F.col("revenue").alias("actual_total"))
@@ -131,11 +135,13 @@ def monthly_sales_forecast(
 
 
 def monthly_sales_outlook(
-    spark: SparkSession, source: Source, *, months: int = 6, history_months: int = HISTORY_MONTHS
+    spark: SparkSession, source: Source, *, months: int = 6, history_months: int | None = None
 ) -> DataFrame:
     """Forecast each region's revenue for the ``months`` after the latest month with orders.
 
     That month is usually still open. Its remaining days are filled with what the months before it predict.
+
+    :param history_months: learn from only this many months; by default from all.
     """
     data = load(spark, source)
     panel = _Panel.of(monthly_revenue_series(data.sales_orders, data.territories), 0, history_months)
