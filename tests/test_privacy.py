@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import files_under, rows_of, stopping_at, write_tables
 from tillbook import SalesData
 from tillbook.plans.privacy import PurgeMismatch, check_purged, personal_data_purge
+from tillbook.storage.folders import Folder
 
 
 @pytest.fixture
@@ -36,6 +37,8 @@ def test_only_records_that_nobody_current_uses_are_erased(spark, people, tmp_pat
 
     stricter = personal_data_purge(spark, people, str(output), retention_days=1094)
     assert sorted(rows_of(stricter.where("erased"), "record_id")) == [(1,), (1,), (3,), (3,)]
+    (outdated,) = Folder(spark, output / "purged").replaced_paths()
+    assert SalesData.from_parquet(spark, outdated).addresses.where("address_id = 3").first().city == "Fenby"
 
 
 def test_a_lost_row_a_changed_value_and_a_missed_erasure_are_noticed(spark, people):

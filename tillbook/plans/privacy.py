@@ -59,7 +59,8 @@ def personal_data_purge(
 
     An individual has expired ``retention_days`` after their last dated order, as of the latest order of any individual.
     A record's personal fields become null if everyone who uses it has expired. The input is left untouched, and the two
-    copies are checked and then appear together. Earlier copies move to ``_replaced``, which a retention job must clear.
+    copies are checked and then appear together. Earlier copies may hold details that are now erased, so a retention
+    job must clear the ``replaced_paths`` of that folder.
     """
     data, folder = load(spark, source), output_folder(spark, output) / "purged"
     has_expired = days_between("last_order_ts", "as_of_ts") >= retention_days

@@ -65,6 +65,12 @@ class Folder:
         staged._rename(self)
         self.mark(_published_mark(edition))
 
+    def replaced_paths(self) -> list[str]:
+        """Where ``publish`` has set aside this folder's earlier contents, for a retention job to clear."""
+        parent, name = self.path.rsplit("/", 1)
+        replaced = Folder(self.spark, f"{parent}/_replaced")
+        return [kept.path for attempt in replaced.names() if (kept := replaced / attempt / name).exists()]
+
     def _rename(self, target: Folder) -> None:
         self._fs.mkdirs(target._location.getParent())
         if not self._fs.rename(self._location, target._location):
