@@ -100,6 +100,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         city = rng.choice(["Fenby", "FENBY ", "Fenby", "Åsted", "", None])
         return address_id, rng.choice(LINES), rng.choice(LINES), city, skewed(10, [*range(10, 20), 99, None])
 
+    def review():
+        first = rng.choice([*PEOPLE, 200, None])
+        second = rng.choice([first, GUEST, None, *[(first or 0) + step for step in (-2, -1, 1, 1, 2)]])
+        return first, second, rng.choice([True, True, True, False, None])
+
     changes = [change(change_id) for change_id in range(1, 300)]
     links = [(rng.choice([*PEOPLE, 200, 201, None]), rng.choice([*range(1, 160), None])) for _ in range(170)]
     rates = [(10, 6), (10, "8.8"), (10, "8.8"), (11, "7.3"), (12, None), (13, 0), (14, -100), (15, 5), (None, 9)]
@@ -140,5 +145,6 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "sales_orders": [(order_id, *order()) for order_id in range(1, 700)]
         + [(700, 101, None, 1, None, None), (800, 102, None, 1, None, 3000), (801, 103, None, 1, "2023-01-01", None)],
         "order_changes": changes + rng.sample(changes, 30) + changes[-1:] * 150,
+        "match_reviews": [(number, *review()) for number in range(150)],
         "order_export": [(number, f"branch{number % 2}.csv", line) for number, line in enumerate(EXPORT_LINES * 2)],
     }

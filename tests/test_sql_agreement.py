@@ -16,7 +16,7 @@ ORDERED = {
     "customers_by_place",
     "top_spenders",
 }
-TESTED_IN_OTHER_WAYS = ("estimates", "related_accounts", "segments", "predictions", "forecast", "matching")
+TESTED_IN_OTHER_WAYS = ("estimates", "related_accounts", "segments", "predictions", "forecast", "matching", "campaigns")
 
 
 def statement_of(name: str) -> str:

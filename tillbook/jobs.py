@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from tillbook.models import forecast, matching, predictions, segments
 from tillbook.plans import (
+    account_merge,
     audits,
+    campaigns,
     closing,
     corrections,
     customer_details,
@@ -16,6 +18,7 @@ from tillbook.plans import (
     customer_value,
     estimates,
     loading,
+    mart,
     order_context,
     order_drilldowns,
     privacy,
@@ -34,6 +37,9 @@ _MODULES = (
     loading,
     corrections,
     closing,
+    mart,
+    account_merge,
+    campaigns,
     privacy,
     audits,
     customer_value,

@@ -18,7 +18,7 @@ from tillbook.plans.publishing import report_suite_publish
 from tillbook.sources.dataset import Source, load
 from tillbook.sources.identity import snapshot_edition
 from tillbook.sources.order_export import rejected_lines, valid_orders
-from tillbook.sources.schemas import ORDER_COLUMNS, TABLES
+from tillbook.sources.schemas import FEED_TABLES, ORDER_COLUMNS, SNAPSHOT_TABLES
 from tillbook.sources.validation import load_checked
 from tillbook.storage.folders import Folder
 from tillbook.storage.monthly_orders import ControlTotalMismatch
@@ -103,7 +103,7 @@ def order_book_close(
     :param snapshot_id: names the state of all input tables in place of their files; see ``snapshot_edition``.
     """
     data, folder = load_checked(spark, source), output_folder(spark, output)
-    edition = snapshot_edition(spark, source, TABLES, snapshot_id)
+    edition = snapshot_edition(spark, source, [*SNAPSHOT_TABLES, *FEED_TABLES], snapshot_id)
     close = folder / "closes" / edition
 
     def stored(name: str, rows: DataFrame) -> DataFrame:

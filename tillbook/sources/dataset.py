@@ -32,6 +32,7 @@ class SalesData:
     tax_rates = _table("tax_rates")
     order_changes = _table("order_changes")
     order_export = _table("order_export")
+    match_reviews = _table("match_reviews")
 
     def __init__(self, open_table: Callable[[str], DataFrame], summaries: Mapping[Summary, DataFrame] | None = None):
         self._open_table = open_table

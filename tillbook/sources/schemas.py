@@ -2,7 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 ID = LongType()
 TEXT = StringType()
@@ -48,6 +57,13 @@ FEED_TABLES = {
     "order_export": _table("line_id", line_id=ID, file_name=TEXT, raw_line=TEXT),
 }
 
-TABLES = {**SNAPSHOT_TABLES, **FEED_TABLES}
+REVIEW_TABLES = {
+    "match_reviews": _table("review_id", review_id=ID, customer_id_a=ID, customer_id_b=ID, same_person=BooleanType()),
+}
+
+TABLES = {**SNAPSHOT_TABLES, **FEED_TABLES, **REVIEW_TABLES}
+
+# The tables on which the customer reports rest.
+CUSTOMER_TABLES = [name for name in SNAPSHOT_TABLES if name != "tax_rates"]
 
 ORDER_COLUMNS = list(_ORDER)
