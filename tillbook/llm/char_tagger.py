@@ -90,9 +90,9 @@ def _traced_back(best: np.ndarray, transitions: np.ndarray, following: np.ndarra
 def best_paths(scores: np.ndarray, transitions: np.ndarray, continues: np.ndarray) -> np.ndarray:
     """The Viterbi path of each text, by time and core. It comes from and returns to tag 0.
 
-    Every core is first decoded from a guess of how its neighbours end and begin. Cores whose guess was wrong are decoded
-    again until none is left, so the result is exactly that of one pass over the text. Paths merge within a few
-    characters, which makes nearly all guesses right.
+    Every core is first decoded from a guess of how its neighbours end and begin. Cores whose guess was wrong are
+    decoded again until none is left, so the result is exactly that of one pass over the text. Paths merge within
+    a few characters, which makes nearly all guesses right.
 
     :param scores: whole numbers by time, tag and core; ``transitions`` are whole numbers too.
     :param continues: whether a core belongs to the same text as the one before it.
@@ -229,7 +229,7 @@ class CharTagger:
         return scores, before > 0, np.minimum(after, CORE)
 
     def whole_transitions(self, span_cost: float) -> np.ndarray:
-        """The transitions in the unit of ``core_scores``, with ``span_cost`` taken off every move that begins a span."""
+        """The transitions in the unit of ``core_scores``, less ``span_cost`` for every move that begins a span."""
         return ((self.transitions - span_cost * (np.arange(len(self.transitions)) % 2)) / _SCORE_UNIT).astype(np.int32)
 
     def tag(self, codes: np.ndarray, bounds: np.ndarray, span_cost: float = 0.0) -> np.ndarray:

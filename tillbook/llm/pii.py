@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -125,7 +126,8 @@ class PersonalDataModel:
             for tagged in spans_of(tags) if tags.any() else []:
                 if tagged.start >= reached:
                     kind, start, reached = span = _to_word_ends(text, tagged)
-                    if not covered[start:reached].all() and is_possible(kind, text[start:reached]):
+                    unmasked = compress(text[start:reached], ~covered[start:reached])
+                    if any(map(str.isalnum, unmasked)) and is_possible(kind, text[start:reached]):
                         by_rule[span] = False
             found.append({span: by_rule[span] for span in sorted(by_rule, key=reading_order)})
         return found
