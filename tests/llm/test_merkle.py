@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
-from tests.support import executed_plan, frame, in_order, rows_of, settings
-from tillbook.llm.merkle import audit_rows, build_manifest, folded_root
+from tests.support import executed_plan, frame, in_order, rows_of, sample_folder, settings
+from tillbook.llm.merkle import FIELDS, audit_rows, build_manifest, folded_root, leaf_digest
+from tillbook.llm.queries import dataset_manifest, read_table
 
 ROWS = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -78,6 +79,13 @@ def test_only_changed_rows_fail_their_proof(spark):
     )
 
 
+def test_a_stored_manifest_proves_the_sample_documents(spark, tmp_path):
+    folder = sample_folder("sf0.01")
+    manifest = dataset_manifest(spark, folder, output=str(tmp_path / "manifest")).drop("source")
+    proven = read_table(spark, folder, "documents").join(manifest, "doc_id")
+    assert proven.where(folded_root(leaf_digest(FIELDS), "proof") == F.col("root")).count() == 1000
+
+
 def test_one_huge_source_is_proven_in_many_tasks_without_a_join(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("hot").alias("source"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import documents, with_clashing_columns, write_corpus
 from tests.support import frame, in_order, rows_of, settings
+from tillbook.llm.queries import word_variants
 from tillbook.llm.sorted_scan import PADDING, one_edit_links
 from tillbook.llm.spelling_variants import bounded_lists, group_variants, latin_words
 
@@ -100,6 +101,11 @@ def test_words_of_odd_and_very_long_texts(spark):
     assert sorted(found) == [(long + "a", 2, 1), (long + "b", 2, 1), ("Éclairs", 2, 0)]
 
 
+def test_the_report_counts_over_all_documents(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=enumerate(["Receive, receive!"] * 10 + ["receeve"] * 2))
+    assert dict(rows_of(word_variants(spark, folder), "word", "root")) == {"receeve": "receive", "receive": "receive"}
+
+
 def test_no_words_and_a_dominance_that_would_allow_cycles(spark):
     assert rows_of(group_variants(occurrences(spark, {}))) == []
     with pytest.raises(ValueError):

@@ -13,12 +13,14 @@ from tillbook.llm.chat import format_conversations, read_turns, text_under_loss
 from tillbook.llm.decontamination import contamination
 from tillbook.llm.language import LanguageModel
 from tillbook.llm.line_dedup import drop_common_lines
+from tillbook.llm.merkle import build_manifest
 from tillbook.llm.phrase_index import PhraseIndex
 from tillbook.llm.pii import PersonalDataModel
 from tillbook.llm.pii_rules import KINDS
 from tillbook.llm.quality import judge_documents
 from tillbook.llm.sharding import write_shards
 from tillbook.llm.simhash import near_duplicate_groups
+from tillbook.llm.spelling_variants import group_variants, latin_words
 from tillbook.llm.toxicity import ToxicityModel
 from tillbook.llm.vector_search import quantized, top_inner_products
 from tillbook.sources.dataset import table_path
@@ -169,3 +171,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality signals and verdict, with the rules that it and its source fail as lists in text."""
     judged = judge_documents(read_table(spark, folder, "documents"))
     return judged.withColumns({name: F.array_join(name, ",") for name in ("failed_rules", "host_faults")})
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long word that the documents repeat, with the common spelling of which it may be a variant."""
+    return group_variants(read_table(spark, folder, "documents").select(F.explode(latin_words("text")).alias("word")))
+
+
+def dataset_manifest(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of the documents, with a proof for each of them, and read it back."""
+    manifest, target = build_manifest(read_table(spark, folder, "documents")), output_folder(spark, output)
+    target.publish(manifest.write.parquet)
+    return spark.read.schema(manifest.schema).parquet(target.path)
