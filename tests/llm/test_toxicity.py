@@ -93,7 +93,7 @@ def test_every_sighting_of_a_rare_insult_raises_its_score(spark):
     insults = ["blarg", "crumph", "dweez", "flomp", "gruzz"]
     rows += [(f"{prose(rng, 20)} {insult}", 1) for sightings, insult in enumerate(insults) for _ in range(sightings)]
     found = ratios(spark, KneserNeyPair.fit(frame(spark, LABELLED, rows)), insults, [0.1])
-    assert found == sorted(set(found)) and found[0] == 0 and found[1] > 0.01
+    assert found == sorted(set(found)) and found[0] == pytest.approx(0) and found[1] > 0.01
 
 
 def test_a_rare_class_still_takes_part_in_the_calibration(spark):

@@ -8,7 +8,8 @@ smoothed towards what both classes know, and even one sighting moves its score.
 Where a word leaves the prefixes that either class has seen, it is out of vocabulary, and its remaining letters are
 left out of the comparison: the smaller class always backs off more, which would make every new word look like its own.
 A word's log-ratio is thus a sum of one stored weight for each of its known prefixes. The commonest prefixes travel to
-the executors, and the others are joined. Where that line is drawn changes the cost and not the scores.
+the executors. The others are stored as branches, and a word that goes beyond the common prefixes is joined once, with
+the branch that it enters. Where that line is drawn changes the cost and not the scores.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from tillbook.llm.batches import (
     slices,
 )
 from tillbook.llm.documents import side_table_bytes
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import is_small, lookup
 from tillbook.storage.scratch import materialize
 
 DISCOUNT = 0.95
@@ -54,8 +55,7 @@ EXTRA_WORDS = 20
 # Stands before and after every word.
 _EDGE = " "
 _BANDS_PER_DOUBLING = 8
-_PARTIAL_SUMS = """struct<n_words: long, sums: array<double>,
-    deferred: array<struct<spelling: string, known: long, weight: double>>>"""
+_PARTIAL_SUMS = "struct<n_words: long, sums: array<double>, deferred: array<struct<spelling: string, known: int>>>"
 
 
 def _words(texts: pa.Array) -> tuple[Words, pa.Array]:
@@ -73,11 +73,6 @@ def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield pa.record_batch([spellings, counts * (1 - label), counts * label], names=["spelling", *CLASSES])
 
 
-def _prefixes(spelling: str, after: Column) -> Column:
-    """A row for each prefix that is longer than ``after``."""
-    return F.explode(F.transform(F.sequence(after + 1, F.length(spelling)), lambda n: F.left(spelling, n)))
-
-
 def prefix_counts(labelled: DataFrame) -> DataFrame:
     """For each class, how many words begin with each ``gram``, over all rows of ``text`` and ``toxic``.
 
@@ -87,7 +82,8 @@ def prefix_counts(labelled: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in CLASSES]
     by_slice = labelled.mapInArrow(_count_spellings, "spelling string, ordinary long, toxic long")
     vocabulary = by_slice.groupBy("spelling").agg(*sums)
-    return vocabulary.select(_prefixes("spelling", F.lit(1)).alias("gram"), *CLASSES).groupBy("gram").agg(*sums)
+    prefixes = vocabulary.withColumn("end", F.explode(F.sequence(F.lit(len(_EDGE) + 1), F.length("spelling"))))
+    return prefixes.groupBy(F.left("spelling", "end").alias("gram")).agg(*sums)
 
 
 def _interpolated(count: str, discount: float) -> Column:
@@ -128,6 +124,17 @@ def _hashes(grams: pa.Array) -> pa.Array:
     return pa.array(SubstringHashes(codes)(bounds[:-1], bounds[1:]).view(np.int64))
 
 
+def _branch_and_rest() -> dict[str, Column]:
+    """A ``spelling`` up to and after the first character that is not ``known``."""
+    return {"branch": F.left("spelling", F.col("known") + 1), "rest": F.substr("spelling", F.col("known") + 2)}
+
+
+def _mixed(weight: Column, share: float) -> Column:
+    """The log-ratio of a word that comes from the toxic model only with the probability ``share``."""
+    ordinary, toxic = F.lit(math.log1p(-share)), math.log(share) + weight
+    return F.greatest(ordinary, toxic) + F.log1p(F.exp(-F.abs(toxic - ordinary)))
+
+
 class _CommonPrefixes:
     """What every executor gets: the weights of at most ``limit`` of the commonest prefixes, under 64-bit hashes.
 
@@ -144,21 +151,34 @@ class _CommonPrefixes:
         keys, values = common.select(map_texts("gram", _hashes, "long"), "weight").toArrow().columns
         self._keys, self._weights = pd.Index(keys.to_numpy()), np.append(values.to_numpy(), 0.0)
 
-    def partial_sums(self, shares: Sequence[float], texts: pa.Array) -> pa.StructArray:
-        """Each text's length, its sum per share over the words that these prefixes settle, and its other words."""
-        words, spellings = _words(texts)
+    def _matched(self, spellings: pa.Array) -> pa.StructArray:
+        """How many characters of each spelling are ``known`` as a common prefix, and the ``base`` weight of those."""
         codes, bounds = code_points(spellings)
         owner = np.repeat(np.arange(len(spellings)), np.diff(bounds))
         found = self._keys.get_indexer(SubstringHashes(codes)(bounds[owner], np.arange(len(codes)) + 1).view(np.int64))
-        weights = np.bincount(owner, self._weights[found]).astype(np.float64)
-        known = len(_EDGE) + np.bincount(owner[found >= 0], minlength=len(spellings))
-        is_open = (known < np.diff(bounds)) & (self.rare_frequency > 0)
+        known = len(_EDGE) + np.bincount(owner[found >= 0], minlength=len(spellings)).astype(np.int32)
+        base = np.bincount(owner, self._weights[found]).astype(np.float64)
+        return pa.StructArray.from_arrays([known, base], ["known", "base"])
 
-        mixed = np.logaddexp(np.log1p(-np.array(shares)), np.log(shares) + weights[:, None])
-        sums = words.sum_by_text(np.where(is_open[:, None], 0, mixed).take(words.spelling, axis=0))
+    def branches(self, weights: DataFrame) -> DataFrame:
+        """The prefixes that were left out, as ``twigs`` of the shortest of them, with the ``base`` weight before it.
+
+        No more than ``rare_frequency`` words of the training texts pass through a branch, which bounds its size.
+        """
+        rare = weights.where(F.col("frequency") <= self.rare_frequency).withColumnRenamed("gram", "spelling")
+        matched = rare.withColumn("found", map_texts("spelling", self._matched, "struct<known: int, base: double>"))
+        parted = matched.select("*", "found.*").withColumns(_branch_and_rest()).groupBy("branch")
+        return parted.agg(F.max("base").alias("base"), F.collect_list(F.struct("rest", "weight")).alias("twigs"))
+
+    def partial_sums(self, shares: Sequence[float], texts: pa.Array) -> pa.StructArray:
+        """Each text's length, its sum per share as far as these prefixes tell, and the words that go beyond them."""
+        words, spellings = _words(texts)
+        known, base = map(np.asarray, self._matched(spellings).flatten())
+        mixed = np.logaddexp(np.log1p(-np.array(shares)), np.log(shares) + base[:, None])
+        sums = words.sum_by_text(mixed.take(words.spelling, axis=0))
         by_text = as_lists(np.arange(len(texts) + 1) * len(shares), pa.array(sums.ravel()))
-        is_deferred = is_open[words.spelling]
-        unsettled = pa.StructArray.from_arrays([spellings, known, weights], ["spelling", "known", "weight"])
+        is_deferred = ((known < pc.utf8_length(spellings).to_numpy()) & (self.rare_frequency > 0))[words.spelling]
+        unsettled = pa.StructArray.from_arrays([spellings, known], ["spelling", "known"])
         deferred = as_lists(bounds_of(is_deferred)[words.bounds], unsettled.take(words.spelling[is_deferred]))
         return pa.StructArray.from_arrays([np.diff(words.bounds), by_text, deferred], ["n_words", "sums", "deferred"])
 
@@ -169,6 +189,7 @@ class KneserNeyPair:
 
     weights: DataFrame
     _common: _CommonPrefixes
+    _branches: DataFrame | None
 
     @classmethod
     def fit(
@@ -181,23 +202,22 @@ class KneserNeyPair:
         if not 0 < discount < 1:
             raise ValueError("the discount must lie between 0 and 1")
         weights = materialize(prefix_weights(materialize(prefix_counts(labelled)), discount))
-        return cls(weights, _CommonPrefixes(weights, broadcast_entries))
+        common = _CommonPrefixes(weights, broadcast_entries)
+        return cls(weights, common, materialize(common.branches(weights)) if common.rare_frequency else None)
 
     def _with_deferred_words(self, rows: DataFrame, shares: Sequence[float]) -> DataFrame:
-        """Add to the ``sums`` what the ``deferred`` words contribute, by a salted join with the rare prefixes."""
-
-        def mixed(share: float) -> Column:
-            ordinary, toxic = F.lit(math.log1p(-share)), math.log(share) + F.col("weight")
-            return F.greatest(ordinary, toxic) + F.log1p(F.exp(-F.abs(toxic - ordinary)))
-
+        """Correct the ``sums`` by what their branches say of the ``deferred`` words, in one salted join."""
         # The numbers are stored before they are used, so a task that is run again cannot mix up rows.
         numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-        words = numbered.select("row", F.posexplode("deferred").alias("word", "open")).select("row", "word", "open.*")
-        asked = words.select("row", "word", _prefixes("spelling", F.col("known").cast("int")).alias("gram"))
-        rare = self.weights.where(F.col("frequency") <= self._common.rare_frequency)
-        terms = lookup(asked, rare, "gram", spread_by="row").unionByName(words, allowMissingColumns=True)
-        by_word = terms.groupBy("row", "word").agg(F.sum("weight").alias("weight"))
-        rest = by_word.groupBy("row").agg(F.array(*[F.sum(mixed(share)) for share in shares]).alias("rest"))
+        words = numbered.select("row", F.inline("deferred")).withColumns(_branch_and_rest())
+        if is_small(numbered, side_table_bytes(rows)):
+            joined = self._branches.join(F.broadcast(words), "branch")
+        else:
+            joined = lookup(words, self._branches, "branch", spread_by="row")
+        followed = F.filter("twigs", lambda twig: F.startswith("rest", twig["rest"]))
+        weighed = joined.withColumn("weight", F.aggregate(followed, "base", lambda total, twig: total + twig["weight"]))
+        corrections = [F.sum(_mixed(F.col("weight"), share) - _mixed(F.col("base"), share)) for share in shares]
+        rest = weighed.groupBy("row").agg(F.array(*corrections).alias("rest"))
         sums = F.coalesce(F.zip_with("sums", "rest", lambda settled, joined: settled + joined), "sums")
         return numbered.join(rest, "row", "left").withColumn("sums", sums)
 
@@ -211,7 +231,7 @@ class KneserNeyPair:
         """
         found = map_texts("text", partial(self._common.partial_sums, shares), _PARTIAL_SUMS)
         rows = docs.select(F.struct(*keep).alias("record"), found.alias("found")).select("record", "found.*")
-        if self._common.rare_frequency:
+        if self._branches is not None:
             rows = self._with_deferred_words(rows, shares)
         ratios = F.transform("sums", lambda total: total / (F.col("n_words") + EXTRA_WORDS))
         return rows.select("record.*", "n_words", ratios.alias("ratios"))
