@@ -148,7 +148,7 @@ def top_inner_products(
     :param queries: ``query_id`` and a ``vector`` of whole numbers; see ``quantized``.
     :param candidates: ``vec_id`` and such a ``vector``.
     :param shard_components: how many numbers a shard holds on average.
-    :param batch_components: the most numbers that are broadcast at once. The trees are read once for each batch.
+    :param batch_components: the most numbers in a batch of queries and their hits. The trees are read once a batch.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -158,7 +158,7 @@ def top_inner_products(
     prepare_workers()
     waves = _waves_of_trees(candidates, max(math.ceil(offered[0] * dimensions / shard_components), 1), dimensions)
     best = queries.sparkSession.sql(_NO_HITS)
-    for batch in _query_batches(queries, asking[0], max(batch_components // dimensions, 1)):
+    for batch in _query_batches(queries, asking[0], max(batch_components // (dimensions + k), 1)):
         best = best.unionByName(_best_of_batch(batch, waves, k, dimensions))
     if hit := best.where(F.abs("score") == OUT_OF_RANGE).first():
         raise OverflowError(f"the score of query {hit.query_id} with vector {hit.vec_id} does not fit in 64 bits")
