@@ -23,8 +23,10 @@ GROUP_POSTINGS = 2**16
 # Up to this many terms are named to Parquet. More would be found in nearly every row group, and are joined instead.
 MOST_PUSHED_TERMS = 20_000
 
+# Small row groups of documents, so that the tasks which sort their postings get even shares.
+_GROUP_BYTES = 2**22
 # Words are runs of digits, lower-case ASCII letters and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _TABLES = {
     "documents": "doc bigint, doc_id bigint, n_words bigint, words string",
     "postings": "term bigint, doc bigint, position int",
@@ -32,9 +34,13 @@ _TABLES = {
 }
 
 
+def _spaced_words(text: Column | str) -> Column:
+    return F.trim(F.regexp_replace(ascii_lower(text_or_empty(text)), _BETWEEN_WORDS, " "))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text, with A to Z lower-cased. Null has none."""
-    return F.regexp_extract_all(ascii_lower(text_or_empty(text)), F.lit(_WORD), 0)
+    return F.array_remove(F.split(_spaced_words(text), " "), "")
 
 
 def _term(word: str) -> Column:
@@ -76,12 +82,11 @@ class PhraseIndex:
         """
         spark, folder = docs.sparkSession, output_folder(docs.sparkSession, path)
 
-        def stored_form(found: Column) -> Column:
-            return F.struct(F.size(found).cast("long").alias("n_words"), F.array_join(found, " ").alias("words"))
-
         def write(staged: str) -> None:
-            number, worded = F.monotonically_increasing_id().alias("doc"), F.array(once(words("text"), stored_form))
-            docs.select(number, F.col("doc_id").cast("long"), F.inline(worded)).write.parquet(f"{staged}/documents")
+            number, spaced = F.monotonically_increasing_id().alias("doc"), _spaced_words("text").alias("words")
+            count = F.when(F.col("words") == "", 0).otherwise(F.size(F.split("words", " "))).cast("long")
+            numbered = docs.select(number, F.col("doc_id").cast("long"), spaced).withColumn("n_words", count)
+            numbered.write.option("parquet.block.size", _GROUP_BYTES).parquet(f"{staged}/documents")
             placed = F.posexplode(F.split("words", " ")).alias("position", "word")
             spelled = _read(spark, staged, "documents").where(F.col("n_words") > 0).select("doc", placed)
             layout = {
