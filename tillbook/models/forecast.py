@@ -68,6 +68,8 @@ def _candidates(revenue: np.ndarray, months: int) -> np.ndarray:
     """A forecast of the next ``months`` for every pair of a decay and a damping."""
     usual = robust_totals(revenue)
     level = np.nansum(usual[-12:], axis=0) / np.maximum(np.isfinite(usual[-12:]).sum(axis=0), 1)
+    # A region that has lately refunded more than it sold is forecast to sell nothing, and is no part of the market.
+    usual, level = np.where(level < 0, np.nan, usual), np.maximum(level, 0)
     yearly_rise = np.nansum(usual[-12:].mean(axis=0) - usual[-24:-12].mean(axis=0)) if len(usual) >= 24 else 0.0
     ahead = np.arange(months)
     season, years_past_level = _season(usual)[(len(usual) + ahead) % 12], (ahead + 6.5) / 12
