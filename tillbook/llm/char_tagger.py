@@ -1,7 +1,7 @@
 """A character-level bidirectional LSTM with CRF transitions, in NumPy.
 
 Tag 0 is outside any span, an odd tag begins one and the next even tag continues it. Arrays are laid out as
-time, direction, unit, window, so that one matrix product advances both directions of all windows.
+time, direction, unit, window, so that one matrix product advances all windows.
 
 The network reads a text in overlapping windows and scores the core of each. All cores are decoded side by side and then
 reconciled until they form the one best path through the whole text.
@@ -31,13 +31,14 @@ _LETTERS, _DIGITS = [*string.ascii_lowercase.encode(), 128, 129, 130], [*range(_
 _ASCII_LOWER = np.frombuffer(bytes(range(128)).lower(), np.uint8)
 _STAND_INS = {"Zs": " ", "Pd": "-", "Ps": "(", "Pe": ")", "Pi": '"', "Pf": '"'}
 _EMBEDDING, _HIDDEN = 10, 16
+_INPUTS = _EMBEDDING + _HIDDEN + 1
 _WINDOWS_AT_ONCE, _CORES_AT_ONCE = 512, 1536
 # Short windows train fastest. The long ones keep the state from drifting over a long stretch of plain text.
 _TRAINING_WIDTHS, _TRAINING_CHARACTERS, _RATE = (256, *[80] * 9), 2560, 0.02
 _FORBIDDEN = -1e4
 # Paths are compared in whole multiples of this, so that equal scores stay equal in any order of addition.
 _SCORE_UNIT, _HIGHEST_SCORE = 1 / 64, 128
-_WARM_UP = 16
+_WARM_UP = 32
 
 
 @cache
@@ -129,7 +130,7 @@ class CharTagger:
         self.embedding[:, _LETTERS] = normal(0.8, _EMBEDDING, 1) + normal(0.4, _EMBEDDING, len(_LETTERS))
         self.embedding[:, _DIGITS] = normal(0.8, _EMBEDDING, 1) + normal(0.6, _EMBEDDING, _LONGEST_RUN).repeat(2, 1)
         # Rows: the input, forget and output gates and the candidate. Columns: embedding, hidden state and bias.
-        self.recurrent = normal(0.2, 2, 4 * _HIDDEN, _EMBEDDING + _HIDDEN + 1)
+        self.recurrent = normal(0.2, 2, 4 * _HIDDEN, _INPUTS)
         self.recurrent[:, _HIDDEN : 2 * _HIDDEN, -1] = np.linspace(0, 2, _HIDDEN)
         self.output = normal(0.2, 2, tags, _HIDDEN + 1)
         self.transitions = np.zeros((tags, tags), np.float32)
@@ -141,43 +142,42 @@ class CharTagger:
     def parameters(self) -> list[np.ndarray]:
         return [self.embedding, self.recurrent, self.output, self.transitions]
 
-    def emissions(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """Tag scores by time, tag and window. ``trace`` receives what backpropagation needs of each step."""
+    def emissions(self, symbols: np.ndarray, trace: tuple[list, list] | None = None) -> np.ndarray:
+        """Tag scores by time, tag and window. ``trace`` receives what backpropagation needs of each direction's steps."""
         steps, windows = symbols.shape
         precision = self.embedding.dtype
         scores = np.zeros((steps, len(self.transitions), windows), precision)
-        inputs = np.zeros((2, _EMBEDDING + _HIDDEN + 1, windows), precision)
-        inputs[:, -1] = 1
-        cell = np.zeros((2, _HIDDEN, windows), precision)
-        embedded = np.ascontiguousarray(self.embedding.T).take(symbols, axis=0).transpose(0, 2, 1)
-        for step in range(steps):
-            inputs[0, :_EMBEDDING], inputs[1, :_EMBEDDING] = embedded[step], embedded[-1 - step]
-            gates = self.recurrent @ inputs
-            np.tanh(gates, out=gates)
-            # A sigmoid is a shifted and scaled tanh, which lets one call serve all four gates.
-            sigmoids = gates[:, : 3 * _HIDDEN]
-            sigmoids *= 0.5
-            sigmoids += 0.5
-            admit, retain, reveal, candidate = gates.reshape(2, 4, _HIDDEN, windows).swapaxes(0, 1)
-            earlier, cell = cell, retain * cell + admit * candidate
-            squashed = np.tanh(cell)
-            if trace is not None:
-                trace.append((inputs.copy(), admit, retain, reveal, candidate, earlier, squashed))
-            np.multiply(reveal, squashed, out=inputs[:, _EMBEDDING:-1])
-            forwards, backwards = self.output @ inputs[:, _EMBEDDING:]
-            scores[step] += forwards
-            scores[-1 - step] += backwards
+        for direction, times in enumerate((range(steps), reversed(range(steps)))):
+            # All steps work in the same few arrays, which therefore stay in the processor's cache.
+            inputs, gates, cell = (np.zeros((size, windows), precision) for size in (_INPUTS, 4 * _HIDDEN, _HIDDEN))
+            embedded, hidden = inputs[:_EMBEDDING], inputs[_EMBEDDING:-1]
+            inputs[-1] = 1
+            (admit, retain, reveal, candidate), sigmoids = np.split(gates, 4), gates[: 3 * _HIDDEN]
+            for time in times:
+                self.embedding.take(symbols[time], axis=1, out=embedded, mode="clip")
+                np.tanh(np.matmul(self.recurrent[direction], inputs, out=gates), out=gates)
+                # A sigmoid is a shifted and scaled tanh, which lets one call serve all four gates.
+                sigmoids *= 0.5
+                sigmoids += 0.5
+                if trace is not None:
+                    trace[direction].append(np.concatenate([inputs, gates, cell]))
+                cell *= retain
+                cell += np.multiply(admit, candidate, out=candidate)
+                np.multiply(reveal, np.tanh(cell, out=hidden), out=hidden)
+                scores[time] += self.output[direction] @ inputs[_EMBEDDING:]
         return scores
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """The gradient of the windows' negative log-likelihood in each of ``parameters``."""
-        (steps, windows), trace = symbols.shape, []
+        (steps, windows), trace = symbols.shape, ([], [])
         by_position = self.emissions(symbols, trace).transpose(2, 0, 1).reshape(windows * steps, -1)
         chain = ForwardBackward(by_position, self.transitions, np.arange(windows + 1) * steps)
         d_scores, d_transitions = chain.gradients(tags.T.ravel())
         d_scores = d_scores.reshape(windows, steps, -1).transpose(1, 2, 0)
         d_scores = np.stack([d_scores, d_scores[::-1]], axis=1)
-        inputs, admit, retain, reveal, candidate, earlier, squashed = map(np.stack, zip(*trace))
+        inputs, states = np.split(np.stack(trace, axis=1), [_INPUTS], axis=2)
+        admit, retain, reveal, candidate, earlier = np.split(states, 5, axis=2)
+        squashed = np.tanh(retain * earlier + admit * candidate)
         from_scores = self.output[:, :, :-1].mT @ d_scores
         hidden_to_cell = reveal * (1 - squashed**2)
         slopes = [

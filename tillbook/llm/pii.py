@@ -25,8 +25,6 @@ SAMPLE_DOCUMENTS = 1000
 TRAINING_STEPS = 1500
 MIN_CONFIDENCE = 0.8
 
-# Texts with this are likely to have a span, and make up half of the sample.
-_LIKELY_SPAN = "@|[0-9][0-9 ().-]{5}[0-9]"
 _SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()})
 
@@ -92,7 +90,8 @@ class PersonalDataModel:
         :param sample_documents: the most texts taken from each of the two tables.
         :param sample_bytes: the most that those of one table may take together.
         """
-        rows = docs.select(F.col("text").rlike(_LIKELY_SPAN).alias("label"), "text")
+        # Half of the sample has an at sign. That is cheap to test, and other personal data tends to come with it.
+        rows = docs.select(F.col("text").contains("@").alias("label"), "text")
         sample = balanced_sample(rows, sample_documents, seed, sample_bytes)
         labelled = [(text, rule_spans(text)) for text in sample["text"].to_pylist()]
         if annotated is not None:
