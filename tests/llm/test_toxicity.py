@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns, write_corpus
 from tests.support import executed_plan, frame, rows_of, sample_folder
+from tillbook.llm import kneser_ney
 from tillbook.llm.kneser_ney import ALPHABET, DISCOUNT, EXTRA_WORDS, LONGEST_WORD, SHARED_ORDERS, KneserNeyPair
 from tillbook.llm.queries import toxicity_scores
 from tillbook.llm.toxicity import Calibration, ToxicityModel
@@ -70,8 +71,11 @@ def test_the_plain_models_sum_to_one_after_any_history():
             assert sum(model(history + letter) for letter in "abc ") + unseen == pytest.approx(1)
 
 
-@pytest.mark.parametrize("broadcast_entries", [0, 200, 100_000])
-def test_ratios_equal_the_plain_models_however_little_is_broadcast(spark, nothing_broadcast, broadcast_entries):
+@pytest.mark.parametrize(("broadcast_entries", "broadcast_words"), [(0, 100_000), (200, 0), (100_000, 0)])
+def test_ratios_equal_the_plain_models_however_little_is_broadcast(
+    spark, nothing_broadcast, monkeypatch, broadcast_entries, broadcast_words
+):
+    monkeypatch.setattr(kneser_ney, "MOST_BROADCAST_WORDS", broadcast_words)
     rng = random.Random(0)
 
     def insult() -> str:

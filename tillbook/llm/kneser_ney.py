@@ -39,11 +39,13 @@ from tillbook.llm.batches import (
     slices,
 )
 from tillbook.llm.documents import side_table_bytes
-from tillbook.operators.joins import is_small, lookup
+from tillbook.operators.joins import lookup
 from tillbook.storage.scratch import materialize
 
 DISCOUNT = 0.95
 BROADCAST_ENTRIES = 1_000_000
+# Up to this many rare words are broadcast to the branches, which spares those a shuffle.
+MOST_BROADCAST_WORDS = 200_000
 CLASSES = ("ordinary", "toxic")
 SHARED_ORDERS = 3
 ALPHABET = sys.maxunicode + 1
@@ -86,19 +88,23 @@ def prefix_counts(labelled: DataFrame) -> DataFrame:
     return prefixes.groupBy(F.left("spelling", "end").alias("gram")).agg(*sums)
 
 
-def _interpolated(count: str, discount: float) -> Column:
-    """The probability of a ``gram``'s last letter after its others, with what is discounted spread as ``lower``.
+def _with_history_totals(grams: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Store the grams with each count's ``total_`` after their history, and the ``kinds_`` of letter that share it.
 
     A history has at most one gram for each letter of the alphabet, so its window is small.
     """
+    history, last = F.left("gram", F.length("gram") - 1).alias("history"), F.right("gram", F.lit(1)).alias("last")
     siblings = Window.partitionBy("history")
-    total, kinds = F.sum(count).over(siblings), F.count_if(F.col(count) > 0).over(siblings)
-    smoothed = F.greatest(F.col(count) - discount, F.lit(0)) + discount * kinds * F.col("lower")
-    return F.coalesce(F.try_divide(smoothed, total), "lower")
+    totals = [F.sum(count).over(siblings).alias(f"total_{count}") for count in counts]
+    kinds = [F.count_if(F.col(count) > 0).over(siblings).alias(f"kinds_{count}") for count in counts]
+    summed = grams.select(history, last, *counts).select("*", *totals, *kinds)
+    return materialize(summed.withColumn("gram", F.concat("history", "last")).drop("history", "last"))
 
 
-def _with_history(grams: DataFrame) -> DataFrame:
-    return grams.withColumn("history", F.left("gram", F.length("gram") - 1))
+def _interpolated(count: str, discount: float) -> Column:
+    """The probability of a gram's last letter after its others, with what is discounted spread as ``lower``."""
+    smoothed = F.greatest(F.col(count) - discount, F.lit(0)) + discount * F.col(f"kinds_{count}") * F.col("lower")
+    return F.coalesce(F.try_divide(smoothed, f"total_{count}"), "lower")
 
 
 def _with_shared_probability(grams: DataFrame, order: int, discount: float) -> DataFrame:
@@ -106,15 +112,15 @@ def _with_shared_probability(grams: DataFrame, order: int, discount: float) -> D
     if not order:
         return grams.withColumn("lower", F.lit(1 / ALPHABET))
     ending = F.right("gram", F.lit(order))
-    continuations = materialize(grams.groupBy(ending.alias("gram")).count())
-    smoothed = _with_history(_with_shared_probability(continuations, order - 1, discount))
+    continuations = _with_history_totals(grams.groupBy(ending.alias("gram")).count(), ["count"])
+    smoothed = _with_shared_probability(continuations, order - 1, discount)
     table = materialize(smoothed.select("gram", _interpolated("count", discount)).toDF("ending", "lower"))
     return lookup(grams.withColumn("ending", ending), table, "ending", broadcast_bytes=side_table_bytes(grams))
 
 
 def prefix_weights(counts: DataFrame, discount: float) -> DataFrame:
     """Each known prefix ``gram`` with its ``frequency``, and the log-ratio of its last letter as ``weight``."""
-    grams = _with_history(_with_shared_probability(counts, SHARED_ORDERS, discount))
+    grams = _with_shared_probability(_with_history_totals(counts, CLASSES), SHARED_ORDERS, discount)
     ordinary, toxic = (_interpolated(name, discount) for name in CLASSES)
     return grams.select("gram", F.log(toxic / ordinary).alias("weight"), sum(map(F.col, CLASSES)).alias("frequency"))
 
@@ -201,7 +207,7 @@ class KneserNeyPair:
         """
         if not 0 < discount < 1:
             raise ValueError("the discount must lie between 0 and 1")
-        weights = materialize(prefix_weights(materialize(prefix_counts(labelled)), discount))
+        weights = materialize(prefix_weights(prefix_counts(labelled), discount))
         common = _CommonPrefixes(weights, broadcast_entries)
         return cls(weights, common, materialize(common.branches(weights)) if common.rare_frequency else None)
 
@@ -210,7 +216,7 @@ class KneserNeyPair:
         # The numbers are stored before they are used, so a task that is run again cannot mix up rows.
         numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         words = numbered.select("row", F.inline("deferred")).withColumns(_branch_and_rest())
-        if is_small(numbered, side_table_bytes(rows)):
+        if words.count() <= MOST_BROADCAST_WORDS:
             joined = self._branches.join(F.broadcast(words), "branch")
         else:
             joined = lookup(words, self._branches, "branch", spread_by="row")
