@@ -23,7 +23,7 @@ from tillbook.llm.pii_rules import KINDS, Span, is_possible, reading_order, rule
 
 SAMPLE_DOCUMENTS = 1000
 TRAINING_STEPS = 1500
-MIN_CONFIDENCE = 0.8
+MIN_CONFIDENCE = 0.5
 
 _SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()})

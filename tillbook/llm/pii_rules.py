@@ -66,8 +66,8 @@ def is_possible(kind: str, found: str) -> bool:
     has valid numbers, a card has its check digit, and a phone number has 7 to 15 digits.
     """
     if kind == "email":
-        is_parted = re.search(r"[^\w\s]|_|\bat\b", found, re.IGNORECASE) is not None
-        return is_parted and len(re.findall(r"[^\W_]+", found)) >= 3 and len(found) <= 254
+        parts = re.split(r"[^\w\s]|_|\b(?:at|dot)\b", found, flags=re.IGNORECASE)
+        return sum(bool(part.strip()) for part in parts) >= 3 and len(found) <= 254
     if kind == "phone":
         return 7 <= len(_digits(found)) <= 15
     if kind == "card":
