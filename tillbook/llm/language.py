@@ -150,6 +150,8 @@ class LanguageModel:
         model = cls(languages, lexicons, familiarity, weights, np.zeros((size, size), np.float32))
         if size > 1:
             model._train(texts, labels, np.random.default_rng(seed))
+        # The process lives on, and should not hold the memory of the training batches.
+        pa.default_memory_pool().release_unused()
         return model
 
     def _train(self, texts: pa.Array, labels: np.ndarray, generator: np.random.Generator) -> None:
