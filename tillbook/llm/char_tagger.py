@@ -143,7 +143,7 @@ class CharTagger:
         return [self.embedding, self.recurrent, self.output, self.transitions]
 
     def emissions(self, symbols: np.ndarray, trace: tuple[list, list] | None = None) -> np.ndarray:
-        """Tag scores by time, tag and window. ``trace`` receives what backpropagation needs of each direction's steps."""
+        """Tag scores by time, tag and window. ``trace`` receives each direction's steps for backpropagation."""
         steps, windows = symbols.shape
         precision = self.embedding.dtype
         scores = np.zeros((steps, len(self.transitions), windows), precision)
