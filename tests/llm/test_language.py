@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import tracemalloc
 from dataclasses import replace
 from itertools import pairwise, product
 
@@ -85,6 +86,23 @@ def test_the_end_of_a_long_training_text_is_learned(spark):
     ]
 
 
+def test_a_very_long_training_text_is_learned_in_little_memory_and_counts_as_one_text(spark):
+    rng = random.Random(0)
+    rows = [(prose(rng, 40, language), language) for language in SYLLABLES for _ in range(30)]
+    long_text = (prose(rng, 1000) + " pflw ") * 800 + "0 " * 200_000 + "qv " * 50
+    labelled = frame(spark, LABELLED, [*rows, (long_text, "aa")])
+    tracemalloc.start()
+    try:
+        model = LanguageModel.fit(labelled)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * len(long_text)
+    found = model.identify_batch(pa.array([*[prose(rng, 10, name) for name in SYLLABLES], "qv", "pflw"])).to_pylist()
+    assert [text["lang"] for text in found] == [*SYLLABLES, "aa", "aa"]
+    assert min(text["score"] for text in found) > 0.5 and found[-1]["familiarity"] == 0
+
+
 def test_unseen_scripts_and_encoded_data_are_rejected_and_prose_stays(spark):
     docs = read_table(spark, sample_folder("sf0.01"), "documents")
     model = LanguageModel.fit(docs.where("doc_id % 2 = 0"))

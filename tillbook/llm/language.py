@@ -8,6 +8,7 @@ The model has a fixed size, and applying it needs no shuffle.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -38,6 +39,22 @@ _MEAN_STRETCH_WORDS, _SEQUENCE_WORDS = 12, 32
 _BATCH_BYTES, _LEAST_STEPS, _RATE, _DECAY = 2**17, 40, 0.1, 1e-5
 # A letter sequence is common in a language if this share of its sampled texts has it, and at least two do.
 _COMMON_SHARE = 0.01
+# A long training text is read in pieces of this many characters at most, which end before white space if they can.
+_PIECE_LENGTH = 2**14
+_PIECE = re.compile(rf".{{1,{_PIECE_LENGTH}}}(?!\S)|.{{{_PIECE_LENGTH}}}", re.DOTALL)
+
+
+def _pieces(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """Every piece of the texts that has a letter, in order, and the index of its text."""
+    by_text = pa.array([_PIECE.findall(text.as_py()) for text in texts], pa.list_(pa.string()))
+    has_letter = pc.match_substring_regex(by_text.flatten(), _LETTER)
+    return by_text.flatten().filter(has_letter), pc.list_parent_indices(by_text).filter(has_letter).to_numpy()
+
+
+def _batches(pieces: pa.Array, values: np.ndarray) -> list[tuple[pa.Array, np.ndarray]]:
+    """Mini-batches of consecutive pieces, each with the ``values`` that belong to them."""
+    parts = list(slices(pieces, _BATCH_BYTES))
+    return list(zip(parts, np.split(values, bounds_of([len(part) for part in parts])[1:-1])))
 
 
 def _spelling_hashes(words: Words) -> np.ndarray:
@@ -71,18 +88,24 @@ def _letter_grams(words: Words) -> np.ndarray:
 
 
 class _Usage:
-    """How often one language's sampled texts use each word, and how many of them use each of the ``_letter_grams``."""
+    """How often one language's sampled texts use each word, and how many of them use each of the ``_letter_grams``.
+
+    :param owners: each piece's text, ascending. A text counts once, however many pieces it has.
+    """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, pieces: pa.Array, owners: np.ndarray):
         self._words, self._grams = Counter(), np.zeros(2**_FEATURE_BITS, np.int64)
-        self._least_texts = max(2, _COMMON_SHARE * len(texts))
-        for part in slices(texts, _BATCH_BYTES):
+        self._least_texts = max(2, _COMMON_SHARE * len(np.unique(owners)))
+        last_user = np.full(len(self._grams), -1)
+        for part, of_pieces in _batches(pieces, owners):
             words = Words(part, _LETTERS_AND_MARKS)
             self._words.update(dict(zip(_spelling_hashes(words).tolist(), np.bincount(words.spelling).tolist())))
             users, spellings = words.spellings_by_text()
             uses, letters = cut_ranges(words.spelling_bounds[spellings], words.spelling_bounds[spellings + 1], 1)
-            pairs = pa.array(users[uses] * len(self._grams) + _letter_grams(words)[letters]).unique().to_numpy()
-            self._grams += np.bincount(pairs % len(self._grams), minlength=len(self._grams))
+            pairs = pa.array(of_pieces[users[uses]] * len(self._grams) + _letter_grams(words)[letters]).unique()
+            texts, grams = np.divmod(pairs.to_numpy(), len(self._grams))
+            self._grams += np.bincount(grams[texts > last_user[grams]], minlength=len(self._grams))
+            np.maximum.at(last_user, grams, texts)
 
     def lexicon(self, listed: Sequence[str]) -> np.ndarray:
         commonest = np.array([word for word, count in self._words.most_common(_LEXICON_WORDS) if count > 1], np.uint64)
@@ -131,7 +154,8 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from whole texts in ``text`` and their ``lang``. Rows in which either is null teach nothing.
 
-        Without any usable row, the model knows no language and finds every text undetermined.
+        A long text is spread over many mini-batches, so their memory does not depend on it. Without any usable row,
+        the model knows no language and finds every text undetermined.
 
         :param sample_documents: the most documents to learn from, shared equally among the languages.
         :param sample_bytes: the most that those documents may take together.
@@ -139,34 +163,34 @@ class LanguageModel:
         """
         labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
         sample = balanced_sample(labelled.where(F.col("text").rlike(_LETTER)), sample_documents, seed, sample_bytes)
-        texts, languages = sample["text"].combine_chunks(), sorted(sample["label"].unique().to_pylist())
-        labels, size = pc.index_in(sample["label"], pa.array(languages, pa.string())).to_numpy(), len(languages)
+        (pieces, owners), languages = _pieces(sample["text"]), sorted(sample["label"].unique().to_pylist())
+        labels, size = pc.index_in(sample["label"], pa.array(languages, pa.string())).to_numpy()[owners], len(languages)
         lexicons, familiarity = [], np.zeros((2**_FEATURE_BITS, size), np.float16, order="F")
         for index, language in enumerate(languages):
-            usage = _Usage(texts.filter(labels == index))
+            usage = _Usage(pieces.filter(labels == index), owners[labels == index])
             lexicons.append(usage.lexicon((word_lists or {}).get(language, [])))
             familiarity[:, index] = usage.familiarity()
         weights = np.zeros((2**_FEATURE_BITS + size, size), np.float32, order="F")
         model = cls(languages, lexicons, familiarity, weights, np.zeros((size, size), np.float32))
         if size > 1:
-            model._train(texts, labels, np.random.default_rng(seed))
+            model._train(pieces, labels, np.random.default_rng(seed))
         # The process lives on, and should not hold the memory of the training batches.
         pa.default_memory_pool().release_unused()
         return model
 
-    def _train(self, texts: pa.Array, labels: np.ndarray, generator: np.random.Generator) -> None:
-        """Maximize the conditional likelihood in mini-batches of whole texts, each mixed afresh, until all are seen."""
-        parts = list(slices(texts, _BATCH_BYTES))
-        batches = zip(parts, np.split(labels, bounds_of([len(part) for part in parts])[1:-1]))
-        optimizer, steps = Adam([self.weights, self.transitions]), max(len(parts), _LEAST_STEPS)
-        for step, (part, of_texts) in zip(range(steps), cycle(batches)):
+    def _train(self, pieces: pa.Array, labels: np.ndarray, generator: np.random.Generator) -> None:
+        """Maximize the conditional likelihood in mini-batches, each mixed afresh, until all pieces are seen."""
+        shuffled = generator.permutation(len(pieces))
+        batches = _batches(pieces.take(shuffled), labels[shuffled])
+        optimizer, steps = Adam([self.weights, self.transitions]), max(len(batches), _LEAST_STEPS)
+        for step, (part, of_pieces) in zip(range(steps), cycle(batches)):
             words = Words(part, _LETTERS_AND_MARKS)
             owners, features = map(np.concatenate, zip(*_features(words, self.lexicons)))
             spellings, order = len(words.spelling_bounds) - 1, _code_switched(words, generator)
             emissions = _sum_rows(self.weights, features, owners, spellings).take(words.spelling[order], axis=0)
             everyone = np.arange(len(order))
             chain = ForwardBackward(emissions, self.transitions, np.append(everyone[::_SEQUENCE_WORDS], len(order)))
-            by_word, by_transition = chain.gradients(of_texts[words.text_of_word[order]])
+            by_word, by_transition = chain.gradients(of_pieces[words.text_of_word[order]])
             by_spelling = _sum_rows(by_word, everyone, words.spelling[order], spellings)
             by_weight = _sum_rows(by_spelling, owners, features, len(self.weights))
             gradients = [by_weight / len(order) + _DECAY * self.weights, by_transition / len(order)]
