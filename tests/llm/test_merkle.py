@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import executed_plan, frame, in_order, rows_of, sample_folder, settings
-from tillbook.llm.merkle import FIELDS, audit_rows, build_manifest, folded_root, leaf_digest
+from tillbook.llm.merkle import (
+    FIELDS,
+    ManifestMismatch,
+    audit_rows,
+    build_manifest,
+    compare_with_manifest,
+    folded_root,
+    leaf_digest,
+)
 from tillbook.llm.queries import dataset_manifest, read_table
 
 ROWS = "doc_id long, source string, lang string, n_chars long, text string"
+LEAVES = "doc_id long, source string, leaf string"
 
 
 def digest(*parts: str) -> str:
@@ -94,3 +103,34 @@ def test_one_huge_source_is_proven_in_many_tasks_without_a_join(spark):
         assert not re.search("Join|Python", executed_plan(by_task))
         sizes = [size for _, size in rows_of(by_task)]
     assert sum(sizes) == 20_000 and max(sizes) < 5000
+
+
+def plain_leaves_and_root(rows: list[tuple]) -> tuple[list[tuple], str]:
+    manifest = plain_manifest(rows)
+    return [entry[:3] for entry in manifest], manifest[0][4]
+
+
+def test_a_later_copy_is_compared_id_by_id(spark):
+    def rows(*texts: tuple) -> list[tuple]:
+        return [(doc_id, None if doc_id == 2 else "a", "en", 1, text) for doc_id, text in texts]
+
+    unchanged = [(None, None), (1, "word " * 200_000), (2, "x"), (2, "x"), (2, "y")]
+    leaves, root = plain_leaves_and_root(rows(*unchanged, (3, None), (4, "lost"), (5, "once")))
+    copy = with_clashing_columns(frame(spark, ROWS, rows(*unchanged, (3, ""), (5, "once"), (5, "once"), (6, "new"))))
+    assert in_order(rows_of(compare_with_manifest(copy, frame(spark, LEAVES, leaves), root))) == [
+        (None, 1, 1, 1, "intact"),
+        (1, 1, 1, 1, "intact"),
+        (2, 3, 3, 3, "intact"),
+        (3, 1, 1, 0, "changed"),
+        (4, 1, 0, 0, "missing"),
+        (5, 1, 2, 1, "changed"),
+        (6, 0, 1, 0, "added"),
+    ]
+    assert rows_of(compare_with_manifest(frame(spark, ROWS, []), frame(spark, LEAVES, []), None)) == []
+
+
+def test_a_row_cannot_be_hidden_by_removing_it_from_the_manifest_too(spark):
+    rows = [(n, "a", "en", 1, "text") for n in range(5)]
+    leaves, root = plain_leaves_and_root(rows)
+    with pytest.raises(ManifestMismatch):
+        compare_with_manifest(frame(spark, ROWS, rows[:-1]), frame(spark, LEAVES, leaves[:-1]), root)

@@ -8,7 +8,7 @@ exploding its children. Siblings travel inside their parent, so no node is ever
 Everything here is built from Spark's own functions, and texts are read once and never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,6 +24,10 @@ BLOCK_LEVELS = 5
 _PROOF = "array<struct<left: array<string>, right: array<string>>>"
 
 
+class ManifestMismatch(ValueError):
+    """The manifest's leaves do not give the trusted root, so it cannot vouch for any row."""
+
+
 def _digest_of(digests: Column | str) -> Column:
     return F.sha2(F.array_join(digests, ""), 256)
 
@@ -135,6 +139,16 @@ class _Forest:
         return nodes
 
 
+def _forests(hashed: DataFrame, carried: Iterable[str], fan_in: int, block_levels: int) -> tuple[_Forest, _Forest]:
+    """The trees over the ``leaf`` digests of each ``source``, and the one tree over their roots."""
+    if fan_in < 2 or block_levels < 1:
+        raise ValueError("a parent needs room for two children, and a block for one level")
+    leaves = hashed.select("source", "leaf", F.struct("doc_id", "leaf", *carried)).toDF("tree", "digest", "payload")
+    sources = _Forest(leaves, fan_in, block_levels)
+    subroots = sources.roots.select(F.lit(0), "digest", "tree").toDF("tree", "digest", "payload")
+    return sources, _Forest(subroots, fan_in, block_levels)
+
+
 def build_manifest(
     docs: DataFrame,
     *,
@@ -156,14 +170,9 @@ def build_manifest(
     :param carry: more values to compute from each row and return beside its proof, under names of their own.
     :param block_levels: how many levels one struct may nest. The result does not depend on it.
     """
-    if fan_in < 2 or block_levels < 1:
-        raise ValueError("a parent needs room for two children, and a block for one level")
     carry, leaf = carry or {}, leaf_digest(fields).alias("leaf")
     hashed = docs.select("doc_id", "source", leaf, *[value.alias(name) for name, value in carry.items()])
-    leaves = hashed.select("source", "leaf", F.struct("doc_id", "leaf", *carry)).toDF("tree", "digest", "payload")
-    sources = _Forest(leaves, fan_in, block_levels)
-    subroots = sources.roots.select(F.lit(0), "digest", "tree").toDF("tree", "digest", "payload")
-    dataset = _Forest(subroots, fan_in, block_levels)
+    sources, dataset = _forests(hashed, carry, fan_in, block_levels)
 
     top = dataset.roots.select("tree", "digest", F.array().cast(_PROOF)).toDF("tree", "above", "proof")
     roots = F.struct(F.col("digest").alias("subroot"), F.col("above").alias("root"))
@@ -187,3 +196,38 @@ def audit_rows(
     checks = proof_digest("proof").alias("proof_sha256"), folded_root("presented", "proof").alias("folded_root")
     folded = manifest.select("doc_id", "leaf", "subroot", "root", *checks)
     return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def rebuilt_root(manifest: DataFrame, *, fan_in: int = FAN_IN) -> str | None:
+    """The root that a manifest's own leaves give; ``None`` if it has none.
+
+    A proof shows that one row belongs under a root. This also shows that no row has been left out.
+    """
+    _, dataset = _forests(manifest, [], fan_in, BLOCK_LEVELS)
+    top = dataset.roots.first()
+    return top.digest if top else None
+
+
+def compare_with_manifest(
+    docs: DataFrame, manifest: DataFrame, root: str | None, *, fields: Sequence[str] = FIELDS, fan_in: int = FAN_IN
+) -> DataFrame:
+    """What has become of each ``doc_id`` in a later copy of a dataset. Only the ``root`` needs to be trusted.
+
+    ``n_listed`` counts the id's rows in the manifest, ``n_found`` those in ``docs`` and ``n_intact`` those in both.
+    The ``status`` is ``missing`` if none is found, ``added`` if none is listed, ``intact`` if all agree, and otherwise
+    ``changed``. A row that is repeated more or less often than before is a change. Null ids count as one id, texts may
+    be of any length, two empty tables give no rows, and other columns are ignored.
+
+    :param fields: as given to ``build_manifest``, like ``fan_in``.
+    :raises ManifestMismatch: if the manifest has lost, gained or changed a leaf.
+    """
+    if rebuilt_root(manifest, fan_in=fan_in) != root:
+        raise ManifestMismatch(f"the leaves of the manifest do not give the root {root}")
+    listed, found, intact = map(F.col, ("n_listed", "n_found", "n_intact"))
+    sums = F.sum(listed).alias("n_listed"), F.sum(found).alias("n_found")
+    before = manifest.select("doc_id", "leaf", F.lit(1).alias("n_listed"), F.lit(0).alias("n_found"))
+    both = before.union(docs.select("doc_id", leaf_digest(fields), F.lit(0), F.lit(1)))
+    by_leaf = both.groupBy("doc_id", "leaf").agg(*sums)
+    by_id = by_leaf.groupBy("doc_id").agg(*sums, F.sum(F.least(listed, found)).alias("n_intact"))
+    status = F.when(found == 0, "missing").when(listed == 0, "added")
+    return by_id.withColumn("status", status.when(intact == F.greatest(listed, found), "intact").otherwise("changed"))
