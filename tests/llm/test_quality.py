@@ -105,3 +105,19 @@ def test_nulls_repeats_ties_and_no_rows(spark):
     strict = judge_documents(docs, rules=[Rule("empty", "n_words = 0", max_host_rate=0.4)])
     assert rows_of(strict.where("kept"), "doc_id") == [(3,)]
     assert rows_of(judge_documents(frame(spark, HOSTED, []))) == []
+
+
+def test_a_new_batch_is_judged_by_the_whole_record_of_its_hosts(spark):
+    rules = [Rule("empty", "n_words = 0"), Rule("symbols", "n_symbols > 0")]
+    old = frame(spark, HOSTED, [(n, f"site{n % 5}", "fine" if n % 5 else "$$$") for n in range(100)])
+    new = frame(spark, HOSTED, [(100, "site0", "fine"), (101, "site1", "$$$"), (102, "new", "fine"), (103, None, None)])
+    record = host_verdicts(judge_documents(old, rules=rules), rules)
+    kept = drop_low_quality(new, rules=rules[::-1], earlier=record)
+    assert sorted(rows_of(kept, "doc_id")) == [(101,), (102,), (103,)]
+
+    continued = host_verdicts(judge_documents(new, rules=rules), rules, earlier=record)
+    at_once = host_verdicts(judge_documents(old.union(new), rules=rules), rules)
+    columns = "host", "documents", "failures", "host_faults"
+    assert sorted(rows_of(continued, *columns)) == sorted(rows_of(at_once, *columns))
+    with pytest.raises(ValueError, match="other rules"):
+        judge_documents(new, earlier=record)

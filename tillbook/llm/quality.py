@@ -144,42 +144,59 @@ def _names_where(conditions: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
 
 
-def host_verdicts(checked: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per ``host``: its ``documents``, each rule's shrunk failure rate in ``rates``, and its ``host_faults``.
+def _host_counts(checked: DataFrame, names: Sequence[str], earlier: DataFrame | None) -> DataFrame:
+    """Each ``host`` with its ``documents`` and its ``failures`` by rule, added to any that were counted ``earlier``."""
+    failed = F.struct(*[F.array_contains("failed_rules", name).cast("long").alias(name) for name in names])
+    tallies = checked.select("host", F.lit(1).alias("documents"), failed.alias("failures"))
+    if earlier is not None:
+        if set(earlier.select("failures.*").columns) != set(names):
+            raise ValueError("the earlier verdicts were reached under other rules")
+        tallies = tallies.unionByName(earlier.select(tallies.columns))
+    failures = F.struct(*[F.sum(F.col("failures")[name]).alias(name) for name in names]).alias("failures")
+    return tallies.dropna(subset="host").groupBy("host").agg(F.sum("documents").alias("documents"), failures)
+
+
+def host_verdicts(checked: DataFrame, rules: Sequence[Rule] = RULES, *, earlier: DataFrame | None = None) -> DataFrame:
+    """Per ``host``: its ``documents``, each rule's ``failures`` and shrunk rate in ``rates``, and its ``host_faults``.
 
     Every host has one vote in the priors, so the largest cannot set the standard for the others.
 
-    :param checked: a row for each document, with its ``host`` and the names of its ``failed_rules``.
+    :param checked: each document's ``host`` and the names of its ``failed_rules``, as ``judge_documents`` gives them.
+    :param earlier: this function's result for all documents before these. The verdicts are then those of old and new
+        documents together, without an old one being read again.
     """
-    failures = F.array(*[F.count_if(F.array_contains("failed_rules", rule.name)) for rule in rules]).alias("failures")
-    hosts = materialize(checked.dropna(subset="host").groupBy("host").agg(F.count("*").alias("documents"), failures))
-    documents, counts = F.col("documents"), [F.col("failures")[index] for index in range(len(rules))]
+    hosts = materialize(_host_counts(checked, [rule.name for rule in rules], earlier))
+    documents, counts = F.col("documents"), [F.col("failures")[rule.name] for rule in rules]
     moments = [F.struct(F.avg(n / documents), F.var_samp(n / documents), F.avg(1 / documents)) for n in counts]
     priors = [BetaPrior.from_moments(*of_rule) for of_rule in hosts.agg(*moments).first()]
     rates = {rule: prior.shrunk_rate(count, documents) for rule, prior, count in zip(rules, priors, counts)}
     return hosts.select(
         "host",
         "documents",
+        "failures",
         F.struct(*[rate.alias(rule.name) for rule, rate in rates.items()]).alias("rates"),
         _names_where({rule.name: rate > rule.max_host_rate for rule, rate in rates.items()}).alias("host_faults"),
     )
 
 
-def judge_documents(docs: DataFrame, *, host: Column | str = "source", rules: Sequence[Rule] = RULES) -> DataFrame:
-    """For each row: ``doc_id``, the ``SIGNALS``, ``base_failed``, ``kept``, ``failed_rules`` and ``host_faults``.
+def judge_documents(
+    docs: DataFrame, *, host: Column | str = "source", rules: Sequence[Rule] = RULES, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Per row: ``doc_id``, the ``SIGNALS``, ``base_failed``, ``kept``, ``failed_rules``, ``host`` and ``host_faults``.
 
     A document is kept if it fails no base rule and its host has no fault; a rate just at the limit is none. Without
     a host, it is judged by the base rules alone. Null and empty texts have no words, and a text may be of any length.
     Repeated rows and null ids each count and get their own result, no rows give none, and other columns are ignored.
 
     :param host: each row's URL or host name; see ``host_of``.
+    :param earlier: the ``host_verdicts`` of earlier batches, so that a host is judged by its whole record.
     """
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("there must be rules, each with a name of its own")
     measured = docs.select("doc_id", host_of(host).alias("host"), F.inline(F.array(text_signals("text"))))
     failed_rules = _names_where({rule.name: F.expr(rule.fails) for rule in rules})
     checked = materialize(measured.withColumn("failed_rules", failed_rules))
-    verdicts = materialize(host_verdicts(checked, rules).select("host", "host_faults"))
+    verdicts = materialize(host_verdicts(checked, rules, earlier=earlier).select("host", "host_faults"))
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in rules if rule.is_base]))
     host_faults = F.coalesce("host_faults", F.array())
     return lookup(checked, verdicts, "host", "left", spread_by="doc_id").select(
@@ -188,13 +205,17 @@ def judge_documents(docs: DataFrame, *, host: Column | str = "source", rules: Se
         base_failed.alias("base_failed"),
         (~base_failed & (F.size(host_faults) == 0)).alias("kept"),
         "failed_rules",
+        "host",
         host_faults.alias("host_faults"),
     )
 
 
-def drop_low_quality(docs: DataFrame, *, host: Column | str = "source", rules: Sequence[Rule] = RULES) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, *, host: Column | str = "source", rules: Sequence[Rule] = RULES, earlier: DataFrame | None = None
+) -> DataFrame:
     """The documents that ``judge_documents`` keeps, with all their columns.
 
     The id is what tells documents apart: rows that share one stay or go together, and rows without one stay.
     """
-    return without_documents(docs, judge_documents(docs, host=host, rules=rules).where(~F.col("kept")))
+    judged = judge_documents(docs, host=host, rules=rules, earlier=earlier)
+    return without_documents(docs, judged.where(~F.col("kept")))

@@ -169,7 +169,7 @@ def nearest_vectors(spark: SparkSession, folder: str, *, k: int = 5, query_every
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality signals and verdict, with the rules that it and its source fail as lists in text."""
-    judged = judge_documents(read_table(spark, folder, "documents"))
+    judged = judge_documents(read_table(spark, folder, "documents")).drop("host")
     return judged.withColumns({name: F.array_join(name, ",") for name in ("failed_rules", "host_faults")})
 
 
