@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.ranges import RESOLUTION, covering_ranges
+
 # A table this tiny, such as the territories, is broadcast even where the session switches broadcasts off.
 TINY_TABLE_SETTING = "spark.tillbook.tinyTableBytes"
 TINY_TABLE_BYTES = 64 * 1024
@@ -144,12 +146,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def key_span(df: DataFrame, key: str) -> Column:
-    """A filter for the rows that could match a ``key`` of ``df``: null, or between its lowest and highest.
+    """A filter for the rows that could match a ``key`` of ``df``: null, or in one of a few ranges around its keys.
 
     Ids rise with time and changes mostly concern recent rows, so Parquet can skip most of a table by this.
+    An old id gets a range of its own, so that it does not bring in all the rows since. The ranges are found from
+    about ``RESOLUTION`` summary rows, however many keys there are. Keys other than whole numbers have one range.
     """
     lowest, highest = df.agg(F.min(key), F.max(key)).first()
-    return F.col(key).isNull() | (F.lit(False) if lowest is None else F.col(key).between(lowest, highest))
+    ranges = [] if lowest is None else [(lowest, highest)]
+    if isinstance(lowest, int) and highest - lowest > RESOLUTION:
+        cell = F.shiftright(key, ((highest - lowest) // RESOLUTION).bit_length())
+        cells = df.where(F.col(key).isNotNull()).groupBy(cell).agg(F.min(key), F.max(key))
+        ranges = covering_ranges((low, high) for _, low, high in cells.collect())
+    return reduce(or_, [F.col(key).between(*ends) for ends in ranges], F.col(key).isNull())
 
 
 def only_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
