@@ -1,12 +1,15 @@
 """A small batch reads a small part of what is stored, and still counts in full."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_matches_sql, rows_read, write_tables
-from tillbook.plans.corrections import lifetime_metrics_refresh
-from tillbook.plans.corrections_sql import LIFETIME_METRICS_REFRESH
+from tests.support import add_rows, assert_matches_sql, rows_read, settings, write_tables
+from tillbook.plans.corrections import lifetime_metrics_refresh, monthly_sales_refresh
+from tillbook.plans.corrections_sql import LIFETIME_METRICS_REFRESH, MONTHLY_SALES_REFRESH
 from tillbook.streaming.customers import LapseAlerts, ValueAlerts
 from tillbook.streaming.customers_sql import STREAM_LAPSE_ALERTS, STREAM_VALUE_THRESHOLD_ALERTS
+from tillbook.streaming.sales import stream_corrected_revenue
+from tillbook.streaming.sales_sql import STREAM_CORRECTED_REVENUE
 
 CUSTOMERS = 300_000
 # Everyone has one order in 2021, and customer 0 has a third of all orders.
@@ -60,3 +63,22 @@ def test_a_few_changes_read_little_of_the_orders_even_of_a_hot_customer(spark, f
     add_rows(folder, "order_changes", changes)
     assert rows_read(spark, refresh) < CUSTOMERS / 4
     assert_matches_sql(refresh(), folder, LIFETIME_METRICS_REFRESH)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(monthly_sales_refresh, MONTHLY_SALES_REFRESH), (stream_corrected_revenue, STREAM_CORRECTED_REVENUE)],
+    ids=["monthly", "daily"],
+)
+def test_changes_to_an_old_and_a_new_order_skip_the_years_between(spark, tmp_path, job, statement):
+    folder, output = write_tables(tmp_path / "in", territories=[(1, "A", "US")]), str(tmp_path / "out")
+    rising = F.expr("CAST(date_add('2000-01-01', int(order_id div 60)) AS TIMESTAMP_NTZ)")
+    history = spark.sql(ORDERS).withColumn("order_ts", rising).write.option("parquet.block.row.count.limit", 4096)
+    history.mode("append").parquet(f"{folder}/sales_orders.parquet")
+    now = "2022-01-01"
+    changes = [(2, "D", now, now, 1094, *[None] * 5), (1, "U", now, now, 444_444, 77, None, 1, "2000-02-02", "5")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        job(spark, folder, output)
+        add_rows(folder, "order_changes", changes)
+        assert rows_read(spark, lambda: job(spark, folder, output)) < CUSTOMERS / 4
+    assert_matches_sql(job(spark, folder, output), folder, statement)

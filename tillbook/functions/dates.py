@@ -61,7 +61,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 def in_months(ts: str, months: Collection[date | None]) -> Column:
     """Whether ``ts`` lies in one of ``months``, given by first days, with ``None`` for null times.
 
-    The test includes a plain range on the column, by which Parquet skips the rest of the history.
+    Spark does not push a filter on zoneless times down to Parquet. To read only these months, see ``MonthlyOrders``.
     """
     undated = F.col(ts).isNull() if None in months else F.lit(False)
     dated = sorted(month for month in months if month)

@@ -18,7 +18,7 @@ from tillbook.functions.dates import (
     zoneless,
 )
 from tillbook.functions.money import rounded
-from tillbook.operators.changes import changed_order_ids, is_delete, latest_changes, surviving_orders
+from tillbook.operators.changes import apply_changes, changed_order_ids, is_delete, latest_changes, surviving_orders
 from tillbook.operators.customers import INACTIVE_DAYS, activity_status, only_individuals
 from tillbook.operators.joins import join_null_safe, only_keys, without_keys
 from tillbook.operators.periods import MONTH_REGION, regional_months, regional_revenue
@@ -27,6 +27,7 @@ from tillbook.sources.dataset import Source, load
 from tillbook.sources.schemas import ORDER_COLUMNS
 from tillbook.storage.feed import FeedFollower
 from tillbook.storage.lifetime_figures import LifetimeFigures
+from tillbook.storage.monthly_orders import MonthlyOrders
 from tillbook.storage.order_table import OrderTable
 from tillbook.storage.scratch import materialize, output_folder
 from tillbook.storage.tables import KeyedTable
@@ -97,20 +98,25 @@ def monthly_sales_refresh(
 ) -> DataFrame:
     """Keep the monthly report under ``monthly_sales`` right, and return it with the snapshot's totals beside it.
 
-    Only the months that a changed order left or entered are read and rebuilt.
+    The first run stores the snapshot by month. Only the months that a changed order left or entered are then read
+    and rebuilt.
     """
     data = load(spark, source)
     orders, territories, month = data.sales_orders, data.territories, month_start("order_ts").alias("order_month")
     original = regional_months(orders, territories).withColumn("previous_total_with_tax", F.col("total_with_tax"))
     report = KeyedTable(output_folder(spark, output) / "monthly_sales", original.schema, ["order_month"])
     feed = FeedFollower(report, source, ["sales_orders", "territories"], snapshot_id)
+    by_month = MonthlyOrders(report.folder / "_orders" / "by_month")
+    if not by_month.folder.is_published():
+        by_month.load(orders)
     if not report.exists():
         report.overwrite(original)
-    for touched, corrected in feed.new_corrections():
+    for touched, winners in feed.new_corrections():
         stale = materialize(touched.select(month).distinct())
-        in_stale_month = in_months("order_ts", [row.order_month for row in stale.collect()])
-        restated = regional_months(corrected.where(in_stale_month), territories)
-        previous = regional_revenue(orders.where(in_stale_month), territories, month).select(
+        months = [row.order_month for row in stale.collect()]
+        before = by_month.read_months(months)
+        restated = regional_months(apply_changes(before, winners).where(in_months("order_ts", months)), territories)
+        previous = regional_revenue(before, territories, month).select(
             *MONTH_REGION, rounded("revenue").alias("previous_total_with_tax")
         )
         report.upsert(join_null_safe(restated, previous, MONTH_REGION, "left"), replacing=stale)

@@ -51,7 +51,7 @@ class FeedFollower:
             taken.append(new)
 
     def new_corrections(self) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Like ``new_changes``, but yield the order versions that they touch, and all orders as they now stand.
+        """Like ``new_changes``, but yield the order versions that they touch, and all winning changes so far.
 
         Each order's winning change is kept between runs, so no earlier file is read again.
         """
@@ -60,6 +60,5 @@ class FeedFollower:
             replaced = materialize(winners.read(keys=changed_order_ids(changes)))
             fresh = materialize(newer_than(latest_changes(changes), replaced, "order_id", "change_id"))
             standing = without_keys(winners.read(), fresh, ["order_id"]).unionByName(fresh)
-            corrected = without_keys(orders, standing, ["order_id"]).unionByName(surviving_orders(standing))
-            yield touched_versions(orders, changes).unionByName(surviving_orders(replaced)), corrected
+            yield touched_versions(orders, changes).unionByName(surviving_orders(replaced)), standing
             winners.upsert(fresh)

@@ -1,5 +1,6 @@
 """The order history as a Parquet table with one ``order_month=...`` folder per month."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -67,6 +68,12 @@ class MonthlyOrders:
             raise UnfinishedReload(f"reload these months first: {', '.join(map(str, unfinished))}")
         return self._read(self.folder.path)
 
+    def read_months(self, months: Collection[date | None]) -> DataFrame:
+        """The orders of ``months``, given by first days with ``None`` for the undated, from those folders alone."""
+        stored = F.col("order_month")
+        wanted = stored.isin([month for month in months if month]) | (stored.isNull() & F.lit(None in months))
+        return self.read().where(wanted).drop("order_month")
+
     def load(self, orders: DataFrame) -> None:
         """Make ``orders`` the whole table."""
 
