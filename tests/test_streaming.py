@@ -11,7 +11,7 @@ from tests.support import add_rows, assert_matches_sql, rows_of, stopping_at, wr
 from tests.worked_example import worked_tables
 from tillbook.streaming import customers_sql, orders_sql, sales_sql
 from tillbook.streaming.customers import CustomerActivity, LapseAlerts, ValueAlerts
-from tillbook.streaming.job import STATE_STORE_DEFAULTS
+from tillbook.streaming.job import STATE_STORE_DEFAULTS, ThresholdsChanged
 from tillbook.streaming.orders import ChangeLog, OrderEnrichment
 from tillbook.streaming.sales import CorrectedRevenue, MonthlySales, RollingSales
 
@@ -99,3 +99,18 @@ def test_a_running_job_takes_up_a_file_with_an_old_modification_time(spark, tmp_
     finally:
         query.stop()
     assert all(spark.conf.get(name, None) is None for name in STATE_STORE_DEFAULTS)
+
+
+@pytest.mark.parametrize(
+    ("job", "same", "other"),
+    [
+        (LapseAlerts, {"inactive_days": 365}, {"inactive_days": 30}),
+        (ValueAlerts, {"min_total": 2500.0}, {"min_orders": 7}),
+        (RollingSales, {"days": 7}, {"days": 28}),
+    ],
+)
+def test_stored_state_is_not_resumed_under_other_thresholds(spark, worked, tmp_path, job, same, other):
+    job(spark, worked, str(tmp_path)).catch_up()
+    with pytest.raises(ThresholdsChanged):
+        job(spark, worked, str(tmp_path), **other).catch_up()
+    assert_matches_sql(job(spark, worked, str(tmp_path), **same).catch_up(), worked, STATEMENTS[job])

@@ -80,6 +80,7 @@ class LapseAlerts(_AlertJob):
     The table ``pending`` lists those by the day on which they fall due, so a batch reads only the days that it passes.
     """
 
+    thresholds = ("inactive_days",)
     SPELLS = """customer_id bigint, first_order_ts timestamp_ntz, last_order_ts timestamp_ntz,
         number_of_orders bigint, total_amount decimal(38,4)"""
     PENDING = "due_date date, customer_id bigint"
@@ -151,6 +152,7 @@ class ValueAlerts(_AlertJob):
     ``first_orders`` therefore remembers just that many per customer, and a late order takes its place among them.
     """
 
+    thresholds = ("min_total", "min_orders")
     FIRST_ORDERS = "customer_id bigint, order_id bigint, order_ts timestamp_ntz, total_due decimal(19,4)"
     SCHEMA = """customer_id bigint, order_id bigint, order_ts timestamp_ntz,
         order_no bigint, running_amount decimal(38,4), reason string"""

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,10 @@ STATE_STORE_DEFAULTS = {
 }
 
 
+class ThresholdsChanged(RuntimeError):
+    """The stored state was built under other thresholds, with which the present ones must not be mixed."""
+
+
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session does not override. A query copies its settings when it starts."""
@@ -58,10 +63,12 @@ class StreamJob(ABC):
     of ``table``, so a batch that Spark replays after a stop is recognized and not counted twice.
 
     :param output: holds the checkpoint and the stored tables. Use the same one to resume.
+    :cvar thresholds: names the numeric attributes that shape the stored state. A job cannot resume under other values.
     """
 
     source = "sales_orders"
     output_mode = "append"
+    thresholds: tuple[str, ...] = ()
     table: KeyedTable | LogTable
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None = None):
@@ -87,6 +94,7 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for files every ``interval``, such as ``"1 minute"``; without one, stop after those now present."""
+        self._hold_thresholds()
         self.prepare()
         stream = self.transform(read_stream(self.spark, self.input_folder, self.source, files_per_batch))
         writer = (
@@ -103,6 +111,16 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def _hold_thresholds(self) -> None:
+        """Note the thresholds at the first start, and refuse other ones at any later start."""
+        present = ",".join(f"{name}={Decimal(str(getattr(self, name))).normalize():f}" for name in self.thresholds)
+        folder = self.output / "_thresholds"
+        noted = folder.names()
+        if present and not noted:
+            folder.mark(present)
+        elif noted and noted != [present]:
+            raise ThresholdsChanged(f"{self.output.path} was built with {noted[0]}, not {present}; use a new output")
+
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         version, stored = batch_id + 1, self.table.version
         if stored > version:

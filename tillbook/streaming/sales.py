@@ -77,6 +77,7 @@ class RollingSales(StreamJob):
     A batch is summed per day first, and only those daily totals are repeated for each window.
     """
 
+    thresholds = ("days",)
     SCHEMA = """window_start date, window_end date, country_code string,
         number_of_orders bigint, total_with_tax decimal(38,2), revenue decimal(38,4)"""
 
