@@ -34,14 +34,17 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _START, _NO_TOKEN = 0, -1
 # A task remembers the paths of recent words, up to this many characters of them.
 _REMEMBERED_LENGTH = 2**21
+# Classifying takes about 100 bytes a character, so Unicode is worked through in this many parts.
+_UNICODE_PARTS = 64
 
 
 def _character_classes() -> np.ndarray:
     """Every code point's class. Unicode versions differ, so it comes from the engine that tokenizer files assume."""
-    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    for kind, outsiders in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        classes[list(map(ord, normalizers.Replace(Regex(outsiders), "").normalize_str(everything)))] = kind
+    for points in np.array_split(np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4"), _UNICODE_PARTS):
+        characters = points.tobytes().decode("utf-32-le")
+        for kind, outsiders in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
+            classes[list(map(ord, normalizers.Replace(Regex(outsiders), "").normalize_str(characters)))] = kind
     return classes
 
 
