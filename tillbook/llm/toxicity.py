@@ -108,7 +108,8 @@ class ToxicityModel:
         """
         doc_id = F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("key")
         known = labels.where(F.col("toxic").isin(0, 1)).groupBy(doc_id).agg(F.max("toxic").cast("int").alias("toxic"))
-        copies = _labelled(docs, known).groupBy("toxic", F.xxhash64(F.lit(seed), "text").alias("draw"))
+        hashed = docs.select("doc_id", F.xxhash64(F.lit(seed), text_or_empty("text")).alias("draw"))
+        copies = join_to_documents(hashed, known, "inner").groupBy("toxic", "record.draw")
         originals = copies.agg(F.min("key").alias("key"))
         examples = materialize(originals.groupBy("key", "toxic").agg(F.min("draw").alias("draw")))
         sizes = examples.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
