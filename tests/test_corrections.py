@@ -103,3 +103,22 @@ def test_a_rerun_takes_only_new_files_and_refuses_another_snapshot(spark, tmp_pa
     change_one_total(folder)
     with pytest.raises(SnapshotChanged):
         job(spark, folder, str(output))
+
+
+@pytest.mark.parametrize("stop", ["lifetime_metrics/v00000001", "_orders/v00000001"])
+def test_a_stopped_lifetime_refresh_forgets_a_customer_whom_an_order_passed_through(spark, tmp_path, stop):
+    orders = [(1, 1, None, 1, "2023-03-01", "10"), (9000, 1, None, 1, "2023-01-01", None), (2, 2, None, 1, None, "5")]
+    folder = write_tables(tmp_path / "in", sales_orders=orders, order_changes=[change(1, "U", 1, 7, None, "11")])
+    with stopping_at(stop):
+        lifetime_metrics_refresh(spark, folder, str(tmp_path / "out"))
+    add_rows(folder, "order_changes", [change(2, "U", 1, 2, "2023-02-01", "12")])
+    result = lifetime_metrics_refresh(spark, folder, str(tmp_path / "out"))
+    assert_matches_sql(result, folder, corrections_sql.LIFETIME_METRICS_REFRESH)
+
+
+def test_the_lifetime_refresh_on_null_and_repeated_ids(spark, tmp_path, as_if_large):
+    orders = [(None, 1, "1"), (1, 1, "20"), (1, 1, "20"), (2, 1, "300"), (3, None, "4"), (4, 2, "5"), (9000, 2, None)]
+    feed = [change(1, "U", 1, 1, None, "50"), change(2, "I", None, 1, None, "999"), change(3, "U", 4, None, None, "5")]
+    rows = [(order, customer, None, 1, None, amount) for order, customer, amount in orders]
+    folder = write_tables(tmp_path, sales_orders=rows, order_changes=[*feed, *feed, change(4, "D", 8, 3)])
+    assert sorted(rows_of(lifetime_metrics_refresh(spark, folder))) == [(1, 3, 351, None), (2, 1, None, None)]

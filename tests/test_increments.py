@@ -65,6 +65,13 @@ def test_a_few_changes_read_little_of_the_orders_even_of_a_hot_customer(spark, f
     assert_matches_sql(refresh(), folder, LIFETIME_METRICS_REFRESH)
 
 
+def test_a_large_feed_is_not_reread_for_every_lookup(spark, tmp_path, as_if_large):
+    now = "2022-01-01"
+    changes = [(n, "I", now, now, n, n, None, 1, now, "5") for n in range(5000)]
+    folder = write_tables(tmp_path, order_changes=changes)
+    assert rows_read(spark, lambda: lifetime_metrics_refresh(spark, folder)) < 20 * len(changes)
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [(monthly_sales_refresh, MONTHLY_SALES_REFRESH), (stream_corrected_revenue, STREAM_CORRECTED_REVENUE)],

lifetime_metrics_refresh: rebuild the changed blocks once

Symptom: A refresh stored its new partial figures, read them straight back through the versioned table, and rescanned the changes for every key lookup.
Evidence: On 2.8 million orders and 300,000 changes it read 18,539,907 rows in 43 scans and 77 stages and shuffled 410 MB, 109 MB of that to add the partial figures up again.
Fix: Store the list of changed blocks, rebuild their figures in one aggregation, and add up each customer's other figures where they are read, before any shuffle.
Effect: at 1 GB of input CPU 779 -> 653 s, shuffle 3.26 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.71 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3096 -> 2484 s, shuffle 27.41 -> 19.41 GB, spill 0.00 -> 0.00 GB, read 34.82 -> 23.61 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 747 -> 627 s, shuffle 2.88 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.57 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,10 +1,11 @@
 """Stored lifetime figures that follow the order change feed at the cost of what it changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.operators.changes import is_delete, latest_changes, newer_than
+from tillbook.operators.joins import is_small
 from tillbook.storage.folders import Folder
 from tillbook.storage.scratch import materialize
 from tillbook.storage.tables import ClusteredTable, KeyedTable
@@ -22,15 +23,37 @@ def _with_block(orders: DataFrame) -> DataFrame:
     return orders.withColumn("block", F.shiftright("order_id", BLOCK_BITS))
 
 
-def _parts_of(orders: DataFrame) -> DataFrame:
-    by_part = orders.where(~is_delete() & F.col("customer_id").isNotNull()).groupBy(*_PART)
-    count, amount = F.count("*").alias("number_of_orders"), total("total_due").alias("total_amount")
-    return by_part.agg(count, amount, F.max("order_ts").alias("last_order_ts"))
+def _parts_of(orders: DataFrame, stands: Column, *more: Column) -> DataFrame:
+    """Per customer and block, the figures of the orders for which ``stands`` holds, and ``more`` aggregates."""
+    by_part = orders.where(F.col("customer_id").isNotNull()).groupBy(*_PART)
+    return by_part.agg(
+        F.count(F.when(stands, 1)).alias("number_of_orders"),
+        total(F.when(stands, F.col("total_due"))).alias("total_amount"),
+        F.max(F.when(stands, F.col("order_ts"))).alias("last_order_ts"),
+        *more,
+    )
 
 
-def _added_up(parts: DataFrame) -> DataFrame:
+def _parts_after(held: DataFrame, fresh: DataFrame, changes: DataFrame) -> DataFrame:
+    """All parts of the ``held`` blocks once the ``fresh`` winners among ``changes`` have replaced their orders.
+
+    A part ``is_touched`` if a changed order left it, reached it or passed through it. It may then have no orders.
+    """
+    replaced = fresh.select("order_id", F.lit(True).alias("is_touched"))
+    versions = (
+        held.join(replaced, "order_id", "left")
+        .withColumn("is_current", F.col("is_touched").isNull())
+        .unionByName(fresh.withColumn("is_current", F.lit(True)), allowMissingColumns=True)
+        .unionByName(_with_block(changes).withColumn("is_touched", F.lit(True)), allowMissingColumns=True)
+        .dropna(subset="block")
+    )
+    return _parts_of(versions, F.col("is_current") & ~is_delete(), F.bool_or("is_touched").alias("is_touched"))
+
+
+def _added_up(parts: DataFrame, *more: Column) -> DataFrame:
     figures = {"number_of_orders": F.sum, "total_amount": total, "last_order_ts": F.max}
-    return parts.groupBy("customer_id").agg(*[aggregate(name).alias(name) for name, aggregate in figures.items()])
+    by_customer = parts.groupBy("customer_id")
+    return by_customer.agg(*[aggregate(name).alias(name) for name, aggregate in figures.items()], *more)
 
 
 class LifetimeFigures(KeyedTable):
@@ -49,7 +72,7 @@ class LifetimeFigures(KeyedTable):
     def create(self, snapshot: DataFrame) -> None:
         unchanged = {"change_id": F.lit(None), "change_type": F.lit(None)}
         self._orders.overwrite(_with_block(snapshot).withColumns(unchanged))
-        self._parts.overwrite(_parts_of(self._orders.read()))
+        self._parts.overwrite(_parts_of(self._orders.read(), F.lit(True)))
         self.overwrite(_added_up(self._parts.read()))
 
     def apply(self, changes: DataFrame) -> None:
@@ -58,15 +81,24 @@ class LifetimeFigures(KeyedTable):
         The orders are stored last, so after a stop the same changes, alone or with more, lead to the same work again.
         """
         latest = materialize(_with_block(latest_changes(changes)).select(*self._orders.schema.names))
-        held = materialize(self._orders.read(keys=latest.select("block").distinct()))
+        blocks = materialize(latest.select("block").distinct())
+        held = self._orders.read(keys=blocks)
         fresh = materialize(newer_than(latest, held, "order_id", "change_id"))
-        versions = held.join(latest, "order_id", "left_semi").select(_PART).union(_with_block(changes).select(_PART))
-        touched = materialize(versions.dropna().distinct())
-        standing = held.join(fresh, "order_id", "left_anti").unionByName(fresh)
-        self._parts.upsert(_parts_of(standing).join(touched, _PART), replacing=touched)
+        rebuilt = materialize(_parts_after(held, fresh, changes))
+        touched, has_orders = materialize(rebuilt.where("is_touched")), F.col("number_of_orders") > 0
         customers = touched.select("customer_id").distinct()
-        self.upsert(_added_up(self._parts.read(keys=customers)), replacing=customers)
+        parts = self._parts_outside(blocks, customers).unionByName(rebuilt, allowMissingColumns=True)
+        figures = _added_up(parts, F.bool_or("is_touched").alias("is_touched")).where("is_touched")
+        self._parts.upsert(touched.where(has_orders), replacing=touched.where(~has_orders))
+        self.upsert(figures.where(has_orders), replacing=customers)
         self._orders.upsert(fresh)
 
+    def _parts_outside(self, blocks: DataFrame, customers: DataFrame) -> DataFrame:
+        """The stored parts that lie in none of ``blocks``, of these ``customers`` at least."""
+        if is_small(blocks):
+            # Without a shuffle each customer's parts stay together, and add up to about one row where they are read.
+            return self._parts.read_buckets(customers).join(F.broadcast(blocks), "block", "left_anti")
+        return self._parts.read(keys=customers).join(blocks, "block", "left_anti")
+
     def obsolete_paths(self) -> list[str]:
         return [*super().obsolete_paths(), *self._orders.obsolete_paths(), *self._parts.obsolete_paths()]

@@ -178,6 +178,10 @@ class KeyedTable(_VersionedTable):
 class ClusteredTable(KeyedTable):
     """A keyed table that is clustered by its key's first column, so that reading a few ``keys`` skips most of it."""
 
+    def read_buckets(self, keys: DataFrame) -> DataFrame:
+        """The rows of ``keys`` and of those stored near them, for a caller that reduces rows before it picks keys."""
+        return _Buckets(self, keys).read()
+
     def _publish(self, rows: DataFrame, batch: _Batch) -> None:
         (self.folder / batch.name).publish(partial(write_clustered, rows, self.key[0]))
 
@@ -187,3 +191,14 @@ class ClusteredTable(KeyedTable):
         column, schema = self.key[0], StructType([*self._stored_schema, StructField(BUCKET, IntegerType())])
         is_near = in_buckets_of(keys.select(F.col(column).cast(self.schema[column].dataType)), column)
         return lambda batches: self._scan(batches, schema).where(is_near).drop(BUCKET)
+
+
+class _Buckets(KeyedTable):
+    """The buckets of a clustered table that can hold ``keys``. All versions of a key share a bucket."""
+
+    def __init__(self, table: ClusteredTable, keys: DataFrame):
+        super().__init__(table.folder, table.schema, table.key)
+        self._scan_buckets = table._scanner(keys)
+
+    def _scanner(self, keys: DataFrame | None) -> Callable[[Sequence[_Batch]], DataFrame]:
+        return self._scan_buckets
